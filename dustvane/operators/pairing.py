@@ -1,0 +1,57 @@
+"""Joins whose matches are many-to-many by nature, shared evenly among tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dustvane.functions.geo import AXES, chord_km, chord_of, cube_of
+from dustvane.session import shuffle_width
+
+BLOCK_ROWS = 256
+
+
+def blocked_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner equi-join in which a crowded key is worked on by many tasks.
+
+    The left rows of a key, which should be distinct, are hashed into blocks of about ``block_rows``,
+    and its right rows are repeated for each block. Spark's own skew handling goes by input bytes and
+    doesn't notice a key that is small going in and large coming out.
+    """
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    block = F.pmod(F.xxhash64(*left.columns), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    divided = left.join(sizes, list(keys)).withColumn("block", block).drop("blocks")
+    repeated = right.join(sizes, list(keys)).withColumn("block", every_block).drop("blocks")
+
+    on = [*keys, "block"]
+    width = shuffle_width(left.sparkSession)
+    return divided.repartition(width, *on).join(repeated.repartition(width, *on), on).drop("block")
+
+
+def with_cubes_in_reach(rows: DataFrame, low: str, high: str, reach: float, side: float) -> DataFrame:
+    """Repeat each row for every ``cube`` of the grid that comes within ``reach`` of its box.
+
+    ``low`` and ``high`` name the box's corners, which are the same column for a point.
+    """
+    for axis in AXES:
+        first = F.floor((F.col(low)[axis] - reach) / side)
+        last = F.floor((F.col(high)[axis] + reach) / side)
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
+    return rows.withColumn("cube", F.struct(*AXES)).drop(*AXES)
+
+
+def nearby_places(places: DataFrame, distance_km: float) -> DataFrame:
+    """Every ``place`` with each ``other_place`` at most that far away, itself included.
+
+    ``places`` has one row per distinct ``point``, identified by ``place``. Only places in adjacent
+    cubes of a grid are compared, so the work follows the number of true neighbours.
+    """
+    reach = chord_of(distance_km)
+    homes = places.select("place", "point", cube_of(F.col("point"), reach).alias("cube"))
+    others = places.select(F.col("place").alias("other_place"), F.col("point").alias("other_point"))
+    visitors = with_cubes_in_reach(others, "other_point", "other_point", reach, side=reach)
+    near = chord_km(F.col("point"), F.col("other_point")) <= reach
+    return blocked_join(homes, visitors, ["cube"]).where(near).select("place", "other_place")

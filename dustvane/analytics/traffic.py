@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.feeds import FEEDS, PM, WEATHER, Feed
-from dustvane.functions.json_text import as_string, json_entries, json_type
+from dustvane.functions.json_text import json_entries, json_type
 from dustvane.functions.utc import floor_time, utc_label
 from dustvane.operators.execution import evaluate_once
 from dustvane.operators.lines import BLANK, MALFORMED, OBJECT, classify_lines
@@ -80,7 +80,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     """
     shape = F.transform(
         json_entries(payload_text()),
-        lambda entry: F.struct(entry["key"].alias("name"), json_type(entry["value"]).alias("type")),
+        lambda entry: F.struct(entry["name"].alias("field_name"), json_type(entry["member"]).alias("json_type")),
     )
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     shapes = materialize(
@@ -94,13 +94,11 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     last_first = F.reverse("shape")
     final_values = F.filter(
-        last_first, lambda entry, at: F.array_position(last_first["name"], entry["name"]) == at + 1
+        last_first, lambda entry, at: F.array_position(last_first["field_name"], entry["field_name"]) == at + 1
     )
     fields = (
         shapes.select("*", F.inline(final_values))
-        .groupBy(
-            "topic", as_string(F.col("name")).alias("field_name"), F.col("type").alias("json_type")
-        )
+        .groupBy("topic", "field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), *seen)
     )
     share = F.col("messages") / F.col("objects")
@@ -114,7 +112,7 @@ def audit_source_files(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
         [table.withColumn("feed", F.lit(feed.name)) for feed, table in lines_by_feed.items()],
     )
     texts = (
-        classify_lines(lines, members=())
+        classify_lines(lines)
         .groupBy("feed", "file_name", "line_kind", "line_text")
         .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line"))
     )

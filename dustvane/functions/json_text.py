@@ -1,116 +1,131 @@
 """Strict, type-aware reading of JSON objects.
 
-On its own, ``from_json`` ignores whatever follows the first value, and a member read as text no
-longer shows whether it was quoted. Both gaps are closed within a single parse:
+On its own, ``from_json`` ignores whatever follows the first value, can't tell a null member from an
+absent one, and doesn't show whether a member that it read as text was quoted. The functions here
+keep all of that. They return each *member* as its JSON text, except that the content of a string is
+already unescaped. The ``as_`` functions turn members into typed columns.
 
-* A blank is put before every quote. Between tokens it means nothing, but every string, member
-  names included, now ends in a blank, which the text of no other JSON value does.
-* The text becomes the first item of a list that ends in a marker object. The marker comes second
-  only if the text is exactly one value, and no payload can forge it, since its name has no blank.
-
-A *member* below is a value in that marked form; the ``as_`` functions turn it into a typed column.
+Bare NaN and Infinity are numbers. Names match by exact case, and a repeated name's last value wins.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java matches a list of single characters several times faster than a range or a negation.
+_PLAIN_CHARACTERS = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
+_PLAIN_TEXT = f"[{re.escape(_PLAIN_CHARACTERS)}]*"
+_DIGIT = "[0123456789]"
+_PLAIN_VALUE = rf'"{_PLAIN_TEXT}"|-?+(?:[123456789]{_DIGIT}*|0)(?:\.{_DIGIT}+)?+|true|false|null'
+
 # Escaped backslashes and quotes are respelled first, so that each remaining quote delimits a string.
-_MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', ' "'))
+_MARKING = (*[("\\" + mark, rf"\u{ord(mark):04x}") for mark in '\\"'], ('"', ' "'))
+_WRAPPER_SCHEMA = "items array<map<string, string>>, broken string"
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
-_DECIMAL_NUMERAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
+_QUOTED_NUMERAL = r'\A"\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"\z'
+
+
+def json_entries(text: Column) -> Column:
+    """Every ``name`` and ``member`` in order, repeats included, if ``text`` is one JSON object.
 
-def _parse_object(text: Column, item_type: str) -> Column:
+    Two changes to the text make a single ``from_json`` tell the rest. A blank is put before every
+    quote: between tokens it means nothing, but each string now ends in a blank, which no other value
+    does. And the text becomes the first item of a list that ends in a marker. The marker comes second
+    only if the text is exactly one value, and no text can forge it, since its name has no blank.
+    """
     marked = F.try_validate_utf8(text)
     for old, new in _MARKING:
         marked = F.replace(marked, F.lit(old), F.lit(new))
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
-    parsed = F.from_json(wrapped, f"items array<{item_type}>, broken string", _PARSER_OPTIONS)
 
-    def first_item(result: Column) -> Column:
-        complete = result["broken"].isNull() & F.get(result["items"], 1)["end"].isNotNull()
-        return F.when(complete, F.get(result["items"], 0))
+    def first_item(parsed: Column) -> Column:
+        complete = parsed["broken"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+        return F.when(complete, F.get(parsed["items"], 0))
 
-    return F.get(F.transform(F.array(parsed), first_item), 0)
+    # Passing the result to a lambda keeps Spark from parsing once for each use of it.
+    parsed = F.array(F.from_json(wrapped, _WRAPPER_SCHEMA, _PARSER_OPTIONS))
+    return F.transform(F.map_entries(F.transform(parsed, first_item)[0]), _unmarked_entry)
 
 
-def json_object(text: Column, names: Sequence[str] = ()) -> Column:
-    """The named members of ``text``, or null unless it is exactly one JSON object in valid UTF-8.
+def _unmarked_entry(entry: Column) -> Column:
+    def content(marked: Column) -> Column:
+        return F.left(marked, F.length(marked) - 1)
 
-    Bare NaN and Infinity are numbers. Names match by exact case, and the last value of a repeated
-    name wins. Take members out with :func:`member`.
-    """
-    fields = [f"`{name} `: string" for name in names] + ["`end`: string"]
-    return _parse_object(text, f"struct<{', '.join(fields)}>")
+    value, quote = entry["value"], F.lit('"')
+    # Nested strings lose their blanks again, and NaN and Infinity the quotes that the parser adds.
+    other = F.btrim(F.replace(value, F.lit(' "'), quote), quote)
+    found = F.when(value.endswith(" "), F.concat(quote, content(value), quote)).otherwise(other)
+    return F.struct(
+        content(entry["key"]).alias("name"), F.coalesce(found, F.lit("null")).alias("member")
+    )
 
 
-def member(parsed: Column, name: str) -> Column:
-    """One member of a :func:`json_object`; null if it is absent or a JSON null."""
-    return parsed[f"{name} "]
+def object_members(text: Column, names: Sequence[str]) -> Column:
+    """An array of the named members, empty text where absent, if ``text`` is one JSON object."""
 
+    def pick(last_first: Column) -> Column:
+        def member_of(name: Column) -> Column:
+            at = F.array_position(last_first["name"], name).cast("int") - 1
+            return F.coalesce(F.get(last_first["member"], at), F.lit(""))
 
-def has_members(text: Column, names: Sequence[str]) -> Column:
-    """Whether the object has all the names, even with null values. This parses ``text`` again."""
-    present = F.map_keys(_parse_object(text, "map<string, string>"))
-    return F.size(F.array_except(F.lit([f"{name} " for name in names]), present)) == 0
+        return F.when(last_first.isNotNull(), F.transform(F.lit(list(names)), member_of))
 
+    return F.transform(F.array(F.reverse(json_entries(text))), pick)[0]
 
-def json_entries(text: Column) -> Column:
-    """All members in order, repeats included, as structs of ``key`` and ``value`` members."""
-    return F.map_entries(_parse_object(text, "map<string, string>"))
 
+def flat_object_members(text: Column, names: Sequence[str]) -> Column:
+    """:func:`object_members` in half the time, but only for flat ASCII objects without escapes.
+
+    One pattern validates the object and picks out the members. The array has one more item, which is
+    the closing brace for such an object. For any other text it is empty and the rest means nothing.
+    """
+    wanted = [rf'{re.escape(name)}": ?+({_PLAIN_VALUE})' for name in names]
+    any_member = "|".join([*wanted, rf'{_PLAIN_TEXT}": ?+(?:{_PLAIN_VALUE})'])
+    pattern = rf'(?s)\A(?:\{{(?:"(?:{any_member})(?:, ?+(?=")|(\}}\z)))*+)?+.*+'
+    groups = "\n".join(f"${number + 1}" for number in range(len(names) + 1))
+    return F.split(F.regexp_replace(text, pattern, groups), "\n")
 
-def is_string(value: Column) -> Column:
-    """Whether a member was a JSON string."""
-    return value.endswith(" ")
 
+def is_string(member: Column) -> Column:
+    """Whether a member is a JSON string."""
+    return member.startswith('"')
 
-def json_type(value: Column) -> Column:
+
+def json_type(member: Column) -> Column:
     """The JSON type of a member that is present."""
     return (
-        F.when(value.isNull(), "null")
-        .when(is_string(value), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
+        F.when(is_string(member), "string")
+        .when(member.startswith("{"), "object")
+        .when(member.startswith("["), "array")
+        .when(member.isin("true", "false"), "boolean")
+        .when(member == "null", "null")
         .otherwise("number")
     )
 
 
-def as_string(value: Column) -> Column:
+def as_string(member: Column) -> Column:
     """The content of a string member; null for any other type."""
-    return F.when(is_string(value), F.left(value, F.length(value) - 1))
-
+    return F.when(is_string(member), F.substr(member, F.lit(2), F.length(member) - 2))
 
-def as_text(value: Column) -> Column:
-    """The content of a string member, or the JSON text of any other."""
-    unmarked = F.replace(value, F.lit(' "'), F.lit('"'))
-    return F.coalesce(as_string(value), _bare(unmarked))
 
+def as_text(member: Column) -> Column:
+    """The content of a string member, null for a null one, and the JSON text of any other."""
+    return F.coalesce(as_string(member), F.when(member != "null", member))
 
-def as_number(value: Column) -> Column:
-    """A number member as a double; null for any other type."""
-    return F.when(~is_string(value), _bare(value).try_cast("double"))
 
+def as_number(member: Column, data_type: str = "double") -> Column:
+    """A number member; null for any other type, and if an integer ``data_type`` can't hold it."""
+    return member.try_cast(data_type)
 
-def as_integer(value: Column, data_type: str = "bigint") -> Column:
-    """An integer member; null for any other type, for a fraction and if it doesn't fit."""
-    return F.when(~is_string(value), value.try_cast(data_type))
 
-
-def as_lenient_number(value: Column) -> Column:
-    """A finite number, a decimal numeral in a string or a boolean (1 or 0) as a double."""
-    return (
-        F.when(is_string(value), F.when(value.rlike(_DECIMAL_NUMERAL), value))
-        .when(value == "true", "1")
-        .when(value == "false", "0")
-        .otherwise(value)
-        .try_cast("double")
+def as_lenient_number(member: Column) -> Column:
+    """A number, a decimal numeral in a string or a boolean (1 or 0) as a double."""
+    return as_number(
+        F.when(is_string(member), F.when(member.rlike(_QUOTED_NUMERAL), as_string(member)))
+        .when(member == "true", "1")
+        .when(member == "false", "0")
+        .otherwise(member)
     )
-
-
-def _bare(value: Column) -> Column:
-    """Drop the quotes that the parser puts around NaN and Infinity."""
-    return F.btrim(value, F.lit('"'))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 EXACT_SUM_TYPE = "struct<high: double, units: bigint, nanos: bigint>"
 
-_SPLITTER = 2.0**27 + 1
 _HIGH_UNIT = 2**30
 _NANOS = 10**9
 
@@ -26,16 +25,16 @@ def round_exact(value: Column, places: int) -> Column:
     """Round a double by its exact binary value, halves to even, to at most nine places.
 
     ``round`` and ``bround`` go by the shortest decimal spelling instead, and so see ties that the
-    double doesn't have. Here the error of scaling is recovered by Dekker's (1971) exact product,
-    and it decides the apparent ties. ``value`` is used several times, so prefer a named column.
+    double doesn't have. Here the error of scaling is recovered by scaling the two halves of the
+    value's bits separately (Dekker, 1971), and it decides the apparent ties. ``value`` is used several
+    times, so prefer a named column.
     """
     if not 0 <= places <= 9:
         raise ValueError(f"places must be from 0 to 9, not {places}")
     scale = 10.0**places
     scaled = value * scale
     nearest = F.rint(scaled)
-    shifted = value * _SPLITTER
-    head = shifted - (shifted - value)
+    head = value.cast("float").cast("double")
     error = (head * scale - scaled) + (value - head) * scale
     return (
         F.when(F.abs(scaled) >= 2.0**53, value)

@@ -9,11 +9,8 @@ DAY = 86400
 MICROS = 1_000_000
 
 # YYYY-MM-DD[(T|space)hh:mm[:ss[.fraction]][Z|+hh:mm|-hh:mm]]
-_ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
-)
-_FULL_SECONDS = "0000-00-00T00:00:00"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_CLOCK})?)?\z"
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -22,16 +19,23 @@ def parse_iso_time(text: Column) -> Column:
     Text without a zone is UTC. A plain cast would also take a lone year or clock time, would read
     zoneless text in the session's zone, and would refuse a zone that follows the minutes.
     """
-    length = F.length(text)
-    has_offset = (length > 16) & F.substring(text, -6, 1).isin("+", "-")
-    clock_length = length - F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
-    padding = F.substr(F.lit(_FULL_SECONDS), clock_length + 1)
-    clock = F.concat(F.left(text, clock_length), padding, F.lit("Z")).try_cast("timestamp")
-
-    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
-    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
-    offset = F.when(has_offset, sign * (hours * HOUR + minutes * MINUTE)).otherwise(0)
-    return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(F.unix_micros(clock) - offset * MICROS))
+
+    def mark(position: int) -> Column:
+        return F.substring(text, position, 1)
+
+    def number(position: int) -> Column:
+        return F.substring(text, position, 2).try_cast("int")
+
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
+    second = F.when(mark(17) == ":", number(18)).otherwise(0)
+    offset = number(-5) * HOUR + number(-2) * MINUTE
+    ahead_of_utc = F.when(mark(-6) == "+", offset).when(mark(-6) == "-", -offset).otherwise(0)
+    clock = number(12) * HOUR + number(15) * MINUTE + second - ahead_of_utc
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").try_cast("int")
+
+    seconds = day * DAY + F.when(mark(11) != "", clock).otherwise(0)
+    micros = seconds * MICROS + F.when(mark(20) == ".", fraction).otherwise(0)
+    return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(micros))
 
 
 def period_number(time: Column, seconds: int) -> Column:

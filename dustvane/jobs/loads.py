@@ -17,13 +17,17 @@ from dustvane.operators.history import identified
 from dustvane.sources.versioned import VersionedTable
 
 
+def load_of(readings: DataFrame, load_date: date) -> DataFrame:
+    """The readings received on one date, by a range that the scan can prune with."""
+    received, day = F.col("received_at"), F.unix_date(F.lit(load_date)).cast("bigint")
+    return readings.where((received >= period_start(day, DAY)) & (received < period_start(day + 1, DAY)))
+
+
 def daily_loads(readings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each date of ``received_at`` in order, with a range filter that the scan can prune by."""
-    received = F.col("received_at")
-    for (load_date,) in sorted(readings.select(utc_date(received)).distinct().collect()):
-        day = F.unix_date(F.lit(load_date)).cast("bigint")
-        in_load = (received >= period_start(day, DAY)) & (received < period_start(day + 1, DAY))
-        yield load_date, readings.where(in_load)
+    """Each date on which readings were received, in order, with its load."""
+    dates = readings.select(utc_date(F.col("received_at"))).distinct()
+    for (load_date,) in sorted(dates.collect()):
+        yield load_date, load_of(readings, load_date)
 
 
 class CurrentPmReadings:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dustvane.feeds import PM
 from dustvane.functions.statistics import NOISE
 from dustvane.functions.utc import DAY, period_number
+from dustvane.operators.execution import concurrently
 from dustvane.operators.history import measured, site_means
 from dustvane.sources.scratch import materialize
 
@@ -38,9 +39,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        search = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster_id")
-        fits = [search.setSeed(seed).fit(points) for seed in range(starts)]
-        assigned = min(fits, key=_looseness).transform(points)
+        searches = [
+            KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6) for seed in range(starts)
+        ]
+        fits = concurrently(points.sparkSession, lambda search: search.fit(points), searches)
+        assigned = min(fits, key=_looseness).setPredictionCol("cluster_id").transform(points)
 
     centre = F.array(*[F.avg(F.col("profile")[at]) for at in range(BLOCKS)]).alias("centre")
     one_row_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(centre))

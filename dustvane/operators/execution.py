@@ -1,14 +1,17 @@
 """Small helpers that shape how a plan runs without changing its rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # By default Spark doesn't cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_CONCURRENT_JOBS = 8
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -32,15 +35,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(frame: DataFrame) -> DataFrame:
+def spread_if_small(frame: DataFrame, *spread_by: str) -> DataFrame:
     """Share a small table among all cores before costly work on each row.
 
-    A table that is large enough for its file splits to occupy the cores isn't shuffled.
+    A table that is large enough for its file splits to occupy the cores isn't shuffled. Naming
+    columns that tell rows apart saves the sort that dealing rows out in turn would need.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
         return frame
-    return frame.repartition(cores)
+    return frame.repartition(cores, *spread_by)
 
 
 @contextmanager
@@ -53,6 +57,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """Run independent Spark actions at the same time, so that small ones share the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

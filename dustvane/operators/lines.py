@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.feeds import Feed
-from dustvane.functions.json_text import as_text, has_members, json_object, member
+from dustvane.functions.json_text import as_text
 from dustvane.operators.execution import evaluate_once
+from dustvane.operators.json_objects import with_json_object
 
 BLANK, OBJECT, MALFORMED = "blank", "object", "malformed"
 
@@ -29,7 +30,8 @@ def classify_lines(lines: DataFrame, members: Sequence[str] = ("sensor_id",)) ->
         .when(F.col("line_text") == "", BLANK)
         .otherwise(MALFORMED)
     )
-    parsed = evaluate_once(trimmed, parsed=json_object(F.col("line_text"), members))
+    objects = with_json_object(trimmed, "object", F.col("line_text"), members)
+    parsed = evaluate_once(objects, parsed=F.col("object")).drop("object")
     return parsed.withColumn("line_kind", kind)
 
 
@@ -38,11 +40,9 @@ def to_messages(classified: DataFrame, feed: Feed, topic: str | None = None) ->
 
     An object without a ``sensor_id`` gets the feed's default key; a null or empty id gives no key.
     """
-    sensor_id = member(F.col("parsed"), "sensor_id")
+    sensor_id = F.col("parsed.sensor_id")
     sender = as_text(sensor_id)
-    key = F.when(sensor_id.isNotNull(), F.when(sender != "", sender)).when(
-        ~has_members(F.col("line_text"), ["sensor_id"]), feed.default_key
-    )
+    key = F.when(sensor_id.isNull(), feed.default_key).when(sender != "", sender)
     return classified.where(F.col("line_kind") == OBJECT).select(
         F.lit(topic or feed.topic).alias("topic"),
         key.cast("binary").alias("msg_key"),

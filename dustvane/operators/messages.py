@@ -12,6 +12,7 @@ from dustvane.functions import json_text
 from dustvane.functions.environment import air_quality_level, temperature_humidity_index
 from dustvane.functions.utc import floor_time, parse_iso_time, utc_label
 from dustvane.operators.execution import evaluate_once
+from dustvane.operators.json_objects import with_json_object
 from dustvane.operators.windows import WINDOW_SECONDS
 
 # Anything this large is a transmission fault and would swamp the sums of its window.
@@ -43,29 +44,19 @@ def required_members(feed: Feed) -> tuple[str, ...]:
     return ("sensor_id", "timestamp", *feed.measures)
 
 
-def with_payload(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add ``payload``: the members that the feeds need, or null unless the value is one object."""
+def _parsed(messages: DataFrame, feeds: Sequence[Feed], column: str) -> DataFrame:
     names = dict.fromkeys(name for feed in feeds for name in required_members(feed))
-    return evaluate_once(messages, payload=json_text.json_object(payload_text(), list(names)))
+    return with_json_object(messages, column, payload_text(), list(names))
 
 
-def payload_member(name: str) -> Column:
-    """One member of the column that :func:`with_payload` adds."""
-    return json_text.member(F.col("payload"), name)
+def with_payload(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Add ``payload``: the members that the feeds need, or null unless the value is one object."""
+    return evaluate_once(_parsed(messages, feeds, "object"), payload=F.col("object")).drop("object")
 
 
 def is_complete(feed: Feed) -> Column:
-    """Whether a payload has all required members. One that is null counts as present.
-
-    Only the rare payload with a null or absent member is parsed again to tell the two apart.
-    """
-    names = required_members(feed)
-    all_filled = reduce(and_, [payload_member(name).isNotNull() for name in names])
-    return (
-        F.when(F.col("payload").isNull(), False)
-        .when(all_filled, True)
-        .otherwise(json_text.has_members(payload_text(), names))
-    )
+    """Whether ``payload`` has all required members. One that is null counts as present."""
+    return reduce(and_, [F.col(f"payload.{name}").isNotNull() for name in required_members(feed)])
 
 
 def inspect_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -74,33 +65,33 @@ def inspect_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     The typed columns are ``sensor_id``, ``timestamp_text``, ``event_time`` and the measures, of
     which only those of the message's own feed are filled. No payload can make this step fail.
     """
-    timestamp_text = json_text.as_string(payload_member("timestamp"))
+    texts = {
+        "sensor_id": json_text.as_text(F.col("payload.sensor_id")),
+        "timestamp_text": json_text.as_string(F.col("payload.timestamp")),
+    }
     measures = {
-        name: F.when(is_from(feed), json_text.as_lenient_number(payload_member(name)))
+        name: F.when(is_from(feed), json_text.as_lenient_number(F.col(f"payload.{name}")))
         for feed in feeds
         for name in feed.measures
     }
-    complete = F.coalesce(*[F.when(is_from(feed), is_complete(feed)) for feed in feeds])
-    checked = evaluate_once(with_payload(messages, feeds), complete=complete)
     typed = evaluate_once(
-        checked.withColumn("timestamp_text", timestamp_text),
+        _parsed(messages, feeds, "payload").withColumns(texts),
+        is_object=F.col("payload").isNotNull(),
+        complete=F.coalesce(*[F.when(is_from(feed), is_complete(feed)) for feed in feeds]),
         event_time=parse_iso_time(F.col("timestamp_text")),
         **measures,
     )
 
-    usable_measures = sum(
-        F.when(F.abs(F.col(name)) < MEASURE_LIMIT, 1).otherwise(0) for name in measures
-    )
+    usable_measures = sum(F.when(F.abs(name) < MEASURE_LIMIT, 1).otherwise(0) for name in measures)
     reason = (
         F.when(F.col("complete").isNull(), "unknown_topic")
         .when(F.col("msg_value").isNull(), "no_value")
-        .when(F.col("payload").isNull(), "not_json_object")
+        .when(~F.col("is_object"), "not_json_object")
         .when(~F.col("complete"), "missing_field")
         .when(usable_measures < 2, "bad_measure")
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
-    sensor_id = json_text.as_text(payload_member("sensor_id"))
-    return typed.withColumns({"sensor_id": sensor_id, "reason": reason}).drop("payload", "complete")
+    return typed.select(*messages.columns, *texts, "event_time", *measures, reason.alias("reason"))
 
 
 def is_accepted() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.functions import json_text
+from dustvane.functions.json_text import as_number, as_string
 from dustvane.operators.lines import OBJECT, classify_lines
 from dustvane.operators.windows import CORRELATION, COUNT_COLUMNS, MEAN_COLUMNS
 
@@ -49,11 +49,5 @@ def parse_records(
 
 
 def _typed_member(name: str) -> Column:
-    value = json_text.member(F.col("parsed"), name)
-    match RECORD_TYPES[name]:
-        case "string":
-            return json_text.as_string(value)
-        case "double":
-            return json_text.as_number(value)
-        case integer_type:
-            return json_text.as_integer(value, integer_type)
+    member, data_type = F.col(f"parsed.{name}"), RECORD_TYPES[name]
+    return as_string(member) if data_type == "string" else as_number(member, data_type)

@@ -43,14 +43,13 @@ TOTALS_SCHEMA = ", ".join(
 
 # Expressions are cached where a stream would otherwise rebuild them for every micro-batch.
 @cache
-def totals(feeds: tuple[Feed, ...] = FEEDS) -> tuple[Column, ...]:
-    """Aggregates: each feed's count, and a ``sum_`` column for everything it averages."""
-    index = temperature_humidity_index(F.col("temperature"), F.col("humidity"))
-    sums = [
-        exact_sum(index if name == _INDEX else F.col(name)).alias(f"sum_{name}")
-        for feed in feeds
-        for name in AVERAGED[feed]
-    ]
+def _index() -> Column:
+    return temperature_humidity_index(F.col("temperature"), F.col("humidity"))
+
+
+@cache
+def _totals(feeds: tuple[Feed, ...]) -> tuple[Column, ...]:
+    sums = [exact_sum(F.col(name)).alias(f"sum_{name}") for feed in feeds for name in AVERAGED[feed]]
     return (*sums, *[F.count(feed.measures[0]).alias(count_column(feed)) for feed in feeds])
 
 
@@ -65,12 +64,24 @@ def _means(feeds: tuple[Feed, ...]) -> tuple[dict[str, Column], dict[str, Column
     return unrounded, {"window_start": utc_label(F.col("window_start")), **finished}
 
 
+def totals_by(
+    readings: DataFrame,
+    groups: Sequence[Column | str],
+    feeds: tuple[Feed, ...] = FEEDS,
+    extras: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group: the ``extras``, an exact ``sum_`` of all that is averaged, and each feed's count."""
+    if WEATHER in feeds:
+        readings = readings.withColumn(_INDEX, _index())
+    return readings.groupBy(*groups).agg(*extras, *_totals(feeds))
+
+
 def window_totals(
     readings: DataFrame, keys: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Counts and exact sums of both feeds per ``keys`` and ``window_start``, an instant."""
     start = floor_time(F.col("event_time"), window_seconds).alias("window_start")
-    return readings.groupBy(*keys, start).agg(*totals())
+    return totals_by(readings, [*keys, start])
 
 
 def merge_totals(partial: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def feed_window_means(
 ) -> DataFrame:
     """One feed's means and count per window, followed by any further named aggregates."""
     start = floor_time(F.col("event_time"), window_seconds).alias("window_start")
-    summed = readings.groupBy(start).agg(*extras, *totals((feed,)))
+    summed = totals_by(readings, [start], (feed,), extras)
     return to_means(summed, feeds=(feed,), extras=summed.columns[1 : len(extras) + 1])
 
 

@@ -12,13 +12,13 @@ from dustvane.sources.results import read_results
 from dustvane.sources.scratch import new_scratch
 from dustvane.sources.tables import Tables
 from dustvane.streaming.correlation import rehearse_recovery, start_window_correlation
-from dustvane.streaming.replay import Replay, in_arrival_order
+from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
 from dustvane.streaming.run import TRIGGER_INTERVAL
 
 
 def _replay_batches(spark: SparkSession, data_dir: str, mode: ExecutionMode) -> DataFrame:
-    replay = Replay(spark)
-    messages = replay.stream(Tables(spark, data_dir).messages, F.col("batch_id"))
+    tables, replay = Tables(spark, data_dir), Replay(spark)
+    messages = replay.stream(tables.payloads, in_batch_order(tables.messages))
     replay.play(lambda run: start_window_correlation(messages, replay.output_path, run, mode))
     return read_results(spark, replay.output_path, mode)
 
@@ -36,7 +36,7 @@ def stream_window_correlation_partitioned(spark: SparkSession, data_dir: str) ->
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interrupt the stream in mid-batch and restart it; describe each batch folder it leaves."""
     replay = Replay(spark)
-    rehearse_recovery(replay, replay.stream(Tables(spark, data_dir).messages, F.col("batch_id")))
+    rehearse_recovery(replay, replay.stream(Tables(spark, data_dir).payloads, F.col("batch_id")))
     return (
         read_results(spark, replay.output_path)
         .groupBy("batch_id")

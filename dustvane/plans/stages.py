@@ -76,7 +76,7 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose value is exactly one JSON object, with the sensor each one names."""
     parsed = messages.with_payload(Tables(spark, data_dir).payloads)
-    sensor_id = as_text(messages.payload_member("sensor_id")).alias("sensor_id")
+    sensor_id = as_text(F.col("payload.sensor_id")).alias("sensor_id")
     return parsed.where(F.col("payload").isNotNull()).select("message_id", "topic", sensor_id)
 
 
@@ -98,7 +98,7 @@ def valid_pm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timestamp string that was sent, with its instant, or null if it names none."""
-    text = as_string(messages.payload_member("timestamp")).alias("timestamp_text")
+    text = as_string(F.col("payload.timestamp")).alias("timestamp_text")
     sent = messages.with_payload(Tables(spark, data_dir).payloads).select("message_id", text).dropna()
     return sent.withColumn("event_time", parse_iso_time(F.col("timestamp_text")))
 

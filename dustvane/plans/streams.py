@@ -14,14 +14,14 @@ def _as_received(replay: Replay, readings: DataFrame) -> DataFrame:
     return replay.stream(readings, in_arrival_order(readings, "received_at"))
 
 
-def _as_arrived(replay: Replay, messages: DataFrame) -> DataFrame:
-    return replay.stream(messages, in_arrival_order(messages, "arrived_at"))
+def _as_arrived(replay: Replay, tables: Tables) -> DataFrame:
+    return replay.stream(tables.payloads, in_arrival_order(tables.messages, "arrived_at"))
 
 
 def stream_merged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics into one row per window, which late readings revise."""
     replay = Replay(spark)
-    messages = _as_arrived(replay, Tables(spark, data_dir).messages)
+    messages = _as_arrived(replay, Tables(spark, data_dir))
     replay.play(lambda run: network.start_merged_windows(messages, replay.output_path, run))
     return network.read_merged_windows(spark, replay.output_path)
 
@@ -29,16 +29,15 @@ def stream_merged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_windows_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window once, after a minute's grace, and set aside the readings that miss it."""
     replay = Replay(spark, signal_end=True)
-    messages = _as_arrived(replay, Tables(spark, data_dir).messages)
-    windows, set_aside = f"{replay.output_path}/windows", f"{replay.output_path}/set-aside"
-    replay.play(lambda run: network.start_windows_with_grace(messages, windows, set_aside, run))
-    return spark.read.parquet(windows)
+    messages = _as_arrived(replay, Tables(spark, data_dir))
+    replay.play(lambda run: network.start_windows_with_grace(messages, replay.output_path, run))
+    return spark.read.parquet(f"{replay.output_path}/windows")
 
 
 def stream_running_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every batch, the correlation over all windows so far."""
     replay = Replay(spark)
-    messages = replay.stream(Tables(spark, data_dir).messages, F.col("batch_id"))
+    messages = replay.stream(Tables(spark, data_dir).payloads, F.col("batch_id"))
     replay.play(lambda run: network.start_running_correlation(messages, replay.output_path, run))
     return network.read_running_correlation(spark, replay.output_path)
 
@@ -46,7 +45,7 @@ def stream_running_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input volume and reject rate per topic and minute, kept current while the stream runs."""
     replay = Replay(spark)
-    messages = _as_arrived(replay, Tables(spark, data_dir).messages)
+    messages = _as_arrived(replay, Tables(spark, data_dir))
     replay.play(lambda run: network.start_feed_health(messages, replay.output_path, run))
     return network.read_feed_health(spark, replay.output_path)
 

@@ -43,6 +43,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed's readings as a stream of the files in its table, which must be a directory."""
+        name = f"{feed.name}_readings"
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
     def lines(self, feed: Feed) -> DataFrame:
         """The lines of a feed's gateway files."""
         return self.read(f"{feed.name}_lines")
@@ -55,7 +60,7 @@ class Tables:
     @property
     def payloads(self) -> DataFrame:
         """The same log for work that parses every value, which a small file would leave to one core."""
-        return spread_if_small(self.messages)
+        return spread_if_small(self.messages, "message_id")
 
     @property
     def weather(self) -> DataFrame:

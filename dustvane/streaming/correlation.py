@@ -5,12 +5,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dustvane.feeds import MEASURES, SINGLE_NODE, ExecutionMode
-from dustvane.operators.execution import cached
+from dustvane.operators.execution import cached, concurrently
 from dustvane.operators.messages import accepted_readings
 from dustvane.operators.windows import (
     CORRELATION,
@@ -39,18 +39,20 @@ def write_batches(
     A batch in which no window holds both feeds gets no folder. Writing a batch again replaces its
     folder, so a batch that is redone after a failure leaves one copy.
     """
-    written = {}
     with cached(aligned_windows(readings, ["batch_id"], window_seconds)) as aligned:
-        for batch_id, windows, r in correlate_windows(aligned, ["batch_id"]).collect():
+
+        def write(batch: Row) -> None:
             rows = (
-                aligned.where(F.col("batch_id") == batch_id)
-                .withColumn(CORRELATION, F.lit(r).cast("double"))
-                .coalesce(math.ceil(windows / _ROWS_PER_FILE))
+                aligned.where(F.col("batch_id") == batch.batch_id)
+                .withColumn(CORRELATION, F.lit(batch[CORRELATION]).cast("double"))
+                .coalesce(math.ceil(batch.windows / _ROWS_PER_FILE))
             )
-            write_batch_folder(stamp_mode(rows, mode), output_path, batch_id)
-            log.info("Batch %d: %d windows written", batch_id, windows)
-            written[batch_id] = windows
-    return written
+            write_batch_folder(stamp_mode(rows, mode), output_path, batch.batch_id)
+            log.info("Batch %d: %d windows written", batch.batch_id, batch.windows)
+
+        batches = sorted(correlate_windows(aligned, ["batch_id"]).collect())
+        concurrently(readings.sparkSession, write, batches)
+    return {batch.batch_id: batch.windows for batch in batches}
 
 
 def start_window_correlation(

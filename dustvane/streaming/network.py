@@ -45,16 +45,13 @@ def read_merged_windows(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_windows_with_grace(
-    messages: DataFrame,
-    table_path: str,
-    set_aside_path: str,
-    run: StreamRun,
-    grace_seconds: int = GRACE_SECONDS,
+    messages: DataFrame, output_path: str, run: StreamRun, grace_seconds: int = GRACE_SECONDS
 ) -> list[StreamingQuery]:
     """Append each window once, after its grace period, and store the readings that miss it.
 
     A reading is on time if it arrives within the grace period before or after its window. That
-    depends on the reading alone, so the result doesn't depend on where batches are cut.
+    depends on the reading alone, so the result doesn't depend on where batches are cut. The two
+    tables are ``windows`` and ``set-aside`` under ``output_path``.
     """
     size = windows.WINDOW_SECONDS
     readings = accepted_readings(messages)
@@ -62,18 +59,13 @@ def start_windows_with_grace(
     on_time = into_window.between(-grace_seconds, size + grace_seconds)
 
     timely = readings.where(on_time).select("event_time", *MEASURES)
-    summed = (
-        run.with_watermark(timely, "on_time", size + grace_seconds)
-        .groupBy(F.window("event_time", f"{size} seconds"))
-        .agg(*windows.totals())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    closed = windows.to_means(summed).drop("avg_temperature_humidity_index")
+    marked = run.with_watermark(timely, "on_time", size + grace_seconds)
+    summed = windows.totals_by(marked, [F.window("event_time", f"{size} seconds")])
+    means = windows.to_means(summed.withColumn("window_start", F.col("window.start")))
+    closed = means.drop("avg_temperature_humidity_index")
     set_aside = readings.where(~on_time).select(*messages.columns, "event_time")
-    return [
-        run.part("windows").append_to(closed, table_path),
-        run.part("set-aside").append_to(set_aside, set_aside_path),
-    ]
+    tables = {"windows": closed, "set-aside": set_aside}
+    return [run.part(name).append_to(rows, f"{output_path}/{name}") for name, rows in tables.items()]
 
 
 def start_running_correlation(
@@ -87,12 +79,8 @@ def start_running_correlation(
     table = VersionedTable(messages.sparkSession, table_path, _RUNNING_SCHEMA)
     accepted = {name: F.when(is_accepted(), F.col(name)) for name in ("event_time", *MEASURES)}
     start = floor_time(F.col("event_time"), windows.WINDOW_SECONDS).alias("window_start")
-    summed = (
-        inspect_messages(messages)
-        .withColumns(accepted)
-        .groupBy(start)
-        .agg(F.max("batch_id").alias("batch_id"), *windows.totals())
-    )
+    readings = inspect_messages(messages).withColumns(accepted)
+    summed = windows.totals_by(readings, [start], extras=[F.max("batch_id").alias("batch_id")])
 
     def if_aligned(name: str) -> Column:
         return F.when(windows.has_both_feeds(), F.col(name)).alias(name)

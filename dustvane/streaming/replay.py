@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dustvane.session import scoped_settings, shuffle_width
 from dustvane.sources.files import FileStore
 from dustvane.sources.scratch import new_scratch
-from dustvane.streaming.run import StreamRun
+from dustvane.streaming.run import StreamRun, as_queries
 
 DELIVERIES = 3
+DELIVERY_ROWS = 1_000_000
 
-_MIN_FILE_ROWS = 4000
+# Small row groups let several tasks share one staged file.
+_ROW_GROUP_BYTES = 2 * 2**20
 # Hadoop's default way of renaming local files starts a process for each; this one doesn't.
 _LOCAL_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -34,7 +36,28 @@ def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
     if not shares:
         return F.lit(0)
     cuts = rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
-    return sum(((instant >= cut).cast("int") for cut in cuts), F.lit(0))
+    return _cuts_passed(instant, cuts)
+
+
+def in_batch_order(rows: DataFrame, delivery_rows: int = DELIVERY_ROWS) -> Column:
+    """A delivery number that rises with ``batch_id`` and never divides a batch.
+
+    A large batch is delivered alone. Small ones travel together, up to about ``delivery_rows`` and a
+    third of the log, so that a log of many short batches doesn't cost a trigger for each.
+    """
+    sizes = sorted(rows.groupBy("batch_id").count().collect())
+    enough = min(delivery_rows, sum(size for _, size in sizes) / DELIVERIES)
+    cuts, waiting = [], 0
+    for batch_id, size in sizes:
+        if waiting >= enough:
+            cuts.append(batch_id)
+            waiting = 0
+        waiting += size
+    return _cuts_passed(F.col("batch_id"), cuts)
+
+
+def _cuts_passed(value: Column, cuts: Sequence[int]) -> Column:
+    return F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: value >= cut))
 
 
 class Replay:
@@ -66,12 +89,8 @@ class Replay:
         """A stream that will bring ``rows`` in ascending order of an integer ``delivery``."""
         self._sources += 1
         staged, inbox = (f"{self._folder}/{name}-{self._sources}" for name in ("staged", "inbox"))
-        numbered = rows.withColumn("delivery", delivery)
-
-        total, count = numbered.agg(F.count("*"), F.count_distinct("delivery")).first()
-        tasks = max(count, 1) * self._spark.sparkContext.defaultParallelism
-        writer = numbered.write.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, total // tasks))
-        writer.partitionBy("delivery").parquet(staged)
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staged)
 
         self._store.make_folder(inbox)
         for name in self._store.names_in(staged):
@@ -85,8 +104,7 @@ class Replay:
         Calling this again restarts the job from its checkpoint.
         """
         with scoped_settings(self._spark, self._settings()):
-            started = start(self._run)
-        queries = started if isinstance(started, Sequence) else [started]
+            queries = as_queries(start(self._run))
 
         def catch_up() -> None:
             for query in queries:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoint, trigger, watermark and the end of input."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -76,3 +77,8 @@ def live_readings(readings: DataFrame, feed: Feed) -> DataFrame:
 def drain(batch: DataFrame) -> None:
     """Run a micro-batch whose output is already stored, since its state is saved only if it runs."""
     batch.write.format("noop").mode("append").save()
+
+
+def as_queries(started: StreamingQuery | Sequence[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries of a job, whether it started one or several."""
+    return list(started) if isinstance(started, Sequence) else [started]

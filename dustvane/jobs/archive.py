@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dustvane.analytics.runs import merge_partial_windows
@@ -12,20 +12,27 @@ from dustvane.operators import windows
 from dustvane.operators.history import side_by_side
 from dustvane.operators.messages import rejected_messages
 from dustvane.operators.records import parse_records
-from dustvane.sources.files import literal_path
+from dustvane.sources.files import FileStore, literal_path
 
 
-def _store(rows: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> DataFrame:
-    """Write a Parquet table and return it as stored.
+def _write(rows: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
+    """Replace a Parquet table or, with ``keep_others``, only the partitions that there are rows for.
 
-    The write replaces the table or, with ``keep_others``, only the partitions it has rows for.
     Rebalancing gathers small partitions into few files and splits large ones over many tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.write.mode("overwrite").partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-    return stored.select(*rows.columns)
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
+
+
+def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a table and return it as stored."""
+    _write(rows, path, *partition_by)
+    return _read_like(rows, path)
 
 
 def quarantine(messages: DataFrame, table_path: str) -> DataFrame:
@@ -60,7 +67,9 @@ def backfill_days(
     """Recompute aligned windows and their daily correlation from history; return the whole table.
 
     Each date in the inclusive range is treated as one batch and replaces its own partition, while
-    other dates are left alone. A window belongs to the date on which it starts.
+    other dates are left alone. A window belongs to the date on which it starts. A date that no longer
+    has any window is emptied only if both ends of the range are given, so that an open-ended run
+    can't wipe out days whose readings have expired.
     """
     readings = side_by_side(weather, pm)
     if first_date:
@@ -73,7 +82,15 @@ def backfill_days(
         "reading_date", utc_date(F.col("window_start"))
     )
     rows = windows.with_correlation(windows.to_means(dated, ["reading_date"]), "reading_date")
-    return _store(rows, table_path, "reading_date", keep_others=True)
+    written = Observation()
+    observed = rows.observe(written, F.collect_set("reading_date").alias("dates"))
+    _write(observed, table_path, "reading_date", keep_others=True)
+    if first_date and last_date:
+        for folder in FileStore(rows.sparkSession, table_path).names_in(table_path):
+            day = date.fromisoformat(folder.removeprefix("reading_date="))
+            if first_date <= day <= last_date and day not in written.get["dates"]:
+                _write(rows.drop("reading_date").limit(0), f"{table_path}/{folder}")
+    return _read_like(rows, table_path)
 
 
 def _first_window(day: date, days_later: int, window_seconds: int) -> Column:

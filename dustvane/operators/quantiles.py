@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustvane.operators.slicing import SLICE, is_hot, with_running_sums, with_slices
+from dustvane.operators.slicing import SLICE, hot_key_test, is_hot, with_running_sums, with_slices
+from dustvane.sources.scratch import materialize
 
 GROUP_SIZE = "group_size"
 
@@ -73,22 +74,28 @@ def with_group_medians(
     get all of them after a single shuffle. The rows of hot groups stay where they are, and the
     medians of these few groups are broadcast to them.
     """
-    marked = with_slices(rows, keys, [F.lit(0)])
-    ordinary, hot = (marked.where(side).drop(SLICE) for side in (~is_hot(), is_hot()))
-
-    lower, upper = middle_positions(F.col(GROUP_SIZE))
+    in_hot_group = hot_key_test(rows, keys)
+    if in_hot_group is None:
+        return _with_window_medians(rows, keys, medians)
+    hot = rows.where(in_hot_group)
     for name, value in medians.items():
-        ascending = Window.partitionBy(*keys).orderBy("sorted_by")
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        placed = ordinary.withColumn("sorted_by", value).withColumns(
-            {GROUP_SIZE: F.count("*").over(whole), "place": F.row_number().over(ascending)}
-        )
-        middle = F.when(F.col("place").between(lower, upper), F.col("sorted_by"))
-        ordinary = placed.withColumn(name, F.avg(middle).over(whole)).drop("sorted_by", "place")
-
-        of_hot_groups = group_medians(hot, keys, value, name)
+        of_hot_groups = materialize(group_medians(hot, keys, value, name))
         hot = hot.drop(GROUP_SIZE).join(F.broadcast(of_hot_groups), list(keys))
-    return ordinary.unionByName(hot)
+    return _with_window_medians(rows.where(~in_hot_group), keys, medians).unionByName(hot)
+
+
+def _with_window_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column]
+) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy("sorted_by")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {GROUP_SIZE: F.count("*").over(whole), "place": F.row_number().over(ascending)}
+    is_middle = F.col("place").between(*middle_positions(F.col(GROUP_SIZE)))
+    median = F.avg(F.when(is_middle, F.col("sorted_by"))).over(whole)
+    for name, value in medians.items():
+        placed = rows.withColumn("sorted_by", value).withColumns(places)
+        rows = placed.withColumn(name, median).drop("sorted_by", "place")
+    return rows
 
 
 def mean_ranks(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:

@@ -41,27 +41,37 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     ``order`` share a slice, so collapse copies before running a window. Finding the cuts reads
     these columns twice; store ``rows`` first if they are costly to compute.
     """
-    key = F.xxhash64(*keys)
     position = F.struct(*[column.alias(f"by{at}") for at, column in enumerate(order)])
-    positions = rows.select(key.alias("key"), position.alias("position"))
-    cuts = _find_cuts(positions)
+    cuts = _find_cuts(rows, keys, position)
     if not cuts:
         return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
-    hot_keys = F.from_json(F.lit(json.dumps(list(cuts))), "array<bigint>")
-    cut_lists = F.from_json(
-        F.lit(json.dumps(list(cuts.values()))),
-        f"array<array<{positions.schema['position'].dataType.simpleString()}>>",
+    position_type = rows.select(position).schema[0].dataType.simpleString()
+    cut_lists = [[cut.asDict() for cut in own] for own in cuts.values()]
+    hashes, key = _constant(list(cuts), "array<bigint>"), F.xxhash64(*keys)
+    own_cuts = F.get(
+        _constant(cut_lists, f"array<array<{position_type}>>"),
+        F.array_position(hashes, key).cast("int") - 1,
     )
-    own_cuts = F.get(cut_lists, F.array_position(hot_keys, key).cast("int") - 1)
-    passed = _count_up_to(own_cuts, position, max(map(len, cuts.values())))
-    return rows.withColumn(SLICE, F.when(F.array_contains(hot_keys, key), passed))
+    passed = _count_up_to(own_cuts, position, max(map(len, cut_lists)))
+    return rows.withColumn(SLICE, F.when(F.array_contains(hashes, key), passed))
 
 
-def _find_cuts(positions: DataFrame) -> dict[int, list[dict]]:
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of a bounded number of hot keys; None if there are none."""
+    hashes = list(_find_cuts(rows, keys, F.lit(0)))
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def _constant(value: list, data_type: str) -> Column:
+    """A literal that reaches the JVM as one text instead of item by item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> dict[int, list]:
     """For the hash of each hot key, the ascending positions at which its slices begin."""
-    spark = positions.sparkSession
-    total = positions.count()
+    spark = rows.sparkSession
+    total = rows.count()
     slices = min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     slice_rows = max(min_rows, total // slices, 1)
@@ -69,14 +79,11 @@ def _find_cuts(positions: DataFrame) -> dict[int, list[dict]]:
         return {}
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(F.xxhash64(*keys), position).sample(step / slice_rows, seed=0)
     sampled = defaultdict(list)
-    for key, position in positions.sample(step / slice_rows, seed=0).collect():
-        sampled[key].append(position)
-    return {
-        key: [cut.asDict() for cut in sorted(seen)[step::step]]
-        for key, seen in sampled.items()
-        if len(seen) >= 2 * step
-    }
+    for key, place in sample.collect():
+        sampled[key].append(place)
+    return {key: sorted(seen)[step::step] for key, seen in sampled.items() if len(seen) >= 2 * step}
 
 
 def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:

@@ -84,9 +84,9 @@ def window_totals(
     return totals_by(readings, [*keys, start])
 
 
-def merge_totals(partial: DataFrame) -> DataFrame:
-    """Add up several :func:`window_totals` rows of the same window."""
-    return partial.groupBy("window_start").agg(
+def merge_totals(partial: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up the :func:`window_totals` rows that share ``keys`` and window."""
+    return partial.groupBy(*keys, "window_start").agg(
         *[merge_sums(F.col(name)).alias(name) for name in _SUM_COLUMNS],
         *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
     )
@@ -154,6 +154,27 @@ def correlate_windows(
     return summary.withColumn(CORRELATION, _rounded_correlation())
 
 
+def running_correlation(earlier: DataFrame, batches: DataFrame) -> DataFrame:
+    """For each batch, the readings, aligned windows and correlation of everything up to it.
+
+    ``batches`` holds totals per ``batch_id`` and window for a few batches, and ``earlier`` the totals
+    of all before them.
+    """
+    ids = F.lit([batch_id for (batch_id,) in batches.select("batch_id").distinct().collect()])
+    own = F.col("batch_id")
+    counts_for = F.filter(ids.cast("array<bigint>"), lambda other: own.isNull() | (own <= other))
+    so_far = batches.unionByName(earlier, allowMissingColumns=True).withColumn(
+        "batch_id", F.explode(counts_for)
+    )
+    means = to_means(merge_totals(so_far, ["batch_id"]), ["batch_id"]).withColumns(
+        {name: F.when(has_both_feeds(), F.col(name)) for name in ("avg_temperature", "avg_pm2_5")}
+    )
+    readings = F.sum(sum(map(F.col, COUNT_COLUMNS))).alias("readings")
+    return correlate_windows(means, ["batch_id"], [readings]).withColumnsRenamed(
+        {"windows": "aligned_windows", CORRELATION: "correlation"}
+    )
+
+
 def with_correlation(aligned: DataFrame, key: str) -> DataFrame:
     """Repeat the correlation of each batch or day on all its windows.
 
@@ -169,7 +190,7 @@ def stamp_mode(rows: DataFrame, mode: ExecutionMode) -> DataFrame:
     stamped = rows.withColumn("execution_mode", F.lit(mode.label))
     if mode.partitions is None:
         return stamped
-    spread = stamped.repartition(mode.partitions)
+    spread = stamped.repartitionByRange(mode.partitions, "batch_id", "window_start")
     return spread.withColumn("spark_partitions", F.lit(mode.partitions))
 
 

@@ -17,22 +17,23 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dustvane.operators.execution import cached, empty_frame
-from dustvane.sources.files import FileStore
-
-# Replaced copies stay for this many further changes, for readers that are still using them.
-_GRACE_VERSIONS = 20
+from dustvane.sources.files import FileStore, literal_path
 
 
 class VersionedTable:
-    """The table at ``path`` as of now, plus the changes made through this object."""
+    """The table at ``path`` as of now, plus the changes made through this object.
+
+    A replaced copy of a partition stays for ``grace_versions`` more changes, for readers that are
+    still using it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, grace_versions: int = 20) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._grace_versions = grace_versions
         self._store = FileStore(spark, path)
         self._changes: list[str] = []
         self._newest: dict[str, str] = {}
@@ -52,7 +53,8 @@ class VersionedTable:
         folders = [self._newest[name] for name in wanted if name in self._newest]
         if not folders:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def merge(
         self,
@@ -109,6 +111,6 @@ class VersionedTable:
         """Keep a long-running writer from piling up copies; it drops only those it wrote itself."""
         self._replaced.append(sorted((before - after) & self._written_here))
         self._written_here = (self._written_here & after) | (after - before)
-        if len(self._replaced) > _GRACE_VERSIONS:
+        if len(self._replaced) > self._grace_versions:
             for folder in self._replaced.popleft():
                 self._store.discard_own(folder)

@@ -28,12 +28,13 @@ def _district_windows(
     """
     combine = [F.sum(name).alias(name) for name in sums]
     combine += [F.max(name).alias(name) for name in maxima]
-    rows, time = readings.withColumns({**sums, **maxima}), "event_time"
+    rows = readings.withColumns({**sums, **maxima})
     if not fits_broadcast(districts):
-        rows, time = rows.groupBy("sensor_id", F.window(time, step)).agg(*combine), "window"
+        steps = rows.groupBy("sensor_id", F.window("event_time", step)).agg(*combine)
+        rows = steps.withColumn("event_time", F.window_time("window")).drop("window")
     return (
         rows.join(districts, "sensor_id")
-        .groupBy("district", F.window(time, length, step))
+        .groupBy("district", F.window("event_time", length, step))
         .agg(*combine)
         .withColumn("window_start", F.col("window.start"))
     )

@@ -1,15 +1,16 @@
 """Network-wide streams that, unlike the main job, remember windows from one batch to the next."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dustvane.feeds import MEASURES
 from dustvane.functions.utc import MINUTE, floor_time, seconds_between, utc_date
 from dustvane.operators import windows
+from dustvane.operators.execution import cached
 from dustvane.operators.messages import accepted_readings, inspect_messages, is_accepted
 from dustvane.sources.versioned import VersionedTable
-from dustvane.streaming.run import StreamRun, drain
+from dustvane.streaming.run import StreamRun
 
 GRACE_SECONDS = 60
 
@@ -69,44 +70,34 @@ def start_windows_with_grace(
 
 
 def start_running_correlation(
-    messages: DataFrame, table_path: str, run: StreamRun
+    messages: DataFrame, output_path: str, run: StreamRun
 ) -> StreamingQuery:
     """After every batch, append the correlation over all windows so far.
 
-    The state is one row of totals per window, whatever the number of sensors. Rejected messages
-    share a row without a window, so that even a batch without readings is reported.
+    Under ``output_path``, ``correlations`` has one row per batch and ``totals`` one per window.
+    Rejected messages share a row without a window, so that even a batch without readings is reported.
     """
-    table = VersionedTable(messages.sparkSession, table_path, _RUNNING_SCHEMA)
-    accepted = {name: F.when(is_accepted(), F.col(name)) for name in ("event_time", *MEASURES)}
-    start = floor_time(F.col("event_time"), windows.WINDOW_SECONDS).alias("window_start")
-    readings = inspect_messages(messages).withColumns(accepted)
-    summed = windows.totals_by(readings, [start], extras=[F.max("batch_id").alias("batch_id")])
-
-    def if_aligned(name: str) -> Column:
-        return F.when(windows.has_both_feeds(), F.col(name)).alias(name)
-
-    all_windows = windows.to_means(summed, ["batch_id"]).select(
-        "batch_id",
-        sum(map(F.col, windows.COUNT_COLUMNS)).alias("readings"),
-        if_aligned("avg_temperature"),
-        if_aligned("avg_pm2_5"),
-    )
-    overall = [F.max("batch_id").alias("batch_id"), F.sum("readings").alias("readings")]
+    spark = messages.sparkSession
+    totals = VersionedTable(spark, f"{output_path}/totals", windows.TOTALS_SCHEMA)
+    correlations = VersionedTable(spark, f"{output_path}/correlations", _RUNNING_SCHEMA)
 
-    def append(state: DataFrame, micro_batch: int) -> None:
-        row = windows.correlate_windows(state, extras=overall).withColumnsRenamed(
-            {"windows": "aligned_windows", windows.CORRELATION: "correlation"}
-        )
-        name = f"batch-{micro_batch}"
-        if not table.replace(name, row.fillna({"batch_id": micro_batch}), F.lit(name)):
-            drain(state)
+    def update(readings: DataFrame, micro_batch: int) -> None:
+        change = f"batch-{micro_batch}"
+        numbered = readings.fillna({"batch_id": micro_batch})
+        with cached(windows.window_totals(numbered, ["batch_id"])) as batches:
+            # The totals are updated last, so a redone batch never finds itself already in them.
+            rows = windows.running_correlation(totals.read(), batches)
+            correlations.replace(change, rows, F.lit(change))
+            totals.merge(change, batches.drop("batch_id"), None, windows.merge_totals)
 
-    return run.writer(all_windows).outputMode("complete").foreachBatch(append).start()
+    accepted = [F.when(is_accepted(), F.col(name)).alias(name) for name in ("event_time", *MEASURES)]
+    readings = inspect_messages(messages).select("batch_id", *accepted)
+    return run.writer(readings).foreachBatch(update).start()
 
 
-def read_running_correlation(spark: SparkSession, table_path: str) -> DataFrame:
+def read_running_correlation(spark: SparkSession, output_path: str) -> DataFrame:
     """One row for each batch so far."""
-    return VersionedTable(spark, table_path, _RUNNING_SCHEMA).read()
+    return VersionedTable(spark, f"{output_path}/correlations", _RUNNING_SCHEMA).read()
 
 
 def start_feed_health(messages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:

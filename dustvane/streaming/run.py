@@ -56,9 +56,10 @@ class StreamRun:
         """
         end = F.expr(_END_OF_TIME)
         if self.end_signal_path is not None:
-            signals = stream.sparkSession.readStream.text(self.end_signal_path)
-            ends = signals.select(end.alias("event_time"))
-            stream = stream.unionByName(ends, allowMissingColumns=True)
+            # Each line is read as a row of nulls. Literals won't do: in a batch of signals alone, the
+            # optimizer would assume them to hold for the rows that come out of state as well.
+            signals = stream.sparkSession.readStream.schema(stream.schema).json(self.end_signal_path)
+            stream = stream.union(signals.withColumn("event_time", F.greatest("event_time", end)))
         marked = stream.withWatermark("event_time", f"{2 * spread_seconds + 1} seconds")
         # No later filter is pushed through an observation, so none can hide a signal from the
         # watermark.

@@ -25,7 +25,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 

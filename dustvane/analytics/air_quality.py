@@ -11,7 +11,7 @@ from dustvane.functions.environment import LEVELS, MODERATE_LIMIT, air_quality_l
 from dustvane.functions.numeric import settled
 from dustvane.functions.utc import DAY, HOUR, MICROS, period_start, utc_date
 from dustvane.operators.history import hour_start, identified, measured, or_unknown, site_districts
-from dustvane.operators.slicing import SLICE, with_next, with_slices
+from dustvane.operators.slicing import sliced_points, with_next
 
 
 def _site_timeline() -> WindowSpec:
@@ -112,14 +112,10 @@ def time_in_level(pm: DataFrame, hold_seconds: int = HOUR) -> DataFrame:
     """
     if not 0 < hold_seconds <= DAY:
         raise ValueError(f"hold_seconds must be from 1 to {DAY}, not {hold_seconds}")
-    start = F.col("start")
-    readings = identified(pm, PM).withColumn("start", F.unix_micros("event_time"))
-    points = (
-        with_slices(readings, ["sensor_id"], [start])
-        .groupBy("sensor_id", SLICE, "start")
-        .agg(F.max("pm2_5").alias("pm2_5"))
-    )
-    end = F.least("next_start", start + hold_seconds * MICROS)
+    readings = identified(pm, PM).select("sensor_id", "event_time", "pm2_5")
+    points = sliced_points(readings, ["sensor_id"], "event_time", greatest=["pm2_5"])
+    start = F.unix_micros("event_time")
+    end = F.least(F.unix_micros("next_time"), start + hold_seconds * MICROS)
     midnight = start - F.pmod(start, F.lit(DAY * MICROS)) + DAY * MICROS
 
     def stretch(first: Column, last: Column) -> Column:
@@ -129,7 +125,7 @@ def time_in_level(pm: DataFrame, hold_seconds: int = HOUR) -> DataFrame:
     before_and_after = F.array(stretch(start, F.least(end, midnight)), stretch(midnight, end))
     held, pm2_5 = F.col("held"), F.col("pm2_5")
     return (
-        with_next(points, ["sensor_id"], "start", "next_start")
+        with_next(points, ["sensor_id"], "event_time", "next_time")
         .select("sensor_id", "pm2_5", F.inline(before_and_after))
         .where(held > 0)
         .groupBy("sensor_id", "reading_date", air_quality_level(pm2_5).alias("air_quality_level"))

@@ -15,6 +15,7 @@ from dustvane.functions.environment import MODERATE_LIMIT
 from dustvane.functions.numeric import settled
 from dustvane.functions.statistics import pearson
 from dustvane.functions.utc import DAY, HOUR, MINUTE, period_number
+from dustvane.operators.execution import fits_broadcast
 from dustvane.operators.history import (
     hour_start,
     measured,
@@ -23,6 +24,7 @@ from dustvane.operators.history import (
     side_by_side,
     site_districts,
 )
+from dustvane.operators.joins import lookup_join
 from dustvane.operators.quantiles import group_medians, mean_ranks
 from dustvane.operators.sequences import as_of_join
 from dustvane.sources.scratch import materialize
@@ -177,10 +179,16 @@ def pm_with_latest_weather(
 ) -> DataFrame:
     """Every particulate reading with the weather last measured at its site, if that is recent."""
     places = sensor_sites(sensors)
+
+    def placed(readings: DataFrame) -> DataFrame:
+        joined = lookup_join(readings, places, ["sensor_id"])
+        # The as-of join reads its input several times, which shouldn't repeat a shuffle.
+        return joined if fits_broadcast(places) else materialize(joined)
+
     columns = ["sensor_id", "site_id", "event_time", *PM.measures]
     matched = as_of_join(
-        measured(pm, PM).join(places, "sensor_id").select(*columns),
-        measured(weather, WEATHER).join(places, "sensor_id"),
+        placed(measured(pm, PM)).select(*columns),
+        placed(measured(weather, WEATHER)),
         keys=["site_id"],
         time="event_time",
         values=["received_at", *WEATHER.measures],

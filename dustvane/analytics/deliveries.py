@@ -14,6 +14,7 @@ from dustvane.operators.history import (
     or_unknown,
     stacked,
 )
+from dustvane.operators.joins import lookup_join
 from dustvane.operators.quantiles import GROUP_SIZE, order_statistics
 from dustvane.operators.windows import WINDOW_SECONDS
 from dustvane.sources.scratch import materialize
@@ -30,10 +31,9 @@ def delay_profile(weather: DataFrame, pm: DataFrame, sensors: DataFrame) -> Data
     """
     keys = ["feed", "device_model"]
     delay, copies = F.col("delay"), F.col("copies")
+    timed = stacked(weather, pm).where(F.col("event_time").isNotNull())
     histogram = materialize(
-        stacked(weather, pm)
-        .where(F.col("event_time").isNotNull())
-        .join(sensors, "sensor_id", "left")
+        lookup_join(timed, sensors.select("sensor_id", "device_model"), ["sensor_id"], "left")
         .groupBy("feed", or_unknown("device_model"), arrival_delay().alias("delay"))
         .agg(F.count("*").alias("copies"))
     )

@@ -14,7 +14,7 @@ from dustvane.operators.history import (
     sensor_sites,
     stacked,
 )
-from dustvane.operators.pairing import blocked_join
+from dustvane.operators.joins import blocked_join
 from dustvane.operators.quantiles import GROUP_SIZE, with_group_medians
 from dustvane.operators.sequences import equal_value_runs
 from dustvane.sources.scratch import materialize
@@ -52,8 +52,11 @@ def twin_agreement(pm: DataFrame, sensors: DataFrame) -> DataFrame:
     Only hourly means are matched, so the work follows the pairs that are reported and not the rate
     at which sensors send. A site with very many sensors is shared among tasks.
     """
-    hours = hourly_sensor_values(identified(pm, PM), "pm2_5").join(sensor_sites(sensors), "sensor_id")
-    hours = materialize(hours)
+    readings = identified(pm, PM)
+    reporting = readings.select("sensor_id").distinct().join(sensor_sites(sensors), "sensor_id")
+    shared_sites = reporting.groupBy("site_id").count().where(F.col("count") > 1)
+    twins = reporting.join(shared_sites, "site_id", "left_semi")
+    hours = materialize(hourly_sensor_values(readings, "pm2_5").join(twins, "sensor_id"))
 
     def as_side(side: str) -> DataFrame:
         return hours.withColumnsRenamed({"sensor_id": f"sensor_{side}", "value": side})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import WEATHER
 from dustvane.operators.history import event_hour, hour_start, identified
-from dustvane.operators.slicing import SLICE, slice_window, with_slices
+from dustvane.operators.slicing import SLICE, slice_window, sliced_points
 
 # Thinning works on stretches of this many points, and a line skips fewer than _MAX_SPAN of them.
 # Both only limit how far a series can shrink, and never how exact it stays.
@@ -55,17 +55,13 @@ def thin_temperatures(weather: DataFrame, tolerance: float = 1.0) -> DataFrame:
     A point is the greatest temperature of a sensor at one time. The ends of every series, and of
     every slice of a hot one, are kept, so slices are thinned independently.
     """
-    readings = identified(weather, WEATHER).withColumn("micros", F.unix_micros("event_time"))
-    points = (
-        with_slices(readings, ["sensor_id"], [F.col("micros")])
-        .groupBy("sensor_id", SLICE, "micros")
-        .agg(F.max("temperature").alias("temperature"))
-    )
-    is_first = F.row_number().over(slice_window(["sensor_id"], ["micros"])) == 1
+    readings = identified(weather, WEATHER).select("sensor_id", "event_time", "temperature")
+    is_first = F.row_number().over(slice_window(["sensor_id"], ["event_time"])) == 1
     in_order = (
-        points.withColumn("is_first", is_first)
-        .sortWithinPartitions("sensor_id", SLICE, "micros")
-        .drop(SLICE)
+        sliced_points(readings, ["sensor_id"], "event_time", greatest=["temperature"])
+        .withColumn("is_first", is_first)
+        .sortWithinPartitions("sensor_id", SLICE, "event_time")
+        .select("sensor_id", "is_first", F.unix_micros("event_time").alias("micros"), "temperature")
     )
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

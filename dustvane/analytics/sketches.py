@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import PM
 from dustvane.functions.utc import HOUR, floor_time, utc_date, utc_label
-from dustvane.operators.history import measured, or_unknown
+from dustvane.operators.history import measured, or_unknown, sensor_places
+from dustvane.operators.joins import lookup_join
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
@@ -20,9 +21,7 @@ def pm_quantiles(pm: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFra
     """Estimated daily PM2.5 percentiles over all readings, for each kind of surroundings."""
     estimates = F.percentile_approx("pm2_5", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        measured(pm, PM)
-        .join(sensors, "sensor_id", "left")
-        .join(sites, "site_id", "left")
+        lookup_join(measured(pm, PM), sensor_places(sensors, sites), ["sensor_id"], "left")
         .groupBy(or_unknown("land_use"), utc_date(F.col("event_time")).alias("reading_date"))
         .agg(
             F.count("*").alias("readings"),

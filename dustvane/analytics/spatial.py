@@ -12,7 +12,7 @@ from dustvane.functions.environment import MODERATE_LIMIT
 from dustvane.functions.geo import EARTH_RADIUS_KM, earth_point, great_circle_km
 from dustvane.functions.numeric import settled
 from dustvane.functions.statistics import NOISE
-from dustvane.operators.pairing import nearby_places
+from dustvane.operators.joins import nearby_places
 from dustvane.operators.quantiles import GROUP_SIZE, middle_positions, order_statistics
 from dustvane.operators.zones import with_zones
 from dustvane.sources.scratch import materialize

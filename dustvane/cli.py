@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dustvane.analytics.runs import with_speedup
 from dustvane.feeds import DISTRIBUTED, FEEDS, PM, SINGLE_NODE, WEATHER
-from dustvane.jobs.archive import backfill_days
+from dustvane.jobs.backfill import backfill_days
 from dustvane.jobs.loads import CurrentPmReadings, HourlyWeather, load_of
 from dustvane.jobs.publish import correlate_files, publish_files
 from dustvane.jobs.report import report_on_runs
@@ -19,7 +19,6 @@ from dustvane.operators.history import sensor_districts
 from dustvane.operators.windows import WINDOW_SECONDS
 from dustvane.plans.catalog import all_plans
 from dustvane.session import build_session
-from dustvane.sources.scratch import materialize
 from dustvane.sources.tables import Tables
 from dustvane.sources.topics import open_channel
 from dustvane.streaming import alerts, districts, network, sensors
@@ -69,7 +68,7 @@ def _watch_readings(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = Tables(spark, args.tables)
     inputs = [tables.stream(feed) for feed in feeds]
     if by_district:
-        inputs.append(materialize(sensor_districts(tables.sensors, tables.sites)))
+        inputs.append(sensor_districts(tables.sensors, tables.sites))
     _await_all(start(*inputs, args.output_path, _stream_run(args)))
 
 

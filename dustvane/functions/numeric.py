@@ -75,7 +75,7 @@ def _sum_parts(high: Column, units: Column, nanos: Column) -> Column:
 
 def mean_of(total: Column, count: Column) -> Column:
     """An :func:`exact_sum` as the nearest double, divided by ``count``; null for a count of 0."""
-    whole = total["high"].try_cast("decimal(18,0)") * _HIGH_UNIT + total["units"]
-    exact = whole.cast("decimal(28,0)") + total["nanos"] * F.expr("0.000000001BD")
+    whole = total["high"].try_cast("decimal(16,0)") * _HIGH_UNIT + total["units"]
+    exact = whole + total["nanos"] * F.expr("0.000000001BD")
     beyond_decimal = total["high"] * _HIGH_UNIT
     return F.try_divide(F.coalesce(exact.cast("double"), beyond_decimal), count)

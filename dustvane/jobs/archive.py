@@ -1,99 +1,31 @@
-"""Jobs that turn messages, stored readings and past output into tables worth keeping."""
+"""Jobs that turn messages and past output into tables worth keeping. Each returns what it stored."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dustvane.analytics.runs import merge_partial_windows
-from dustvane.analytics.sketches import active_senders, hourly_sender_sketches
-from dustvane.functions.utc import DAY, utc_date
-from dustvane.operators import windows
-from dustvane.operators.history import side_by_side
+from dustvane.analytics.sketches import hourly_sender_sketches
 from dustvane.operators.messages import rejected_messages
 from dustvane.operators.records import parse_records
-from dustvane.sources.files import FileStore, literal_path
-
-
-def _write(rows: DataFrame, path: str, *partition_by: str, keep_others: bool = False) -> None:
-    """Replace a Parquet table or, with ``keep_others``, only the partitions that there are rows for.
-
-    Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-    """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
-
-
-def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
-
-
-def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a table and return it as stored."""
-    _write(rows, path, *partition_by)
-    return _read_like(rows, path)
+from dustvane.sources.parquet import create_table, replace_table
 
 
 def quarantine(messages: DataFrame, table_path: str) -> DataFrame:
     """Store the messages that the main job drops, bytes unchanged, with the reason for each."""
-    return _store(rejected_messages(messages), table_path)
+    return create_table(rejected_messages(messages), table_path)
 
 
 def load_result_table(result_lines: DataFrame, table_path: str) -> DataFrame:
-    """Gather the small JSON files of past runs into one typed table, partitioned by run."""
+    """Replace a typed table, partitioned by run, with the records of past runs' many small files."""
+    stored = replace_table(parse_records(result_lines), table_path, "output_root")
     # A partition folder can't tell an empty name from null, and a run's name is never null.
-    return _store(parse_records(result_lines), table_path, "output_root").fillna({"output_root": ""})
+    return stored.fillna({"output_root": ""})
 
 
 def store_merged_windows(result_lines: DataFrame, table_path: str) -> DataFrame:
     """Store past output with one row per run and window. The input is left as it is."""
-    return _store(merge_partial_windows(result_lines), table_path)
+    return create_table(merge_partial_windows(result_lines), table_path)
 
 
 def store_sender_sketches(messages: DataFrame, table_path: str) -> DataFrame:
-    """Store one sketch of senders per topic and hour; return the estimates that they give."""
-    return active_senders(_store(hourly_sender_sketches(messages), table_path))
-
-
-def backfill_days(
-    weather: DataFrame,
-    pm: DataFrame,
-    table_path: str,
-    first_date: date | None = None,
-    last_date: date | None = None,
-    window_seconds: int = windows.WINDOW_SECONDS,
-) -> DataFrame:
-    """Recompute aligned windows and their daily correlation from history; return the whole table.
-
-    Each date in the inclusive range is treated as one batch and replaces its own partition, while
-    other dates are left alone. A window belongs to the date on which it starts. A date that no longer
-    has any window is emptied only if both ends of the range are given, so that an open-ended run
-    can't wipe out days whose readings have expired.
-    """
-    readings = side_by_side(weather, pm)
-    if first_date:
-        readings = readings.where(F.col("event_time") >= _first_window(first_date, 0, window_seconds))
-    if last_date:
-        readings = readings.where(F.col("event_time") < _first_window(last_date, 1, window_seconds))
-
-    summed = windows.window_totals(readings, window_seconds=window_seconds)
-    dated = summed.where(windows.has_both_feeds()).withColumn(
-        "reading_date", utc_date(F.col("window_start"))
-    )
-    rows = windows.with_correlation(windows.to_means(dated, ["reading_date"]), "reading_date")
-    written = Observation()
-    observed = rows.observe(written, F.collect_set("reading_date").alias("dates"))
-    _write(observed, table_path, "reading_date", keep_others=True)
-    if first_date and last_date:
-        for folder in FileStore(rows.sparkSession, table_path).names_in(table_path):
-            day = date.fromisoformat(folder.removeprefix("reading_date="))
-            if first_date <= day <= last_date and day not in written.get["dates"]:
-                _write(rows.drop("reading_date").limit(0), f"{table_path}/{folder}")
-    return _read_like(rows, table_path)
-
-
-def _first_window(day: date, days_later: int, window_seconds: int) -> Column:
-    """The start of a date's first window, as a constant that the scan can prune by."""
-    midnight = ((day - date(1970, 1, 1)).days + days_later) * DAY
-    return F.timestamp_seconds(F.lit(midnight + -midnight % window_seconds))
+    """Store one sketch of the senders for each topic and hour."""
+    return create_table(hourly_sender_sketches(messages), table_path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import WEATHER
 from dustvane.operators.history import hourly_sensor_values, identified, sensor_districts
+from dustvane.operators.joins import lookup_join
 from dustvane.operators.zones import component_labels
 from dustvane.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def sensor_levels(
     )
     most_blocks, any_long = sizes.agg(F.max("blocks"), F.bool_or(~F.col("direct"))).first()
 
-    sized = values.join(sizes, "district")
+    sized = lookup_join(values, sizes, ["district"])
     effects = _direct_effects(sized.where("direct"), most_blocks or 1)
     if any_long:
         effects = effects.unionByName(_iterated_effects(sized.where(~F.col("direct"))))

@@ -49,14 +49,14 @@ def _with_features(examples: DataFrame) -> DataFrame:
 
 
 def train_forecaster(examples: DataFrame, cutoff: datetime, model_path: str) -> bool:
-    """Fit the model to the hours before the cutoff and save it; false if there are none."""
+    """Fit the model to the hours before the cutoff and save it at a new path; false if there are none."""
     training = examples.where(starts_before(cutoff))
     if training.isEmpty():
         return False
     labelled = training.withColumn("label", clamp(F.col("step"), _LARGEST_STEP))
     # The ridge keeps unused slots solvable and pulls rarely seen ones towards no change.
     regression = LinearRegression(solver="normal", regParam=1e-5, standardization=False)
-    regression.fit(_with_features(labelled)).write().overwrite().save(model_path)
+    regression.fit(_with_features(labelled)).save(model_path)
     return True
 
 

@@ -44,7 +44,7 @@ def _with_features(weather_hours: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) -> bool:
-    """Fit the model to the site-hours before the cutoff and save it; false if there are none.
+    """Fit the model to the site-hours before the cutoff and save it at a new path; false if there are none.
 
     Each level gets the same total weight, so that the rare bad ones aren't simply never predicted.
     """
@@ -60,13 +60,13 @@ def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) ->
         *[F.avg(name).alias(name) for name in _LARGEST_DEPARTURES],
     )
     per_site = training.rollup("site_id").agg(usual.alias("usual"))
-    per_site.write.mode("overwrite").parquet(f"{model_path}/sites")
+    per_site.write.parquet(f"{model_path}/sites")
 
     total = sum(hours_per_level.values())
     weights = [F.when(F.col("label") == at, total / hours) for at, hours in hours_per_level.items()]
     examples = _with_features(training, model_path).withColumn("weight", F.coalesce(*weights))
     classifier = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4)
-    classifier.fit(examples).write().overwrite().save(f"{model_path}/classifier")
+    classifier.fit(examples).save(f"{model_path}/classifier")
     return True
 
 

@@ -15,6 +15,7 @@ from dustvane.functions.environment import is_plausible
 from dustvane.functions.numeric import is_finite
 from dustvane.functions.utc import HOUR, period_number, period_start, seconds_between, utc_date
 from dustvane.operators.execution import fits_broadcast
+from dustvane.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 
@@ -93,9 +94,18 @@ def site_districts(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("district").isNotNull()).select("site_id", "district")
 
 
+def sensor_places(sensors: DataFrame, sites: DataFrame) -> DataFrame:
+    """``sensor_id``, ``district`` and ``land_use`` of the sensors at a known site.
+
+    The result is stored, so that joins can go by its true size.
+    """
+    placed = sensor_sites(sensors).join(sites, "site_id")
+    return materialize(placed.select("sensor_id", "district", "land_use"))
+
+
 def sensor_districts(sensors: DataFrame, sites: DataFrame) -> DataFrame:
     """``sensor_id`` and ``district`` of the sensors whose site has one."""
-    return sensor_sites(sensors).join(site_districts(sites), "site_id").drop("site_id")
+    return sensor_places(sensors, sites).where(F.col("district").isNotNull()).drop("land_use")
 
 
 def site_means(

@@ -1,4 +1,4 @@
-"""Joins whose matches are many-to-many by nature, shared evenly among tasks."""
+"""Joins that share their work evenly among tasks, however crowded a key or a place is."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.functions.geo import AXES, chord_km, chord_of, cube_of
+from dustvane.operators.execution import fits_broadcast
+from dustvane.operators.slicing import Slices
 from dustvane.session import shuffle_width
 
 BLOCK_ROWS = 256
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a stored table that has at most one row per key.
+
+    A small lookup is broadcast. Otherwise only the ordinary keys are shuffled: the rows of hot keys
+    stay where they are, and the few lookup rows of those keys are broadcast to them.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    slices = Slices(rows, keys)
+    if not slices.any_hot:
+        return rows.join(lookup, keys, how)
+    hot = slices.has_hot_key()
+    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
+    return rows.where(~hot).join(lookup, keys, how).unionByName(in_place)
+
+
 def blocked_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

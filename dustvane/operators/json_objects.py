@@ -1,6 +1,7 @@
 """Parsing a column of JSON objects."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,24 @@ from pyspark.sql import functions as F
 from dustvane.functions.json_text import flat_object_members, object_members
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
-    """Add a struct of the given members, null where absent; it is null unless ``text`` is one object.
+def with_json_object(rows: DataFrame, name: str, source: str, members: Sequence[str]) -> DataFrame:
+    """Add a struct of the given members of a text or binary column; absent members are null.
 
-    Nearly all sensor payloads are flat, and only the others go through the general parser. See
-    :mod:`dustvane.functions.json_text` for what counts as an object and how to read a member.
+    The struct is null unless the source is exactly one object. See
+    :mod:`dustvane.functions.json_text` for what counts as one and for how to read a member.
     """
-    found = F.col(name)
-    is_flat = found[len(members)] == "}"
+    for step in _steps(name, source, tuple(members)):
+        rows = rows.withColumn(name, step)
+    return rows
+
+
+@cache
+def _steps(name: str, source: str, members: tuple[str, ...]) -> tuple[Column, ...]:
+    """Nearly all sensor payloads are flat, and only the others go through the general parser."""
+    text, found = F.col(source).cast("string"), F.col(name)
     fields = [F.when(found[at] != "", found[at]).alias(member) for at, member in enumerate(members)]
     return (
-        rows.withColumn(name, flat_object_members(text, members))
-        .withColumn(name, F.when(is_flat, found).otherwise(object_members(text, members)))
-        .withColumn(name, F.when(found.isNotNull(), F.struct(*fields)))
+        flat_object_members(text, members),
+        F.when(found[len(members)] == "}", found).otherwise(object_members(text, members)),
+        F.when(found.isNotNull(), F.struct(*fields)),
     )

@@ -24,13 +24,14 @@ def trim_line(text: Column) -> Column:
 
 def classify_lines(lines: DataFrame, members: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Trim ``line_text`` and add its ``line_kind`` and the ``parsed`` members of an object line."""
-    trimmed = lines.withColumn("line_text", trim_line(F.col("line_text")))
+    raw = lines.withColumnRenamed("line_text", "raw")
+    trimmed = evaluate_once(raw, line_text=trim_line(F.col("raw"))).drop("raw")
     kind = (
         F.when(F.col("parsed").isNotNull(), OBJECT)
         .when(F.col("line_text") == "", BLANK)
         .otherwise(MALFORMED)
     )
-    objects = with_json_object(trimmed, "object", F.col("line_text"), members)
+    objects = with_json_object(trimmed, "object", "line_text", members)
     parsed = evaluate_once(objects, parsed=F.col("object")).drop("object")
     return parsed.withColumn("line_kind", kind)
 

@@ -1,7 +1,7 @@
 """From raw messages to validated, typed readings. Every step works on tables and on streams."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ def required_members(feed: Feed) -> tuple[str, ...]:
 
 def _parsed(messages: DataFrame, feeds: Sequence[Feed], column: str) -> DataFrame:
     names = dict.fromkeys(name for feed in feeds for name in required_members(feed))
-    return with_json_object(messages, column, payload_text(), list(names))
+    return with_json_object(messages, column, "msg_value", list(names))
 
 
 def with_payload(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -65,25 +65,43 @@ def inspect_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     The typed columns are ``sensor_id``, ``timestamp_text``, ``event_time`` and the measures, of
     which only those of the message's own feed are filled. No payload can make this step fail.
     """
-    texts = {
+    feeds = tuple(feeds)
+    # The time is a step of its own: a single generated method would be too long for the JIT compiler.
+    parsed = _parsed(messages, feeds, "payload").withColumns(_texts())
+    timed = evaluate_once(parsed, event_time=_event_time())
+    checked = evaluate_once(timed, **_checked_values(feeds))
+    return checked.withColumn("reason", _reason(feeds)).drop("payload", "is_object", "complete")
+
+
+@cache
+def _texts() -> dict[str, Column]:
+    return {
         "sensor_id": json_text.as_text(F.col("payload.sensor_id")),
         "timestamp_text": json_text.as_string(F.col("payload.timestamp")),
     }
+
+
+@cache
+def _event_time() -> Column:
+    return parse_iso_time(F.col("timestamp_text"))
+
+
+@cache
+def _checked_values(feeds: tuple[Feed, ...]) -> dict[str, Column]:
     measures = {
         name: F.when(is_from(feed), json_text.as_lenient_number(F.col(f"payload.{name}")))
         for feed in feeds
         for name in feed.measures
     }
-    typed = evaluate_once(
-        _parsed(messages, feeds, "payload").withColumns(texts),
-        is_object=F.col("payload").isNotNull(),
-        complete=F.coalesce(*[F.when(is_from(feed), is_complete(feed)) for feed in feeds]),
-        event_time=parse_iso_time(F.col("timestamp_text")),
-        **measures,
-    )
+    complete = F.coalesce(*[F.when(is_from(feed), is_complete(feed)) for feed in feeds])
+    return {"is_object": F.col("payload").isNotNull(), "complete": complete, **measures}
+
 
+@cache
+def _reason(feeds: tuple[Feed, ...]) -> Column:
+    measures = [name for feed in feeds for name in feed.measures]
     usable_measures = sum(F.when(F.abs(name) < MEASURE_LIMIT, 1).otherwise(0) for name in measures)
-    reason = (
+    return (
         F.when(F.col("complete").isNull(), "unknown_topic")
         .when(F.col("msg_value").isNull(), "no_value")
         .when(~F.col("is_object"), "not_json_object")
@@ -91,7 +109,6 @@ def inspect_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
         .when(usable_measures < 2, "bad_measure")
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
-    return typed.select(*messages.columns, *texts, "event_time", *measures, reason.alias("reason"))
 
 
 def is_accepted() -> Column:

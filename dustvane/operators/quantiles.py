@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustvane.operators.slicing import SLICE, hot_key_test, is_hot, with_running_sums, with_slices
+from dustvane.operators.slicing import SLICE, Slices, collapse_hot, with_running_sums, with_slices
 from dustvane.sources.scratch import materialize
 
 GROUP_SIZE = "group_size"
@@ -33,7 +33,7 @@ def order_statistics(
     ``copies`` says how many times a row counts.
     """
     sliced = _slice_by_value(rows, keys, value, copies)
-    counted = sliced.where(~is_hot()).unionByName(_histogram(sliced.where(is_hot()), keys))
+    counted = collapse_hot(sliced, lambda hot: _histogram(hot, keys))
     ranked = with_running_sums(counted, keys, ["value"], ["copies"])
 
     last = F.col("running_copies")
@@ -74,14 +74,14 @@ def with_group_medians(
     get all of them after a single shuffle. The rows of hot groups stay where they are, and the
     medians of these few groups are broadcast to them.
     """
-    in_hot_group = hot_key_test(rows, keys)
-    if in_hot_group is None:
+    slices = Slices(rows, keys)
+    if not slices.any_hot:
         return _with_window_medians(rows, keys, medians)
-    hot = rows.where(in_hot_group)
+    ordinary, hot = rows.where(~slices.has_hot_key()), rows.where(slices.has_hot_key())
     for name, value in medians.items():
         of_hot_groups = materialize(group_medians(hot, keys, value, name))
         hot = hot.drop(GROUP_SIZE).join(F.broadcast(of_hot_groups), list(keys))
-    return _with_window_medians(rows.where(~in_hot_group), keys, medians).unionByName(hot)
+    return _with_window_medians(ordinary, keys, medians).unionByName(hot)
 
 
 def _with_window_medians(

@@ -1,12 +1,22 @@
 """Time-ordered operators that Spark lacks: the as-of join, and runs of equal values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dustvane.functions.utc import seconds_between
-from dustvane.operators.slicing import SLICE, fill_forward, is_hot, slice_window, with_slices
+from dustvane.operators.slicing import (
+    SLICE,
+    Slices,
+    collapse_hot,
+    is_hot,
+    slice_window,
+    sliced_points,
+    with_running_max,
+)
 
 
 def as_of_join(
@@ -23,14 +33,22 @@ def as_of_join(
     tolerance. Among right rows of one instant, the greatest ``values`` in the given order win. Both
     sides are merged into one timeline, so no candidate pairs are formed.
     """
-    offers = right.groupBy(*keys, time).agg(F.max(F.struct(time, *values)).alias("match"))
-    # At one instant the right row goes first. Left rows follow by input partition, which lets even
-    # a flood of identical ones be cut into slices.
-    timeline = left.withColumn("turn", F.spark_partition_id() + 1).unionByName(
-        offers.withColumn("turn", F.lit(0)), allowMissingColumns=True
+    # At one instant the right rows go first. Left rows follow by input partition, which lets even a
+    # flood of identical ones be cut into slices.
+    turns = [time, "turn"]
+    askers = left.withColumn("turn", F.spark_partition_id() + 1)
+    offers = right.select(*keys, time, F.lit(0).alias("turn"), F.struct(time, *values).alias("match"))
+    slices = Slices(
+        askers.select(*keys, *turns).union(offers.select(*keys, *turns)),
+        keys,
+        [F.unix_micros(time), F.col("turn")],
     )
-    sliced = with_slices(timeline, keys, [F.unix_micros(time), F.col("turn")])
-    filled = fill_forward(sliced, keys, [time, "turn"], "match")
+    best_offers = collapse_hot(
+        slices.label(offers),
+        lambda hot: hot.groupBy(*keys, SLICE, *turns).agg(F.max("match").alias("match")),
+    )
+    timeline = slices.label(askers).unionByName(best_offers, allowMissingColumns=True)
+    filled = with_running_max(timeline, keys, turns, "match")
     recent = seconds_between(F.col("match")[time], F.col(time)) <= tolerance_seconds
     return filled.where(F.col("turn") > 0).select(
         *left.columns, F.when(recent, F.col("match")).alias("match")
@@ -45,18 +63,15 @@ def equal_value_runs(
     A point is a distinct combination of time and values, and a key's points are ordered by these.
     Returns the keys, ``run_start``, ``run_end``, ``points`` and the values.
     """
-    sliced = with_slices(rows.select(*keys, time, *values), keys, [F.unix_micros(time)])
-    state = F.struct(*values)
     in_slice = slice_window(keys, [time, *values])
-    marked = sliced.distinct().withColumns(
-        {
-            "changed": ~state.eqNullSafe(F.lag(state).over(in_slice)),
-            "at_cut": is_hot()
-            & (F.lag(time).over(in_slice).isNull() | F.lead(time).over(in_slice).isNull()),
-        }
+    compared = sliced_points(rows.select(*keys, time, *values), keys, time).withColumns(
+        {"as_before": _same(values, F.lag, in_slice), "as_after": _same(values, F.lead, in_slice)}
     )
+    as_before, as_after = F.col("as_before"), F.col("as_after")
     pieces = (
-        marked.withColumn("piece", F.count_if("changed").over(in_slice))
+        compared.withColumn("at_cut", is_hot() & (as_before.isNull() | as_after.isNull()))
+        .where(F.col("at_cut") | as_before | as_after | F.lit(min_points <= 1))
+        .withColumn("piece", F.count_if(~as_before.eqNullSafe(True)).over(in_slice))
         .groupBy(*keys, SLICE, "piece", *values)
         .agg(
             F.min(time).alias("run_start"),
@@ -71,7 +86,7 @@ def equal_value_runs(
     # key, and all other pieces stay with their slice.
     pieces = pieces.withColumn("inside", F.when(~F.col("at_cut"), F.col(SLICE)))
     across = Window.partitionBy(*keys, "inside").orderBy(SLICE, "piece")
-    continues = (F.lag(SLICE).over(across) != F.col(SLICE)) & (F.lag(state).over(across) == state)
+    continues = (F.lag(SLICE).over(across) != F.col(SLICE)) & _same(values, F.lag, across)
     return (
         pieces.withColumn("opens", ~continues.eqNullSafe(True))
         .withColumn("run", F.count_if("opens").over(across))
@@ -84,3 +99,8 @@ def equal_value_runs(
         .where(F.col("points") >= min_points)
         .select(*keys, "run_start", "run_end", "points", *values)
     )
+
+
+def _same(values: Sequence[str], neighbour: Callable[[str], Column], window: WindowSpec) -> Column:
+    """Whether a row's values equal those of the row before or after it; null if there is none."""
+    return reduce(and_, [neighbour(name).over(window) == F.col(name) for name in values])

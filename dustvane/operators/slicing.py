@@ -7,12 +7,13 @@ only share out the work: results are the same wherever they fall.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dustvane.operators.execution import evaluate_once
 from dustvane.session import shuffle_width
 
 SLICE = "slice"
@@ -34,67 +35,93 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 _Carried = tuple[Callable[[Column], Column], Column, tuple[int, int]]
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add ``slice``: null for ordinary keys, and rising with ``order`` within a hot key.
+class Slices:
+    """Where the hot keys of ``rows`` are cut along ``order``.
 
-    ``order`` holds numeric columns. Neither they nor the keys may be null. Rows that tie in
-    ``order`` share a slice, so collapse copies before running a window. Finding the cuts reads
-    these columns twice; store ``rows`` first if they are costly to compute.
+    ``order`` holds numeric columns, and neither they nor the keys may be null. Finding the cuts reads
+    these columns twice, so store ``rows`` first if they are costly to compute.
     """
-    position = F.struct(*[column.alias(f"by{at}") for at, column in enumerate(order)])
-    cuts = _find_cuts(rows, keys, position)
-    if not cuts:
-        return rows.withColumn(SLICE, F.lit(None).cast("int"))
-
-    position_type = rows.select(position).schema[0].dataType.simpleString()
-    cut_lists = [[cut.asDict() for cut in own] for own in cuts.values()]
-    hashes, key = _constant(list(cuts), "array<bigint>"), F.xxhash64(*keys)
-    own_cuts = F.get(
-        _constant(cut_lists, f"array<array<{position_type}>>"),
-        F.array_position(hashes, key).cast("int") - 1,
-    )
-    passed = _count_up_to(own_cuts, position, max(map(len, cut_lists)))
-    return rows.withColumn(SLICE, F.when(F.array_contains(hashes, key), passed))
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of a bounded number of hot keys; None if there are none."""
-    hashes = list(_find_cuts(rows, keys, F.lit(0)))
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
-
 
-def _constant(value: list, data_type: str) -> Column:
-    """A literal that reaches the JVM as one text instead of item by item."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> dict[int, list]:
-    """For the hash of each hot key, the ascending positions at which its slices begin."""
-    spark = rows.sparkSession
-    total = rows.count()
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> None:
+        self._key_hash = F.xxhash64(*keys)
+        fields = [column.alias(f"by{at}") for at, column in enumerate([self._key_hash, *order])]
+        self._position = F.struct(*fields)
+        positions = rows.select(*fields)
+        self._cuts_type = f"array<{positions.schema.simpleString()}>"
+        self._cuts = _find_cuts(positions)
+
+    @property
+    def any_hot(self) -> bool:
+        return bool(self._cuts)
+
+    def has_hot_key(self) -> Column:
+        """Whether a row has one of the hot keys, of which there is a bounded number."""
+        return self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``: null for ordinary keys, and rising with the order within a hot key."""
+        if not self._cuts:
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in self._cuts])), self._cuts_type)
+        passed = F.col("cuts_passed")
+        search = rows.withColumns(
+            {"position": self._position, "cuts_passed": F.when(self.has_hot_key(), 0)}
+        )
+        # A binary search, unrolled so that it runs in generated code.
+        for power in reversed(range(len(self._cuts).bit_length())):
+            reaches = F.get(cuts, passed + (2**power - 1)) <= F.col("position")
+            search = search.withColumn("cuts_passed", passed + F.when(reaches, 2**power).otherwise(0))
+        # Spelled this way, a filter on hot rows reduces to the key test and runs before the search.
+        number = F.when(self.has_hot_key(), F.coalesce("found", F.lit(0)))
+        return evaluate_once(search, found=passed).select(*rows.columns, number.alias(SLICE))
+
+
+def _find_cuts(positions: DataFrame) -> list[Row]:
+    """The ascending positions, each led by a hot key's hash, at which a new slice begins."""
+    spark = positions.sparkSession
+    total = positions.count()
     slices = min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark))
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     slice_rows = max(min_rows, total // slices, 1)
     if total < 2 * slice_rows:
-        return {}
+        return []
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(F.xxhash64(*keys), position).sample(step / slice_rows, seed=0)
-    sampled = defaultdict(list)
-    for key, place in sample.collect():
-        sampled[key].append(place)
-    return {key: sorted(seen)[step::step] for key, seen in sampled.items() if len(seen) >= 2 * step}
+    sample = sorted(positions.sample(step / slice_rows, seed=0).collect())
+    by_key = (list(seen) for _, seen in groupby(sample, key=lambda position: position[0]))
+    return [cut for seen in by_key if len(seen) >= 2 * step for cut in seen[step::step]]
 
 
-def _count_up_to(ascending: Column, value: Column, longest: int) -> Column:
-    """How many items of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(longest.bit_length()))])
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``slice`` by the rows' own :class:`Slices`. Rows that tie in ``order`` share one."""
+    return Slices(rows, keys, order).label(rows)
+
+
+def collapse_hot(sliced: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation that keeps the columns to the rows of hot keys only.
+
+    No cut can divide a flood of tied rows, so they are reduced before they meet in one task. Ordinary
+    keys are spared that extra shuffle.
+    """
+    return sliced.where(~is_hot()).unionByName(collapse(sliced.where(is_hot())))
+
+
+def sliced_points(
+    rows: DataFrame, keys: Sequence[str], time: str, greatest: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows, sliced along ``time`` and partitioned for :func:`slice_window`.
+
+    Rows that differ only in the ``greatest`` columns become one, with the maximum of each.
+    """
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reaches = F.get(ascending, passed + stride - 1) <= value
-        return F.when(reaches, passed + stride).otherwise(passed)
+    def collapse(sliced: DataFrame) -> DataFrame:
+        if not greatest:
+            return sliced.distinct()
+        groups = sliced.groupBy(*[name for name in sliced.columns if name not in greatest])
+        return groups.agg(*[F.max(name).alias(name) for name in greatest])
 
-    return F.aggregate(strides, F.lit(0), advance)
+    sliced = with_slices(rows, keys, [F.unix_micros(time)])
+    return collapse(collapse_hot(sliced, collapse).repartition(*keys, SLICE))
 
 
 def is_hot() -> Column:
@@ -158,12 +185,12 @@ def with_next(sliced: DataFrame, keys: Sequence[str], column: str, name: str) ->
     return joined.withColumn(name, F.coalesce(name, "beyond")).drop("beyond")
 
 
-def fill_forward(
+def with_running_max(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
-    """Replace nulls by the key's last value before them. The values must rise along ``order``."""
+    """Replace a column by the greatest value that it has had so far in its key, ignoring nulls."""
     so_far = slice_window(keys, order).rowsBetween(*_SO_FAR)
-    windowed = sliced.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+    windowed = sliced.withColumn(column, F.max(column).over(so_far))
     carried = {"inherited": (F.max, F.col(column), _EARLIER)}
     joined = _from_other_slices(windowed, sliced, keys, carried)
-    return joined.withColumn(column, F.coalesce(column, "inherited")).drop("inherited")
+    return joined.withColumn(column, F.greatest(column, "inherited")).drop("inherited")

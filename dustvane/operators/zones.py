@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.functions.geo import AXES, chord_km, chord_of, cube_of, vector_length
-from dustvane.operators.pairing import with_cubes_in_reach
+from dustvane.operators.joins import with_cubes_in_reach
 from dustvane.sources.scratch import materialize
 
 TILE_CELLS = 128

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dustvane.analytics import series
 from dustvane.feeds import PM, WEATHER
 from dustvane.functions.environment import level_counts
-from dustvane.jobs.archive import backfill_days
+from dustvane.jobs.backfill import backfill_days
 from dustvane.jobs.loads import CurrentPmReadings, HourlyWeather, daily_loads
 from dustvane.operators.history import measured
 from dustvane.operators.windows import feed_window_means

@@ -77,7 +77,8 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct senders per topic, hourly and overall, from stored hourly sketches."""
     messages = Tables(spark, data_dir).messages
-    return archive.store_sender_sketches(messages, new_scratch(spark, "sketches"))
+    stored = archive.store_sender_sketches(messages, new_scratch(spark, "sketches"))
+    return sketches.active_senders(stored)
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,8 +180,8 @@ def batch_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that get a folder, with the rows written to it. All others are skipped."""
-    written = write_batches(_readings(spark, data_dir), new_scratch(spark, "output"))
-    return spark.createDataFrame(list(written.items()), "batch_id bigint, rows_written bigint")
+    folders = batch_json_sink(spark, data_dir).groupBy("batch_id")
+    return folders.agg(F.count("*").alias("rows_written"))
 
 
 def micro_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dustvane.operators.history import sensor_districts
-from dustvane.sources.scratch import materialize
 from dustvane.sources.tables import Tables
 from dustvane.streaming import alerts, districts, network, sensors
 from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
@@ -61,7 +60,7 @@ def stream_district_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the weather and particulate streams per district and ten minutes, across batches."""
     tables, replay = Tables(spark, data_dir), Replay(spark, signal_end=True)
     weather, pm = _as_received(replay, tables.weather), _as_received(replay, tables.pm)
-    places = materialize(sensor_districts(tables.sensors, tables.sites))
+    places = sensor_districts(tables.sensors, tables.sites)
     output = replay.output_path
     replay.play(lambda run: districts.start_district_alignment(weather, pm, places, output, run))
     return spark.read.parquet(output)
@@ -71,7 +70,7 @@ def stream_sliding_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's air quality over the past hour, every 15 minutes."""
     tables, replay = Tables(spark, data_dir), Replay(spark, signal_end=True)
     pm = _as_received(replay, tables.pm)
-    places = materialize(sensor_districts(tables.sensors, tables.sites))
+    places = sensor_districts(tables.sensors, tables.sites)
     output = replay.output_path
     replay.play(lambda run: districts.start_sliding_air_quality(pm, places, output, run))
     return spark.read.parquet(output)

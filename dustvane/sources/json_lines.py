@@ -25,6 +25,6 @@ def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
 
 def export_lines(lines: DataFrame, *subfolders: str) -> str:
     """Write archived ``line_text`` back to text files in scratch space; return their folder."""
-    folder = f"{new_scratch(lines.sparkSession, 'export')}/lines"
+    folder = new_scratch(lines.sparkSession, "lines")
     lines.select(*subfolders, "line_text").write.partitionBy(*subfolders).text(folder)
     return folder

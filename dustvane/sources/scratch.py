@@ -23,12 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder in shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/dustvane-{purpose}-{uuid.uuid4().hex}"
+    """An unused path in shared storage. What is written there lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/dustvane-{uuid.uuid4().hex}"
     store = FileStore(spark, folder)
     store.make_folder(folder)
     store.discard_own_at_exit(folder)
-    return folder
+    return f"{folder}/{purpose}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -38,6 +38,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     loss of executors, and it tells the planner the result's true size.
     """
     spark = frame.sparkSession
-    path = f"{new_scratch(spark, 'step')}/rows"
+    path = new_scratch(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

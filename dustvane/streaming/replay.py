@@ -19,6 +19,8 @@ from dustvane.streaming.run import StreamRun, as_queries
 DELIVERIES = 3
 DELIVERY_ROWS = 1_000_000
 
+# A log that fills more deliveries than this is simply delivered batch by batch.
+_MAX_CUTS = 100
 # Small row groups let several tasks share one staged file.
 _ROW_GROUP_BYTES = 2 * 2**20
 # Hadoop's default way of renaming local files starts a process for each; this one doesn't.
@@ -53,11 +55,19 @@ def in_batch_order(rows: DataFrame, delivery_rows: int = DELIVERY_ROWS) -> Colum
             cuts.append(batch_id)
             waiting = 0
         waiting += size
-    return _cuts_passed(F.col("batch_id"), cuts)
+    return _cuts_passed(F.col("batch_id"), cuts) if len(cuts) <= _MAX_CUTS else F.col("batch_id")
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int]) -> Column:
-    return F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: value >= cut))
+    """How many of the ascending cuts are at most ``value``, as a tree of comparisons."""
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(value < cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
+
+    return among(0, len(cuts))
 
 
 class Replay:

@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dustvane.operators.pairing import blocked_join
+from dustvane.operators.joins import blocked_join, lookup_join
 from dustvane.operators.quantiles import group_medians, mean_ranks, with_group_medians
 from dustvane.operators.sequences import as_of_join, equal_value_runs
 from dustvane.operators.slicing import SLICE, with_next, with_running_sums, with_slices
@@ -124,3 +124,13 @@ def test_a_blocked_join_finds_each_match_once():
     sides = frame("key string, a int", rows), frame("key string, b int", rows[::2])
     expected = [(key, a, b) for key, a in rows for other, b in rows[::2] if key == other]
     assert_rows(blocked_join(*sides, ["key"], block_rows=4), expected)
+
+
+def test_a_lookup_keeps_hot_and_null_keys_out_of_the_shuffle():
+    keys = skewed_keys(random.Random(4), 600) + [None] * 200
+    sites = {"hot": 1, "cold 1": 2, "unused": 3}
+    lookup = frame("key string, site int", sites.items())
+    joined = lookup_join(frame("key string", zip(keys)), lookup, ["key"], "left")
+    assert_rows(joined, [(key, sites.get(key)) for key in keys])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert {key for key, count in tasks.collect() if count > 1} == {"hot", "", None}

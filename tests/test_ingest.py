@@ -62,9 +62,9 @@ def test_quarantine_stores_the_bytes_unchanged(spark, tmp_path):
         (WEATHER.topic, b"\x00\xfe", b"\xff\x8b", START, 3),
         (WEATHER.topic.title(), None, weather(), START, 3),
     ]
-    quarantine(message_log(messages), str(tmp_path))
+    quarantine(message_log(messages), str(tmp_path / "rejected"))
     assert_rows(
-        spark.read.parquet(str(tmp_path)),
+        spark.read.parquet(str(tmp_path / "rejected")),
         [(1, *messages[1], "not_json_object"), (2, *messages[2], "unknown_topic")],
     )
 

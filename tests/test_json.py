@@ -56,7 +56,7 @@ def read_by_spark(texts: list[str]) -> list:
             F.nanvl(as_number(member), F.lit(None)).alias("number"),
         )
 
-    rows = with_json_object(frame("text string", zip(texts)), "parsed", F.col("text"), NAMES)
+    rows = with_json_object(frame("text string", zip(texts)), "parsed", "text", NAMES)
     described = F.array(*[describe(F.col("parsed")[name]) for name in NAMES])
     return [row for (row,) in rows_of(rows.select(F.when(F.col("parsed").isNotNull(), described)))]
 
@@ -90,5 +90,5 @@ def test_large_payloads_are_read_whole():
 def test_members_that_are_not_strings_keep_their_json_text():
     values = ["17", "true", "NaN", '["a b","\\""]', '{"x":"y "}']
     texts = frame("text string", [(f'{{"a": {value}}}',) for value in values])
-    parsed = with_json_object(texts, "parsed", F.col("text"), ["a"])
+    parsed = with_json_object(texts, "parsed", "text", ["a"])
     assert rows_of(parsed.select(as_text(F.col("parsed.a")))) == list(zip(values))

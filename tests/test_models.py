@@ -160,16 +160,16 @@ def test_the_forecast_beats_repeating_the_last_hour(spark, medium_tables):
 
 
 def test_a_forecast_uses_nothing_from_its_own_hour_or_later(tmp_path):
-    def forecasts(hours: np.ndarray) -> list[float]:
+    def forecasts(hours: np.ndarray, path: str) -> list[float]:
         hourly = site_hours(hours).select("site_id", "hour", "pm2_5")
         examples = forecast.forecast_examples(hourly, frame("sites", []))
-        assert forecast.train_forecaster(examples, HOUR_48, str(tmp_path))
-        return [row[-1] for row in sorted(forecast.forecast_next_hour(examples, str(tmp_path)).collect())]
+        assert forecast.train_forecaster(examples, HOUR_48, path)
+        return [row[-1] for row in sorted(forecast.forecast_next_hour(examples, path).collect())]
 
     hours = made_up_hours(60)
-    before = forecasts(hours)
+    before = forecasts(hours, str(tmp_path / "before"))
     hours[50:, 2] = -1
-    after = forecasts(hours)
+    after = forecasts(hours, str(tmp_path / "after"))
     assert after[:50] == pytest.approx(before[:50])
     assert after[50] != before[50]
 

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from dustvane.jobs.archive import backfill_days, load_result_table
+from dustvane.jobs.archive import load_result_table
+from dustvane.jobs.backfill import backfill_days
 from dustvane.jobs.loads import CurrentPmReadings, HourlyWeather, daily_loads
 from dustvane.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from dustvane.sources.versioned import VersionedTable
@@ -108,6 +109,10 @@ def test_reloading_results_replaces_the_table(tmp_path):
     roots = ("007", "", "a/b=c %20", "2026-01-01")
     assert_rows(load(*roots), zip(roots))
 
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        load("newer")
+
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

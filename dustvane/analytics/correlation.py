@@ -59,10 +59,11 @@ def site_correlation(site_hours: DataFrame) -> DataFrame:
             "pm2_5_residual": pm2_5 - F.avg(pm2_5).over(same_time_of_day),
         }
     )
+    adjusted = pearson(F.col("temperature_residual"), F.col("pm2_5_residual"))
     return residuals.groupBy("site_id").agg(
         F.count("*").alias("site_hours"),
         pearson(temperature, pm2_5).alias("correlation"),
-        pearson(F.col("temperature_residual"), F.col("pm2_5_residual")).alias("adjusted_correlation"),
+        adjusted.alias("adjusted_correlation"),
     )
 
 
@@ -133,7 +134,8 @@ def rank_correlation(site_hours: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct values, in slices, so no task sorts a whole measure.
     """
-    values = materialize(site_hours.select(*[settled(F.col(name)).alias(name) for name in MEASURES]))
+    comparable = [settled(F.col(name)).alias(name) for name in MEASURES]
+    values = materialize(site_hours.select(*comparable))
     long_form = values.unpivot([], list(MEASURES), "measure", "amount")
     ranks = materialize(mean_ranks(long_form, ["measure"], F.col("amount")))
     for name in MEASURES:
@@ -149,7 +151,8 @@ def lagged_correlation(hourly_means: DataFrame, max_lag_hours: int = 12) -> Data
 
     A frame brings each hour its neighbours in place, so rows aren't shuffled once per lag.
     """
-    around = Window.partitionBy("site_id").orderBy("hour").rangeBetween(-max_lag_hours, max_lag_hours)
+    timeline = Window.partitionBy("site_id").orderBy("hour")
+    around = timeline.rangeBetween(-max_lag_hours, max_lag_hours)
     pm_hour = F.when(F.col("pm_count") > 0, F.struct(F.col("hour").alias("pm_hour"), "pm2_5"))
     return (
         hourly_means.withColumn("nearby", F.collect_list(pm_hour).over(around))
@@ -207,11 +210,8 @@ def pm_by_weather_band(
         return (F.floor(settled(F.col(name)) / step) * step).alias(f"{name}_from")
 
     bands = ["temperature_from", "humidity_from"]
-    banded = materialize(
-        site_hours.select(
-            band("temperature", temperature_step), band("humidity", humidity_step), "site_id", "pm2_5"
-        )
-    )
+    starts = band("temperature", temperature_step), band("humidity", humidity_step)
+    banded = materialize(site_hours.select(*starts, "site_id", "pm2_5"))
     pm2_5 = F.col("pm2_5")
     totals = banded.groupBy(*bands).agg(
         F.count("*").alias("site_hours"),

@@ -51,7 +51,7 @@ def delay_profile(weather: DataFrame, pm: DataFrame, sensors: DataFrame) -> Data
 
 
 def resend_audit(weather: DataFrame, pm: DataFrame) -> DataFrame:
-    """The sensors that sent some time more than once, as plain resends or with conflicting values."""
+    """The sensors that sent some time more than once, as resends or with conflicting values."""
     sensor = ["feed", "sensor_id"]
     versions = (
         stacked(identified(weather, WEATHER), identified(pm, PM))
@@ -128,8 +128,9 @@ def registry_audit(
 def outages(weather: DataFrame, pm: DataFrame, outage_seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """The gaps in each sensor's readings that are longer than ``outage_seconds``.
 
-    ``back_at`` is null for a gap that lasts until the feed's newest reading. No such gap fits inside
-    a period of that length, so only the first and last reading of each period need to be ordered.
+    ``back_at`` is null for a gap that lasts until the feed's newest reading. No such gap fits
+    inside a period of that length, so only the first and last reading of each period need to be
+    ordered.
     """
     sensor = ["feed", "sensor_id"]
     usable = {

@@ -68,13 +68,13 @@ def describe_runs(result_lines: DataFrame) -> DataFrame:
 def summarize_runs(comparisons: DataFrame, result_lines: DataFrame) -> DataFrame:
     """The ten report columns for both runs of each comparison, even for a run without records."""
     described = describe_runs(result_lines)
-    no_records = {"execution_modes_found": "", "output_records": 0, "batches": 0, "unique_windows": 0}
     seconds, rate = F.col("seconds"), F.col("rate")
     timed = is_finite(seconds) & (seconds > 0)
     return (
         compared_runs(comparisons)
         .join(described, "output_root", "left")
-        .fillna(no_records)
+        .fillna("", ["execution_modes_found"])
+        .fillna(0, ["output_records", "batches", "unique_windows"])
         .withColumn("rate", F.when(timed, F.try_divide("output_records", seconds)))
         .withColumn("rate", round_exact(rate, _RATE_PLACES))
         .withColumn("elapsed_seconds", F.when(seconds != 0, seconds))
@@ -147,6 +147,6 @@ def diff_runs(comparisons: DataFrame, result_lines: DataFrame) -> DataFrame:
         .otherwise("equal")
     )
     return windows.groupBy("comparison_id", "window_start").agg(
-        *[F.coalesce(count, F.lit(0)).alias(f"{side}_readings") for side, count in readings.items()],
+        *[F.coalesce(readings[side], F.lit(0)).alias(f"{side}_readings") for side in _SIDES],
         status.alias("status"),
     )

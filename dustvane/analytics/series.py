@@ -18,11 +18,12 @@ _MAX_SPAN = 63
 
 
 def fill_hourly_gaps(weather: DataFrame, max_gap_hours: int = 6) -> DataFrame:
-    """Each sensor's hourly means, with short gaps bridged by straight lines and marked ``filled``."""
+    """Each sensor's hourly means, with short gaps ``filled`` along straight lines."""
+    means = [F.avg(name).alias(name) for name in WEATHER.measures]
     hours = (
         identified(weather, WEATHER)
         .groupBy("sensor_id", event_hour().alias("hour"))
-        .agg(*[F.avg(name).alias(name) for name in WEATHER.measures], F.count("*").alias("readings"))
+        .agg(*means, F.count("*").alias("readings"))
     )
     timeline = Window.partitionBy("sensor_id").orderBy("hour")
     following = hours.withColumn("next", F.lead(F.struct("hour", *WEATHER.measures)).over(timeline))
@@ -78,7 +79,9 @@ def thin_temperatures(weather: DataFrame, tolerance: float = 1.0) -> DataFrame:
     return kept.select("sensor_id", F.timestamp_micros("micros").alias("event_time"), "temperature")
 
 
-def _reach(firsts: np.ndarray, times: np.ndarray, values: np.ndarray, tolerance: float) -> list[int]:
+def _reach(
+    firsts: np.ndarray, times: np.ndarray, values: np.ndarray, tolerance: float
+) -> list[int]:
     """For each point, a mask in which bit k is set if a line may go to the k-th point after it.
 
     Each point that a line passes narrows the range of slopes that it can still have. The next point

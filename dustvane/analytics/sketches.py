@@ -31,7 +31,7 @@ def pm_quantiles(pm: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFra
 
 
 def hourly_sender_sketches(messages: DataFrame) -> DataFrame:
-    """Per topic and hour of arrival, the number of messages and a HyperLogLog sketch of the keys."""
+    """Per topic and hour of arrival, the message count and a HyperLogLog sketch of the keys."""
     # The sketch would ignore an empty key, so every key gets a leading byte.
     key = F.concat(F.lit(b"\x00"), "msg_key")
     hour = floor_time(F.col("arrived_at"), HOUR).alias("hour_start")

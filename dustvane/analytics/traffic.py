@@ -78,10 +78,16 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     Messages are first counted by shape, of which there are few, and only shapes are taken apart.
     """
-    shape = F.transform(
-        json_entries(payload_text()),
-        lambda entry: F.struct(entry["name"].alias("field_name"), json_type(entry["member"]).alias("json_type")),
-    )
+
+    def typed_name(entry: Column) -> Column:
+        kind = json_type(entry["member"])
+        return F.struct(entry["name"].alias("field_name"), kind.alias("json_type"))
+
+    def is_last_of_its_name(field: Column, at: Column) -> Column:
+        from_end = F.array_position(F.reverse("shape.field_name"), field["field_name"])
+        return at == F.size("shape") - from_end
+
+    shape = F.transform(json_entries(payload_text()), typed_name)
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     shapes = materialize(
         evaluate_once(messages, shape=shape)
@@ -91,13 +97,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"), *seen)
     )
     objects = shapes.groupBy("topic").agg(F.sum("messages").alias("objects"))
-
-    last_first = F.reverse("shape")
-    final_values = F.filter(
-        last_first, lambda entry, at: F.array_position(last_first["field_name"], entry["field_name"]) == at + 1
-    )
     fields = (
-        shapes.select("*", F.inline(final_values))
+        shapes.select("*", F.inline(F.filter("shape", is_last_of_its_name)))
         .groupBy("topic", "field_name", "json_type")
         .agg(F.sum("messages").alias("messages"), *seen)
     )

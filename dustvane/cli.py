@@ -190,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=plans, metavar="name")
     query.add_argument("--output-path", help="a folder that doesn't exist yet")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}: {plan.__doc__.splitlines()[0]}" for name, plan in plans.items())
+    query.epilog = "\n".join(f"{name}: {plans[name].__doc__.splitlines()[0]}" for name in plans)
 
     for streaming in (stream, watch_messages, watch_readings):
         _add_stream_options(streaming)

@@ -55,7 +55,7 @@ def level_counts(pm2_5: Column) -> list[Column]:
 
 
 def log_pm(pm2_5: Column) -> Column:
-    """PM2.5 on the scale on which its ups and downs are about symmetric. Negatives count as zero."""
+    """PM2.5 on a scale where its ups and downs are about symmetric. Negatives count as zero."""
     return F.log1p(F.greatest(pm2_5, F.lit(0.0)))
 
 

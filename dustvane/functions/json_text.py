@@ -20,7 +20,8 @@ _PLAIN_TEXT = f"[{re.escape(_PLAIN_CHARACTERS)}]*"
 _DIGIT = "[0123456789]"
 _PLAIN_VALUE = rf'"{_PLAIN_TEXT}"|-?+(?:[123456789]{_DIGIT}*|0)(?:\.{_DIGIT}+)?+|true|false|null'
 
-# Escaped backslashes and quotes are respelled first, so that each remaining quote delimits a string.
+# Escaped backslashes and quotes are respelled first, so that each remaining quote delimits a
+# string.
 _MARKING = (*[("\\" + mark, rf"\u{ord(mark):04x}") for mark in '\\"'], ('"', ' "'))
 _WRAPPER_SCHEMA = "items array<map<string, string>>, broken string"
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
@@ -32,9 +33,10 @@ def json_entries(text: Column) -> Column:
     """Every ``name`` and ``member`` in order, repeats included, if ``text`` is one JSON object.
 
     Two changes to the text make a single ``from_json`` tell the rest. A blank is put before every
-    quote: between tokens it means nothing, but each string now ends in a blank, which no other value
-    does. And the text becomes the first item of a list that ends in a marker. The marker comes second
-    only if the text is exactly one value, and no text can forge it, since its name has no blank.
+    quote: between tokens it means nothing, but each string now ends in a blank, which no other
+    value does. And the text becomes the first item of a list that ends in a marker. The marker
+    comes second only if the text is exactly one value, and no text can forge it, since its name has
+    no blank.
     """
     marked = F.try_validate_utf8(text)
     for old, new in _MARKING:
@@ -79,8 +81,9 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
 def flat_object_members(text: Column, names: Sequence[str]) -> Column:
     """:func:`object_members` in half the time, but only for flat ASCII objects without escapes.
 
-    One pattern validates the object and picks out the members. The array has one more item, which is
-    the closing brace for such an object. For any other text it is empty and the rest means nothing.
+    One pattern validates the object and picks out the members. The array has one more item, which
+    is the closing brace for such an object. For any other text it is empty and the rest means
+    nothing.
     """
     wanted = [rf'{re.escape(name)}": ?+({_PLAIN_VALUE})' for name in names]
     any_member = "|".join([*wanted, rf'{_PLAIN_TEXT}": ?+(?:{_PLAIN_VALUE})'])

@@ -26,8 +26,8 @@ def round_exact(value: Column, places: int) -> Column:
 
     ``round`` and ``bround`` go by the shortest decimal spelling instead, and so see ties that the
     double doesn't have. Here the error of scaling is recovered by scaling the two halves of the
-    value's bits separately (Dekker, 1971), and it decides the apparent ties. ``value`` is used several
-    times, so prefer a named column.
+    value's bits separately (Dekker, 1971), and it decides the apparent ties. ``value`` is used
+    several times, so prefer a named column.
     """
     if not 0 <= places <= 9:
         raise ValueError(f"places must be from 0 to 9, not {places}")

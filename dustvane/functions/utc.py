@@ -10,7 +10,8 @@ MICROS = 1_000_000
 
 # YYYY-MM-DD[(T|space)hh:mm[:ss[.fraction]][Z|+hh:mm|-hh:mm]]
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_CLOCK})?)?\z"
+_TIME_OF_DAY = rf"{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_CLOCK})?"
+_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_TIME_OF_DAY})?\z"
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that turn messages and past output into tables worth keeping. Each returns what it stored."""
+"""Jobs that turn messages and past output into tables. Each returns what it stored."""
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,7 @@ def quarantine(messages: DataFrame, table_path: str) -> DataFrame:
 
 
 def load_result_table(result_lines: DataFrame, table_path: str) -> DataFrame:
-    """Replace a typed table, partitioned by run, with the records of past runs' many small files."""
+    """Replace a typed table, partitioned by run, with the records in past runs' small files."""
     stored = replace_table(parse_records(result_lines), table_path, "output_root")
     # A partition folder can't tell an empty name from null, and a run's name is never null.
     return stored.fillna({"output_root": ""})

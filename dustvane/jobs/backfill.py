@@ -23,11 +23,11 @@ def backfill_days(
     last_date: date | None = None,
     window_seconds: int = windows.WINDOW_SECONDS,
 ) -> DataFrame:
-    """Replace the partitions of an inclusive range of dates, by default all; return the whole table.
+    """Replace the partitions of an inclusive range of dates, by default all; return the table.
 
     A window belongs to the date on which it starts. A date that no longer has any window is emptied
-    only if both ends of the range are given, so an open-ended run can't wipe out days whose readings
-    have expired.
+    only if both ends of the range are given, so an open-ended run can't wipe out days whose
+    readings have expired.
     """
     readings, time = side_by_side(weather, pm), F.col("event_time")
     if first_date:

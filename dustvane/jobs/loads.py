@@ -1,7 +1,7 @@
 """Tables that are kept current by daily loads. A load is everything received on one UTC date.
 
-Both tables are partitioned by the date of the reading itself, so a load rewrites its own day and the
-few earlier days that its late readings belong to.
+Both tables are partitioned by the date of the reading itself, so a load rewrites its own day and
+the few earlier days that its late readings belong to.
 """
 
 import uuid
@@ -20,7 +20,8 @@ from dustvane.sources.versioned import VersionedTable
 def load_of(readings: DataFrame, load_date: date) -> DataFrame:
     """The readings received on one date, by a range that the scan can prune with."""
     received, day = F.col("received_at"), F.unix_date(F.lit(load_date)).cast("bigint")
-    return readings.where((received >= period_start(day, DAY)) & (received < period_start(day + 1, DAY)))
+    start, end = period_start(day, DAY), period_start(day + 1, DAY)
+    return readings.where((received >= start) & (received < end))
 
 
 def daily_loads(readings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -87,20 +88,18 @@ class HourlyWeather:
     def apply(self, load_date: date, load: DataFrame) -> bool:
         """Add a date's complete load, unless it has been applied before; say whether it was new."""
         temperature = F.col("temperature")
-        single_readings = identified(load, WEATHER).withColumns(
-            {
-                "hour_start": floor_time(F.col("event_time"), HOUR),
-                "readings": F.lit(1),
-                "sum_temperature": temperature,
-                "min_temperature": temperature,
-                "max_temperature": temperature,
-                "sum_humidity": F.col("humidity"),
-                "last_load": F.lit(load_date),
-            }
+        single_readings = identified(load, WEATHER).select(
+            "sensor_id",
+            floor_time(F.col("event_time"), HOUR).alias("hour_start"),
+            F.lit(1).alias("readings"),
+            temperature.alias("sum_temperature"),
+            temperature.alias("min_temperature"),
+            temperature.alias("max_temperature"),
+            F.col("humidity").alias("sum_humidity"),
+            F.lit(load_date).alias("last_load"),
         )
         day = utc_date(F.col("hour_start"))
-        hours = self._add_up(single_readings)
-        return self._table.merge(load_date.isoformat(), hours, day, self._add_up)
+        return self._table.merge(load_date.isoformat(), single_readings, day, self._add_up)
 
     def read(self) -> DataFrame:
         return self._table.read().select(

@@ -72,7 +72,7 @@ def correlate_files(
     topics = MessageFolder(new_scratch(spark, "topics"))
     publish_files(spark, weather_path, WEATHER, topics)
     publish_files(spark, pm_path, PM, topics)
-    messages = spread_if_small(topics.read(spark)).fillna({"batch_id": 0})
+    messages = spread_if_small(topics.read(spark)).withColumn("batch_id", F.lit(0))
     written = write_batches(accepted_readings(messages), output_path, window_seconds=window_seconds)
     if not written:
         empty_batch_folder(spark, output_path, 0)

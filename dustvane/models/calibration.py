@@ -80,8 +80,8 @@ def _direct_effects(values: DataFrame, most_blocks: int) -> DataFrame:
 
 
 def _system_row(group: pd.DataFrame, *arrays: np.ndarray) -> pd.DataFrame:
-    hours, matrix, target = (array.tobytes() for array in arrays)
-    return group[["district", "block"]].head(1).assign(hours=[hours], matrix=[matrix], target=[target])
+    hours, matrix, target = ([array.tobytes()] for array in arrays)
+    return group[["district", "block"]].head(1).assign(hours=hours, matrix=matrix, target=target)
 
 
 def _block_system(values: pd.DataFrame) -> pd.DataFrame:
@@ -123,8 +123,8 @@ def _solved_effects(systems: pd.DataFrame) -> pd.DataFrame:
 def _iterated_effects(values: DataFrame) -> DataFrame:
     """Conjugate gradients for all districts in step.
 
-    Starting from zero, they reach the solution of least norm, which is the one whose effects average
-    zero in each group.
+    Starting from zero, they reach the solution of least norm, which is the one whose effects
+    average zero in each group.
     """
     keys = ["district", "hour"]
 

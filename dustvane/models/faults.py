@@ -118,7 +118,8 @@ def _hourly_context(readings: DataFrame, sensors: DataFrame, sites: DataFrame) -
     area_hour = ["feed", "district", "hour"]
     areas = group_medians(hours.dropna(subset="district"), area_hour, F.col("level"), "area")
     areas = areas.where(F.col(GROUP_SIZE) >= _MIN_PEERS).drop(GROUP_SIZE)
-    compared = hours.join(areas, area_hour, "left").withColumn("excess", F.col("level") - F.col("area"))
+    excess = F.col("level") - F.col("area")
+    compared = hours.join(areas, area_hour, "left").withColumn("excess", excess)
 
     timeline = Window.partitionBy(*_SENSOR).orderBy("hour")
     scores = _scores()

@@ -16,7 +16,7 @@ from dustvane.functions.numeric import clamp
 from dustvane.models.holdout import starts_before
 from dustvane.operators.history import hour_start, or_unknown
 
-_RECENT_HOURS = (3, 24)
+_PULLS = {"pull_of_last_hours": 3, "pull_of_last_day": 24}
 _CALENDAR_SLOTS = 1024
 # Larger steps are mostly glitches, and count only this much when the model is trained.
 _LARGEST_STEP = 0.5
@@ -28,8 +28,8 @@ def forecast_examples(hourly_pm: DataFrame, sites: DataFrame) -> DataFrame:
     level = log_pm(F.col("pm2_5"))
     previous_level = F.lag(level).over(timeline)
     pulls = [
-        (F.avg(level).over(timeline.rangeBetween(-hours, -1)) - previous_level).alias(f"pull_{hours}")
-        for hours in _RECENT_HOURS
+        (F.avg(level).over(timeline.rangeBetween(-hours, -1)) - previous_level).alias(name)
+        for name, hours in _PULLS.items()
     ]
     examples = hourly_pm.select(
         "*",
@@ -44,12 +44,12 @@ def forecast_examples(hourly_pm: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _with_features(examples: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=["slot"], outputCol="calendar", numFeatures=_CALENDAR_SLOTS)
-    inputs = ["calendar", *[f"pull_{hours}" for hours in _RECENT_HOURS]]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(hasher.transform(examples))
+    assembler = VectorAssembler(inputCols=["calendar", *_PULLS], outputCol="features")
+    return assembler.transform(hasher.transform(examples))
 
 
 def train_forecaster(examples: DataFrame, cutoff: datetime, model_path: str) -> bool:
-    """Fit the model to the hours before the cutoff and save it at a new path; false if there are none."""
+    """Fit to the hours before the cutoff and save at a new path; false if there are none."""
     training = examples.where(starts_before(cutoff))
     if training.isEmpty():
         return False

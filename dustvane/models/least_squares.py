@@ -22,7 +22,7 @@ _SITE_COLLINEARITY = 0.9999
 
 
 def _moments(included: Column) -> Column:
-    """Aggregate: a struct of ``n``, the means ``t``, ``h`` and ``p``, and covariances like ``tp``."""
+    """Aggregate: a struct of ``n``, the means ``t``, ``h``, ``p`` and covariances like ``tp``."""
     names = {"t": "temperature", "h": "humidity", "p": "pm2_5"}
     series = {letter: F.when(included, F.col(name)) for letter, name in names.items()}
     return F.struct(
@@ -37,7 +37,7 @@ def _moments(included: Column) -> Column:
 
 
 def _with_plane(rows: DataFrame, m: Column, max_collinearity: float) -> DataFrame:
-    """Add both slopes and the ``intercept`` that the moments give; null if they aren't determined."""
+    """Add both slopes and the ``intercept`` that the moments give; null if not determined."""
     independent = m["th"] * m["th"] <= max_collinearity**2 * m["tt"] * m["hh"]
     solvable = m["t_varies"] & m["h_varies"] & independent
     determinant = F.when(solvable, m["tt"] * m["hh"] - m["th"] * m["th"])

@@ -14,19 +14,20 @@ from dustvane.sources.scratch import materialize
 
 BLOCKS = 8
 
-_MAX_ITERATIONS = 200
+_UNTIL_SETTLED = {"maxIter": 200, "tol": 1e-6}
 
 
 def daily_profiles(pm: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each site's mean PM2.5 in the eight three-hour blocks of the day, relative to their mean."""
     block = F.pmod(period_number(F.col("event_time"), DAY // BLOCKS), F.lit(BLOCKS))
     in_order = F.sort_array(F.collect_list(F.struct("block", "pm2_5")))["pm2_5"]
+    profile = F.transform("means", lambda mean: mean / F.col("level"))
     return (
         site_means(measured(pm, PM), sensors, {"block": block}, [PM])
         .groupBy("site_id")
         .agg(in_order.alias("means"), F.avg("pm2_5").alias("level"))
         .where((F.size("means") == BLOCKS) & (F.col("level") > NOISE))
-        .select("site_id", F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
+        .select("site_id", profile.alias("profile"))
     )
 
 
@@ -39,9 +40,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        searches = [
-            KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6) for seed in range(starts)
-        ]
+        searches = [KMeans(k=clusters, seed=seed, **_UNTIL_SETTLED) for seed in range(starts)]
         fits = concurrently(points.sparkSession, lambda search: search.fit(points), searches)
         assigned = min(fits, key=_looseness).setPredictionCol("cluster_id").transform(points)
 

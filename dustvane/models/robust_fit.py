@@ -94,9 +94,9 @@ def _evaluator(
 
     def evaluate(candidates: Sequence[np.ndarray]) -> list[_Trial]:
         numbered = F.posexplode(F.lit(np.array(candidates).tolist())).alias("number", "trial")
-        tried = rows.select("*", numbered).withColumn("error", residual).groupBy("number").agg(means)
+        tried = rows.select("*", numbered).withColumn("error", residual)
         trials = []
-        for number, (loss, *sums) in sorted(tried.collect()):
+        for number, (loss, *sums) in sorted(tried.groupBy("number").agg(means).collect()):
             curvatures = map(symmetric, np.reshape(sums[len(x) :], (2, -1)))
             trials.append(_Trial(candidates[number], loss, np.array(sums[: len(x)]), *curvatures))
         return trials

@@ -26,17 +26,20 @@ _USUAL_SCHEMA = "site_id bigint, usual struct<pm2_5: double, temperature: double
 
 
 def _with_features(weather_hours: DataFrame, model_path: str) -> DataFrame:
-    """Add ``features``. A site without history borrows the whole network's, stored without an id."""
+    """Add ``features``. A site without history borrows the network's, stored without an id."""
     usual = weather_hours.sparkSession.read.schema(_USUAL_SCHEMA).parquet(f"{model_path}/sites")
     network = usual.where(F.col("site_id").isNull()).first()["usual"]
 
     def usual_value(name: str) -> Column:
         return F.coalesce(F.col("usual")[name], F.lit(network[name]))
 
+    departures = [
+        clamp(F.col(name) - usual_value(name), most) for name, most in _LARGEST_DEPARTURES.items()
+    ]
     angle = F.pmod("hour", F.lit(24)) * (2 * math.pi / 24)
     features = F.array(
         usual_value("pm2_5"),
-        *[clamp(F.col(name) - usual_value(name), most) for name, most in _LARGEST_DEPARTURES.items()],
+        *departures,
         *[wave(harmonic * angle) for harmonic in _DAILY_HARMONICS for wave in (F.sin, F.cos)],
     )
     known = weather_hours.join(usual, "site_id", "left")
@@ -44,7 +47,7 @@ def _with_features(weather_hours: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) -> bool:
-    """Fit the model to the site-hours before the cutoff and save it at a new path; false if there are none.
+    """Fit to the site-hours before the cutoff and save at a new path; false if there are none.
 
     Each level gets the same total weight, so that the rare bad ones aren't simply never predicted.
     """
@@ -65,7 +68,9 @@ def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) ->
     total = sum(hours_per_level.values())
     weights = [F.when(F.col("label") == at, total / hours) for at, hours in hours_per_level.items()]
     examples = _with_features(training, model_path).withColumn("weight", F.coalesce(*weights))
-    classifier = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4)
+    classifier = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.01, tol=1e-4
+    )
     classifier.fit(examples).save(f"{model_path}/classifier")
     return True
 

@@ -59,6 +59,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Run independent Spark actions at the same time, so that small ones share the cluster."""
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

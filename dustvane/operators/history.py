@@ -64,6 +64,11 @@ def side_by_side(weather: DataFrame, pm: DataFrame) -> DataFrame:
     return measured(weather, WEATHER).unionByName(measured(pm, PM), allowMissingColumns=True)
 
 
+def feed_counts(feeds: Sequence[Feed] = FEEDS) -> dict[str, Column]:
+    """``<feed>_count`` for a :func:`side_by_side` row: 1 for its own feed and 0 for the other."""
+    return {f"{feed.name}_count": F.isnotnull(feed.measures[0]).cast("int") for feed in feeds}
+
+
 def stacked(weather: DataFrame, pm: DataFrame) -> DataFrame:
     """All given rows, with their ``feed`` and its two measures as ``value_a`` and ``value_b``."""
 
@@ -116,7 +121,7 @@ def site_means(
     If the register is too large to broadcast, readings are summed per sensor before they meet it,
     so that a hot sensor brings one row per period to the join.
     """
-    counts = {f"{feed.name}_count": F.col(feed.measures[0]).isNotNull().cast("int") for feed in feeds}
+    counts = feed_counts(feeds)
     measures = [name for feed in feeds for name in feed.measures]
     sums = [F.sum(name).alias(name) for name in (*counts, *measures)]
 

@@ -13,7 +13,9 @@ from dustvane.session import shuffle_width
 BLOCK_ROWS = 256
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join to a stored table that has at most one row per key.
 
     A small lookup is broadcast. Otherwise only the ordinary keys are shuffled: the rows of hot keys
@@ -34,9 +36,9 @@ def blocked_join(
 ) -> DataFrame:
     """An inner equi-join in which a crowded key is worked on by many tasks.
 
-    The left rows of a key, which should be distinct, are hashed into blocks of about ``block_rows``,
-    and its right rows are repeated for each block. Spark's own skew handling goes by input bytes and
-    doesn't notice a key that is small going in and large coming out.
+    The left rows of a key, which should be distinct, are hashed into blocks of about
+    ``block_rows``, and its right rows are repeated for each block. Spark's own skew handling goes
+    by input bytes and doesn't notice a key that is small going in and large coming out.
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64(*left.columns), F.col("blocks"))
@@ -49,7 +51,9 @@ def blocked_join(
     return divided.repartition(width, *on).join(repeated.repartition(width, *on), on).drop("block")
 
 
-def with_cubes_in_reach(rows: DataFrame, low: str, high: str, reach: float, side: float) -> DataFrame:
+def with_cubes_in_reach(
+    rows: DataFrame, low: str, high: str, reach: float, side: float
+) -> DataFrame:
     """Repeat each row for every ``cube`` of the grid that comes within ``reach`` of its box.
 
     ``low`` and ``high`` name the box's corners, which are the same column for a point.

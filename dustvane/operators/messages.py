@@ -66,7 +66,7 @@ def inspect_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     which only those of the message's own feed are filled. No payload can make this step fail.
     """
     feeds = tuple(feeds)
-    # The time is a step of its own: a single generated method would be too long for the JIT compiler.
+    # Two steps, because one would generate a method too long for the JIT compiler.
     parsed = _parsed(messages, feeds, "payload").withColumns(_texts())
     timed = evaluate_once(parsed, event_time=_event_time())
     checked = evaluate_once(timed, **_checked_values(feeds))

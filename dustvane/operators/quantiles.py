@@ -99,7 +99,7 @@ def _with_window_medians(
 
 
 def mean_ranks(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The ascending ``rank`` of each distinct ``value`` in its group; ties share their mean rank."""
+    """The ascending ``rank`` of each distinct ``value`` in its group; ties share the mean."""
     histogram = _histogram(_slice_by_value(rows, keys, value), keys)
     ranked = with_running_sums(histogram, keys, ["value"], ["copies"])
     rank = F.col("running_copies") - (F.col("copies") - 1) / 2

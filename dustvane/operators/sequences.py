@@ -37,7 +37,8 @@ def as_of_join(
     # flood of identical ones be cut into slices.
     turns = [time, "turn"]
     askers = left.withColumn("turn", F.spark_partition_id() + 1)
-    offers = right.select(*keys, time, F.lit(0).alias("turn"), F.struct(time, *values).alias("match"))
+    offer = F.struct(time, *values).alias("match")
+    offers = right.select(*keys, time, F.lit(0).alias("turn"), offer)
     slices = Slices(
         askers.select(*keys, *turns).union(offers.select(*keys, *turns)),
         keys,

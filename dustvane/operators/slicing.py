@@ -38,12 +38,13 @@ _Carried = tuple[Callable[[Column], Column], Column, tuple[int, int]]
 class Slices:
     """Where the hot keys of ``rows`` are cut along ``order``.
 
-    ``order`` holds numeric columns, and neither they nor the keys may be null. Finding the cuts reads
-    these columns twice, so store ``rows`` first if they are costly to compute.
+    ``order`` holds numeric columns, and neither they nor the keys may be null. Finding the cuts
+    reads these columns twice, so store ``rows`` first if they are costly to compute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> None:
-        self._key_hash = F.xxhash64(*keys)
+        typed_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+        self._key_hash = F.xxhash64(*typed_keys)
         fields = [column.alias(f"by{at}") for at, column in enumerate([self._key_hash, *order])]
         self._position = F.struct(*fields)
         positions = rows.select(*fields)
@@ -70,7 +71,8 @@ class Slices:
         # A binary search, unrolled so that it runs in generated code.
         for power in reversed(range(len(self._cuts).bit_length())):
             reaches = F.get(cuts, passed + (2**power - 1)) <= F.col("position")
-            search = search.withColumn("cuts_passed", passed + F.when(reaches, 2**power).otherwise(0))
+            stride = F.when(reaches, 2**power).otherwise(0)
+            search = search.withColumn("cuts_passed", passed + stride)
         # Spelled this way, a filter on hot rows reduces to the key test and runs before the search.
         number = F.when(self.has_hot_key(), F.coalesce("found", F.lit(0)))
         return evaluate_once(search, found=passed).select(*rows.columns, number.alias(SLICE))
@@ -100,8 +102,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def collapse_hot(sliced: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an aggregation that keeps the columns to the rows of hot keys only.
 
-    No cut can divide a flood of tied rows, so they are reduced before they meet in one task. Ordinary
-    keys are spared that extra shuffle.
+    No cut can divide a flood of tied rows, so they are reduced before they meet in one task.
+    Ordinary keys are spared that extra shuffle.
     """
     return sliced.where(~is_hot()).unionByName(collapse(sliced.where(is_hot())))
 

@@ -49,7 +49,8 @@ def _index() -> Column:
 
 @cache
 def _totals(feeds: tuple[Feed, ...]) -> tuple[Column, ...]:
-    sums = [exact_sum(F.col(name)).alias(f"sum_{name}") for feed in feeds for name in AVERAGED[feed]]
+    names = [name for feed in feeds for name in AVERAGED[feed]]
+    sums = [exact_sum(F.col(name)).alias(f"sum_{name}") for name in names]
     return (*sums, *[F.count(feed.measures[0]).alias(count_column(feed)) for feed in feeds])
 
 
@@ -70,7 +71,7 @@ def totals_by(
     feeds: tuple[Feed, ...] = FEEDS,
     extras: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group: the ``extras``, an exact ``sum_`` of all that is averaged, and each feed's count."""
+    """Per group: the ``extras``, an exact ``sum_`` of all that is averaged, and the counts."""
     if WEATHER in feeds:
         readings = readings.withColumn(_INDEX, _index())
     return readings.groupBy(*groups).agg(*extras, *_totals(feeds))
@@ -157,8 +158,8 @@ def correlate_windows(
 def running_correlation(earlier: DataFrame, batches: DataFrame) -> DataFrame:
     """For each batch, the readings, aligned windows and correlation of everything up to it.
 
-    ``batches`` holds totals per ``batch_id`` and window for a few batches, and ``earlier`` the totals
-    of all before them.
+    ``batches`` holds totals per ``batch_id`` and window for a few batches, and ``earlier`` the
+    totals of all before them.
     """
     ids = F.lit([batch_id for (batch_id,) in batches.select("batch_id").distinct().collect()])
     own = F.col("batch_id")

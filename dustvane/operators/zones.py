@@ -79,7 +79,8 @@ def _linked_cells(placed: DataFrame, cells: DataFrame, key: str, reach: float) -
     # The point nearest to the other cell settles almost every pair of crowded cells. All remaining
     # points are tried only for the pairs that it leaves open.
     pair = [key, "cell", "node", "other_node"]
-    scouts = candidates.groupBy(*pair).agg(F.min(F.struct("to_box", "point"))["point"].alias("point"))
+    nearest = F.min(F.struct("to_box", "point"))["point"]
+    scouts = candidates.groupBy(*pair).agg(nearest.alias("point"))
     found = scouts.join(targets, hits, "left_semi").select(*pair)
     open_pairs = candidates.join(found, pair, "left_anti")
     return found.unionByName(open_pairs.join(targets, hits, "left_semi").select(*pair).distinct())

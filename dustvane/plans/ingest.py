@@ -53,7 +53,7 @@ def enrich_pm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every message that the main job drops, for repair and replay; list them with reasons."""
+    """Store every message that the main job drops, with its reason, for repair and replay."""
     stored = archive.quarantine(Tables(spark, data_dir).payloads, new_scratch(spark, "quarantine"))
     size = F.length("msg_value").cast("bigint").alias("payload_bytes")
     return stored.select("message_id", "topic", "batch_id", "reason", size)

@@ -11,7 +11,8 @@ from dustvane.sources.json_lines import export_lines
 from dustvane.sources.results import read_results
 from dustvane.sources.scratch import new_scratch
 from dustvane.sources.tables import Tables
-from dustvane.streaming.correlation import rehearse_recovery, start_window_correlation
+from dustvane.streaming.correlation import start_window_correlation
+from dustvane.streaming.recovery import rehearse_recovery
 from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
 from dustvane.streaming.run import TRIGGER_INTERVAL
 
@@ -35,8 +36,12 @@ def stream_window_correlation_partitioned(spark: SparkSession, data_dir: str) ->
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interrupt the stream in mid-batch and restart it; describe each batch folder it leaves."""
-    replay = Replay(spark)
-    rehearse_recovery(replay, replay.stream(Tables(spark, data_dir).payloads, F.col("batch_id")))
+    tables, replay = Tables(spark, data_dir), Replay(spark)
+    middle = tables.messages.agg(F.percentile_approx("batch_id", 0.5, 100)).first()[0] or 0
+    # The middle batch gets a trigger to itself, so that it alone is redone.
+    side = F.signum(F.col("batch_id") - middle).cast("int")
+    messages = replay.stream(tables.payloads, in_batch_order(tables.messages) + side)
+    rehearse_recovery(replay, messages, stop_at=middle)
     return (
         read_results(spark, replay.output_path)
         .groupBy("batch_id")
@@ -53,12 +58,12 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_topic_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run as against a broker: subscribe first, trigger every 5 seconds, number batches as they come.
+    """Run as against a broker: subscribe first, trigger every 5 seconds, number new batches.
 
     A watched folder takes the broker's place, and the log arrives in it, in two bursts and without
     its old batch ids, only once the job is running. ``dustvane stream`` runs the same job on Kafka.
     """
-    log = Tables(spark, data_dir).messages.withColumn("batch_id", F.lit(None).cast("bigint"))
+    log = Tables(spark, data_dir).messages.drop("batch_id")
     replay = Replay(spark, trigger_interval=TRIGGER_INTERVAL)
     messages = replay.stream(log, in_arrival_order(log, "arrived_at", deliveries=2))
     replay.play(lambda run: start_window_correlation(messages, replay.output_path, run))

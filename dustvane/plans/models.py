@@ -4,7 +4,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustvane.models import anomalies, calibration, faults, forecast, least_squares, patterns, stand_in
+from dustvane.models import (
+    anomalies,
+    calibration,
+    faults,
+    forecast,
+    least_squares,
+    patterns,
+    stand_in,
+)
 from dustvane.models.holdout import starts_before
 from dustvane.models.robust_fit import robust_fit
 from dustvane.operators.history import hourly_site_pm, site_hours
@@ -20,7 +28,9 @@ def _site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_hours(tables.weather, tables.pm, tables.sensors)
 
 
-def pm_weather_regression(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def pm_weather_regression(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """How much PM2.5 changes per degree and per point of humidity, tested on later days."""
     return least_squares.network_regression(_site_hours(spark, data_dir), cutoff)
 
@@ -51,7 +61,9 @@ def air_quality_from_weather(
     return stand_in.compare_with_measured(later, model_path if trained else None)
 
 
-def pm_next_hour_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def pm_next_hour_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Train and save a forecaster of each site's next hour; score the hours from the cutoff on."""
     tables, model_path = Tables(spark, data_dir), new_scratch(spark, "forecaster")
     hourly_pm = hourly_site_pm(tables.pm, tables.sensors)

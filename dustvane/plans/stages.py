@@ -26,6 +26,10 @@ def _readings(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
     return messages.accepted_readings(Tables(spark, data_dir).payloads, feeds or FEEDS)
 
 
+def _aligned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.aligned_windows(_readings(spark, data_dir), ["batch_id"])
+
+
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return runs.summarize_runs(tables.comparisons, tables.result_lines)
@@ -46,7 +50,8 @@ def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic, key bytes and value bytes that a shared sink holds once both feeds are sent."""
     topics = MessageFolder(new_scratch(spark, "topics"))
     for feed in FEEDS:
-        topics.publish(lines.to_messages(lines.classify_lines(Tables(spark, data_dir).lines(feed)), feed))
+        classified = lines.classify_lines(Tables(spark, data_dir).lines(feed))
+        topics.publish(lines.to_messages(classified, feed))
     return topics.read(spark).select("topic", "msg_key", "msg_value")
 
 
@@ -99,14 +104,14 @@ def valid_pm(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timestamp string that was sent, with its instant, or null if it names none."""
     text = as_string(F.col("payload.timestamp")).alias("timestamp_text")
-    sent = messages.with_payload(Tables(spark, data_dir).payloads).select("message_id", text).dropna()
-    return sent.withColumn("event_time", parse_iso_time(F.col("timestamp_text")))
+    sent = messages.with_payload(Tables(spark, data_dir).payloads).select("message_id", text)
+    return sent.dropna().withColumn("event_time", parse_iso_time(F.col("timestamp_text")))
 
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-second window that each accepted reading falls into."""
-    start = utc_label(floor_time(F.col("event_time"), windows.WINDOW_SECONDS))
-    return _readings(spark, data_dir).select("message_id", "event_time", start.alias("window_start"))
+    start = utc_label(floor_time(F.col("event_time"), windows.WINDOW_SECONDS)).alias("window_start")
+    return _readings(spark, data_dir).select("message_id", "event_time", start)
 
 
 def temp_humidity_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +145,7 @@ def pm_window_agg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which windows both feeds reach within each batch, and with how many readings."""
-    aligned = windows.aligned_windows(_readings(spark, data_dir), ["batch_id"])
-    return aligned.drop(*windows.MEAN_COLUMNS)
+    return _aligned_batches(spark, data_dir).drop(*windows.MEAN_COLUMNS)
 
 
 def flatten_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,24 +155,23 @@ def flatten_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_data_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra, partial rows that late readings add for windows an earlier batch has written."""
-    return windows.recurring_windows(windows.aligned_windows(_readings(spark, data_dir), ["batch_id"]))
+    return windows.recurring_windows(_aligned_batches(spark, data_dir))
 
 
 def window_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's number of aligned windows and the correlation over them."""
-    aligned = windows.aligned_windows(_readings(spark, data_dir), ["batch_id"])
-    return windows.correlate_windows(aligned, ["batch_id"])
+    return windows.correlate_windows(_aligned_batches(spark, data_dir), ["batch_id"])
 
 
 def annotate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's aligned windows, stamped with the batch and the execution mode."""
-    aligned = windows.aligned_windows(_readings(spark, data_dir), ["batch_id"])
-    return windows.stamp_mode(aligned, SINGLE_NODE)
+    return windows.stamp_mode(_aligned_batches(spark, data_dir), SINGLE_NODE)
 
 
 def sorted_key_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact lines that the main job writes: alphabetical keys and explicit nulls."""
-    return records.to_json_lines(windows.correlated_batches(_readings(spark, data_dir), SINGLE_NODE))
+    rows = windows.correlated_batches(_readings(spark, data_dir), SINGLE_NODE)
+    return records.to_json_lines(rows)
 
 
 def batch_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:

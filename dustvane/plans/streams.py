@@ -53,7 +53,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     weather = _as_received(replay, Tables(spark, data_dir).weather)
     replay.play(lambda run: sensors.start_drop_resends(weather, replay.output_path, run))
-    return spark.read.schema(weather.drop("received_at").schema).parquet(replay.output_path)
+    return sensors.read_unique_readings(spark, replay.output_path)
 
 
 def stream_district_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ def read_results(
 def export_runs(result_lines: DataFrame, runs: DataFrame) -> dict[str, str]:
     """Write the archived data files of a few runs back to folders; return each run's folder.
 
-    ``runs`` lists them by ``output_root``. Folders are named by digest, so no path is taken from the
-    data. A run without archived files gets the name of a folder that doesn't exist.
+    ``runs`` lists them by ``output_root``. Folders are named by digest, so no path is taken from
+    the data. A run without archived files gets the name of a folder that doesn't exist.
     """
     digest = F.sha2("output_root", 256).alias("run")
     wanted = result_lines.where(in_data_file()).join(runs, "output_root", "left_semi")

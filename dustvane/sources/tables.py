@@ -59,7 +59,7 @@ class Tables:
 
     @property
     def payloads(self) -> DataFrame:
-        """The same log for work that parses every value, which a small file would leave to one core."""
+        """The same log, ready for parsing: even a small file is shared among all cores."""
         return spread_if_small(self.messages, "message_id")
 
     @property

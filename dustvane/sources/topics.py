@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import FEEDS
 
-# batch_id is set only in replayed logs; live messages take the id of their micro-batch.
-MESSAGE_SCHEMA = (
-    "topic string, msg_key binary, msg_value binary, arrived_at timestamp, batch_id bigint"
-)
+MESSAGE_SCHEMA = "topic string, msg_key binary, msg_value binary, arrived_at timestamp"
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -77,10 +74,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("arrived_at"),
-        F.lit(None).cast("bigint").alias("batch_id"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the shape that Spark's Kafka sink takes."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")

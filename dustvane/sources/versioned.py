@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustvane.operators.execution import cached, empty_frame
+from dustvane.operators.execution import empty_frame
 from dustvane.sources.files import FileStore, literal_path
 
 
@@ -29,7 +29,9 @@ class VersionedTable:
     still using it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, grace_versions: int = 20) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, grace_versions: int = 20
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -66,22 +68,24 @@ class VersionedTable:
         """Fold ``rows`` into the table, unless it holds this change already; say whether it did.
 
         ``combine`` reduces stored and new rows, which have the same columns, to one row per key.
-        ``partition`` must follow from the key. Without one, the table is rewritten as a whole.
+        ``partition`` must follow from the key and have few values, such as dates; ``rows`` are read
+        an extra time to find them. Without it, the table is rewritten as a whole.
         """
         if change_id in self._changes:
             return False
         if partition is None:
             return self.replace(change_id, combine(self.read().unionByName(rows)), F.lit("all"))
-        with cached(rows):
-            names = rows.select(partition.cast("string")).distinct()
-            touched = [name for (name,) in names.collect()]
-            merged = combine(self.read(touched).unionByName(rows))
-            return self.replace(change_id, merged, partition)
+        touched = [name for (name,) in rows.select(partition.cast("string")).distinct().collect()]
+        return self.replace(change_id, combine(self.read(touched).unionByName(rows)), partition)
+
+    def append(self, change_id: str, rows: DataFrame) -> bool:
+        """Add ``rows`` as a partition of their own, unless the table holds this change already."""
+        return self.replace(change_id, rows, F.lit(change_id))
 
     def replace(
         self, change_id: str, rows: DataFrame, partition: Column, emptied: Collection[str] = ()
     ) -> bool:
-        """Make ``rows`` the content of their partitions, unless the table holds this change already.
+        """Make ``rows`` the content of their partitions, unless this change was applied before.
 
         Partitions in ``emptied`` lose their old rows even if they get no new ones. Partition names
         and change ids consist of letters, digits and hyphens.

@@ -1,8 +1,9 @@
 """Alerts that are raised when a sensor's air turns unhealthy and cleared once it is moderate.
 
-The gap between the two limits keeps an alert from flapping. Per-sensor state handlers would pass all
-of a hot sensor's readings through one task, so the job is built from parts that divide them: state
-keyed by sensor *and* time puts late readings in order, and sliced running sums find the alerts.
+The gap between the two limits keeps an alert from flapping. Per-sensor state handlers would pass
+all of a hot sensor's readings through one task, so the job is built from parts that divide them:
+state keyed by sensor *and* time puts late readings in order, and sliced running sums find the
+alerts.
 """
 
 from pyspark.sql import DataFrame, SparkSession

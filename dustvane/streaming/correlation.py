@@ -4,7 +4,6 @@ import logging
 import math
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +19,7 @@ from dustvane.operators.windows import (
     stamp_mode,
 )
 from dustvane.sources.results import write_batch_folder
-from dustvane.streaming.replay import Replay
-from dustvane.streaming.run import StreamRun
+from dustvane.streaming.run import StreamRun, logged_batch_id
 
 log = logging.getLogger(__name__)
 
@@ -78,41 +76,7 @@ def start_window_correlation(
         if after_write:
             after_write(written)
 
-    readings = accepted_readings(messages).select("batch_id", "event_time", *MEASURES)
+    readings = accepted_readings(messages).select(
+        logged_batch_id(messages), "event_time", *MEASURES
+    )
     return run.writer(readings).foreachBatch(process).start()
-
-
-def rehearse_recovery(replay: Replay, messages: DataFrame) -> list[int]:
-    """Interrupt a replay of the main job at the worst moment, restart it and let it finish.
-
-    The interruption comes halfway, after a batch is written and before it is recorded as done. A
-    last restart without new input follows. Returns the batch ids in the order they were written,
-    and raises an error if any but the interrupted batch was written twice.
-    """
-    halfway = replay.pending // 2
-    writes: list[int] = []
-    interrupted: list[int] = []
-
-    def record_or_interrupt(written: dict[int, int]) -> None:
-        writes.extend(written)
-        if written and not interrupted and replay.pending <= halfway:
-            interrupted.extend(written)
-            raise InterruptedError("planned interruption of a recovery rehearsal")
-
-    def start(run: StreamRun) -> StreamingQuery:
-        return start_window_correlation(
-            messages, replay.output_path, run, after_write=record_or_interrupt
-        )
-
-    try:
-        replay.play(start)
-    except StreamingQueryException:
-        if not interrupted:
-            raise
-        log.info("Interrupted after writing batch %d; restarting", interrupted[0])
-        replay.play(start)
-    replay.play(start)
-
-    if len(writes) != len(set(writes)) + len(interrupted):
-        raise RuntimeError(f"recovery did not resume at batch {interrupted}: wrote {writes}")
-    return writes

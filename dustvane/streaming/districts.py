@@ -10,6 +10,7 @@ from dustvane.feeds import FEEDS, MEASURES, PM, WEATHER
 from dustvane.functions.environment import air_quality_level
 from dustvane.functions.numeric import settled
 from dustvane.operators.execution import fits_broadcast
+from dustvane.operators.history import feed_counts
 from dustvane.streaming.run import StreamRun
 
 
@@ -55,7 +56,7 @@ def start_district_alignment(
     row per open window, where a stream-stream join would keep the readings.
     """
     readings = run.live(weather, WEATHER).unionByName(run.live(pm, PM), allowMissingColumns=True)
-    counts = {f"{feed.name}_count": F.col(feed.measures[0]).isNotNull().cast("int") for feed in FEEDS}
+    counts = feed_counts()
     sums = counts | {name: F.col(name) for name in MEASURES}
     means = [
         (F.col(name) / F.col(f"{feed.name}_count")).alias(f"avg_{name}")

@@ -10,10 +10,11 @@ from dustvane.operators import windows
 from dustvane.operators.execution import cached
 from dustvane.operators.messages import accepted_readings, inspect_messages, is_accepted
 from dustvane.sources.versioned import VersionedTable
-from dustvane.streaming.run import StreamRun
+from dustvane.streaming.run import StreamRun, logged_batch_id
 
 GRACE_SECONDS = 60
 
+_READING = ("event_time", *MEASURES)
 _HEALTH_COUNTS = ("messages", "payload_bytes", "keyless", "accepted")
 _HEALTH_SCHEMA = (
     "topic string, minute_start timestamp, messages bigint, payload_bytes bigint, "
@@ -32,10 +33,10 @@ def start_merged_windows(messages: DataFrame, table_path: str, run: StreamRun) -
     day = utc_date(F.col("window_start"))
 
     def upsert(readings: DataFrame, micro_batch: int) -> None:
-        changes = windows.window_totals(readings)
-        table.merge(f"batch-{micro_batch}", changes, day, windows.merge_totals)
+        with cached(windows.window_totals(readings)) as changes:
+            table.merge(f"batch-{micro_batch}", changes, day, windows.merge_totals)
 
-    readings = accepted_readings(messages).select("event_time", *MEASURES)
+    readings = accepted_readings(messages).select(*_READING)
     return run.writer(readings).foreachBatch(upsert).start()
 
 
@@ -59,14 +60,14 @@ def start_windows_with_grace(
     into_window = seconds_between(floor_time(F.col("event_time"), size), F.col("arrived_at"))
     on_time = into_window.between(-grace_seconds, size + grace_seconds)
 
-    timely = readings.where(on_time).select("event_time", *MEASURES)
+    timely = readings.where(on_time).select(*_READING)
     marked = run.with_watermark(timely, "on_time", size + grace_seconds)
     summed = windows.totals_by(marked, [F.window("event_time", f"{size} seconds")])
     means = windows.to_means(summed.withColumn("window_start", F.col("window.start")))
     closed = means.drop("avg_temperature_humidity_index")
     set_aside = readings.where(~on_time).select(*messages.columns, "event_time")
     tables = {"windows": closed, "set-aside": set_aside}
-    return [run.part(name).append_to(rows, f"{output_path}/{name}") for name, rows in tables.items()]
+    return [run.part(name).append_to(tables[name], f"{output_path}/{name}") for name in tables]
 
 
 def start_running_correlation(
@@ -75,7 +76,8 @@ def start_running_correlation(
     """After every batch, append the correlation over all windows so far.
 
     Under ``output_path``, ``correlations`` has one row per batch and ``totals`` one per window.
-    Rejected messages share a row without a window, so that even a batch without readings is reported.
+    Rejected messages share a row without a window, so that even a batch without readings is
+    reported.
     """
     spark = messages.sparkSession
     totals = VersionedTable(spark, f"{output_path}/totals", windows.TOTALS_SCHEMA)
@@ -86,12 +88,11 @@ def start_running_correlation(
         numbered = readings.fillna({"batch_id": micro_batch})
         with cached(windows.window_totals(numbered, ["batch_id"])) as batches:
             # The totals are updated last, so a redone batch never finds itself already in them.
-            rows = windows.running_correlation(totals.read(), batches)
-            correlations.replace(change, rows, F.lit(change))
+            correlations.append(change, windows.running_correlation(totals.read(), batches))
             totals.merge(change, batches.drop("batch_id"), None, windows.merge_totals)
 
-    accepted = [F.when(is_accepted(), F.col(name)).alias(name) for name in ("event_time", *MEASURES)]
-    readings = inspect_messages(messages).select("batch_id", *accepted)
+    accepted = [F.when(is_accepted(), F.col(name)).alias(name) for name in _READING]
+    readings = inspect_messages(messages).select(logged_batch_id(messages), *accepted)
     return run.writer(readings).foreachBatch(update).start()
 
 
@@ -118,7 +119,8 @@ def start_feed_health(messages: DataFrame, table_path: str, run: StreamRun) -> S
         return counts.groupBy("topic", "minute_start").agg(*sums)
 
     def upsert(counts: DataFrame, micro_batch: int) -> None:
-        table.merge(f"batch-{micro_batch}", add_up(counts), day, add_up)
+        with cached(add_up(counts)) as changes:
+            table.merge(f"batch-{micro_batch}", changes, day, add_up)
 
     return run.writer(single_counts).foreachBatch(upsert).start()
 

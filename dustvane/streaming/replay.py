@@ -44,14 +44,14 @@ def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
 def in_batch_order(rows: DataFrame, delivery_rows: int = DELIVERY_ROWS) -> Column:
     """A delivery number that rises with ``batch_id`` and never divides a batch.
 
-    A large batch is delivered alone. Small ones travel together, up to about ``delivery_rows`` and a
-    third of the log, so that a log of many short batches doesn't cost a trigger for each.
+    A large batch is delivered alone. Small ones travel together, up to about ``delivery_rows`` and
+    a third of the log, so that a log of many short batches doesn't cost a trigger for each.
     """
     sizes = sorted(rows.groupBy("batch_id").count().collect())
     enough = min(delivery_rows, sum(size for _, size in sizes) / DELIVERIES)
     cuts, waiting = [], 0
     for batch_id, size in sizes:
-        if waiting >= enough:
+        if waiting >= enough or size >= delivery_rows:
             cuts.append(batch_id)
             waiting = 0
         waiting += size
@@ -90,11 +90,6 @@ class Replay:
         self._run = StreamRun(f"{self._folder}/checkpoint", trigger_interval, self._signals)
         self.output_path = f"{self._folder}/output"
 
-    @property
-    def pending(self) -> int:
-        """The number of deliveries that haven't been made yet."""
-        return len(self._moves)
-
     def stream(self, rows: DataFrame, delivery: Column) -> DataFrame:
         """A stream that will bring ``rows`` in ascending order of an integer ``delivery``."""
         self._sources += 1

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -56,9 +56,10 @@ class StreamRun:
         """
         end = F.expr(_END_OF_TIME)
         if self.end_signal_path is not None:
-            # Each line is read as a row of nulls. Literals won't do: in a batch of signals alone, the
-            # optimizer would assume them to hold for the rows that come out of state as well.
-            signals = stream.sparkSession.readStream.schema(stream.schema).json(self.end_signal_path)
+            # Each line is read as a row of nulls. Literals won't do: in a batch of signals alone,
+            # the optimizer would assume them to hold for the rows that come out of state as well.
+            reader = stream.sparkSession.readStream.schema(stream.schema)
+            signals = reader.json(self.end_signal_path)
             stream = stream.union(signals.withColumn("event_time", F.greatest("event_time", end)))
         marked = stream.withWatermark("event_time", f"{2 * spread_seconds + 1} seconds")
         # No later filter is pushed through an observation, so none can hide a signal from the
@@ -76,10 +77,16 @@ def live_readings(readings: DataFrame, feed: Feed) -> DataFrame:
 
 
 def drain(batch: DataFrame) -> None:
-    """Run a micro-batch whose output is already stored, since its state is saved only if it runs."""
+    """Run a micro-batch whose output is already stored; its state is saved only if it runs."""
     batch.write.format("noop").mode("append").save()
 
 
 def as_queries(started: StreamingQuery | Sequence[StreamingQuery]) -> list[StreamingQuery]:
     """The queries of a job, whether it started one or several."""
     return list(started) if isinstance(started, Sequence) else [started]
+
+
+def logged_batch_id(messages: DataFrame) -> Column:
+    """The ``batch_id`` of a replayed log, which must bring each batch whole; null for live ones."""
+    logged = F.col("batch_id") if "batch_id" in messages.columns else F.lit(None)
+    return logged.cast("bigint").alias("batch_id")

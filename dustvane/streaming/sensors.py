@@ -9,11 +9,12 @@ from dustvane.functions.environment import air_quality_level
 from dustvane.functions.utc import HOUR, seconds_between
 from dustvane.session import scoped_settings
 from dustvane.sources.versioned import VersionedTable
-from dustvane.streaming.run import StreamRun, live_readings
+from dustvane.streaming.run import StreamRun, drain, live_readings
 
 SESSION_PAUSE = "90 minutes"
 STALE_SECONDS = 3 * HOUR
 
+_UNIQUE_SCHEMA = "sensor_id string, event_time timestamp, temperature double, humidity double"
 _STATUS_SCHEMA = (
     "sensor_id string, event_time timestamp, received_at timestamp, pm2_5 double, pm10 double"
 )
@@ -22,12 +23,30 @@ _STATUS_SCHEMA = (
 def start_drop_resends(weather: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append each live weather reading once. A correction has another value and passes too.
 
-    A reading is forgotten as soon as a copy of it would no longer count as live.
+    A reading is forgotten as soon as a copy of it would no longer count as live. Passing it on only
+    while a single batch has brought it does the work of ``dropDuplicates``, but combines copies
+    within each task, so that a flood of them doesn't land on one.
     """
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-    measures = [(F.col(name) + 0.0).alias(name) for name in WEATHER.measures]
-    readings = run.live(weather, WEATHER).select("sensor_id", "event_time", *measures)
-    return run.append_to(readings.dropDuplicates(), table_path)
+    table = VersionedTable(weather.sparkSession, table_path, _UNIQUE_SCHEMA)
+
+    def append(readings: DataFrame, micro_batch: int) -> None:
+        if not table.append(f"batch-{micro_batch}", readings):
+            drain(readings)
+
+    new_readings = (
+        run.live(weather, WEATHER)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("sensor_id", "event_time", *WEATHER.measures)
+        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+        .where(F.col("first_batch") == F.col("last_batch"))
+        .drop("first_batch", "last_batch")
+    )
+    return run.writer(new_readings).outputMode("update").foreachBatch(append).start()
+
+
+def read_unique_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The readings that have been passed on so far."""
+    return VersionedTable(spark, table_path, _UNIQUE_SCHEMA).read()
 
 
 def start_sensor_sessions(
@@ -60,9 +79,10 @@ def start_latest_status(pm: DataFrame, table_path: str, run: StreamRun) -> Strea
         return readings.groupBy("sensor_id").agg(winner).select("sensor_id", "winner.*")
 
     def upsert(readings: DataFrame, micro_batch: int) -> None:
-        table.merge(f"batch-{micro_batch}", newest(readings), None, newest)
+        table.merge(f"batch-{micro_batch}", readings, None, newest)
 
-    return run.writer(live_readings(pm, PM)).foreachBatch(upsert).start()
+    live = live_readings(pm, PM).select("sensor_id", "event_time", "received_at", *PM.measures)
+    return run.writer(live).foreachBatch(upsert).start()
 
 
 def read_latest_status(

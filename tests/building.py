@@ -40,7 +40,7 @@ def payload(feed: Feed, seconds: float, first: float = 20.0, second: float = 50.
     return json.dumps({"sensor_id": f"{feed.name}-1", "timestamp": label(seconds), **measures})
 
 
-def message(feed: Feed, seconds: float, *measures: float, batch: int = 0, delay: float = 0) -> tuple:
+def message(feed: Feed, seconds: float, *measures: float, batch=0, delay=0.0) -> tuple:
     value = payload(feed, seconds, *measures).encode()
     return feed.topic, b"key", value, at(seconds=seconds + delay), batch
 
@@ -49,5 +49,5 @@ def message_log(messages) -> DataFrame:
     return frame("sensor_messages", [(number, *rest) for number, rest in enumerate(messages)])
 
 
-def reading(sensor_id, minutes: float, first: float, second: float = 99.0, delay: float = 0) -> tuple:
+def reading(sensor_id, minutes: float, first: float, second=99.0, delay=0.0) -> tuple:
     return sensor_id, at(minutes=minutes), first, second, at(minutes=minutes + delay)

@@ -27,7 +27,8 @@ def medium_tables() -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: hot keys are sliced and joins shuffle."""
-    with scoped_settings(spark, {MIN_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {MIN_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings):
         yield
 
 

@@ -61,7 +61,8 @@ def damaged_json(members: dict, rng: random.Random) -> str:
         elif rng.random() < 0.02:
             del members[name]
     text = json.dumps(members, ensure_ascii=rng.random() < 0.5)
-    return rng.choices([text, f" {text}\t", text[:-1], text + text, "", "{}", "[]"], [40, *[1] * 6])[0]
+    damaged = rng.choice([f" {text}\t", text[:-1], text + text, "", "{}", "[]"])
+    return damaged if rng.random() < 0.13 else text
 
 
 def payload(feed, rng: random.Random) -> str:

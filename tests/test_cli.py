@@ -52,7 +52,7 @@ def test_from_files_to_a_report(tmp_path, capsys):
         f"distributed_4_workers,distributed_4_workers,5,1,5,{span},1.0,4.0,1.25",
         "",
     ]
-    assert ["speedup", "|", "2.5"] in [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert "speedup | 2.5" in " ".join(capsys.readouterr().out.split())
 
 
 def test_a_report_copes_with_dirty_and_missing_runs(tmp_path):
@@ -93,9 +93,11 @@ def test_commands_on_tables(spark, tmp_path):
         dustvane(*words, tables=tmp_path, output_path=tmp_path / words[0], **options)
         return str(tmp_path / words[0])
 
-    status = run("watch-readings", "latest-status", "--available-now", checkpoint_path=tmp_path / "c")
+    state = tmp_path / "state"
+    status = run("watch-readings", "latest-status", "--available-now", checkpoint_path=state)
     assert read_latest_status(spark, status).first()["pm2_5"] == 2.0
-    assert HourlyWeather(spark, run("load", "weather", "2026-01-02")).applied_loads == [date(2026, 1, 2)]
+    hourly = HourlyWeather(spark, run("load", "weather", "2026-01-02"))
+    assert hourly.applied_loads == [date(2026, 1, 2)]
     assert spark.read.parquet(run("backfill", last_date="2026-01-01")).count() == 1
     assert spark.read.parquet(run("query", "pm_window_means")).count() == 2
 

@@ -10,7 +10,7 @@ from dustvane.analytics.series import thin_temperatures
 from dustvane.analytics.sketches import active_senders, hourly_sender_sketches, pm_quantiles
 from dustvane.plans import air_quality, history, ingest
 from tests.building import START, at, frame, message_log, reading
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
 
 
 def test_quantile_estimates_are_within_one_percent_of_rank():
@@ -31,7 +31,9 @@ def test_quantile_estimates_are_within_one_percent_of_rank():
 
 def test_a_sender_seen_in_several_hours_counts_once_overall():
     keys = {0: range(30_000), 1: range(20_000, 40_000)}
-    messages = [("busy", b"%d" % key, None, at(hours=hour), 0) for hour in keys for key in keys[hour]]
+    messages = [
+        ("busy", b"%d" % key, None, at(hours=hour), 0) for hour in keys for key in keys[hour]
+    ]
     messages += [("empty key", b"", None, START, 0), ("no key", None, None, START, 0)]
     result = active_senders(hourly_sender_sketches(message_log(messages))).collect()
     counts = {(topic, period): rest for topic, period, *rest in result}
@@ -44,12 +46,12 @@ def test_a_sender_seen_in_several_hours_counts_once_overall():
 
 def test_the_estimating_plans_cover_their_whole_tables(spark, small_tables):
     exact = "SELECT topic, count(*), count(DISTINCT msg_key) FROM sensor_messages GROUP BY 1"
-    overall = ingest.approx_active_sensors(spark, small_tables).where("period = 'all'").drop("period")
-    assert sorted(rows_of(overall)) == sorted(rows_of(run_sql(small_tables, exact)))
+    overall = ingest.approx_active_sensors(spark, small_tables).where("period = 'all'")
+    assert_rows(overall.drop("period"), rows_of(run_sql(small_tables, exact)))
 
     counted = "SELECT count(event_time) FROM pm_readings WHERE isfinite(pm2_5 + pm10)"
-    readings = sum(row.readings for row in air_quality.approx_pm_quantiles(spark, small_tables).collect())
-    assert [(readings,)] == rows_of(run_sql(small_tables, counted))
+    readings = air_quality.approx_pm_quantiles(spark, small_tables).groupBy().sum("readings")
+    assert_rows(readings, rows_of(run_sql(small_tables, counted)))
 
 
 def as_series(points) -> dict[str, np.ndarray]:
@@ -87,7 +89,8 @@ def test_short_series_are_thinned_to_the_fewest_possible_points():
         for sensor, length in lengths.items()
         for minute in rng.sample(range(500), length)
     ]
-    ignored = [(*row[:2], row[2] - 9, *row[3:]) for row in rows[::3]] + [reading("calm", 1, math.nan)]
+    ignored = [(*row[:2], row[2] - 9, *row[3:]) for row in rows[::3]]
+    ignored.append(reading("calm", 1, math.nan))
     kept = rows_of(thin_temperatures(frame("weather_readings", rows + ignored)))
     points = [row[:3] for row in rows]
     assert_faithful(points, kept)

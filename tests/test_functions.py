@@ -1,4 +1,3 @@
-import math
 import random
 from datetime import date, datetime
 from decimal import Decimal

@@ -36,9 +36,9 @@ def values() -> list[tuple[str, float]]:
 
 
 def test_no_slice_is_large_even_if_a_hot_key_is_bunched_in_time(spark):
-    hot = F.col("id") % 3 == 0
+    sender = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
     position = F.when(F.col("id") < 30, F.col("id") * 10**15).otherwise(F.col("id"))
-    rows = spark.range(90_000).select(F.when(hot, -1).otherwise(F.col("id") % 999).alias("key"), position.alias("at"))
+    rows = spark.range(90_000).select(sender.alias("key"), position.alias("at"))
     sizes = with_slices(rows, ["key"], [F.col("at")]).groupBy("key", SLICE).count().collect()
     assert max(size for *_, size in sizes) < 90_000 / 16
     assert {key for key, number, _ in sizes if number is not None} == {-1}
@@ -57,7 +57,8 @@ def test_running_sums_and_next_values_cross_slices():
 
 def test_medians_are_exact(values):
     medians = group_medians(frame("key string, x double", values), ["key"], F.col("x"), "median")
-    assert_rows(medians, [(key, len(xs), statistics.median(xs)) for key, xs in by_key(values).items()])
+    expected = [(key, len(xs), statistics.median(xs)) for key, xs in by_key(values).items()]
+    assert_rows(medians, expected)
 
 
 def test_a_median_can_build_on_another(values):
@@ -84,10 +85,13 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance():
     rng = random.Random(5)
     left = [(key, at(seconds=rng.randrange(900))) for key in skewed_keys(rng, 600)]
     left += [("hot", at(seconds=450))] * 300
-    right = [(key, at(seconds=rng.randrange(0, 900, 50)), rng.random()) for key in skewed_keys(rng, 40)]
+    right = [
+        (key, at(seconds=rng.randrange(0, 900, 50)), rng.random()) for key in skewed_keys(rng, 40)
+    ]
 
     def match(key, time):
-        recent = [row[1:] for row in right if row[0] == key and 0 <= (time - row[1]).total_seconds() <= 60]
+        own = [row[1:] for row in right if row[0] == key]
+        recent = [row for row in own if 0 <= (time - row[0]).total_seconds() <= 60]
         return max(recent, default=(None, None))
 
     joined = as_of_join(

@@ -8,7 +8,7 @@ from dustvane.jobs.publish import publish_files
 from dustvane.operators.messages import inspect_messages, weather_readings
 from dustvane.sources import topics
 from tests.building import START, at, frame, message_log
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 
 
 def weather(sensor='"w"', time='"2026-01-01T05:30:15+05:30"', temperature="21.4", more="") -> bytes:
@@ -20,6 +20,7 @@ def on_weather_topic(values):
     return message_log([(WEATHER.topic, b"\xff", value, START, 0) for value in values])
 
 
+BAD_MEASURES = ("null", '"abc"', '"true"', '"1d"', '"0x1p3"', '"NaN"', "NaN", "1e19", "[1]", '""')
 REASONS = {
     None: [
         weather(),
@@ -30,12 +31,19 @@ REASONS = {
         b" \n" + weather() + b"\t",
     ],
     "no_value": [None],
-    "not_json_object": [b"", b"5", weather()[:-1], weather() + b" x", weather().replace(b"w", b"\xff")],
-    "missing_field": [b"{}", weather().replace(b"humidity", b"Humidity"), b'{"in": ' + weather() + b"}"],
-    "bad_measure": [
-        weather(temperature=value, time="null")
-        for value in ("null", '"abc"', '"true"', '"1d"', '"0x1p3"', '"NaN"', "NaN", "1e19", "[1]", '""')
+    "not_json_object": [
+        b"",
+        b"5",
+        weather()[:-1],
+        weather() + b" x",
+        weather().replace(b"w", b"\xff"),
     ],
+    "missing_field": [
+        b"{}",
+        weather().replace(b"humidity", b"Humidity"),
+        b'{"in": ' + weather() + b"}",
+    ],
+    "bad_measure": [weather(temperature=value, time="null") for value in BAD_MEASURES],
     "bad_timestamp": [weather(time=value) for value in ("null", "20260101", '"2026-02-30"')],
 }
 
@@ -47,11 +55,11 @@ def test_each_message_gets_the_first_reason_that_applies():
 
 
 def test_readings_are_typed_and_enriched():
-    values = [weather(), weather(sensor="7", temperature='" 2e1 "'), weather('""', temperature="true")]
-    columns = ["sensor_id", "event_time", "window_start", "temperature", "temperature_humidity_index"]
+    values = [weather(), weather("7", temperature='" 2e1 "'), weather('""', temperature="true")]
+    columns = ["sensor_id", "event_time", "window_start", "temperature"]
     when = at(seconds=15), "2026-01-01T00:00:10Z"
     assert_rows(
-        weather_readings(on_weather_topic(values)).select(columns),
+        weather_readings(on_weather_topic(values)).select(*columns, "temperature_humidity_index"),
         [("w", *when, 21.4, 24.505), ("7", *when, 20.0, 23.105), ("", *when, 1.0, 4.105)],
     )
 
@@ -106,7 +114,8 @@ def test_a_broker_address_subscribes_to_both_topics_at_their_latest_offsets():
 
 
 def test_kafka_records_map_to_messages_and_back():
-    records = frame("key binary, value binary, topic string, timestamp timestamp", [(b"k", b"v", "t", START)])
-    messages = topics.from_kafka_records(records)
+    schema = "key binary, value binary, topic string, timestamp timestamp"
+    messages = topics.from_kafka_records(frame(schema, [(b"k", b"v", "t", START)]))
     assert messages.dtypes == frame(topics.MESSAGE_SCHEMA, []).dtypes
-    assert topics.to_kafka_records(messages).first().asDict() == {"topic": "t", "key": b"k", "value": b"v"}
+    sent = topics.to_kafka_records(messages).first()
+    assert sent.asDict() == {"topic": "t", "key": b"k", "value": b"v"}

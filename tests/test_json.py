@@ -15,7 +15,8 @@ NAMES = ("a", "b")
 KEYS = ('"a"', '"b"', '"A"', '"a "', '""', '"end"', '"items"', '"\\u0061"', '"é"')
 VALUES = (
     *("0", "-0.0", "21.40", "1e2", "-1.5E-3", "true", "false", "null", "NaN", "-Infinity"),
-    *('""', '" "', '"1.5"', '"true"', '"null"', '"a, b}"', '"屋上"', '"\\"a\\": 1"', '"\\\\"', '"\\n"'),
+    *('""', '" "', '"1.5"', '"true"', '"null"', '"a, b}"'),
+    *('"屋上"', '"\\"a\\": 1"', '"\\\\"', '"\\n"'),
     *("[]", '[1, "x"]', '{"a": 1, "a": 2}', '{"b": {"end": ""}}'),
 )
 TYPES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
@@ -44,7 +45,8 @@ def read_by_python(text: str):
         value = parsed.get(name)
         kind = TYPES.get(type(value), "number") if name in parsed else None
         number = float(value) if kind == "number" and not math.isnan(value) else None
-        described.append({"type": kind, "string": value if kind == "string" else None, "number": number})
+        string = value if kind == "string" else None
+        described.append({"type": kind, "string": string, "number": number})
     return described
 
 

@@ -13,7 +13,8 @@ from dustvane.plans import main_job, stages
 from dustvane.plans.catalog import plan_sql
 from dustvane.sources.results import read_results
 from dustvane.sources.tables import Tables
-from dustvane.streaming.correlation import rehearse_recovery, start_window_correlation, write_batches
+from dustvane.streaming.correlation import start_window_correlation, write_batches
+from dustvane.streaming.recovery import rehearse_recovery
 from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
 from tests.building import label, message, message_log, payload
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -97,12 +98,14 @@ def test_late_readings_count_only_in_their_own_batch(spark, caplog, share_trigge
 
 def test_a_restart_redoes_only_the_interrupted_batch(spark):
     replay = Replay(spark)
-    assert rehearse_recovery(replay, replay.stream(split_log(), F.col("batch_id"))) == [0, 1, 7, 7, 10]
+    messages = replay.stream(split_log(), F.col("batch_id"))
+    assert rehearse_recovery(replay, messages, stop_at=2) == [0, 1, 7, 7, 10]
     assert_split_output(spark, replay.output_path)
 
 
 def test_lines_have_alphabetical_keys_and_explicit_nulls(tmp_path):
-    write_batches(accepted_readings(message_log([message(WEATHER, 0), message(PM, 1)])), str(tmp_path))
+    log = message_log([message(WEATHER, 0), message(PM, 1)])
+    write_batches(accepted_readings(log), str(tmp_path))
     (part,) = tmp_path.glob("batch_0/part-*")
     record = json.loads(part.read_text())
     assert list(record) == sorted(record)
@@ -135,6 +138,7 @@ def test_a_live_run_numbers_its_batches_as_they_come(spark, small_tables):
 
 def test_json_lines_round_trip_exactly(spark, small_tables):
     expected = run_sql(small_tables, plan_sql("batch_window_correlation"))
-    records = [json.loads(line) for (line,) in stages.sorted_key_json(spark, small_tables).collect()]
+    lines = stages.sorted_key_json(spark, small_tables).collect()
+    records = [json.loads(line) for (line,) in lines]
     values = [tuple(record[name] for name in expected.column_names) for record in records]
     assert sorted(values) == sorted(rows_of(expected))

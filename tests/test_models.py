@@ -15,6 +15,7 @@ from dustvane.models.least_squares import network_regression, site_regressions
 from dustvane.models.patterns import cluster_profiles, daily_profiles
 from dustvane.models.robust_fit import robust_fit
 from dustvane.plans import models
+from dustvane.sources.tables import Tables
 from tests.building import SITE_HOURS, at, frame, reading
 from tests.comparing import assert_rows, rows_of
 
@@ -131,7 +132,8 @@ def test_sensor_levels_equal_the_constrained_least_squares_fit(options):
 
 def test_planted_daily_shapes_become_the_clusters():
     rng = np.random.default_rng(5)
-    means = np.array([(1 + site) * (1 + 2 * np.eye(8)[site % 4] + rng.random(8) / 5) for site in range(40)])
+    shapes = 1 + 2 * np.eye(8)[np.arange(40) % 4] + rng.random((40, 8)) / 5
+    means = shapes * np.arange(1, 41)[:, None]
     rows = [reading(str(site), 180 * block, mean) for (site, block), mean in np.ndenumerate(means)]
     rows += [reading("40", 0, 5.0)] + [reading("41", 180 * block, 0.0) for block in range(8)]
     sensors = frame("sensors", [(str(site), site, None, None) for site in range(42)])
@@ -210,7 +212,9 @@ def test_planted_faults_are_told_from_planted_pollution(as_if_large):
         planted = np.indices(pm2_5.shape)[:, *cells].reshape(2, -1).T.tolist()
         expected += [(str(sensor), at(hours=hour), *verdict) for sensor, hour in planted]
 
-    rows = [reading(str(sensor), 60 * hour, x, 2 * x) for (sensor, hour), x in np.ndenumerate(pm2_5)]
+    rows = [
+        reading(str(sensor), 60 * hour, x, 2 * x) for (sensor, hour), x in np.ndenumerate(pm2_5)
+    ]
     homes = [0, 0, 1, 1, 2, 3, 4, 5, 6]
     diagnosed = diagnose_readings(
         frame("weather_readings", []),
@@ -219,3 +223,21 @@ def test_planted_faults_are_told_from_planted_pollution(as_if_large):
         frame("sites", [(site, "town", None, None, None) for site in set(homes)]),
     )
     assert_rows(diagnosed.select("sensor_id", "event_time", "diagnosis", "is_fault"), expected)
+
+
+def test_the_fitting_plans_agree_on_the_site_hours_they_cover(spark, small_tables):
+    regression = models.pm_weather_regression(spark, small_tables).first()
+    robust = models.robust_pm_fit(spark, small_tables).first()
+    assert regression.train_hours + regression.test_hours == robust.site_hours
+    assert 0 < robust.mean_loss < max(regression.train_rmse, regression.test_rmse) ** 2 / 2
+
+    scored = models.unusual_site_hours(spark, small_tables).groupBy("site_id").count()
+    fitted = models.site_pm_models(spark, small_tables).select("site_id", "site_hours")
+    assert_rows(scored, rows_of(fitted))
+
+
+def test_calibration_and_diagnosis_leave_most_of_the_samples_as_they_are(spark, medium_tables):
+    levels = models.sensor_temperature_levels(spark, medium_tables).collect()
+    assert np.median([abs(row.sensor_level - row.raw_mean) for row in levels]) < 0.2
+    odd_readings = models.sensor_fault_diagnosis(spark, medium_tables).count()
+    assert 0 < odd_readings < Tables(spark, medium_tables).pm.count() / 10

@@ -1,15 +1,21 @@
 """Every plan that has a SQL counterpart against it, and the shape of the central plans."""
 
+import re
+
 import pytest
 
 from dustvane.plans import air_quality, correlation, history, main_job, stages
 from dustvane.plans.catalog import all_plans, has_sql
+from dustvane.session import scoped_settings
 from tests import odd_network
 from tests.comparing import assert_matches_sql
 
 PLANS = {name: plan for name, plan in all_plans().items() if has_sql(name)}
 WHOLE_JOBS = [name for name, plan in PLANS.items() if plan.__module__ != stages.__name__]
 
+# The JVM interprets any method with more bytecode than this, several times slower.
+JIT_METHOD_LIMIT = 8000
+
 
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory) -> str:
@@ -58,3 +64,10 @@ def test_a_large_register_is_joined_to_sums_and_not_to_readings(spark, small_tab
 def test_rankings_are_cut_before_they_are_shuffled(spark, small_tables):
     plan = physical_plan(air_quality.worst_sites_per_day(spark, small_tables))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_the_main_jobs_generated_code_is_short_enough_to_be_compiled(spark, small_tables, capsys):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        main_job.batch_window_correlation(spark, small_tables).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JIT_METHOD_LIMIT

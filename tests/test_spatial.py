@@ -66,7 +66,9 @@ def test_a_sites_own_value_is_left_out_of_its_neighbours_median(places, neighbou
     for site, own in values.items():
         others = [values[other] for other in neighbours[site]]
         median = statistics.median(others) if others else None
-        expected.append((site, DAY, own, len(others), median, len(others) >= 3 and own > 1.5 * median))
+        hotspot = len(others) >= 3 and own > 1.5 * median
+        expected.append((site, DAY, own, len(others), median, hotspot))
 
-    daily = frame("site_id bigint, reading_date date, day_pm2_5 double", [row[:3] for row in expected])
+    rows = [(site, DAY, own) for site, own in values.items()]
+    daily = frame("site_id bigint, reading_date date, day_pm2_5 double", rows)
     assert_rows(local_hotspots(daily, sites_of(places)), expected)

@@ -24,7 +24,8 @@ def add(table: VersionedTable, change_id: str, rows, amount=F.sum) -> bool:
 
 
 def copies_in(folder) -> list[tuple[str, str]]:
-    return sorted((path.parent.name.partition("-")[2], path.name) for path in folder.glob("0*/part=*"))
+    copies = folder.glob("0*/part=*")
+    return sorted((path.parent.name.partition("-")[2], path.name) for path in copies)
 
 
 def test_a_change_counts_once_and_rewrites_only_its_partitions(spark, tmp_path):

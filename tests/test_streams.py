@@ -28,10 +28,12 @@ def play_with_crash(replay: Replay, start, *inputs) -> list:
         return started
 
     replay.play(start_job, deliveries=1)
-    records = list(checkpoints[0].glob("**/commits/*"))
-    assert records
-    for record in records:
-        record.unlink()
+    logs = list(checkpoints[0].glob("**/commits"))
+    assert len(logs) == len(started)
+    for log in logs:
+        newest = max(log.glob("[0-9]*"), key=lambda record: int(record.name))
+        newest.unlink()
+        newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
     replay.play(start_job)
     return started
 
@@ -56,7 +58,8 @@ def late_messages():
 
 def test_a_late_reading_revises_its_merged_window(spark, late_messages):
     replay = Replay(spark)
-    play_with_crash(replay, network.start_merged_windows, replay.stream(late_messages, F.col("batch_id")))
+    messages = replay.stream(late_messages, F.col("batch_id"))
+    play_with_crash(replay, network.start_merged_windows, messages)
     assert_rows(
         network.read_merged_windows(spark, replay.output_path),
         [(label(0), 10.5, 0.0, 10.5, 9.0, 9.0, 2, 1), (label(10), 30.0, 0.0, 30.0, 3.0, 4.0, 1, 1)],
@@ -76,7 +79,8 @@ def test_running_correlation_reports_every_batch_once(spark, late_messages, deli
 
 def test_feed_health_counts_a_replayed_batch_once(spark, late_messages):
     replay = Replay(spark)
-    play_with_crash(replay, network.start_feed_health, replay.stream(late_messages, F.col("batch_id")))
+    messages = replay.stream(late_messages, F.col("batch_id"))
+    play_with_crash(replay, network.start_feed_health, messages)
     health = network.read_feed_health(spark, replay.output_path)
     assert_rows(health.agg(F.sum("messages"), F.sum("keyless"), F.sum("accepted")), [(6, 1, 5)])
 
@@ -98,7 +102,8 @@ def test_the_grace_period_includes_both_of_its_ends(spark):
         spark.read.parquet(f"{replay.output_path}/windows"),
         [(label(0), 15.0, 50.0, None, None, 2, 0), (label(130), None, None, 7.0, 50.0, 0, 1)],
     )
-    assert_rows(spark.read.parquet(f"{replay.output_path}/set-aside").select("message_id"), [(2,), (4,)])
+    set_aside = spark.read.parquet(f"{replay.output_path}/set-aside")
+    assert_rows(set_aside.select("message_id"), [(2,), (4,)])
     assert state_rows(windows) == 0
 
 
@@ -114,7 +119,8 @@ def test_resends_are_dropped_and_then_forgotten(spark):
     replay = Replay(spark, signal_end=True)
     weather = replay.stream(frame("weather_readings", rows), before_and_after(60))
     (query,) = play_with_crash(replay, sensors.start_drop_resends, weather)
-    assert_rows(spark.read.parquet(replay.output_path), [rows[at][:4] for at in (0, 1, 3, 5)])
+    passed = sensors.read_unique_readings(spark, replay.output_path)
+    assert_rows(passed, [rows[number][:4] for number in (0, 1, 3, 5)])
     assert state_rows(query) == 0
 
 
@@ -157,11 +163,17 @@ def test_an_open_alert_survives_a_restart(spark):
     rows += [reading("a", 600, 1.0, delay=60)]
     replay = Replay(spark, signal_end=True)
     pm = replay.stream(frame("pm_readings", rows), before_and_after(1000) + before_and_after(1300))
-    alerts_so_far = [(2, [("a", at(hours=5), None, 2, 60.0)])]
-    alerts_so_far += [(None, [("a", at(hours=5), at(hours=25), 4, 90.0), ("a", at(hours=35), None, 1, 56.0)])]
-    for deliveries, expected in alerts_so_far:
-        replay.play(lambda run: alerts.start_unhealthy_alerts(pm, replay.output_path, run), deliveries)
-        assert_rows(alerts.read_alerts(spark, replay.output_path), expected)
+
+    def start(run):
+        return alerts.start_unhealthy_alerts(pm, replay.output_path, run)
+
+    replay.play(start, deliveries=2)
+    assert_rows(alerts.read_alerts(spark, replay.output_path), [("a", at(hours=5), None, 2, 60.0)])
+    play_with_crash(replay, alerts.start_unhealthy_alerts, pm)
+    assert_rows(
+        alerts.read_alerts(spark, replay.output_path),
+        [("a", at(hours=5), at(hours=25), 4, 90.0), ("a", at(hours=35), None, 1, 56.0)],
+    )
 
 
 def test_a_district_window_waits_for_the_slower_stream(spark, as_if_large):
@@ -172,7 +184,8 @@ def test_a_district_window_waits_for_the_slower_stream(spark, as_if_large):
     weather = replay.stream(frame("weather_readings", weather_rows), F.lit(0))
     pm = replay.stream(frame("pm_readings", pm_rows), 1 + before_and_after(30))
     (query,) = play_with_crash(replay, districts.start_district_alignment, weather, pm, places)
-    assert_rows(spark.read.parquet(replay.output_path), [("Süd", START, 2, 2, 15.0, 99.0, 5.0, 99.0)])
+    stored = spark.read.parquet(replay.output_path)
+    assert_rows(stored, [("Süd", START, 2, 2, 15.0, 99.0, 5.0, 99.0)])
     assert state_rows(query) == 0
 
 

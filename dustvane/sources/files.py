@@ -20,6 +20,10 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether a path or glob pattern names anything."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def names_in(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if it doesn't exist."""
         if not self.exists(folder):

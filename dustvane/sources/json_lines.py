@@ -1,25 +1,20 @@
 """JSON-lines files as sensor gateways write them."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustvane.sources.files import FileStore
 from dustvane.sources.scratch import new_scratch
 
 
-def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """``file_path`` and ``line_text`` of every line in a UTF-8 file, a folder tree or a glob.
 
-    Raises ``FileNotFoundError`` if the path doesn't exist.
+    Only files that match ``names`` are read. A missing path raises ``FileNotFoundError``.
     """
-    try:
-        lines = spark.read.text(
-            path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern
-        )
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"no input at {path}") from error
-        raise
+    if not FileStore(spark, path).matches(path):
+        raise FileNotFoundError(f"no input at {path}")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 

@@ -45,11 +45,12 @@ def read_result_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     """
     runs = [empty_frame(spark, "output_root string, file_path string, line_text string")]
     for name, folder in folders.items():
-        if FileStore(spark, folder).exists(folder):
+        try:
             lines = read_lines(spark, literal_path(folder), f"{DATA_FILE_PREFIX}*")
-            runs.append(lines.withColumn("output_root", F.lit(name)))
-        else:
+        except FileNotFoundError:
             log.warning("Run %s has no output folder", name)
+        else:
+            runs.append(lines.withColumn("output_root", F.lit(name)))
     return reduce(DataFrame.unionByName, runs)
 
 

@@ -1,11 +1,13 @@
 """Where messages are published and consumed: Kafka topics, or a folder that stands in for them."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.feeds import FEEDS
+from dustvane.sources.files import FileStore
 
 MESSAGE_SCHEMA = "topic string, msg_key binary, msg_value binary, arrived_at timestamp"
 _KAFKA_SCHEME = "kafka://"
@@ -44,6 +46,7 @@ class MessageFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder, now and as files are added."""
+        FileStore(spark, self.path).make_folder(self.path)
         return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -51,10 +54,11 @@ class MessageFolder:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
+        """Each call writes a subfolder of its own, so publishers can run at the same time."""
         stamped = messages.select(
             "topic", "msg_key", "msg_value", F.current_timestamp().alias("arrived_at")
         )
-        stamped.write.mode("append").parquet(self.path)
+        stamped.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
 
 MessageChannel = KafkaTopics | MessageFolder

@@ -84,6 +84,14 @@ def test_watching_messages(spark, tmp_path):
     assert_rows(counts, [(WEATHER.topic, 2), (PM.topic, 2)])
 
 
+@pytest.mark.parametrize("job", ["merged-windows", "running-correlation", "feed-health"])
+def test_a_trigger_without_messages_is_recorded_and_adds_no_rows(tmp_path, job):
+    publish(tmp_path, [])
+    stream(tmp_path, "table", "watch-messages", job)
+    assert list(tmp_path.glob("table/**/*-batch-0"))
+    assert not list(tmp_path.glob("table/**/*.parquet"))
+
+
 def test_commands_on_tables(spark, tmp_path):
     for name in ("weather_readings", "pm_readings"):
         rows = [reading("a", 0, 1.0), reading("a", 24 * 60, 2.0)]

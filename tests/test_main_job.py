@@ -13,9 +13,11 @@ from dustvane.plans import main_job, stages
 from dustvane.plans.catalog import plan_sql
 from dustvane.sources.results import read_results
 from dustvane.sources.tables import Tables
+from dustvane.sources.topics import MessageFolder
 from dustvane.streaming.correlation import start_window_correlation, write_batches
 from dustvane.streaming.recovery import rehearse_recovery
 from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
+from dustvane.streaming.run import StreamRun
 from tests.building import label, message, message_log, payload
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -136,6 +138,18 @@ def test_a_live_run_numbers_its_batches_as_they_come(spark, small_tables):
     assert_rows(main_job.live_topic_run(spark, small_tables), rows_of(expected))
 
 
+def test_a_job_that_starts_before_any_publisher_picks_up_what_comes(spark, tmp_path):
+    topics, output = MessageFolder(str(tmp_path / "topics")), str(tmp_path / "output")
+    run = StreamRun(str(tmp_path / "state"), trigger_interval="100 milliseconds")
+    query = start_window_correlation(topics.stream(spark), output, run)
+    try:
+        topics.publish(message_log([message(WEATHER, 0), message(PM, 1, batch=9)]).coalesce(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_results(spark, output).select("batch_id", "window_start"), [(0, label(0))])
+
+
 def test_json_lines_round_trip_exactly(spark, small_tables):
     expected = run_sql(small_tables, plan_sql("batch_window_correlation"))
     lines = stages.sorted_key_json(spark, small_tables).collect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import MEASURES, PM, WEATHER
 from dustvane.functions.environment import MODERATE_LIMIT
-from dustvane.functions.numeric import settled
+from dustvane.functions.numeric import clamp, settled
 from dustvane.functions.statistics import pearson
 from dustvane.functions.utc import DAY, HOUR, MINUTE, period_number
 from dustvane.operators.execution import fits_broadcast
@@ -31,6 +31,9 @@ from dustvane.sources.scratch import materialize
 
 WINDOW_SIZES = (10, MINUTE, 10 * MINUTE, HOUR, DAY)
 
+# Glitches beyond what a bigint holds share the band that starts here, on either side of zero.
+_OUTERMOST_BAND = 9e18
+
 
 def _temperature_pm25() -> tuple[Column, Column]:
     return F.col("temperature"), F.col("pm2_5")
@@ -207,7 +210,8 @@ def pm_by_weather_band(
     """How bad the air is in each combination of a temperature band and a humidity band."""
 
     def band(name: str, step: int) -> Column:
-        return (F.floor(settled(F.col(name)) / step) * step).alias(f"{name}_from")
+        value = clamp(settled(F.col(name)), _OUTERMOST_BAND)
+        return (F.floor(value / step) * step).alias(f"{name}_from")
 
     bands = ["temperature_from", "humidity_from"]
     starts = band("temperature", temperature_step), band("humidity", humidity_step)

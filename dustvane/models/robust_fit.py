@@ -58,7 +58,7 @@ def robust_fit(site_hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     ).first()
 
     values = [None] * len(_RESULTS)
-    if determined:
+    if determined and np.isfinite(scales).all():
         evaluate = _evaluator(rows, centres, scales, threshold)
         best = _minimise(evaluate, np.array([level, 0.0, 0.0]))
         if _is_unique(evaluate, best, threshold, count):

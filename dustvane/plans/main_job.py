@@ -16,10 +16,12 @@ from dustvane.streaming.recovery import rehearse_recovery
 from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
 from dustvane.streaming.run import TRIGGER_INTERVAL
 
+_CONSUMED = ("topic", "msg_value", "batch_id")
+
 
 def _replay_batches(spark: SparkSession, data_dir: str, mode: ExecutionMode) -> DataFrame:
     tables, replay = Tables(spark, data_dir), Replay(spark)
-    messages = replay.stream(tables.payloads, in_batch_order(tables.messages))
+    messages = replay.stream(tables.payloads.select(*_CONSUMED), in_batch_order(tables.messages))
     replay.play(lambda run: start_window_correlation(messages, replay.output_path, run, mode))
     return read_results(spark, replay.output_path, mode)
 
@@ -39,8 +41,8 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, replay = Tables(spark, data_dir), Replay(spark)
     middle = tables.messages.agg(F.percentile_approx("batch_id", 0.5, 100)).first()[0] or 0
     # The middle batch gets a trigger to itself, so that it alone is redone.
-    side = F.signum(F.col("batch_id") - middle).cast("int")
-    messages = replay.stream(tables.payloads, in_batch_order(tables.messages) + side)
+    delivery = in_batch_order(tables.messages) + F.signum(F.col("batch_id") - middle).cast("int")
+    messages = replay.stream(tables.payloads.select(*_CONSUMED), delivery)
     rehearse_recovery(replay, messages, stop_at=middle)
     return (
         read_results(spark, replay.output_path)

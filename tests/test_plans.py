@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from dustvane.analytics.correlation import pm_by_weather_band
+from dustvane.models.robust_fit import robust_fit
 from dustvane.plans import air_quality, correlation, history, main_job, stages
 from dustvane.plans.catalog import all_plans, has_sql
 from dustvane.session import scoped_settings
 from tests import odd_network
-from tests.comparing import assert_matches_sql
+from tests.building import SITE_HOURS, frame
+from tests.comparing import assert_matches_sql, assert_rows
 
 PLANS = {name: plan for name, plan in all_plans().items() if has_sql(name)}
 WHOLE_JOBS = [name for name, plan in PLANS.items() if plan.__module__ != stages.__name__]
@@ -71,3 +74,11 @@ def test_the_main_jobs_generated_code_is_short_enough_to_be_compiled(spark, smal
         main_job.batch_window_correlation(spark, small_tables).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < JIT_METHOD_LIMIT
+
+
+def test_absurd_but_finite_weather_stops_no_report():
+    absurd = [(1, 0, 1e300, -1e300, 5.0, 9.0), (1, 1, -0.1, 50.0, 7.0, 9.0)]
+    hours = frame(SITE_HOURS, absurd)
+    bands = pm_by_weather_band(hours).select("temperature_from", "humidity_from")
+    assert_rows(bands, [(9 * 10**18, -9 * 10**18), (-5, 50)])
+    assert_rows(robust_fit(hours), [(2, None, None, None, None)])

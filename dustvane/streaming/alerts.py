@@ -15,7 +15,7 @@ from dustvane.functions.environment import MODERATE_LIMIT, SENSITIVE_LIMIT
 from dustvane.operators.execution import cached
 from dustvane.operators.slicing import with_running_sums, with_slices
 from dustvane.sources.versioned import VersionedTable
-from dustvane.streaming.run import StreamRun, drain
+from dustvane.streaming.run import StreamRun
 
 _SCHEMA = (
     "sensor_id string, raised_at timestamp, cleared_at timestamp, points bigint, peak_pm2_5 double"
@@ -69,10 +69,10 @@ def start_unhealthy_alerts(pm: DataFrame, table_path: str, run: StreamRun) -> St
 
     def update(points: DataFrame, micro_batch: int) -> None:
         change = f"batch-{micro_batch}"
-        if change in table.changes:
-            drain(points)
-            return
         with cached(points):
+            # Counting runs the whole micro-batch, which must happen for its state to be saved.
+            if points.count() == 0 or change in table.changes:
+                return
             alerts = find_alerts(points, table.read([_OPEN]))
             partition = F.when(F.col("cleared_at").isNull(), _OPEN).otherwise(change)
             table.replace(change, alerts, partition, emptied=[_OPEN])

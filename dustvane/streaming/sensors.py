@@ -23,9 +23,9 @@ _STATUS_SCHEMA = (
 def start_drop_resends(weather: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append each live weather reading once. A correction has another value and passes too.
 
-    A reading is forgotten as soon as a copy of it would no longer count as live. Passing it on only
-    while a single batch has brought it does the work of ``dropDuplicates``, but combines copies
-    within each task, so that a flood of them doesn't land on one.
+    A reading is new if the first and the last batch that brought it are the same. Unlike
+    ``dropDuplicates``, this combines copies within each task, so a flood of them doesn't land on
+    one. A reading is forgotten as soon as a copy of it would no longer count as live.
     """
     table = VersionedTable(weather.sparkSession, table_path, _UNIQUE_SCHEMA)
 

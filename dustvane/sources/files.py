@@ -17,6 +17,10 @@ class FileStore:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -1,6 +1,7 @@
 """Small numpy routines for hashes and for runs of values laid end to end."""
 
 import numpy as np
+import pyarrow as pa
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,11 +36,32 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the one before in any column."""
-    fresh = np.zeros(len(columns[0]), bool)
-    fresh[:1] = True
-    for column in columns:
-        fresh[1:] |= column[1:] != column[:-1]
-    return fresh
+    return _run_borders(*columns)[:-1]
+
+
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal rows."""
+    return _run_borders(*columns).nonzero()[0]
+
+
+def _run_borders(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    borders = np.ones(len(first) + 1, bool)
+    np.not_equal(first[1:], first[:-1], out=borders[1:-1])
+    for column in others:
+        borders[1:-1] |= column[1:] != column[:-1]
+    return borders
+
+
+def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of indexes, sorted."""
+    pairs = np.sort(major << 32 | minor)
+    pairs = pairs[starts_run(pairs)]
+    return pairs >> 32, pairs & (2**32 - 1)
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of that many equal ranges each hash lies in, so sorted hashes have sorted buckets."""
+    return (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,3 +86,26 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     for step in range(length):
         marked[starts + step] = True
     return marked
+
+
+def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column with one array for each run."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column with the raw bytes of each run, which Spark moves faster than an array."""
+    byte_offsets = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
+    content = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, content])
+
+
+def from_blobs(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`as_blobs` was given. A null is an empty run."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize

@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share: document keys, stored steps and hot keys."""
 
+import pickle
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustvane.session import scoped_settings, shuffle_width
@@ -41,6 +43,16 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with the code of its class, which executors may lack."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def pieces(total: float | None, piece_size: int) -> int:
     """How many pieces of at most ``piece_size`` a total makes; at least one."""
     return max(1, int(-(-(total or 0) // piece_size)))

@@ -1,18 +1,27 @@
 """Each corpus operator applied to the whole ``documents`` table of a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.llm import measures
+from dustvane.llm.decontamination import benchmark_overlaps, flag_contamination
+from dustvane.llm.jaccard import near_duplicate_groups
 from dustvane.llm.licenses import scan_licenses
 from dustvane.llm.mixing import Recipe, cycling, plan_mix
 from dustvane.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from dustvane.llm.sharding import shuffle_into_shards
+from dustvane.llm.substrings import remove_repeated_substrings
+from dustvane.llm.suffix_tree import fit_suffix_tree, score_texts
+from dustvane.llm.token_files import read_token_files, write_token_files
 from dustvane.llm.toxicity import fit_toxicity
+from dustvane.sources.scratch import new_scratch
 
 RECIPE = Recipe(cycling(5, 2, 1), share=1.0, max_epochs=3)
 SHARDS = 24
 TOXIC_SCORE = 0.7
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -34,6 +43,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    return remove_repeated_substrings(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it covers best."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return flag_contamination(docs, benchmark_overlaps(docs, benchmark))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and report what the files hold for each."""
+    folder = new_scratch(spark, "tokens")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(read_table(spark, data_dir), folder, tokenizer_file, END_ID)
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes of each document."""
     usage = plan_mix(read_table(spark, data_dir), RECIPE).usage()
@@ -52,6 +89,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the least id and the size of its group of copies."""
+    return near_duplicate_groups(read_table(spark, data_dir)).selectExpr(
+        "doc.doc_id", "n_shingles", "leader.doc_id AS component_id", "group_rows AS component_size"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by a model that sees nothing of the held-out seventh."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, of=7)
+    model = fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's canonical digest and the known licences that it is or holds."""
     return scan_licenses(read_table(spark, data_dir))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dustvane.llm.arrays import ODD_MULTIPLIER, offsets_of, owners_of, scramble
+from dustvane.llm.arrays import ODD_MULTIPLIER, from_blobs, offsets_of, owners_of, scramble
 
 # Work arrays are tens of times as large as the text they describe.
 SLICE_BYTES = 2**20
@@ -49,12 +49,8 @@ class Texts:
     """Texts as one buffer of UTF-8 bytes. A null is the empty text."""
 
     def __init__(self, array: pa.Array) -> None:
-        self.array = array.cast(pa.large_string()).fill_null("")
-        _, offsets, data = self.array.buffers()
-        first = self.array.offset
-        offsets = np.frombuffer(offsets, np.int64, len(array) + 1, 8 * first)
-        self.data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        self.offsets = offsets - offsets[0]
+        self.array = array
+        self.data, self.offsets = from_blobs(self.array, np.uint8)
 
     def __len__(self) -> int:
         return len(self.array)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.llm.arrays import starts_run
+from dustvane.llm.arrays import distinct_pairs
 from dustvane.llm.frames import stored
 from dustvane.llm.texts import Texts, slices
 
@@ -138,7 +138,7 @@ def _telling_terms(examples: DataFrame, n_rows: int, n_positives: int, limit: in
             for rows, texts in slices(batch["text"], _COUNTING_BYTES):
                 tokens = texts.terms()
                 codes, hashes = pd.factorize(tokens.hashes)
-                owners, terms = _distinct_pairs(tokens.owners, codes)
+                owners, terms = distinct_pairs(tokens.owners, codes)
                 toxic = np.bincount(terms[positive[rows][owners]], minlength=len(hashes))
                 counts = [hashes.view(np.int64), np.bincount(terms), toxic]
                 yield pa.record_batch(counts, ["term", "rows", "toxic"])
@@ -177,13 +177,7 @@ def _occurrences(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Each pair of a text and one of ``terms`` that it holds."""
     tokens = texts.terms()
     codes = pd.Index(terms).get_indexer(tokens.hashes)
-    return _distinct_pairs(tokens.owners[codes >= 0], codes[codes >= 0])
-
-
-def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | codes)
-    pairs = pairs[starts_run(pairs)]
-    return pairs >> 32, pairs & (2**32 - 1)
+    return distinct_pairs(tokens.owners[codes >= 0], codes[codes >= 0])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from dustvane.llm.arrays import as_blobs, find, from_blobs, run_offsets, starts_
 from dustvane.llm.texts import Texts, Tokens
 
 ROOT = 0
-BOUNDARY = np.uint64(2**63)
+BOUNDARY = np.uint64(0x243F6A8885A308D3)
 
 _STATE_MASK = 2**32 - 1
 _MERGE_ROWS = 2**20

@@ -117,7 +117,8 @@ def known_wordings() -> Iterator[tuple[str, str]]:
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for identifier in sorted(TEXTS.keys() | NAMES.keys()):
         names = [identifier, *NAMES.get(identifier, [])]
-        titles = [article + name for name in names for article in ("", "the ", "a ")]
+        articles = ["", "the ", "a "] if identifier.startswith("CC") else ["", "the "]
+        titles = [article + name for name in names for article in articles]
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield from ((identifier, f"{lead} {title}.") for lead in _LEADS for title in titles)
         if identifier in TEXTS:

@@ -33,9 +33,11 @@ _SPELLINGS = {
 }
 
 # A sentence that happens to wrap before "copyright notice" has neither a sign nor a year there.
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|[\[<]?(?:\d{4}|year|yyyy))|\(c\)[ \t]*+\d{4}|©)[^\n]*+"
-_LIST_NUMBER = r"\d{1,2}[.)](?=[ \t]++\p{L})"
-_IGNORED_LINE_START = rf"\n[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+_SIGN_OR_YEAR = r"(?:\(c\)|©|[\[<]?(?:\d{4}|year|yyyy))"
+_COPYRIGHT = rf"(?:copyright[ \t:]*+{_SIGN_OR_YEAR}|\(c\)[ \t]*+\d{{4}}|©)"
+_COPYRIGHT_LINE = rf"\n[^\p{{L}}\p{{N}}\n©(]*+{_COPYRIGHT}[^\n]*+"
+# A list number follows the end of a sentence, wherever the lines are wrapped.
+_LIST_NUMBER = r"((?:[.:;]\s|\A)[^\p{L}\p{N}]{0,40}+)\d{1,2}[.)](?=\s)"
 _PUNCTUATION = r"[^a-z\p{L}\p{N}\n]++"
 
 
@@ -86,7 +88,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _bare_lines(text: Column | str) -> Column:
     """Only the lower-case letters, digits and line feeds of a text, without what is ignored."""
     lowered = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
-    kept = F.regexp_replace(lowered, _IGNORED_LINE_START, "\n")
+    kept = F.regexp_replace(F.regexp_replace(lowered, _COPYRIGHT_LINE, "\n"), _LIST_NUMBER, "$1")
     return F.regexp_replace(F.replace(kept, F.lit("&"), F.lit("and")), _PUNCTUATION, "")
 
 

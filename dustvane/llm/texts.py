@@ -78,16 +78,21 @@ class Texts:
         """The words with A to Z in lower case."""
         return Texts(pc.ascii_lower(self.array)).words
 
-    def terms(self) -> Tokens:
-        """Words in lower case, split at ASCII, Latin-1 and typographic punctuation."""
+    def terms(self, stem_bytes: int | None = None) -> Tokens:
+        """Words in lower case, split at punctuation, or else the first bytes of those."""
+        lowered, starts, ends = self._term_spans
+        return lowered.tokens(starts, np.minimum(ends, starts + stem_bytes) if stem_bytes else ends)
+
+    @cached_property
+    def _term_spans(self) -> tuple["Texts", np.ndarray, np.ndarray]:
         lowered = Texts(pc.utf8_lower(self.array))
         data = lowered.data
         inside = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
-        latin = np.flatnonzero(data[:-1] == 0xC2)
-        typographic = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-        inside[latin[:, None] + np.arange(2)] = False
-        inside[typographic[:, None] + np.arange(3)] = False
-        return lowered.tokens(*lowered.runs(inside))
+        latin_signs = np.flatnonzero(data[:-1] == 0xC2)
+        typographic_signs = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+        inside[latin_signs[:, None] + np.arange(2)] = False
+        inside[typographic_signs[:, None] + np.arange(3)] = False
+        return lowered, *lowered.runs(inside)
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each maximal run of marked bytes. No run spans two texts."""

@@ -3,6 +3,8 @@
 Unlabelled text is a mixture that holds toxic documents at a known rate, the class prior. Its risk as
 a negative class, less the part that those documents cause, estimates the risk on harmless text.
 Keeping that estimate from going below zero stops the model from overfitting (Kiryo et al., 2017).
+
+A text's features are its terms and their stems, which cover inflected forms that were never seen.
 """
 
 from collections.abc import Iterator
@@ -14,51 +16,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.llm.arrays import distinct_pairs
+from dustvane.llm.arrays import as_blobs, distinct_pairs, from_blobs
 from dustvane.llm.frames import stored
 from dustvane.llm.texts import Texts, slices
 
+_STEM_BYTES = (None, 4, 6)
+_SHORT_TEXT_TERMS = 50
 _COUNTING_BYTES = 4 * 2**20
-_MIN_EXAMPLES = 3
-_MIN_Z_SCORE = 3.0
+_MIN_EXAMPLES = 2
+_MIN_Z_SCORE = 2.5
 
 
 @dataclass(frozen=True)
 class Training:
-    """Terms are counted in all documents. The weights are fitted on a sample of bounded size:
+    """Features are counted in all documents, and the weights are fitted on a bounded sample.
 
-    up to ``max_positives`` toxic and ``max_unlabelled`` arbitrary rows, of ``max_terms`` bits each.
+    That has up to ``max_positives`` toxic and ``max_unlabelled`` arbitrary rows, each with up to
+    ``max_features`` numbers. ``sparsity`` is the penalty on the sum of the weights.
     """
 
     max_positives: int = 20_000
-    max_unlabelled: int = 100_000
-    max_terms: int = 512
-    steps: int = 1_500
-    batch_rows: int = 512
-    learning_rate: float = 0.1
+    max_unlabelled: int = 40_000
+    max_features: int = 256
+    steps: int = 300
+    learning_rate: float = 0.2
     sparsity: float = 2e-5
-    climb: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which ``terms``, given as hashes, occur anywhere in a text."""
+    """A logistic model of how strongly ``features``, given as hashes, mark a whole text."""
 
-    terms: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1. A null or empty text scores like any text without a telling term."""
+        """From 0 to 1. A null or empty text scores like any text without a telling feature."""
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
-            margins = np.full(len(column), self.bias)
-            for rows, texts in slices(column):
-                owners, terms = _occurrences(texts, self.terms)
-                margins[rows] += np.bincount(owners, self.weights[terms], len(texts))
-            return pa.array(_sigmoid(margins))
+            return pa.array(_sigmoid(_strengths(column, self.features) @ self.weights + self.bias))
 
         return toxicity(F.make_valid_utf8(text))
 
@@ -70,7 +69,7 @@ def fit_toxicity(
 
     ``prior`` is the share of all documents that is toxic, confirmed or not. Repeated rows count as
     often as they occur, and a row without an id is unlabelled. Without any confirmed document or
-    telling term, the model gives every text the prior.
+    telling feature, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share between 0 and 1")
@@ -80,104 +79,107 @@ def fit_toxicity(
     examples = examples.join(F.broadcast(positives), "doc_id", "left").fillna(False, "positive")
     n_rows, n_positives = examples.agg(F.count("*"), F.count_if("positive")).first()
 
-    terms = _telling_terms(examples, n_rows, n_positives, training.max_terms)
-    if not len(terms):
-        return ToxicityModel(terms, np.zeros(0), _log_odds(prior))
-    toxic = _features(examples.where("positive"), n_positives, training.max_positives, terms)
-    unlabelled = _features(examples, n_rows, training.max_unlabelled, terms)
-    coefficients = minimize_risk(toxic, unlabelled, len(terms), prior, training)
-    return ToxicityModel(terms, coefficients[:-1], float(coefficients[-1]))
+    features = _telling_features(examples, n_rows, n_positives, training.max_features)
+    if not len(features):
+        return ToxicityModel(features, np.zeros(0), _log_odds(prior))
+    toxic = _sample(examples.where("positive"), n_positives, training.max_positives, features)
+    unlabelled = _sample(examples, n_rows, training.max_unlabelled, features)
+    coefficients = minimize_risk(toxic, unlabelled, prior, training)
+    return ToxicityModel(features, coefficients[:-1], float(coefficients[-1]))
 
 
 def minimize_risk(
-    toxic: np.ndarray, unlabelled: np.ndarray, width: int, prior: float, training: Training
+    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training = Training()
 ) -> np.ndarray:
     """Weights and then the bias that minimise the non-negative risk, found with Adam.
 
-    Both samples hold ``width`` features per row as packed bits. The loss is the squared error of
-    the score: it is least for true probabilities, and being bounded it lets no single confident
-    example pull the estimate below zero.
+    Both samples have a row of features for each text. The loss is the sigmoid one: being bounded,
+    it lets no single confident example pull the estimate below zero. Features are signs of
+    toxicity, so no weight is negative, and harmless text can't outweigh an insult.
     """
-    random = np.random.default_rng(training.seed)
-    coefficients = np.append(np.zeros(width), _log_odds(prior))
-    momentum, energy = np.zeros(width + 1), np.zeros(width + 1)
-
-    def scores_and_slopes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chosen = sample[random.integers(len(sample), size=training.batch_rows)]
-        features = np.ones((training.batch_rows, width + 1))
-        features[:, :width] = np.unpackbits(chosen, axis=1, count=width)
-        scores = _sigmoid(features @ coefficients)
-        return scores, features * (scores * (1 - scores))[:, None]
-
+    coefficients = np.append(np.zeros(toxic.shape[1]), _log_odds(prior))
+    momentum, energy = np.zeros_like(coefficients), np.zeros_like(coefficients)
     for step in range(1, training.steps + 1):
-        positive, positive_slopes = scores_and_slopes(toxic)
-        mixed, mixed_slopes = scores_and_slopes(unlabelled)
-        harmless_risk = np.mean(mixed**2) - prior * np.mean(positive**2)
-        harmless = 2 * (mixed @ mixed_slopes - prior * positive @ positive_slopes)
-        missed = 2 * prior * (positive - 1) @ positive_slopes
-        # A risk below zero can only come from overfitting, so such a step climbs back instead.
-        gradient = missed + harmless if harmless_risk >= 0 else missed - training.climb * harmless
-        gradient /= training.batch_rows
+        toxic_score, toxic_slope = _mean_score(toxic, coefficients)
+        mixed_score, mixed_slope = _mean_score(unlabelled, coefficients)
+        # The risk is prior * (1 - toxic_score) + max(0, mixed_score - prior * toxic_score).
+        gradient = -prior * toxic_slope
+        if mixed_score > prior * toxic_score:
+            gradient += mixed_slope - prior * toxic_slope
 
         momentum += 0.1 * (gradient - momentum)
-        energy += 0.001 * (gradient**2 - energy)
+        energy += 0.01 * (gradient**2 - energy)
         rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-        rates = rate / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
+        rates = rate / (np.sqrt(energy / (1 - 0.99**step)) + training.sparsity + 1e-12)
         coefficients -= rates * momentum / (1 - 0.9**step)
-        shrinkage = training.sparsity * rates[:width]
-        coefficients[:width] -= np.clip(coefficients[:width], -shrinkage, shrinkage)
+        coefficients[:-1] = np.maximum(coefficients[:-1] - training.sparsity * rates[:-1], 0)
     return coefficients
 
 
-def _telling_terms(examples: DataFrame, n_rows: int, n_positives: int, limit: int) -> np.ndarray:
-    """The terms whose share of the toxic examples most clearly exceeds their share of all rows."""
+def _mean_score(sample: np.ndarray, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+    """The sample's risk as a negative class, and its gradient."""
+    scores = _sigmoid(sample @ coefficients[:-1].astype(sample.dtype) + coefficients[-1])
+    slopes = (scores * (1 - scores)).astype(sample.dtype)
+    size = np.float64(max(len(sample), 1))
+    return scores.sum() / size, np.append(slopes @ sample, slopes.sum()) / size
+
+
+def _feature_kinds(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the hash of every term, and then of its stems."""
+    for kind, stem_bytes in enumerate(_STEM_BYTES):
+        tokens = texts.terms(stem_bytes)
+        yield tokens.owners, tokens.hashes.view(np.int64) ^ kind
+
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _strengths(column: pa.Array, features: np.ndarray) -> np.ndarray:
+    """Each feature's damped count in each text. A long text has more chances of a stray one."""
+    counts, index = np.zeros((len(column), len(features)), np.float32), pd.Index(features)
+    for rows, texts in slices(column):
+        for owners, hashes in _feature_kinds(texts):
+            worth = (1 + np.bincount(owners) / _SHORT_TEXT_TERMS) ** -0.5
+            places = index.get_indexer(hashes)
+            owners, places = owners[places >= 0], places[places >= 0]
+            np.add.at(counts[rows], (owners, places), worth[owners])
+    return np.log2(1 + counts)
+
+
+def _telling_features(examples: DataFrame, n_rows: int, n_positives: int, limit: int) -> np.ndarray:
+    """The features whose share of the toxic examples most clearly exceeds that of all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positive = batch["positive"].to_numpy(zero_copy_only=False)
             for rows, texts in slices(batch["text"], _COUNTING_BYTES):
-                tokens = texts.terms()
-                codes, hashes = pd.factorize(tokens.hashes)
-                owners, terms = distinct_pairs(tokens.owners, codes)
-                toxic = np.bincount(terms[positive[rows][owners]], minlength=len(hashes))
-                counts = [hashes.view(np.int64), np.bincount(terms), toxic]
-                yield pa.record_batch(counts, ["term", "rows", "toxic"])
+                for owners, hashes in _feature_kinds(texts):
+                    codes, features = pd.factorize(hashes)
+                    owners, codes = distinct_pairs(owners, codes)
+                    toxic = np.bincount(codes[positive[rows][owners]], minlength=len(features))
+                    yield pa.record_batch({"feature": features, "rows": np.bincount(codes), "toxic": toxic})
 
     if not n_positives:
-        return np.zeros(0, np.uint64)
-    partial = examples.mapInArrow(count_terms, "term long, rows long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
+        return np.zeros(0, np.int64)
+    partial = examples.mapInArrow(count, "feature long, rows long, toxic long")
+    counts = partial.groupBy("feature").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
     expected = F.col("rows") * (n_positives / n_rows)
-    # Square roots give counts of any size the same spread, so rare terms don't stand out by chance.
+    # Square roots give counts of any size the same spread, so rare ones don't stand out by chance.
     z_score = 2 * (F.sqrt("toxic") - F.sqrt(expected))
     telling = counts.where((F.col("toxic") >= _MIN_EXAMPLES) & (z_score >= _MIN_Z_SCORE))
-    best = telling.orderBy(z_score.desc(), "term").limit(limit).select("term").toArrow()
-    return best["term"].to_numpy().view(np.uint64)
+    return telling.orderBy(z_score.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
-def _features(rows: DataFrame, n_rows: int, limit: int, terms: np.ndarray) -> np.ndarray:
-    """Which terms occur, as packed bits, in each of up to ``limit`` rows that hashes pick."""
+def _sample(rows: DataFrame, n_rows: int, limit: int, features: np.ndarray) -> np.ndarray:
+    """The features of up to ``limit`` rows, which hashes pick."""
 
     @F.arrow_udf("binary")
-    def term_bits(column: pa.Array) -> pa.Array:
-        present = np.zeros((len(column), len(terms)), bool)
-        for part, texts in slices(column):
-            present[part][_occurrences(texts, terms)] = True
-        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
+    def packed(column: pa.Array) -> pa.Array:
+        table = _strengths(column, features).astype(np.float16)
+        return as_blobs(table.ravel(), np.arange(len(table) + 1) * len(features))
 
     chance = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     picked = rows.withColumn("chance", chance).where(F.col("chance") <= limit / n_rows)
-    sample = picked.select("chance", term_bits("text").alias("bits"))
-    bits = stored(sample).orderBy("chance").limit(limit).toArrow()["bits"].to_pylist()
-    no_terms = bytes(-(-len(terms) // 8))
-    return np.frombuffer(b"".join(bits) or no_terms, np.uint8).reshape(-1, len(no_terms))
-
-
-def _occurrences(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and one of ``terms`` that it holds."""
-    tokens = texts.terms()
-    codes = pd.Index(terms).get_indexer(tokens.hashes)
-    return distinct_pairs(tokens.owners[codes >= 0], codes[codes >= 0])
+    sample = stored(picked.select("chance", packed("text").alias("strengths")))
+    values, _ = from_blobs(sample.orderBy("chance").limit(limit).toArrow()["strengths"], np.float16)
+    return values.reshape(-1, len(features)).astype(np.float32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

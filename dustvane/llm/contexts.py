@@ -15,7 +15,9 @@ ROOT = 0
 BOUNDARY = np.uint64(0x243F6A8885A308D3)
 
 _STATE_MASK = 2**32 - 1
-_MERGE_ROWS = 2**20
+_MERGE_ROWS = 2**19
+# Parquet buffers a hundred rows at a time, outside the heap, so a page must be small.
+_PAGE_ROWS = 2**12
 
 
 def framed_words(texts: Texts) -> Tokens:
@@ -71,19 +73,21 @@ class Counts:
     def states(self) -> np.ndarray:
         return self.keys & _STATE_MASK
 
+    @staticmethod
+    def from_pages(pages: list[pa.RecordBatch], schema: pa.Schema) -> "Counts":
+        """The counts in some of the rows that :meth:`pages` made, in whatever order they come."""
+        rows = pa.Table.from_batches(pages, schema)
+        symbols, offsets = from_blobs(rows["symbols"], np.uint64)
+        return _unpacked(rows.take(np.argsort(symbols[offsets[:-1]])))
+
     @staticmethod
     def summed(parcels: Iterable[pa.RecordBatch]) -> "Counts":
         """The sum of packed counts, in memory that follows the distinct keys and not the input."""
-        parts = [Counts(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        parts = []
         for batch in parcels:
-            sizes = np.diff(from_blobs(batch["states"], np.int32)[1])
-            borders = run_offsets(np.cumsum(sizes) // _MERGE_ROWS)
-            for start, end in zip(borders, borders[1:]):
-                symbols, repeats, states, _ = unpack_events(batch[start:end])
-                keys = np.repeat(np.arange(len(symbols)), repeats) << 32 | states
-                parts.append(Counts(symbols, keys, from_blobs(batch["counts"][start:end], np.int64)[0]))
-                if sum(len(part.keys) for part in parts[1:]) > max(len(parts[0].keys), _MERGE_ROWS) // 2:
-                    parts = [_merged(parts)]
+            if sum(len(part.keys) for part in parts[1:]) > _MERGE_ROWS:
+                parts = [_merged(parts)]
+            parts.append(_unpacked(batch))
         return _merged(parts)
 
     def with_suffixes(self, contexts: Contexts) -> "Counts":
@@ -106,11 +110,23 @@ class Counts:
         found[places >= 0] = self.values[places[places >= 0]]
         return found
 
-    def packed(self, bucket: int) -> pa.RecordBatch:
-        columns, offsets = pack_events(np.full(len(self.keys), bucket), self.symbols[self.codes], self.states)
+    def pages(self, address: int) -> pa.RecordBatch:
+        """The counts packed into rows of bounded size. All counts of a symbol are in one row."""
+        symbol_runs = run_offsets(self.codes)
+        page = np.repeat(symbol_runs[:-1] // _PAGE_ROWS, np.diff(symbol_runs))
+        columns, offsets = pack_events(page, self.symbols[self.codes], self.states)
+        columns["address"][:] = address
         return pa.record_batch({**columns, "counts": as_blobs(self.values, offsets)})
 
 
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Counts:
+    """Packed counts laid end to end, so that their symbols may be unsorted and repeated."""
+    symbols, repeats, states, _ = unpack_events(rows)
+    keys = np.repeat(np.arange(len(symbols)) << 32, repeats)
+    keys |= states
+    return Counts(symbols, keys, from_blobs(rows["counts"], np.int64)[0])
+
+
 def _merged(parts: list[Counts]) -> Counts:
     symbols = np.sort(np.concatenate([part.symbols for part in parts]))
     symbols = symbols[starts_run(symbols)]
@@ -137,7 +153,7 @@ def pack_events(
     return columns, offsets
 
 
-def unpack_events(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def unpack_events(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     """The symbols, how often each repeats, and each event's state with the offsets of the rows."""
     symbols, repeats = from_blobs(rows["symbols"], np.uint64), from_blobs(rows["repeats"], np.int32)
     return symbols[0], repeats[0], *from_blobs(rows["states"], np.int32)

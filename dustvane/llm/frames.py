@@ -1,20 +1,26 @@
 """DataFrame steps that the corpus operators share: document keys, stored steps and hot keys."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustvane.session import scoped_settings, shuffle_width
-from dustvane.sources.scratch import materialize
+from dustvane.sources.files import FileStore
+from dustvane.sources.parquet import create_table
+from dustvane.sources.scratch import materialize, new_scratch
 
 DOC_TYPE = "struct<doc_id: bigint, content: bigint>"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _LANE_ROWS = 256
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 
 def document_key(*also: str) -> Column:
@@ -38,11 +44,26 @@ def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Write a step to the shared checkpoint folder and free the shuffle files that led to it."""
-    with scoped_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    """Write a step to the shared checkpoint folder and free the shuffle files that led to it.
+
+    Python workers get the step's rows in small batches, however long the texts are.
+    """
+    with scoped_settings(frame.sparkSession, _STEP_SETTINGS):
         return materialize(frame)
 
 
+@contextmanager
+def stored_for_now(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a large step that only the actions of one block read."""
+    spark = frame.sparkSession
+    path = new_scratch(spark, "step")
+    try:
+        with scoped_settings(spark, _STEP_SETTINGS):
+            yield create_table(frame, path)
+    finally:
+        FileStore(spark, path).discard_own(path)
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with the code of its class, which executors may lack."""
 

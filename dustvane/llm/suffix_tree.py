@@ -16,7 +16,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.llm.arrays import (
@@ -40,13 +40,16 @@ from dustvane.llm.contexts import (
     pack_events,
     unpack_events,
 )
-from dustvane.llm.frames import DOC_TYPE, broadcast_object, document_key, pieces, stored
+from dustvane.llm.frames import DOC_TYPE, broadcast_object, document_key, pieces, stored, stored_for_now
 from dustvane.llm.texts import slices
 
 _COUNT_COLUMNS = f"{EVENT_COLUMNS}, counts binary"
 _SCORE_COLUMNS = "copies long, n_tokens long, n_known long, base_score double, score double"
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _SLICE_ROWS = 2**16
+_PAGES_AT_ONCE = 16
+# Looking counts up takes less memory than adding them up, so scoring uses wider buckets.
+_SCORING_SPAN = 4
 
 
 @dataclass(frozen=True)
@@ -62,16 +65,16 @@ class Growth:
     min_share: float = 1e-5
     min_count: int = 5
     min_divergence: float = 0.02
-    bucket_tokens: int = 2**22
+    bucket_tokens: int = 2**20
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``tree``, the stored table of its next-word ``counts``, and each bucket's ``lanes``."""
+    """The ``tree``, the stored table of its next-word ``counts``, and the buckets' ``loads``."""
 
     tree: Tree
     counts: DataFrame
-    lanes: np.ndarray
+    loads: np.ndarray
 
     @property
     def train_tokens(self) -> int:
@@ -84,22 +87,21 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
     A text's tokens are its words, with A to Z in lower case, and then an end. A null or empty text
     is just the end. The model doesn't depend on how the rows are ordered or partitioned.
     """
-    contexts, lanes = _candidates(docs, growth)
-    counts = stored(_count_events(docs, contexts, lanes))
-    totals, followers = _sum_by_context(counts, contexts, lambda table: [table.values, 1])
-    frequent = totals >= max(growth.min_share * totals[ROOT], growth.min_count)
-    tree = Tree(contexts, totals, followers, contexts.depths == 0)
-    for depth in range(1, contexts.depths.max() + 1):
-        tested = frequent & (contexts.depths == depth)
-        passed = tested & (_gains(counts, tree, tested) >= growth.min_divergence * totals)
-        tree = replace(tree, kept=tree.kept | passed)
+    contexts, loads = _candidates(docs, growth)
+    with stored_for_now(_count_events(docs, contexts, loads)) as counts:
+        totals, followers = _sum_by_context(counts, contexts, lambda page: [page.values, 1])
+        frequent = totals >= max(growth.min_share * totals[ROOT], growth.min_count)
+        tree = Tree(contexts, totals, followers, contexts.depths == 0)
+        for depth in range(1, contexts.depths.max() + 1):
+            tested = frequent & (contexts.depths == depth)
+            passed = tested & (_gains(counts, tree, tested) >= growth.min_divergence * totals)
+            tree = replace(tree, kept=tree.kept | passed)
 
-    def prune(key: tuple, parcels: pa.Table) -> pa.Table:
-        table = Counts.summed(parcels.to_batches())
-        return pa.table(table.where(tree.kept[table.states]).packed(key[0].as_py()))
+        def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for address, page in _pages(batches):
+                yield page.where(tree.kept[page.states]).pages(address)
 
-    pruned = counts.groupBy("address").applyInArrow(prune, _COUNT_COLUMNS)
-    return SuffixTreeModel(tree, stored(pruned), lanes)
+        return SuffixTreeModel(tree, stored(counts.mapInArrow(prune, _COUNT_COLUMNS)), loads)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -108,7 +110,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``score`` is the tree's, and ``base_score`` that of its root alone, an add-one unigram model.
     Rows that agree in id and text are one document. A model that saw no text scores everything 0.
     """
-    spark, lanes = docs.sparkSession, model.lanes
+    spark = docs.sparkSession
+    lanes = _lanes(spark, model.loads.reshape(-1, _SCORING_SPAN).sum(axis=1))
     tree = broadcast_object(spark, model.tree)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,17 +125,20 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_by_address(batches), lambda part: part["address"][0].as_py()):
-            counts = Counts.summed([])
+            pages, counts = [], None
             for part in parts:
                 if part["counts"][0].is_valid:
-                    counts = Counts.summed([part])
-                else:
-                    yield _partial_scores(part, counts, tree.value)
+                    pages.append(part)
+                    continue
+                if counts is None:
+                    counts, pages = Counts.from_pages(pages, part.schema), None
+                yield _partial_scores(part, counts, tree.value)
 
     schema = f"{EVENT_COLUMNS}, docs array<{DOC_TYPE}>, askers binary"
     questions = _keyed(docs).mapInArrow(ask, schema)
     addresses = pa.table({"address": owners_of(offsets_of(lanes)), "lane": np.arange(lanes.sum())})
-    counts = model.counts.join(spark.createDataFrame(addresses), "address")
+    counts = model.counts.withColumn("address", F.expr(f"address div {_SCORING_SPAN}"))
+    counts = counts.join(spark.createDataFrame(addresses), "address")
     counts = counts.withColumn("address", F.col("lane")).drop("lane")
     both = counts.unionByName(questions, allowMissingColumns=True).repartition("address")
     ordered = both.sortWithinPartitions("address", F.isnull("counts"))
@@ -140,7 +146,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     each_copy = {name: F.sum(name) / F.sum("copies") for name in partial.columns[2:]}
     scores = [total.cast(partial.schema[name].dataType).alias(name) for name, total in each_copy.items()]
-    return partial.groupBy("doc").agg(*scores).select("doc.doc_id", *each_copy)
+    return stored(partial.groupBy("doc").agg(*scores).select("doc.doc_id", *each_copy))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -166,7 +172,7 @@ def _routed(batches: Iterator[pa.RecordBatch], contexts: Contexts, lanes: np.nda
 
 
 def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
-    """A bounded superset of the frequent contexts, and the number of lanes for each bucket.
+    """A bounded superset of the frequent contexts, and the share of tokens in each bucket.
 
     A slice reports only what has half the least share there, so it withholds less than half of that
     share. Whatever is frequent is thus reported with the other half, which at most ``2 / min_share``
@@ -194,23 +200,30 @@ def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
 
     schema = "depth long, context long, parent long, word long, count long"
     proposals = docs.select("text").mapInArrow(propose, schema)
-    sums = stored(proposals.groupBy(*proposals.columns[:-1]).agg(F.sum("count").alias("count")))
-    n_tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    found = sums.where("depth > 0").where(F.col("count") >= half_share * n_tokens).toArrow()
+    with stored_for_now(proposals.groupBy(*proposals.columns[:-1]).agg(F.sum("count").alias("count"))) as sums:
+        n_tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
+        found = sums.where("depth > 0").where(F.col("count") >= half_share * n_tokens).toArrow()
     depths, hashes, parents, words, counts = (
         np.append(0, column.to_numpy()) for column in found.sort_by("context").columns
     )
     contexts = Contexts(hashes.view(np.uint64), pd.Index(hashes).get_indexer(parents), depths)
 
-    buckets, single = pieces(n_tokens, growth.bucket_tokens), depths == 1
+    buckets = _SCORING_SPAN * pieces(n_tokens, _SCORING_SPAN * growth.bucket_tokens)
+    single = depths == 1
     loads = np.bincount(bucket_of(words[single].view(np.uint64), buckets), counts[single], buckets)
     loads = loads + max(n_tokens - loads.sum(), 1) / buckets
-    width = max(buckets, docs.sparkSession.sparkContext.defaultParallelism)
-    return contexts, np.maximum(np.rint(loads / loads.sum() * width), 1).astype(np.int64)
+    return contexts, loads / loads.sum()
 
 
-def _count_events(docs: DataFrame, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
-    """Packed counts of each word after each context. A bucket has one row for each of its lanes."""
+def _lanes(spark: SparkSession, loads: np.ndarray) -> np.ndarray:
+    """How many lanes each bucket needs for all lanes to get about the same number of tokens."""
+    width = max(len(loads), spark.sparkContext.defaultParallelism)
+    return np.maximum(np.rint(loads * width), 1).astype(np.int64)
+
+
+def _count_events(docs: DataFrame, contexts: Contexts, loads: np.ndarray) -> DataFrame:
+    """Pages with the count of each word after each context, added up by lane and then by bucket."""
+    lanes = _lanes(docs.sparkSession, loads)
     shared = broadcast_object(docs.sparkSession, contexts)
     bucket_at = owners_of(offsets_of(lanes))
 
@@ -222,23 +235,37 @@ def _count_events(docs: DataFrame, contexts: Contexts, lanes: np.ndarray) -> Dat
             columns, offsets = pack_events(addresses[firsts], symbols[firsts], keys[firsts] & (2**32 - 1))
             yield pa.record_batch({**columns, "counts": as_blobs(np.diff(runs), offsets)})
 
-    def add_up(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield Counts.summed(parcels).with_suffixes(shared.value).packed(bucket_at[key[0].as_py()])
+    def add_lane(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield Counts.summed(parcels).pages(bucket_at[key[0].as_py()])
+
+    def add_bucket(key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield Counts.summed(pages).with_suffixes(shared.value).pages(key[0].as_py())
 
     parcels = _keyed(docs).mapInArrow(count, _COUNT_COLUMNS)
-    return parcels.groupBy("address").applyInArrow(add_up, _COUNT_COLUMNS)
+    by_lane = parcels.groupBy("address").applyInArrow(add_lane, _COUNT_COLUMNS)
+    return by_lane.groupBy("address").applyInArrow(add_bucket, _COUNT_COLUMNS)
+
+
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Counts]]:
+    for batch in batches:
+        addresses = batch["address"].to_numpy()
+        borders = run_offsets(addresses, np.arange(len(batch)) // _PAGES_AT_ONCE)
+        for start, end in zip(borders, borders[1:]):
+            yield addresses[start], Counts.from_pages([batch[start:end]], batch.schema)
 
 
 def _sum_by_context(counts: DataFrame, contexts: Contexts, measure: Callable[[Counts], list]) -> np.ndarray:
     """For each context, the sums of the two values that ``measure`` gives for each count."""
+    size = len(contexts.hashes)
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        table = Counts.summed(parcels.to_batches())
-        values = (np.broadcast_to(value, table.keys.shape) for value in measure(table))
-        first, second = (np.bincount(table.states, value) for value in values)
-        return pa.table({"state": np.arange(len(first)), "first": first, "second": second}).filter(second > 0)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, size))
+        for _, page in _pages(batches):
+            for total, value in zip(sums, measure(page)):
+                total += np.bincount(page.states, np.broadcast_to(value, page.keys.shape), size)
+        yield pa.record_batch([np.arange(size), *sums], ["state", "first", "second"]).filter(sums.any(axis=0))
 
-    partial = counts.groupBy("address").applyInArrow(add_up, "state long, first double, second double")
+    partial = counts.mapInArrow(add_up, "state long, first double, second double")
     states, *found = partial.groupBy("state").sum("first", "second").toArrow().columns
     sums = np.zeros((2, len(contexts.hashes)))
     sums[:, states.to_numpy()] = [column.to_numpy() for column in found]

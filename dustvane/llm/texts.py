@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dustvane.llm.arrays import ODD_MULTIPLIER, from_blobs, offsets_of, owners_of, scramble
+from dustvane.llm.arrays import ODD_MULTIPLIER, from_blobs, offsets_of, owners_of, run_offsets, scramble
 
 # Work arrays are tens of times as large as the text they describe.
 SLICE_BYTES = 2**20
@@ -130,11 +130,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, Texts]]:
-    """A text column in consecutive slices of about ``max_bytes``, each with its range of rows."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, Texts]]:
+    """A text column in even slices of about ``size`` bytes, each with its range of rows."""
     offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy() + 1)
-    start = 0
-    while start < len(column):
-        end = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
+    borders = run_offsets(offsets[:-1] * round(offsets[-1] / size) // max(offsets[-1], 1))
+    for start, end in zip(borders, borders[1:]):
         yield slice(start, end), Texts(column[start:end])
-        start = end

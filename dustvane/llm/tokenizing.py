@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import cached_property
 
 import numpy as np
@@ -10,25 +11,26 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dustvane.llm.arrays import as_blobs
-from dustvane.llm.texts import Texts
+from dustvane.llm.texts import Texts, between
 
 _IDS = pa.large_list(pa.uint32())
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 64 * 2**20
 _PIECES_PER_CALL = 4096
+_STOPS = ".,"
 
 
 class Encoder:
     """Gives exactly the ids of the library's ``encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never joins a word with the white space after it. Texts are therefore cut
-    there, and the ids of the pieces are remembered. Any other tokenizer gets whole texts.
-    With ``plain_specials``, a special token that is spelled out in a text is ordinary text.
+    A byte-level tokenizer never joins a word with the white space, full stop or comma after it.
+    Texts are therefore cut there, and the ids of the pieces are remembered. Any other tokenizer gets
+    whole texts. With ``plain_specials``, a special token that a text spells out is ordinary text.
     """
 
     def __init__(self, definition: str, plain_specials: bool = False) -> None:
         self._definition, self._plain_specials = definition, plain_specials
         self._splits_after_words = _splits_after_words(json.loads(definition))
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text's ids."""
@@ -48,12 +50,11 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
-
     def _ids_of(self, distinct_pieces: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
+            # Frequent pieces were met early, so the older half is the one worth keeping.
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         wanted_as = pc.index_in(self._pieces, distinct_pieces).fill_null(-1).to_numpy()
         places = np.full(len(distinct_pieces), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
@@ -71,22 +72,26 @@ class Encoder:
 
 def _splits_after_words(definition: dict) -> bool:
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    cut_marks = set(string.whitespace + _STOPS)
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(token["rstrip"] or cut_marks & set(token["content"]) for token in added)
     )
 
 
 def _piece_borders(texts: Texts) -> np.ndarray:
-    """The ends of texts, and each ASCII white space that follows something other than white space."""
+    """The ends of texts, ASCII white space after anything else, and stops after ASCII letters."""
     data, in_word = texts.data, texts.in_word
     border = np.zeros(len(data) + 1, bool)
     border[1:-1] = (data[:-1] > ord(" ")) & ~in_word[1:]
     # Every other white space starts with C2 and has two bytes, or with E1 to E3 and has three.
     border[2:] &= data[:-1] != 0xC2
     border[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    after_letter = between(data[:-1] | 0x20, "a", "z")
+    for stop in _STOPS:
+        border[1:-1] |= after_letter & (data[1:] == ord(stop))
     border[texts.offsets] = True
     return np.flatnonzero(border)

@@ -13,6 +13,8 @@ from dustvane.llm.texts import Texts, Tokens
 
 ROOT = 0
 BOUNDARY = np.uint64(0x243F6A8885A308D3)
+KEY_COLUMNS = "address long, symbols binary, repeats binary, states binary"
+COUNT_COLUMNS = f"{KEY_COLUMNS}, counts binary"
 
 _STATE_MASK = 2**32 - 1
 _MERGE_ROWS = 2**19
@@ -73,6 +75,13 @@ class Counts:
     def states(self) -> np.ndarray:
         return self.keys & _STATE_MASK
 
+    @staticmethod
+    def of_events(states: np.ndarray, symbols: np.ndarray) -> tuple["Counts", np.ndarray]:
+        """The counts of some events, and the key of each event."""
+        symbols, codes = np.unique(symbols, return_inverse=True)
+        keys = codes << 32 | states
+        return Counts(symbols, *np.unique(keys, return_counts=True)), keys
+
     @staticmethod
     def from_pages(pages: list[pa.RecordBatch], schema: pa.Schema) -> "Counts":
         """The counts in some of the rows that :meth:`pages` made, in whatever order they come."""
@@ -110,18 +119,35 @@ class Counts:
         found[places >= 0] = self.values[places[places >= 0]]
         return found
 
+    def packed(self, addresses: np.ndarray) -> pa.RecordBatch:
+        """One row for each run of symbols with the same address. It names each symbol once."""
+        runs = run_offsets(self.codes)
+        present = self.codes[runs[:-1]]
+        rows = run_offsets(addresses[present])
+        columns = {
+            "address": addresses[present][rows[:-1]],
+            "symbols": as_blobs(self.symbols[present], rows),
+            "repeats": as_blobs(np.diff(runs).astype(np.int32), rows),
+            "states": as_blobs(self.states.astype(np.int32), runs[rows]),
+            "counts": as_blobs(self.values, runs[rows]),
+        }
+        return pa.record_batch(columns)
+
     def pages(self, address: int) -> pa.RecordBatch:
         """The counts packed into rows of bounded size. All counts of a symbol are in one row."""
-        symbol_runs = run_offsets(self.codes)
-        page = np.repeat(symbol_runs[:-1] // _PAGE_ROWS, np.diff(symbol_runs))
-        columns, offsets = pack_events(page, self.symbols[self.codes], self.states)
-        columns["address"][:] = address
-        return pa.record_batch({**columns, "counts": as_blobs(self.values, offsets)})
+        rows = self.packed(np.searchsorted(self.codes, np.arange(len(self.symbols))) // _PAGE_ROWS)
+        return rows.set_column(0, "address", pa.array(np.full(len(rows), address)))
+
+
+def unpack_keys(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """The symbols of packed rows, how many states each has, the states and the rows' offsets."""
+    symbols, repeats = from_blobs(rows["symbols"], np.uint64), from_blobs(rows["repeats"], np.int32)
+    return symbols[0], repeats[0], *from_blobs(rows["states"], np.int32)
 
 
 def _unpacked(rows: pa.RecordBatch | pa.Table) -> Counts:
     """Packed counts laid end to end, so that their symbols may be unsorted and repeated."""
-    symbols, repeats, states, _ = unpack_events(rows)
+    symbols, repeats, states, _ = unpack_keys(rows)
     keys = np.repeat(np.arange(len(symbols)) << 32, repeats)
     keys |= states
     return Counts(symbols, keys, from_blobs(rows["counts"], np.int64)[0])
@@ -135,30 +161,6 @@ def _merged(parts: list[Counts]) -> Counts:
     return Counts(symbols, *sum_by_key(np.concatenate(keys), values))
 
 
-EVENT_COLUMNS = "address long, symbols binary, repeats binary, states binary"
-
-
-def pack_events(
-    addresses: np.ndarray, symbols: np.ndarray, states: np.ndarray
-) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """One row for each run of addresses, which names each run of symbols once, and its offsets."""
-    offsets, runs = run_offsets(addresses), run_offsets(addresses, symbols)
-    runs_per_row = np.searchsorted(runs, offsets)
-    columns = {
-        "address": addresses[offsets[:-1]].astype(np.int64),
-        "symbols": as_blobs(symbols[runs[:-1]], runs_per_row),
-        "repeats": as_blobs(np.diff(runs).astype(np.int32), runs_per_row),
-        "states": as_blobs(states.astype(np.int32), offsets),
-    }
-    return columns, offsets
-
-
-def unpack_events(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
-    """The symbols, how often each repeats, and each event's state with the offsets of the rows."""
-    symbols, repeats = from_blobs(rows["symbols"], np.uint64), from_blobs(rows["repeats"], np.int32)
-    return symbols[0], repeats[0], *from_blobs(rows["states"], np.int32)
-
-
 @dataclass(frozen=True)
 class Tree:
     """Contexts with how often each was seen, its number of distinct followers, and if it is kept."""

@@ -6,22 +6,23 @@ its suffix. A word is scored in the longest kept context that precedes it.
 The contexts are few, since each has a least share of all tokens, and every task holds them. The
 vocabulary and the next-word counts grow with the corpus. They are a table that is split into buckets
 by the predicted word, so that one bucket has all that is needed to smooth that word's probability.
-A bucket with frequent words is served by several lanes.
+A bucket that gets much traffic is served by several lanes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.llm.arrays import (
     as_blobs,
-    as_lists,
     bucket_of,
     find,
     from_blobs,
@@ -30,26 +31,23 @@ from dustvane.llm.arrays import (
     run_offsets,
 )
 from dustvane.llm.contexts import (
-    BOUNDARY,
-    EVENT_COLUMNS,
+    COUNT_COLUMNS,
+    KEY_COLUMNS,
     ROOT,
     Contexts,
     Counts,
     Tree,
     framed_words,
-    pack_events,
-    unpack_events,
+    unpack_keys,
 )
-from dustvane.llm.frames import DOC_TYPE, broadcast_object, document_key, pieces, stored, stored_for_now
-from dustvane.llm.texts import slices
+from dustvane.llm.frames import broadcast_object, pieces, stored, stored_for_now
+from dustvane.llm.texts import Texts, slices
+from dustvane.session import shuffle_width
 
-_COUNT_COLUMNS = f"{EVENT_COLUMNS}, counts binary"
-_SCORE_COLUMNS = "copies long, n_tokens long, n_known long, base_score double, score double"
-_SLICE_BYTES = 3 * 2**20
-_SLICE_ROWS = 2**16
-_PAGES_AT_ONCE = 16
-# Looking counts up takes less memory than adding them up, so scoring uses wider buckets.
-_SCORING_SPAN = 4
+CHUNK_BYTES = 3 * 2**20
+
+_CHUNKS_PER_LANE = 8
+_KEYS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -70,11 +68,11 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``tree``, the stored table of its next-word ``counts``, and the buckets' ``loads``."""
+    """The ``tree`` and the stored table of its next-word ``counts``, in so many ``buckets``."""
 
     tree: Tree
     counts: DataFrame
-    loads: np.ndarray
+    buckets: int
 
     @property
     def train_tokens(self) -> int:
@@ -98,77 +96,47 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
             tree = replace(tree, kept=tree.kept | passed)
 
         def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for address, page in _pages(batches):
+            for address, rows in _by_address(batches):
+                page = Counts.from_pages([rows], rows.schema)
                 yield page.where(tree.kept[page.states]).pages(address)
 
-        return SuffixTreeModel(tree, stored(counts.mapInArrow(prune, _COUNT_COLUMNS)), loads)
+        return SuffixTreeModel(tree, stored(counts.mapInArrow(prune, COUNT_COLUMNS)), len(loads))
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Each document's ``n_tokens``, how many the model knows, and two log10 probabilities.
+def score_texts(docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, how many the model knows, and two log10 probabilities.
 
     ``score`` is the tree's, and ``base_score`` that of its root alone, an add-one unigram model.
-    Rows that agree in id and text are one document. A model that saw no text scores everything 0.
-    """
-    spark = docs.sparkSession
-    lanes = _lanes(spark, model.loads.reshape(-1, _SCORING_SPAN).sum(axis=1))
-    tree = broadcast_object(spark, model.tree)
+    Repeated rows are each scored. A model that saw no text scores everything 0.
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, addresses, owners, states, symbols in _routed(batches, tree.value.contexts, lanes):
-            columns, offsets = pack_events(addresses, symbols, tree.value.kept_suffix[states])
-            askers, pairs = pd.factorize(addresses << 32 | owners)
-            listed = run_offsets(pairs >> 32)
-            columns["docs"] = as_lists(keys.take(pairs & (2**32 - 1)), listed)
-            columns["askers"] = as_blobs((askers - listed[owners_of(offsets)]).astype(np.uint16), offsets)
-            yield pa.record_batch(columns)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_by_address(batches), lambda part: part["address"][0].as_py()):
-            pages, counts = [], None
-            for part in parts:
-                if part["counts"][0].is_valid:
-                    pages.append(part)
-                    continue
-                if counts is None:
-                    counts, pages = Counts.from_pages(pages, part.schema), None
-                yield _partial_scores(part, counts, tree.value)
-
-    schema = f"{EVENT_COLUMNS}, docs array<{DOC_TYPE}>, askers binary"
-    questions = _keyed(docs).mapInArrow(ask, schema)
-    addresses = pa.table({"address": owners_of(offsets_of(lanes)), "lane": np.arange(lanes.sum())})
-    counts = model.counts.withColumn("address", F.expr(f"address div {_SCORING_SPAN}"))
-    counts = counts.join(spark.createDataFrame(addresses), "address")
-    counts = counts.withColumn("address", F.col("lane")).drop("lane")
-    both = counts.unionByName(questions, allowMissingColumns=True).repartition("address")
-    ordered = both.sortWithinPartitions("address", F.isnull("counts"))
-    partial = ordered.mapInArrow(answer, f"doc {DOC_TYPE}, {_SCORE_COLUMNS}")
-
-    each_copy = {name: F.sum(name) / F.sum("copies") for name in partial.columns[2:]}
-    scores = [total.cast(partial.schema[name].dataType).alias(name) for name, total in each_copy.items()]
-    return stored(partial.groupBy("doc").agg(*scores).select("doc.doc_id", *each_copy))
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), "text").withColumn("salt", F.xxhash64("doc"))
-
-
-def _routed(batches: Iterator[pa.RecordBatch], contexts: Contexts, lanes: np.ndarray) -> Iterator[tuple]:
-    """For slices of texts: their keys, and each token's address, text, state and symbol.
-
-    An address is a lane of the symbol's bucket. It depends on the token and its document alone, so
-    a task that runs again sends every token the same way. Tokens are sorted by address and symbol.
+    Texts are hashed into chunks. A chunk asks each bucket once for the counts that it needs, so no
+    word or document, however frequent, weighs on one task.
     """
-    first_lane, narrow = offsets_of(lanes), np.min_scalar_type(lanes.sum())
-    for whole in batches:
-        for batch in (whole.slice(start, _SLICE_ROWS) for start in range(0, len(whole), _SLICE_ROWS)):
-            for rows, texts in slices(batch["text"], _SLICE_BYTES):
-                owners, states, symbols = contexts.events(texts)
-                bucket = bucket_of(symbols, len(lanes))
-                addresses = first_lane[bucket] + batch["salt"][rows].to_numpy()[owners] % lanes[bucket]
-                order = np.argsort(symbols)
-                order = order[np.argsort(addresses[order].astype(narrow), kind="stable")]
-                yield batch["doc"][rows], addresses[order], owners[order], states[order], symbols[order]
+    spark, buckets = docs.sparkSession, model.buckets
+    tree = broadcast_object(spark, model.tree)
+    text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
+    chunks = max(pieces(text_bytes, chunk_bytes), shuffle_width(spark))
+    lanes = pieces(chunks, buckets * _CHUNKS_PER_LANE)
+
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        needed, chunk = _needs(Texts(rows["text"]), tree.value)[0], key[0].as_py()
+        questions = needed.packed(bucket_of(needed.symbols, buckets) * lanes + chunk % lanes)
+        return pa.table(questions).drop_columns("counts").append_column("chunk", [[chunk] * len(questions)])
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        needed, owners, keys = _needs(Texts(rows["text"]), tree.value)
+        counts = replace(needed, values=from_blobs(answers.sort_by("address")["counts"], np.int64)[0])
+        return pa.table({"doc_id": rows["doc_id"], **_scores(tree.value, counts, owners, keys)})
+
+    chunk = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks)).alias("chunk")
+    chunked = docs.select(chunk, F.col("doc_id").cast("long"), "text").groupBy("chunk")
+    questions = chunked.applyInArrow(ask, f"{KEY_COLUMNS}, chunk long")
+    each_lane = F.explode(F.expr(f"sequence(address * {lanes}, (address + 1) * {lanes} - 1)"))
+    both = model.counts.withColumn("address", each_lane).unionByName(questions, allowMissingColumns=True)
+    ordered = both.repartition("address").sortWithinPartitions("address", F.asc_nulls_first("chunk"))
+    answers = ordered.mapInArrow(_answer, "chunk long, address long, counts binary").groupBy("chunk")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return stored(chunked.cogroup(answers).applyInArrow(score, schema))
 
 
 def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
@@ -183,7 +151,7 @@ def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["depth", "context", "parent", "word", "count"]
         for batch in batches:
-            for _, texts in slices(batch["text"], _SLICE_BYTES):
+            for _, texts in slices(batch["text"], CHUNK_BYTES):
                 tokens = framed_words(texts)
                 predicted = len(tokens.hashes) - len(texts)
                 yield pa.record_batch([[0], [0], [0], [0], [predicted]], names)
@@ -208,32 +176,26 @@ def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
     )
     contexts = Contexts(hashes.view(np.uint64), pd.Index(hashes).get_indexer(parents), depths)
 
-    buckets = _SCORING_SPAN * pieces(n_tokens, _SCORING_SPAN * growth.bucket_tokens)
-    single = depths == 1
+    buckets, single = pieces(n_tokens, growth.bucket_tokens), depths == 1
     loads = np.bincount(bucket_of(words[single].view(np.uint64), buckets), counts[single], buckets)
     loads = loads + max(n_tokens - loads.sum(), 1) / buckets
     return contexts, loads / loads.sum()
 
 
-def _lanes(spark: SparkSession, loads: np.ndarray) -> np.ndarray:
-    """How many lanes each bucket needs for all lanes to get about the same number of tokens."""
-    width = max(len(loads), spark.sparkContext.defaultParallelism)
-    return np.maximum(np.rint(loads * width), 1).astype(np.int64)
-
-
 def _count_events(docs: DataFrame, contexts: Contexts, loads: np.ndarray) -> DataFrame:
     """Pages with the count of each word after each context, added up by lane and then by bucket."""
-    lanes = _lanes(docs.sparkSession, loads)
-    shared = broadcast_object(docs.sparkSession, contexts)
+    spark = docs.sparkSession
+    shared = broadcast_object(spark, contexts)
+    width = max(len(loads), spark.sparkContext.defaultParallelism)
+    lanes = np.maximum(np.rint(loads * width), 1).astype(np.int64)
     bucket_at = owners_of(offsets_of(lanes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, addresses, _, states, symbols in _routed(batches, shared.value, lanes):
-            keys = np.sort(owners_of(run_offsets(addresses, symbols)) << 32 | states)
-            runs = run_offsets(keys)
-            firsts = runs[:-1]
-            columns, offsets = pack_events(addresses[firsts], symbols[firsts], keys[firsts] & (2**32 - 1))
-            yield pa.record_batch({**columns, "counts": as_blobs(np.diff(runs), offsets)})
+        addresses = offsets_of(lanes)[:-1] + TaskContext.get().partitionId() % lanes
+        for batch in batches:
+            for _, texts in slices(batch["text"], CHUNK_BYTES):
+                counts, _ = Counts.of_events(*shared.value.events(texts)[1:])
+                yield counts.packed(addresses[bucket_of(counts.symbols, len(lanes))])
 
     def add_lane(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield Counts.summed(parcels).pages(bucket_at[key[0].as_py()])
@@ -241,17 +203,19 @@ def _count_events(docs: DataFrame, contexts: Contexts, loads: np.ndarray) -> Dat
     def add_bucket(key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield Counts.summed(pages).with_suffixes(shared.value).pages(key[0].as_py())
 
-    parcels = _keyed(docs).mapInArrow(count, _COUNT_COLUMNS)
-    by_lane = parcels.groupBy("address").applyInArrow(add_lane, _COUNT_COLUMNS)
-    return by_lane.groupBy("address").applyInArrow(add_bucket, _COUNT_COLUMNS)
+    parcels = docs.select("text").mapInArrow(count, COUNT_COLUMNS)
+    by_lane = parcels.groupBy("address").applyInArrow(add_lane, COUNT_COLUMNS)
+    return by_lane.groupBy("address").applyInArrow(add_bucket, COUNT_COLUMNS)
 
 
-def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Counts]]:
+def _by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Short runs of rows with one address, which are either all counts or all questions."""
     for batch in batches:
-        addresses = batch["address"].to_numpy()
-        borders = run_offsets(addresses, np.arange(len(batch)) // _PAGES_AT_ONCE)
+        addresses, has_counts = batch["address"].to_numpy(), np.asarray(batch["counts"].is_valid())
+        keys_before = from_blobs(batch["states"], np.int32)[1][:-1]
+        borders = run_offsets(addresses, has_counts, keys_before // _KEYS_AT_ONCE)
         for start, end in zip(borders, borders[1:]):
-            yield addresses[start], Counts.from_pages([batch[start:end]], batch.schema)
+            yield addresses[start], batch[start:end]
 
 
 def _sum_by_context(counts: DataFrame, contexts: Contexts, measure: Callable[[Counts], list]) -> np.ndarray:
@@ -260,7 +224,8 @@ def _sum_by_context(counts: DataFrame, contexts: Contexts, measure: Callable[[Co
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size))
-        for _, page in _pages(batches):
+        for _, rows in _by_address(batches):
+            page = Counts.from_pages([rows], rows.schema)
             for total, value in zip(sums, measure(page)):
                 total += np.bincount(page.states, np.broadcast_to(value, page.keys.shape), size)
         yield pa.record_batch([np.arange(size), *sums], ["state", "first", "second"]).filter(sums.any(axis=0))
@@ -293,32 +258,35 @@ def _gains(counts: DataFrame, tree: Tree, tested: np.ndarray) -> np.ndarray:
     return _sum_by_context(counts, tree.contexts, gain)[0]
 
 
-def _by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Small runs of rows with one address that are either all counts or all questions."""
-    for batch in batches:
-        is_question = batch["counts"].is_null().to_numpy(zero_copy_only=False)
-        steps = from_blobs(batch["states"], np.uint8)[1][:-1] // (_SLICE_BYTES // 4)
-        borders = run_offsets(batch["address"].to_numpy(), is_question, steps)
-        yield from (batch[start:end] for start, end in zip(borders, borders[1:]))
-
-
-def _partial_scores(questions: pa.RecordBatch, counts: Counts, tree: Tree) -> pa.RecordBatch:
-    """What the tokens of one bucket add to the scores of each document that asked."""
-    symbols, repeats, states, offsets = unpack_events(questions)
-    docs = questions["docs"]
-    first_doc = offsets_of(docs.value_lengths().to_numpy())
-    askers = from_blobs(questions["askers"], np.uint16)[0] + first_doc[owners_of(offsets)]
-
-    codes = find(counts.symbols, symbols)
-    base = np.repeat(np.log10(tree.probability(counts, codes, np.full(len(codes), ROOT))), repeats)
-    codes, deep, score = np.repeat(codes, repeats), states != ROOT, base.copy()
-    score[deep] = np.log10(tree.probability(counts, codes[deep], states[deep]))
-    columns = {
-        "doc": docs.flatten(),
-        "copies": np.bincount(askers[np.repeat(symbols == BOUNDARY, repeats)], None, first_doc[-1]),
-        "n_tokens": np.bincount(askers),
-        "n_known": np.bincount(askers[codes >= 0], None, first_doc[-1]),
-        "base_score": np.bincount(askers, base),
-        "score": np.bincount(askers, score),
+def _needs(texts: Texts, tree: Tree) -> tuple[Counts, np.ndarray, np.ndarray]:
+    """The keys whose counts it takes to score these texts, and each token's text and key."""
+    owners, states, symbols = tree.contexts.events(texts)
+    events, keys = Counts.of_events(tree.kept_suffix[states], symbols)
+    needed = events.with_suffixes(tree.contexts)
+    return needed.where(tree.kept[needed.states]), owners, keys
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Load the counts of each address, which come first, and look up the questions that follow."""
+    for _, runs in groupby(_by_address(batches), itemgetter(0)):
+        pages, counts = [], None
+        for _, rows in runs:
+            if rows["counts"][0].is_valid:
+                pages.append(rows)
+                continue
+            counts, pages = counts or Counts.from_pages(pages, rows.schema), []
+            symbols, repeats, states, offsets = unpack_keys(rows)
+            found = counts.lookup(np.repeat(find(counts.symbols, symbols), repeats), states)
+            yield rows.select(["chunk", "address"]).append_column("counts", as_blobs(found, offsets))
+
+
+def _scores(tree: Tree, counts: Counts, owners: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
+    """The sums over each text's tokens. Every symbol has a count at the root, if only of 0."""
+    log_chances = np.log10(tree.probability(counts, counts.codes, counts.states))
+    at_root = np.flatnonzero(counts.states == ROOT)[keys >> 32]
+    return {
+        "n_tokens": np.bincount(owners),
+        "n_known": np.bincount(owners, counts.values[at_root] > 0).astype(np.int64),
+        "base_score": np.bincount(owners, log_chances[at_root]),
+        "score": np.bincount(owners, log_chances[pd.Index(counts.keys).get_indexer(keys)]),
     }
-    return pa.record_batch(columns)

@@ -69,7 +69,7 @@ def test_scores_match_a_plain_tree(growth, as_if_large):
     by_hand = TreeByHand([text for _, text, _ in rows[:250]], growth)
     model = fit_suffix_tree(documents(rows[:250], 5), growth)
     assert model.tree.kept.sum() == len(by_hand.kept)
-    assert_rows(score_texts(documents(rows), model), [(at, *by_hand.scores(text)) for at, text, _ in rows])
+    assert_rows(score_texts(documents(rows), model, chunk_bytes=2000), [(at, *by_hand.scores(text)) for at, text, _ in rows])
 
 
 def test_only_contexts_that_predict_something_are_kept():
@@ -86,7 +86,7 @@ def test_only_contexts_that_predict_something_are_kept():
 def test_odd_rows_and_empty_tables():
     docs = corpus.with_clashing_columns(documents(ODD_ROWS))
     by_hand, model = TreeByHand([text for _, text, _ in ODD_ROWS], Growth()), fit_suffix_tree(docs)
-    assert_rows(score_texts(docs, model), [(at, *by_hand.scores(text)) for at, text, _ in set(ODD_ROWS)])
+    assert_rows(score_texts(docs, model), [(at, *by_hand.scores(text)) for at, text, _ in ODD_ROWS])
     assert score_texts(documents([]), model).isEmpty()
     untrained = fit_suffix_tree(documents([]))
     assert_rows(score_texts(documents([(1, "two words")]), untrained), [(1, 3, 0, 0.0, 0.0)])

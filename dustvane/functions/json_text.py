@@ -5,7 +5,8 @@ absent one, and doesn't show whether a member that it read as text was quoted. T
 keep all of that. They return each *member* as its JSON text, except that the content of a string is
 already unescaped. The ``as_`` functions turn members into typed columns.
 
-Bare NaN and Infinity are numbers. Names match by exact case, and a repeated name's last value wins.
+Numbers, which include bare NaN and Infinity, keep their spelling. Names match by exact case, and a
+repeated name's last value wins.
 """
 
 import re
@@ -24,7 +25,13 @@ _PLAIN_VALUE = rf'"{_PLAIN_TEXT}"|-?+(?:[123456789]{_DIGIT}*|0)(?:\.{_DIGIT}+)?+
 # string.
 _MARKING = (*[("\\" + mark, rf"\u{ord(mark):04x}") for mark in '\\"'], ('"', ' "'))
 _WRAPPER_SCHEMA = "items array<map<string, string>>, broken string"
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+_NUMBER = r"NaN|-?+(?:Infinity|(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)"
+_UP_TO_NEXT_NUMBER = rf'\G((?:"[^"]*+"|[^"\dNI-]++)*+)({_NUMBER})(?!\s*+:)'
 
 _QUOTED_NUMERAL = r'\A"\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"\z'
 
@@ -37,10 +44,14 @@ def json_entries(text: Column) -> Column:
     value does. And the text becomes the first item of a list that ends in a marker. The marker
     comes second only if the text is exactly one value, and no text can forge it, since its name has
     no blank.
+
+    Numbers pass through the parser as strings that end in ``#``. It would otherwise respell them,
+    refuse long ones, and accept more words for infinity than JSON writers use.
     """
     marked = F.try_validate_utf8(text)
     for old, new in _MARKING:
         marked = F.replace(marked, F.lit(old), F.lit(new))
+    marked = F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, '$1"$2#"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
 
     def first_item(parsed: Column) -> Column:
@@ -57,9 +68,12 @@ def _unmarked_entry(entry: Column) -> Column:
         return F.left(marked, F.length(marked) - 1)
 
     value, quote = entry["value"], F.lit('"')
-    # Nested strings lose their blanks again, and NaN and Infinity the quotes that the parser adds.
-    other = F.btrim(F.replace(value, F.lit(' "'), quote), quote)
-    found = F.when(value.endswith(" "), F.concat(quote, content(value), quote)).otherwise(other)
+    nested = F.replace(F.regexp_replace(value, '"([^" #]++)#"', "$1"), F.lit(' "'), quote)
+    found = (
+        F.when(value.endswith(" "), F.concat(quote, content(value), quote))
+        .when(value.endswith("#"), content(value))
+        .otherwise(nested)
+    )
     return F.struct(
         content(entry["key"]).alias("name"), F.coalesce(found, F.lit("null")).alias("member")
     )
@@ -92,6 +106,27 @@ def flat_object_members(text: Column, names: Sequence[str]) -> Column:
     return F.split(F.regexp_replace(text, pattern, groups), "\n")
 
 
+def sole_value(text: Column) -> Column:
+    """The text as a member, if it is exactly one JSON value of any type."""
+    entries = json_entries(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.transform(
+        F.array(entries), lambda found: F.when(F.size(found) == 1, found[0]["member"])
+    )[0]
+
+
+def to_json_object(names: Column, members: Column) -> Column:
+    """The JSON text of an object, from arrays of its names and members."""
+
+    def escaped(content: Column) -> Column:
+        return F.btrim(F.to_json(F.array(content)), F.lit("[]"))
+
+    def entry(name: Column, member: Column) -> Column:
+        value = F.when(is_string(member), escaped(as_string(member))).otherwise(member)
+        return F.concat(escaped(name), F.lit(": "), value)
+
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(names, members, entry), ", "), F.lit("}"))
+
+
 def is_string(member: Column) -> Column:
     """Whether a member is a JSON string."""
     return member.startswith('"')

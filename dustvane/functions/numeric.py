@@ -5,10 +5,14 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_SUM_TYPE = "struct<high: double, units: bigint, nanos: bigint>"
+# After the whole units, each part of an exact sum holds the next nine decimal places.
+_PARTS = ("high", "units", "nanos", "attos", "rontos")
+EXACT_SUM_TYPE = f"struct<high: double, {', '.join(f'{name}: bigint' for name in _PARTS[1:])}>"
 
 _HIGH_UNIT = 2**30
 _NANOS = 10**9
+# Below this, doubles are closer together than a billionth.
+_DENSE_LIMIT = 2**22
 
 
 def is_finite(value: Column) -> Column:
@@ -16,7 +20,7 @@ def is_finite(value: Column) -> Column:
     return value.between(-sys.float_info.max, sys.float_info.max)
 
 
-def clamp(value: Column, limit: float) -> Column:
+def clamp(value: Column, limit: Column | float) -> Column:
     """A value that isn't null, kept between ``-limit`` and ``limit``."""
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
@@ -49,33 +53,55 @@ def settled(value: Column) -> Column:
 
 
 def exact_sum(value: Column) -> Column:
-    """Aggregate: the decimal sum of doubles, each taken to nine places.
+    """Aggregate: the sum of doubles as they are spelled in decimal.
 
-    Every value is cut into three whole numbers, which add up without error and several times
-    faster than wide decimals. Combine such sums with :func:`merge_sums` and read them with
-    :func:`mean_of`.
+    Every value is cut into whole numbers, which add up without error and several times faster than
+    wide decimals. They cover 27 places, which is every digit of any value from 1e-10 on. Only a
+    value with more than nine places is spelled out to find them. Combine such sums with
+    :func:`merge_sums` and read them with :func:`mean_of`.
     """
+    nanos = F.rint(value * _NANOS)
+    is_short = (F.abs(value) < _DENSE_LIMIT) & (nanos / _NANOS == value)
     high = F.rint(value / _HIGH_UNIT)
-    rest = value - high * _HIGH_UNIT
-    units = F.rint(rest)
-    nanos = F.rint((rest - units) * _NANOS)
-    return _sum_parts(high, units.try_cast("bigint"), nanos.try_cast("bigint"))
+    fraction = F.coalesce(
+        *[value.try_cast(f"decimal(38, {scale})") % _unit(0) for scale in (27, 9)]
+    )
+
+    def places_up_to(last: int) -> Column:
+        return F.call_function("div", fraction % _unit(last - 9), _unit(last))
+
+    def part(if_short: Column | int, otherwise: Column) -> Column:
+        return F.when(is_short, if_short).otherwise(F.coalesce(otherwise, F.lit(0)))
+
+    return _sum_parts(
+        high,
+        part(value.try_cast("bigint"), (value - value % 1 - high * _HIGH_UNIT).try_cast("bigint")),
+        part(nanos.try_cast("bigint") % _NANOS, places_up_to(9)),
+        part(0, places_up_to(18)),
+        part(0, places_up_to(27)),
+    )
 
 
 def merge_sums(partial: Column) -> Column:
     """Aggregate: the total of several :func:`exact_sum` results."""
-    return _sum_parts(partial["high"], partial["units"], partial["nanos"])
+    return _sum_parts(*[partial[name] for name in _PARTS])
 
 
-def _sum_parts(high: Column, units: Column, nanos: Column) -> Column:
-    return F.struct(
-        F.sum(high).alias("high"), F.sum(units).alias("units"), F.sum(nanos).alias("nanos")
-    )
+def _sum_parts(*parts: Column) -> Column:
+    return F.struct(*[F.sum(part).alias(name) for name, part in zip(_PARTS, parts, strict=True)])
+
+
+def _unit(places: int) -> Column:
+    return F.expr(f"1E-{places}BD")
 
 
 def mean_of(total: Column, count: Column) -> Column:
     """An :func:`exact_sum` as the nearest double, divided by ``count``; null for a count of 0."""
-    whole = total["high"].try_cast("decimal(16,0)") * _HIGH_UNIT + total["units"]
-    exact = whole + total["nanos"] * F.expr("0.000000001BD")
-    beyond_decimal = total["high"] * _HIGH_UNIT
-    return F.try_divide(F.coalesce(exact.cast("double"), beyond_decimal), count)
+    carried = F.call_function("div", total["nanos"], F.lit(_NANOS))
+    whole, nanos = total["high"] * _HIGH_UNIT + (total["units"] + carried), total["nanos"] % _NANOS
+    rontos = whole.try_cast("decimal(10, 0)")
+    for part in (nanos, total["attos"], total["rontos"]):
+        rontos = rontos * _NANOS + part
+    # A sum that leaves a decimal no room for the last places leaves a double none either.
+    large = whole + (nanos + total["attos"] / _NANOS) / _NANOS
+    return F.try_divide(F.coalesce(F.concat(rontos, F.lit("E-27")).cast("double"), large), count)

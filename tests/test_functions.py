@@ -39,6 +39,8 @@ def test_exact_means_do_not_depend_on_how_sums_are_grouped():
     rng = random.Random(1)
     groups = {key: [round(rng.uniform(-50, 900), 3) for _ in range(40)] for key in range(50)}
     groups[50] = [9e18, 21.5, -9e18]
+    for key, scale in enumerate([1e-8, 1e-3, 1, 1e3, 1e7, 1e12], 51):
+        groups[key] = [rng.uniform(-scale, scale) for _ in range(40)]
     rows = [(key, rng.randrange(5), x) for key, values in groups.items() for x in values]
     partial = (
         frame("key int, part int, x double", rows)
@@ -53,6 +55,14 @@ def test_exact_means_do_not_depend_on_how_sums_are_grouped():
     assert_rows(means, expected, tolerance=0)
 
 
+def test_digits_beyond_the_ninth_place_decide_a_rounded_mean():
+    values = frame("x double", [(12.0014999996,), (0.0004999999999999999,), (-12.0015000004,)])
+    means = values.groupBy("x").agg(mean_of(exact_sum(F.col("x")), F.count("x")).alias("mean"))
+    assert_rows(
+        means.select(round_exact(F.col("mean"), 3)), [(12.001,), (0.0,), (-12.002,)], tolerance=0
+    )
+
+
 def test_a_mean_too_large_for_decimals_is_still_given():
     values = frame("x double", [(1e300,), (3e300,)])
     assert_rows(values.agg(mean_of(exact_sum(F.col("x")), F.count("x"))), [(2e300,)])

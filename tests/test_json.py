@@ -1,12 +1,11 @@
 """The strict JSON reader against Python's. All payloads, sound or damaged, are made up."""
 
 import json
-import math
 import random
 
 from pyspark.sql import functions as F
 
-from dustvane.functions.json_text import as_number, as_string, as_text, json_type
+from dustvane.functions.json_text import as_string, as_text, json_type
 from dustvane.operators.json_objects import with_json_object
 from tests.building import frame
 from tests.comparing import rows_of
@@ -15,6 +14,7 @@ NAMES = ("a", "b")
 KEYS = ('"a"', '"b"', '"A"', '"a "', '""', '"end"', '"items"', '"\\u0061"', '"é"')
 VALUES = (
     *("0", "-0.0", "21.40", "1e2", "-1.5E-3", "true", "false", "null", "NaN", "-Infinity"),
+    *("+INF", "-INF", "+Infinity", "INF", "0.12345678901234567890123", '"+INF"', '"1#"'),
     *('""', '" "', '"1.5"', '"true"', '"null"', '"a, b}"'),
     *('"屋上"', '"\\"a\\": 1"', '"\\\\"', '"\\n"'),
     *("[]", '[1, "x"]', '{"a": 1, "a": 2}', '{"b": {"end": ""}}'),
@@ -33,9 +33,13 @@ def damaged(text: str, rng: random.Random) -> str:
     return text[:place] + rng.choice(["", *"{}[]\",:\\ \t0.-x'"]) + text[place + rng.randrange(2) :]
 
 
+class Spelled(str):
+    """A number as it was written."""
+
+
 def read_by_python(text: str):
     try:
-        parsed = json.loads(text)
+        parsed = json.loads(text, parse_int=Spelled, parse_float=Spelled, parse_constant=Spelled)
     except ValueError:
         return None
     if not isinstance(parsed, dict):
@@ -44,7 +48,7 @@ def read_by_python(text: str):
     for name in NAMES:
         value = parsed.get(name)
         kind = TYPES.get(type(value), "number") if name in parsed else None
-        number = float(value) if kind == "number" and not math.isnan(value) else None
+        number = value if kind == "number" else None
         string = value if kind == "string" else None
         described.append({"type": kind, "string": string, "number": number})
     return described
@@ -55,7 +59,7 @@ def read_by_spark(texts: list[str]) -> list:
         return F.struct(
             F.when(member.isNotNull(), json_type(member)).alias("type"),
             as_string(member).alias("string"),
-            F.nanvl(as_number(member), F.lit(None)).alias("number"),
+            F.when(json_type(member) == "number", member).alias("number"),
         )
 
     rows = with_json_object(frame("text string", zip(texts)), "parsed", "text", NAMES)
@@ -79,6 +83,7 @@ def test_anything_but_exactly_one_object_is_refused():
         *("", " ", "null", "5", '""', '"text"', "[]", '[{"a": 1}]', "{'a': 1}", '{"a": 1,}'),
         *('{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1}}'),
         *('{"a": 1},{"end":""}]}', '{"a": 1}],"items":[{"a": 2}', '{"a": "\\x,"b": 2}'),
+        *('{"a": 1, "x": +INF}', '{"x": [-INF]}', '{"x": +Infinity}', "{1: 2}", '{"a": 01}'),
     ]
     assert read_by_spark(texts) == [None] * len(texts)
 
@@ -86,11 +91,14 @@ def test_anything_but_exactly_one_object_is_refused():
 def test_large_payloads_are_read_whole():
     many_members = "{" + "".join(f'"k{number}": {number}, ' for number in range(20_000)) + '"a": 1}'
     long_list = json.dumps({"trace": list(range(20_000)), "a": "x" * 100_000, "b": 2})
-    assert_read_alike([many_members, long_list, many_members[:-1]])
+    long_number = f'{{"extra": [{"7" * 1200}], "a": 1}}'
+    assert_read_alike([many_members, long_list, long_number, many_members[:-1]])
 
 
 def test_members_that_are_not_strings_keep_their_json_text():
-    values = ["17", "true", "NaN", '["a b","\\""]', '{"x":"y "}']
-    texts = frame("text string", [(f'{{"a": {value}}}',) for value in values])
+    values = ["17", "1.50", "[1.50,NaN]", "true", "NaN", '["a b","\\""]', '{"x":"y "}']
+    texts = frame(
+        "text string", [(f'{lead}{{"a": {value}}}',) for lead in ("", " ") for value in values]
+    )
     parsed = with_json_object(texts, "parsed", "text", ["a"])
-    assert rows_of(parsed.select(as_text(F.col("parsed.a")))) == list(zip(values))
+    assert rows_of(parsed.select(as_text(F.col("parsed.a")))) == list(zip(values * 2))

@@ -10,7 +10,14 @@ from dustvane.feeds import PM
 from dustvane.functions.environment import LEVELS, MODERATE_LIMIT, air_quality_level, level_counts
 from dustvane.functions.numeric import settled
 from dustvane.functions.utc import DAY, HOUR, MICROS, period_start, utc_date
-from dustvane.operators.history import hour_start, identified, measured, or_unknown, site_districts
+from dustvane.operators.history import (
+    hour_start,
+    identified,
+    measured,
+    or_unknown,
+    sensor_districts,
+    site_districts,
+)
 from dustvane.operators.slicing import sliced_points, with_next
 
 
@@ -31,8 +38,7 @@ def level_rollup(pm: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFra
             F.sum("pm2_5").alias("total"),
             *level_counts(F.col("pm2_5")),
         )
-        .join(sensors, "sensor_id", "left")
-        .join(sites, "site_id", "left")
+        .join(sensor_districts(sensors, sites), "sensor_id", "left")
         .withColumn("district", or_unknown("district"))
     )
     counts = [f"{level}_count" for level in LEVELS]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import MEASURES, PM, WEATHER
 from dustvane.functions.environment import MODERATE_LIMIT
-from dustvane.functions.numeric import clamp, settled
+from dustvane.functions.numeric import settled
 from dustvane.functions.statistics import pearson
 from dustvane.functions.utc import DAY, HOUR, MINUTE, period_number
 from dustvane.operators.execution import fits_broadcast
@@ -31,9 +31,6 @@ from dustvane.sources.scratch import materialize
 
 WINDOW_SIZES = (10, MINUTE, 10 * MINUTE, HOUR, DAY)
 
-# Glitches beyond what a bigint holds share the band that starts here, on either side of zero.
-_OUTERMOST_BAND = 9e18
-
 
 def _temperature_pm25() -> tuple[Column, Column]:
     return F.col("temperature"), F.col("pm2_5")
@@ -135,15 +132,18 @@ def correlation_matrix(site_hours: DataFrame, sites: DataFrame) -> DataFrame:
 def rank_correlation(site_hours: DataFrame) -> DataFrame:
     """Spearman's correlation of each weather measure with each particulate measure, over all sites.
 
-    Ranks are worked out on the distinct values, in slices, so no task sorts a whole measure.
+    Ranks are worked out on the distinct values, in slices, so no task sorts a whole measure. One
+    join brings them back, in which the rows of a heavily tied value stay where they are.
     """
-    comparable = [settled(F.col(name)).alias(name) for name in MEASURES]
-    values = materialize(site_hours.select(*comparable))
-    long_form = values.unpivot([], list(MEASURES), "measure", "amount")
-    ranks = materialize(mean_ranks(long_form, ["measure"], F.col("amount")))
-    for name in MEASURES:
-        own = ranks.where(F.col("measure") == name).select(F.col("value").alias(name), "rank")
-        values = values.join(own, name).drop(name).withColumnRenamed("rank", name)
+    comparable, keys = [settled(F.col(name)).alias(name) for name in MEASURES], ["site_id", "hour"]
+    long_form = materialize(site_hours.select(*keys, *comparable)).unpivot(
+        keys, list(MEASURES), "measure", "value"
+    )
+    ranks = materialize(mean_ranks(long_form, ["measure"], F.col("value")))
+    own_ranks = [
+        F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in MEASURES
+    ]
+    values = lookup_join(long_form, ranks, ["measure", "value"]).groupBy(*keys).agg(*own_ranks)
     names = ("weather_measure", "pm_measure", "spearman")
     pairs = _pair_rows(list(product(WEATHER.measures, PM.measures)), names)
     return values.agg(pairs).select(F.inline("pairs"))
@@ -207,11 +207,14 @@ def pm_with_latest_weather(
 def pm_by_weather_band(
     site_hours: DataFrame, temperature_step: int = 5, humidity_step: int = 10
 ) -> DataFrame:
-    """How bad the air is in each combination of a temperature band and a humidity band."""
+    """How bad the air is in each combination of a temperature band and a humidity band.
+
+    A glitch beyond what a bigint holds falls into the outermost band that a bigint can name.
+    """
 
     def band(name: str, step: int) -> Column:
-        value = clamp(settled(F.col(name)), _OUTERMOST_BAND)
-        return (F.floor(value / step) * step).alias(f"{name}_from")
+        whole = F.greatest(F.floor(settled(F.col(name))), F.lit(-(2**63 // step * step)))
+        return (whole - F.pmod(whole, F.lit(step))).alias(f"{name}_from")
 
     bands = ["temperature_from", "humidity_from"]
     starts = band("temperature", temperature_step), band("humidity", humidity_step)

@@ -11,10 +11,7 @@ from dustvane.feeds import WEATHER
 from dustvane.operators.history import event_hour, hour_start, identified
 from dustvane.operators.slicing import SLICE, slice_window, sliced_points
 
-# Thinning works on stretches of this many points, and a line skips fewer than _MAX_SPAN of them.
-# Both only limit how far a series can shrink, and never how exact it stays.
-_STRETCH_POINTS = 4096
-_MAX_SPAN = 63
+_FIRST_LOOK = 16
 
 
 def fill_hourly_gaps(weather: DataFrame, max_gap_hours: int = 6) -> DataFrame:
@@ -50,11 +47,13 @@ def fill_hourly_gaps(weather: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     )
 
 
-def thin_temperatures(weather: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def thin_temperatures(weather: DataFrame, tolerance: float = 1.0, patience: int = 8) -> DataFrame:
     """Few enough points that straight lines between them stay within ``tolerance`` of all others.
 
-    A point is the greatest temperature of a sensor at one time. The ends of every series, and of
-    every slice of a hot one, are kept, so slices are thinned independently.
+    A point is the greatest temperature of a sensor at one time. In one pass, a line is drawn from
+    each kept point to the furthest one that it can end at, however far that is. It is given up once
+    no slope fits any more, or after passing ``patience`` points in a row that it can't end at. The
+    ends of every series are kept, and so are those of the slices that a hot one is shared out in.
     """
     readings = identified(weather, WEATHER).select("sensor_id", "event_time", "temperature")
     is_first = F.row_number().over(slice_window(["sensor_id"], ["event_time"])) == 1
@@ -66,59 +65,69 @@ def thin_temperatures(weather: DataFrame, tolerance: float = 1.0) -> DataFrame:
     )
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
         for batch in batches:
-            for offset in range(0, len(batch), _STRETCH_POINTS):
-                stretch = batch.slice(offset, _STRETCH_POINTS)
-                firsts, times, values = (
-                    stretch[name].to_numpy(zero_copy_only=False)
-                    for name in ("is_first", "micros", "temperature")
-                )
-                yield stretch.take(_fewest_hops(_reach(firsts, times, values, tolerance)))
+            points = pa.concat_batches([*carried, batch])
+            kept, unsettled = _Lines(points, tolerance, patience, more_follow=True).follow()
+            carried = [points.take(unsettled)]
+            yield points.take(kept)
+        for points in carried:
+            yield points.take(_Lines(points, tolerance, patience, more_follow=False).follow()[0])
 
     kept = in_order.mapInArrow(thin, in_order.schema)
     return kept.select("sensor_id", F.timestamp_micros("micros").alias("event_time"), "temperature")
 
 
-def _reach(
-    firsts: np.ndarray, times: np.ndarray, values: np.ndarray, tolerance: float
-) -> list[int]:
-    """For each point, a mask in which bit k is set if a line may go to the k-th point after it.
-
-    Each point that a line passes narrows the range of slopes that it can still have. The next point
-    is always in reach, which also chains one series to the next.
-    """
-    series = np.append(np.cumsum(firsts), -1)
-    masks = np.full(len(times), 1 << 1, dtype=np.uint64)
-    starts = np.arange(len(times))
-    least, greatest = np.full(len(times), -np.inf), np.full(len(times), np.inf)
-    for span in range(1, _MAX_SPAN + 1):
-        going = (series[starts + span] == series[starts]) & (least <= greatest)
-        starts, least, greatest = starts[going], least[going], greatest[going]
-        if not len(starts):
-            break
-        rise, run = values[starts + span] - values[starts], times[starts + span] - times[starts]
-        slope = rise / run
-        masks[starts[(least <= slope) & (slope <= greatest)]] |= np.uint64(1 << span)
-        least = np.maximum(least, (rise - tolerance) / run)
-        greatest = np.minimum(greatest, (rise + tolerance) / run)
-    return masks.tolist()
-
-
-def _fewest_hops(reach: list[int]) -> list[int]:
-    """A shortest path from the first point to the last, by breadth-first search."""
-    came_from = [0] * len(reach)
-    unseen = (1 << len(reach)) - 2
-    queue = [0]
-    for here in queue:
-        found = (reach[here] << here) & unseen
-        unseen ^= found
-        found >>= here
-        while found:
-            span = found.bit_length() - 1
-            found ^= 1 << span
-            came_from[here + span] = here
-            queue.append(here + span)
-    path = [len(reach) - 1]
-    while path[-1]:
-        path.append(came_from[path[-1]])
-    return path[::-1]
+class _Lines:
+    """Lines through a run of sorted points. Each point that a line passes narrows its slopes."""
+
+    def __init__(self, points: pa.RecordBatch, tolerance: float, patience: int, more_follow: bool):
+        self._series = np.cumsum(points["is_first"].to_numpy(zero_copy_only=False))
+        self._times, self._values = points["micros"].to_numpy(), points["temperature"].to_numpy()
+        self._tolerance, self._patience, self._more_follow = tolerance, patience, more_follow
+
+    def follow(self) -> tuple[np.ndarray, np.ndarray]:
+        """The points to keep, and the few that are needed to go on with the last, open line."""
+        size = len(self._times)
+        ends, settled = (found.tolist() for found in self._ends(np.arange(size), _FIRST_LOOK))
+        kept, start = [], 0
+        while start < size:
+            end, is_settled, look = ends[start], settled[start], _FIRST_LOOK
+            while not is_settled and start + look < size:
+                look *= 8
+                (end,), (is_settled,) = self._ends(np.array([start]), look)
+            if not is_settled:
+                return np.array(kept, int), self._open_line(start, min(end, size - 1))
+            kept.append(start)
+            start = end
+        return np.array(kept, int), np.zeros(0, int)
+
+    def _slopes(self, starts: np.ndarray | int, ahead: np.ndarray) -> list[np.ndarray]:
+        """The least slope that passes each point ahead, the one that meets it, and the greatest."""
+        with np.errstate(all="ignore"):
+            rise = self._values[ahead] - self._values[starts]
+            run = self._times[ahead] - self._times[starts]
+            return [(rise + margin) / run for margin in (-self._tolerance, 0, self._tolerance)]
+
+    def _ends(self, starts: np.ndarray, look: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each line ends among the next ``look`` points, and whether it can't go further."""
+        steps = np.arange(1, look + 1)[:, None]
+        exists = starts + steps < len(self._times)
+        ahead = np.where(exists, starts + steps, starts)
+        least, slope, greatest = self._slopes(starts, ahead)
+        least, greatest = np.maximum.accumulate(least), np.minimum.accumulate(greatest)
+        passes = exists & (self._series[ahead] == self._series[starts]) & (least <= greatest)
+        furthest = np.maximum.accumulate(
+            np.where(passes & (least <= slope) & (slope <= greatest), steps, 1)
+        )
+        stops = ~passes | (steps - furthest > self._patience)
+        last = np.where(stops.any(axis=0), stops.argmax(axis=0), look - 1), np.arange(len(starts))
+        return starts + furthest[last], stops[last] & (exists[last] | (not self._more_follow))
+
+    def _open_line(self, start: int, end: int) -> np.ndarray:
+        """Of the points before a line's end so far, only the two that bound its slope matter."""
+        passed, needed = np.arange(start + 1, end), [start, *range(end, len(self._times))]
+        if len(passed):
+            least, _, greatest = self._slopes(start, passed)
+            needed += [passed[least.argmax()], passed[greatest.argmin()]]
+        return np.unique(needed)

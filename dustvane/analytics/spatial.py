@@ -12,8 +12,7 @@ from dustvane.functions.environment import MODERATE_LIMIT
 from dustvane.functions.geo import EARTH_RADIUS_KM, earth_point, great_circle_km
 from dustvane.functions.numeric import settled
 from dustvane.functions.statistics import NOISE
-from dustvane.operators.joins import nearby_places
-from dustvane.operators.quantiles import GROUP_SIZE, middle_positions, order_statistics
+from dustvane.operators.neighbours import with_neighbour_medians
 from dustvane.operators.zones import with_zones
 from dustvane.sources.scratch import materialize
 
@@ -77,36 +76,12 @@ def local_hotspots(
     min_neighbours: int = 3,
     factor: float = 1.5,
 ) -> DataFrame:
-    """Each site's daily PM2.5 against the exact median of the other sites within reach.
-
-    Sites at the same coordinates share one neighbourhood, which includes them all. Taking a site's
-    own value out moves the middle by at most one position, so its median follows from the values
-    around the neighbourhood's middle, and sites are never paired with each other.
-    """
-    located = mapped_sites(sites)
-    places = located.groupBy("point").agg(F.min("site_id").alias("place"))
-    homes = located.join(places, "point").select("site_id", "place")
-    values = materialize(daily_pm.join(homes, "site_id"))
-    neighbourhoods = materialize(nearby_places(places, reach_km)).join(
-        values.withColumnRenamed("place", "other_place"), "other_place"
-    )
-
-    own, neighbours = F.col("day_pm2_5"), F.col(GROUP_SIZE) - 1
-    lower, upper = middle_positions(neighbours)
-    positions = {"lower": lower, "after_lower": lower + 1, "upper": upper, "after_upper": upper + 1}
-    middles = order_statistics(neighbourhoods, ["place", "reading_date"], own, positions)
-
-    def without_own(name: str) -> Column:
-        return F.when(F.col(name) < own, F.col(name)).otherwise(F.col(f"after_{name}"))
-
-    median = (without_own("lower") + without_own("upper")) / 2
-    return values.join(middles, ["place", "reading_date"]).select(
-        "site_id",
-        "reading_date",
-        "day_pm2_5",
-        neighbours.alias("neighbours"),
-        median.alias("neighbour_median"),
-        ((neighbours >= min_neighbours) & (own - factor * median > NOISE)).alias("hotspot"),
+    """Each site's daily PM2.5 against the exact median of the other sites within reach."""
+    points = materialize(daily_pm.join(mapped_sites(sites).select("site_id", "point"), "site_id"))
+    compared = with_neighbour_medians(points, "reading_date", "day_pm2_5", reach_km)
+    exceeds = F.col("day_pm2_5") - factor * F.col("neighbour_median") > NOISE
+    return compared.drop("point").withColumn(
+        "hotspot", (F.col("neighbours") >= min_neighbours) & exceeds
     )
 
 

@@ -45,6 +45,21 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(half_sine)
 
 
-def cube_of(point: Column, side_km: float) -> Column:
+def cube_of(point: Column, side_km: Column | float) -> Column:
     """The cell that holds the point in a grid of cubes."""
     return F.struct(*[F.floor(point[axis] / side_km).alias(axis) for axis in AXES])
+
+
+def bounding_box(point: Column) -> list[Column]:
+    """Aggregates: the corners ``low`` and ``high`` of the least box that holds the points."""
+    return [
+        F.struct(*[extreme(point[axis]).alias(axis) for axis in AXES]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def chord_to_box(point: Column, low: Column, high: Column) -> Column:
+    """The straight-line distance from a point to the nearest point of a box."""
+    return vector_length(
+        [F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in AXES]
+    )

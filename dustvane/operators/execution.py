@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # By default Spark doesn't cut files into pieces smaller than this.
@@ -29,6 +31,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(frame: DataFrame) -> int | None:
+    """The size of all that a static frame reads, if the planner knows it. No job is run."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return total if total < settings.defaultSizeInBytes() else None
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a static frame is within the session's broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
@@ -71,3 +81,10 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).where(F.lit(False))
+
+
+def literal_frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A frame of a few given rows, which no Python worker has to produce."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table)

@@ -15,6 +15,7 @@ from dustvane.functions.environment import is_plausible
 from dustvane.functions.numeric import is_finite
 from dustvane.functions.utc import HOUR, period_number, period_start, seconds_between, utc_date
 from dustvane.operators.execution import fits_broadcast
+from dustvane.operators.joins import lookup_join
 from dustvane.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -104,7 +105,7 @@ def sensor_places(sensors: DataFrame, sites: DataFrame) -> DataFrame:
 
     The result is stored, so that joins can go by its true size.
     """
-    placed = sensor_sites(sensors).join(sites, "site_id")
+    placed = lookup_join(sensor_sites(sensors), sites, ["site_id"])
     return materialize(placed.select("sensor_id", "district", "land_use"))
 
 

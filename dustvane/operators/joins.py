@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.functions.geo import AXES, chord_km, chord_of, cube_of
+from dustvane.functions.geo import AXES
 from dustvane.operators.execution import fits_broadcast
 from dustvane.operators.slicing import Slices
 from dustvane.session import shuffle_width
@@ -63,17 +63,3 @@ def with_cubes_in_reach(
         last = F.floor((F.col(high)[axis] + reach) / side)
         rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
     return rows.withColumn("cube", F.struct(*AXES)).drop(*AXES)
-
-
-def nearby_places(places: DataFrame, distance_km: float) -> DataFrame:
-    """Every ``place`` with each ``other_place`` at most that far away, itself included.
-
-    ``places`` has one row per distinct ``point``, identified by ``place``. Only places in adjacent
-    cubes of a grid are compared, so the work follows the number of true neighbours.
-    """
-    reach = chord_of(distance_km)
-    homes = places.select("place", "point", cube_of(F.col("point"), reach).alias("cube"))
-    others = places.select(F.col("place").alias("other_place"), F.col("point").alias("other_point"))
-    visitors = with_cubes_in_reach(others, "other_point", "other_point", reach, side=reach)
-    near = chord_km(F.col("point"), F.col("other_point")) <= reach
-    return blocked_join(homes, visitors, ["cube"]).where(near).select("place", "other_place")

@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dustvane.operators.execution import evaluate_once
+from dustvane.operators.execution import evaluate_once, source_bytes
 from dustvane.session import shuffle_width
 
 SLICE = "slice"
@@ -26,6 +26,8 @@ _DEFAULT_MIN_ROWS = 20_000
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 4
+# No table here stores a row in more bytes than this.
+_WIDE_ROW_BYTES = 128
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _LATER = (1, Window.unboundedFollowing)
@@ -39,7 +41,7 @@ class Slices:
     """Where the hot keys of ``rows`` are cut along ``order``.
 
     ``order`` holds numeric columns, and neither they nor the keys may be null. Finding the cuts
-    reads these columns twice, so store ``rows`` first if they are costly to compute.
+    reads these columns once, so store ``rows`` first if they are costly to compute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> None:
@@ -79,17 +81,22 @@ class Slices:
 
 
 def _find_cuts(positions: DataFrame) -> list[Row]:
-    """The ascending positions, each led by a hot key's hash, at which a new slice begins."""
+    """The ascending positions, each led by a hot key's hash, at which a new slice begins.
+
+    The sample is the rows with the lowest random draws, and the highest of those tells which share
+    of all rows it is. Draws that are too high to count in a table of this size never leave a task.
+    """
     spark = positions.sparkSession
-    total = positions.count()
-    slices = min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark))
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows, total // slices, 1)
-    if total < 2 * slice_rows:
-        return []
+    wanted = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark))
+    rate = min(1.0, wanted * _WIDE_ROW_BYTES / (source_bytes(positions) or 1))
+    drawn = positions.select(F.rand(0).alias("draw"), F.struct("*")).where(F.col("draw") < rate)
+    lowest = drawn.orderBy("draw").limit(wanted).collect()
+    share = lowest[-1].draw if len(lowest) == wanted else rate
 
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = sorted(positions.sample(step / slice_rows, seed=0).collect())
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    even_step = len(lowest) * _SAMPLES_PER_SLICE // wanted if share == 1 else _SAMPLES_PER_SLICE
+    step = max(even_step, round(min_rows * share), 1)
+    sample = sorted(position for _, position in lowest)
     by_key = (list(seen) for _, seen in groupby(sample, key=lambda position: position[0]))
     return [cut for seen in by_key if len(seen) >= 2 * step for cut in seen[step::step]]
 
@@ -137,15 +144,21 @@ def slice_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _from_other_slices(
-    windowed: DataFrame, sliced: DataFrame, keys: Sequence[str], carried: Mapping[str, _Carried]
+    sliced: DataFrame,
+    keys: Sequence[str],
+    local: Mapping[str, Column],
+    carried: Mapping[str, _Carried],
 ) -> DataFrame:
-    """Add aggregates over the earlier or later slices of each row's key.
+    """Add ``local`` window columns, and aggregates over the earlier or later slices of each key.
 
     Each entry gives an aggregate that can be applied to its own results, its input and the slices
     to cover. There is one summary row per slice of a hot key, so the broadcast is bounded.
     """
+    shuffled = sliced.repartition(*keys, SLICE)
+    # No filter or pruning passes the generator, so the summaries read the same shuffle as the rows.
     summaries = (
-        sliced.where(is_hot())
+        shuffled.select(F.inline(F.array(F.struct("*"))))
+        .where(is_hot())
         .groupBy(*keys, SLICE)
         .agg(*[reduce(value).alias(name) for name, (reduce, value, _) in carried.items()])
     )
@@ -156,7 +169,7 @@ def _from_other_slices(
             for name, (reduce, _, frame) in carried.items()
         }
     )
-    return windowed.join(F.broadcast(others), [*keys, SLICE], "left")
+    return shuffled.withColumns(local).join(F.broadcast(others), [*keys, SLICE], "left")
 
 
 def with_running_sums(
@@ -176,14 +189,14 @@ def with_running_sums(
         carried[f"sliced_{name}"] = (F.sum, F.col(name), _WHOLE)
         whole[running] = F.col(running) + F.coalesce(f"earlier_{name}", F.lit(0))
         whole[total] = F.coalesce(f"sliced_{name}", total)
-    joined = _from_other_slices(sliced.withColumns(local), sliced, keys, carried)
+    joined = _from_other_slices(sliced, keys, local, carried)
     return joined.withColumns(whole).drop(*carried)
 
 
 def with_next(sliced: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the key's next value of the column it was sliced along; null on its last row."""
-    windowed = sliced.withColumn(name, F.lead(column).over(slice_window(keys, [column])))
-    joined = _from_other_slices(windowed, sliced, keys, {"beyond": (F.min, F.col(column), _LATER)})
+    local = {name: F.lead(column).over(slice_window(keys, [column]))}
+    joined = _from_other_slices(sliced, keys, local, {"beyond": (F.min, F.col(column), _LATER)})
     return joined.withColumn(name, F.coalesce(name, "beyond")).drop("beyond")
 
 
@@ -192,7 +205,6 @@ def with_running_max(
 ) -> DataFrame:
     """Replace a column by the greatest value that it has had so far in its key, ignoring nulls."""
     so_far = slice_window(keys, order).rowsBetween(*_SO_FAR)
-    windowed = sliced.withColumn(column, F.max(column).over(so_far))
     carried = {"inherited": (F.max, F.col(column), _EARLIER)}
-    joined = _from_other_slices(windowed, sliced, keys, carried)
+    joined = _from_other_slices(sliced, keys, {column: F.max(column).over(so_far)}, carried)
     return joined.withColumn(column, F.greatest(column, "inherited")).drop("inherited")

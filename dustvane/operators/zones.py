@@ -9,16 +9,18 @@ region is bounded by its area.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.functions.geo import AXES, chord_km, chord_of, cube_of, vector_length
-from dustvane.operators.joins import with_cubes_in_reach
+from dustvane.functions.geo import AXES, bounding_box, chord_km, chord_of, chord_to_box, cube_of
+from dustvane.operators.joins import blocked_join, with_cubes_in_reach
 from dustvane.sources.scratch import materialize
 
 TILE_CELLS = 128
 
+_TILE_GROWTH = 8
+
 
 def with_zones(
     points: DataFrame, key: str, point_id: str, distance_km: float, tile_cells: int = TILE_CELLS
@@ -31,16 +33,9 @@ def with_zones(
     reach = chord_of(distance_km)
     side = reach / math.sqrt(3)
     placed = materialize(points.withColumn("cell", cube_of(F.col("point"), side)))
-    cells = materialize(
-        placed.groupBy(key, "cell").agg(
-            F.min(point_id).alias("node"),
-            F.count("*").alias("members"),
-            F.struct(*[F.min(f"point.{axis}").alias(axis) for axis in AXES]).alias("low"),
-            F.struct(*[F.max(f"point.{axis}").alias(axis) for axis in AXES]).alias("high"),
-        )
-    )
-    links = _linked_cells(placed, cells, key, reach)
-    roots = _connect(links.withColumn("tile", cube_of(F.col("cell"), tile_cells)), key)
+    members = F.min(point_id).alias("node"), F.count("*").alias("members")
+    cells = materialize(placed.groupBy(key, "cell").agg(*members, *bounding_box(F.col("point"))))
+    roots = _connect(_linked_cells(placed, cells, key, reach), key, tile_cells)
 
     zoned = cells.join(roots, [key, "node"], "left").select(
         key, "cell", "members", F.coalesce("root", "node").alias("zone_id")
@@ -57,10 +52,8 @@ def _linked_cells(placed: DataFrame, cells: DataFrame, key: str, reach: float) -
     spots = spots.join(cells.select(key, "cell", "node"), [key, "cell"])
     boxes = cells.select(key, F.col("node").alias("other_node"), "low", "high")
 
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    to_box = vector_length(
-        [F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in AXES]
-    )
+    point = F.col("point")
+    to_box = chord_to_box(point, F.col("low"), F.col("high"))
     candidates = materialize(
         spots.withColumn("cube", cube_of(point, 2 * reach))
         .join(with_cubes_in_reach(boxes, "low", "high", reach, side=2 * reach), [key, "cube"])
@@ -68,51 +61,53 @@ def _linked_cells(placed: DataFrame, cells: DataFrame, key: str, reach: float) -
         .select(key, "cell", "node", "other_node", "point", to_box.alias("to_box"))
     )
 
-    targets = spots.select(
-        F.col(key).alias("target_key"), F.col("node").alias("target"), point.alias("target_point")
-    )
-    hits = (
-        (F.col(key) == F.col("target_key"))
-        & (F.col("other_node") == F.col("target"))
-        & (chord_km(point, F.col("target_point")) <= reach)
-    )
+    targets = spots.select(key, F.col("node").alias("other_node"), point.alias("target"))
+    pair = [key, "cell", "node", "other_node"]
+
+    def linked(tried: DataFrame) -> DataFrame:
+        compared = blocked_join(targets, tried, [key, "other_node"])
+        return compared.where(chord_km(point, F.col("target")) <= reach).select(*pair).distinct()
+
     # The point nearest to the other cell settles almost every pair of crowded cells. All remaining
     # points are tried only for the pairs that it leaves open.
-    pair = [key, "cell", "node", "other_node"]
     nearest = F.min(F.struct("to_box", "point"))["point"]
-    scouts = candidates.groupBy(*pair).agg(nearest.alias("point"))
-    found = scouts.join(targets, hits, "left_semi").select(*pair)
-    open_pairs = candidates.join(found, pair, "left_anti")
-    return found.unionByName(open_pairs.join(targets, hits, "left_semi").select(*pair).distinct())
+    found = materialize(linked(candidates.groupBy(*pair).agg(nearest.alias("point"))))
+    return found.unionByName(linked(candidates.join(found, pair, "left_anti")))
 
 
-def _connect(links: DataFrame, key: str) -> DataFrame:
+def _connect(links: DataFrame, key: str, tile_cells: int) -> DataFrame:
     """The least connected node, ``root``, for each linked ``node``.
 
-    Each tile is solved on its own. A second pass joins the pieces that share a node on a tile's
-    border, so it sees only what crosses between tiles. No iteration over the cluster is needed.
+    Each tile is solved on its own. Pieces that share a node on a tile's border are then connected
+    in the same way within larger tiles, which see only what crosses between the smaller ones.
     """
-    schema = links.select(key, "node", F.col("node").alias("root")).schema
-
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(edges[["node", "other_node"]].to_numpy(), return_inverse=True)
-        labels = component_labels(len(nodes), *ends.reshape(-1, 2).T)
-        return pd.DataFrame({key: edges[key].iloc[0], "node": nodes, "root": nodes[labels]})
-
-    edges = links.select(key, F.xxhash64("tile").alias("tile"), "node", "other_node")
-    pieces = edges.groupBy(key, "tile").applyInPandas(solve, schema)
-    by_node = materialize(pieces.groupBy(key, "node").agg(F.collect_set("root").alias("pieces")))
-
-    first_piece = F.array_min("pieces")
-    seams = by_node.where(F.size("pieces") > 1).select(
-        key, first_piece.alias("node"), F.explode("pieces").alias("other_node")
-    )
-    joined = seams.distinct().groupBy(key).applyInPandas(solve, schema)
-    return (
-        by_node.withColumn("piece", first_piece)
-        .join(joined.withColumnRenamed("node", "piece"), [key, "piece"], "left")
-        .select(key, "node", F.coalesce("root", "piece").alias("root"))
+    schema = links.select(key, "cell", "node", F.col("node").alias("root")).schema
+
+    def solve(edges: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([edges["node"], edges["other_node"]], return_inverse=True)
+        roots = nodes[component_labels(len(nodes), *ends.reshape(2, -1))]
+        tile = edges.select([key, "cell"]).take(np.zeros(len(nodes), int))
+        return tile.append_column("node", [nodes]).append_column("root", [roots])
+
+    # Tiles are centred on the origin, so that a large enough one holds the whole Earth.
+    tile = F.xxhash64(*[F.floor(F.col("cell")[axis] / tile_cells + 0.5) for axis in AXES])
+    pieces = links.withColumn("tile", tile).groupBy(key, "tile").applyInArrow(solve, schema)
+    parts = [
+        F.collect_set("root").alias("pieces"),
+        F.min("root").alias("piece"),
+        F.min("cell").alias("cell"),
+    ]
+    by_node = materialize(pieces.groupBy(key, "node").agg(*parts))
+
+    shared = by_node.where(F.size("pieces") > 1)
+    if shared.isEmpty():
+        return by_node.select(key, "node", F.col("piece").alias("root"))
+    seams = shared.select(
+        key, "cell", F.col("piece").alias("node"), F.explode("pieces").alias("other_node")
     )
+    joined = _connect(seams.distinct(), key, tile_cells * _TILE_GROWTH)
+    rooted = by_node.join(joined.withColumnRenamed("node", "piece"), [key, "piece"], "left")
+    return rooted.select(key, "node", F.coalesce("root", "piece").alias("root"))
 
 
 def component_labels(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

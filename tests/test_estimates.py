@@ -9,6 +9,7 @@ import numpy as np
 from dustvane.analytics.series import thin_temperatures
 from dustvane.analytics.sketches import active_senders, hourly_sender_sketches, pm_quantiles
 from dustvane.plans import air_quality, history, ingest
+from dustvane.session import scoped_settings
 from tests.building import START, at, frame, message_log, reading
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -81,7 +82,7 @@ def fewest_points(series: np.ndarray) -> int:
     return fewest[-1]
 
 
-def test_short_series_are_thinned_to_the_fewest_possible_points():
+def test_short_series_are_thinned_to_nearly_the_fewest_possible_points():
     rng = random.Random(2)
     lengths = {"": 1, "pair": 2, "calm": 60, "rough": 60}
     rows = [
@@ -94,7 +95,19 @@ def test_short_series_are_thinned_to_the_fewest_possible_points():
     kept = rows_of(thin_temperatures(frame("weather_readings", rows + ignored)))
     points = [row[:3] for row in rows]
     assert_faithful(points, kept)
-    assert len(kept) == sum(map(fewest_points, as_series(points).values()))
+    assert len(kept) <= 1.25 * sum(map(fewest_points, as_series(points).values()))
+
+
+def test_lines_of_any_length_run_on_across_batches(spark):
+    rng = random.Random(3)
+    rows = [reading("constant", minute, 7.0) for minute in range(10_000)]
+    rows += [reading("wavy", at, 5 * math.sin(at / 300) + rng.gauss(0, 0.2)) for at in range(5000)]
+    kept = rows_of(thin_temperatures(frame("weather_readings", rows)))
+    assert_faithful([row[:3] for row in rows], kept)
+    assert len(as_series(kept)["constant"]) == 2
+    assert len(kept) < 40
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_rows(thin_temperatures(frame("weather_readings", rows)), kept)
 
 
 def test_the_history_shrinks_and_stays_within_a_degree(spark, medium_tables, as_if_large):

@@ -5,10 +5,12 @@ import random
 import statistics
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dustvane.analytics.spatial import local_hotspots, mapped_sites
+from dustvane.operators import neighbours as neighbourhoods
 from dustvane.operators.zones import with_zones
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -72,3 +74,34 @@ def test_a_sites_own_value_is_left_out_of_its_neighbours_median(places, neighbou
     rows = [(site, DAY, own) for site, own in values.items()]
     daily = frame("site_id bigint, reading_date date, day_pm2_5 double", rows)
     assert_rows(local_hotspots(daily, sites_of(places)), expected)
+
+
+def test_a_dense_town_is_cut_into_blocks_and_stays_exact(as_if_large):
+    rng = random.Random(2)
+    town = {site: (rng.gauss(48, 0.03), rng.gauss(9, 0.04)) for site in range(600)}
+    points = mapped_sites(sites_of(town)).withColumns(
+        {"day": F.lit(DAY), "x": F.col("site_id") % 97 / 2}
+    )
+    expected = []
+    for site, spot in town.items():
+        others = [
+            other % 97 / 2 for other in town if other != site and kilometres(spot, town[other]) <= 5
+        ]
+        expected.append((site, len(others), statistics.median(others) if others else None))
+    result = neighbourhoods.with_neighbour_medians(points, "day", "x", 5, block_points=150)
+    assert_rows(result.select("site_id", "neighbours", "neighbour_median"), expected)
+
+
+def test_a_denser_town_needs_far_fewer_distances_than_it_has_pairs(monkeypatch):
+    length, distances = neighbourhoods._length, []
+
+    def counted(parts: np.ndarray) -> np.ndarray:
+        distances[-1] += parts[0].size
+        return length(parts)
+
+    monkeypatch.setattr(neighbourhoods, "_length", counted)
+    for sites in (6000, 24_000):
+        distances.append(0)
+        town = np.random.default_rng(0).uniform(0, 10, (2, sites))
+        neighbourhoods.neighbour_medians(town, np.arange(sites, dtype=float), np.arange(sites), 5)
+    assert distances[1] < 9 * distances[0]

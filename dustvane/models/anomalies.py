@@ -1,7 +1,5 @@
 """Hours that don't fit their site's usual mix of weather and particulates."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +16,18 @@ def unusual_hours(site_hours: DataFrame, min_hours: int = 24) -> DataFrame:
     """Each site-hour's squared Mahalanobis distance from its site's mean.
 
     No matrix is inverted. The measures are taken in turn: each adds its own standardised square to
-    the score and is then regressed out of those that follow.
+    the score and is then regressed out of those that follow. Variances come from what is left of
+    the values themselves, since subtracting covariances would let one glitch cancel all the digits
+    that matter. The ridge is carried along as one made-up observation for each measure.
     """
     site = Window.partitionBy("site_id")
 
+    def with_ridge(name: str) -> list[str]:
+        return [name, *[f"{name}_in_ridge_of_{other}" for other in MEASURES]]
+
     def covariance(a: str, b: str) -> Column:
-        return F.col(f"{a}_with_{b}")
+        measured, *ridge = (F.col(x) * F.col(y) for x, y in zip(with_ridge(a), with_ridge(b)))
+        return F.sum(measured).over(site) / (F.col("hours") - 1) + RIDGE * sum(ridge)
 
     rows = site_hours.select(
         "site_id",
@@ -31,20 +35,16 @@ def unusual_hours(site_hours: DataFrame, min_hours: int = 24) -> DataFrame:
         F.lit(0.0).alias("score"),
         F.count("*").over(site).alias("hours"),
         *[(F.col(name) - F.avg(name).over(site)).alias(name) for name in MEASURES],
-        *[
-            (F.covar_samp(a, b).over(site) + (RIDGE if a == b else 0.0)).alias(f"{a}_with_{b}")
-            for a, b in combinations_with_replacement(MEASURES, 2)
-        ],
+        *[F.lit(float(a == b)).alias(f"{a}_in_ridge_of_{b}") for a in MEASURES for b in MEASURES],
     ).where(F.col("hours") >= min_hours)
 
     for at, pivot in enumerate(MEASURES):
-        rest, variance = MEASURES[at + 1 :], covariance(pivot, pivot)
+        rows = rows.withColumns({f"with_{name}": covariance(pivot, name) for name in MEASURES[at:]})
+        variance = F.col(f"with_{pivot}")
         updates = {"score": F.col("score") + F.col(pivot) * F.col(pivot) / variance}
-        for name in rest:
-            updates[name] = F.col(name) - covariance(pivot, name) / variance * F.col(pivot)
-        for a, b in combinations_with_replacement(rest, 2):
-            explained = covariance(pivot, a) * covariance(pivot, b) / variance
-            updates[f"{a}_with_{b}"] = covariance(a, b) - explained
+        for name in MEASURES[at + 1 :]:
+            for part, of_pivot in zip(with_ridge(name), with_ridge(pivot)):
+                updates[part] = F.col(part) - F.col(f"with_{name}") / variance * F.col(of_pivot)
         rows = rows.withColumns(updates)
 
     unusual = (F.col("score") > UNUSUAL_SCORE).alias("unusual")

@@ -1,19 +1,19 @@
 """Each thermometer's own level, apart from the hourly weather that its district shares.
 
-An hourly value is modelled as the sensor's level plus an effect of the district and hour. For given
-effects the best level is a plain mean, so levels can be eliminated. That leaves one equation per
-district and hour, however many sensors there are.
+An hourly value is modelled as the sensor's level plus an effect of the district and hour. Given the
+terms of one of these two factors, those of the other are plain means and can be eliminated. That
+leaves one equation for each of a district's hours or for each of its sensors, whichever are fewer.
+A crowded town and a long history thus both give a small system.
 
-Blocks of sensors add up their parts of these equations in parallel, and each district's small
-system is solved directly. A district with too many hours for that is solved by conjugate gradients
-over the cluster. Either way, effects average zero within each group of sensors that share hours.
+Blocks of the eliminated factor add up their parts of the equations in parallel, and each district's
+system is solved directly, which is exact however sparsely the sensors' hours overlap.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustvane.feeds import WEATHER
@@ -22,38 +22,46 @@ from dustvane.operators.joins import lookup_join
 from dustvane.operators.zones import component_labels
 from dustvane.sources.scratch import materialize
 
-MAX_DIRECT_HOURS = 1500
-BLOCK_SENSORS = 1000
+BLOCK_SIZE = 1000
 
 _FAN_IN = 16
-_MAX_ITERATIONS = 1000
-_RELATIVE_RESIDUAL = 1e-11
-_SYSTEM = "district string, block bigint, hours binary, matrix binary, target binary"
-_EFFECTS = "district string, hour bigint, effect double"
+_SYSTEM = "district string, block bigint, unknowns binary, matrix binary, target binary"
+_SOLUTION = "district string, unknown bigint, group bigint, term double"
 
 
 def sensor_levels(
-    weather: DataFrame,
-    sensors: DataFrame,
-    sites: DataFrame,
-    max_direct_hours: int = MAX_DIRECT_HOURS,
-    block_sensors: int = BLOCK_SENSORS,
+    weather: DataFrame, sensors: DataFrame, sites: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Per sensor, its plain mean temperature and its level had it reported in every hour."""
+    """Per sensor, its plain mean temperature and its level had it reported in every hour.
+
+    The effects average zero within each group of sensors that share hours.
+    """
     hourly = hourly_sensor_values(identified(weather, WEATHER), "temperature")
     values = materialize(hourly.join(sensor_districts(sensors, sites), "sensor_id"))
+    n_sensors, n_hours = F.count_distinct("sensor_id"), F.count_distinct("hour")
     sizes = materialize(
         values.groupBy("district").agg(
-            F.ceil(F.approx_count_distinct("sensor_id") / block_sensors).alias("blocks"),
-            (F.approx_count_distinct("hour") <= max_direct_hours).alias("direct"),
+            (n_hours <= n_sensors).alias("by_hour"),
+            F.ceil(F.greatest(n_sensors, n_hours) / block_size).alias("blocks"),
         )
     )
-    most_blocks, any_long = sizes.agg(F.max("blocks"), F.bool_or(~F.col("direct"))).first()
-
-    sized = lookup_join(values, sizes, ["district"])
-    effects = _direct_effects(sized.where("direct"), most_blocks or 1)
-    if any_long:
-        effects = effects.unionByName(_iterated_effects(sized.where(~F.col("direct"))))
+    by_hour, sensor, hour = F.col("by_hour"), F.xxhash64("sensor_id"), F.col("hour")
+    cells = lookup_join(values, sizes, ["district"]).withColumns(
+        {
+            "unknown": F.when(by_hour, hour).otherwise(sensor),
+            "eliminated": F.when(by_hour, sensor).otherwise(hour),
+        }
+    )
+    terms = _solve(cells, sizes.agg(F.max("blocks")).first()[0] or 1)
+
+    effect = F.avg(F.when(by_hour, F.col("term")).otherwise(F.col("value") - F.col("term")))
+    centred = F.col("effect") - F.avg("effect").over(Window.partitionBy("district", "group"))
+    effects = (
+        cells.join(terms, ["district", "unknown"])
+        .groupBy("district", "group", "hour")
+        .agg(effect.alias("effect"))
+        .withColumn("effect", centred)
+    )
     return (
         values.join(effects, ["district", "hour"])
         .groupBy("sensor_id", "district")
@@ -65,10 +73,11 @@ def sensor_levels(
     )
 
 
-def _direct_effects(values: DataFrame, most_blocks: int) -> DataFrame:
+def _solve(cells: DataFrame, most_blocks: int) -> DataFrame:
+    """The ``term`` of each ``unknown``, and the ``group`` of those that share equations with it."""
     systems = (
-        values.withColumn("block", F.pmod(F.xxhash64("sensor_id"), F.col("blocks")))
-        .select("district", "block", "sensor_id", "hour", "value")
+        cells.withColumn("block", F.pmod(F.xxhash64("eliminated"), F.col("blocks")))
+        .select("district", "block", "eliminated", "unknown", "value")
         .groupBy("district", "block")
         .applyInPandas(_block_system, _SYSTEM)
     )
@@ -76,86 +85,48 @@ def _direct_effects(values: DataFrame, most_blocks: int) -> DataFrame:
         most_blocks = math.ceil(most_blocks / _FAN_IN)
         regrouped = systems.withColumn("block", F.floor(F.col("block") / _FAN_IN))
         systems = regrouped.groupBy("district", "block").applyInPandas(_merged_system, _SYSTEM)
-    return systems.groupBy("district").applyInPandas(_solved_effects, _EFFECTS)
+    return systems.groupBy("district").applyInPandas(_solution, _SOLUTION)
 
 
 def _system_row(group: pd.DataFrame, *arrays: np.ndarray) -> pd.DataFrame:
-    hours, matrix, target = ([array.tobytes()] for array in arrays)
-    return group[["district", "block"]].head(1).assign(hours=hours, matrix=matrix, target=target)
-
-
-def _block_system(values: pd.DataFrame) -> pd.DataFrame:
-    """What a block of whole sensors adds to the normal equations of the hours it covers."""
-    sensor, _ = pd.factorize(values["sensor_id"])
-    hours, hour = np.unique(values["hour"].to_numpy(), return_inverse=True)
-    value = values["value"].to_numpy()
-    counts = np.bincount(sensor)
-    present = np.zeros((len(counts), len(hours)))
-    present[sensor, hour] = 1
+    unknowns, matrix, target = ([array.tobytes()] for array in arrays)
+    return group[["district", "block"]].head(1).assign(
+        unknowns=unknowns, matrix=matrix, target=target
+    )
+
+
+def _block_system(cells: pd.DataFrame) -> pd.DataFrame:
+    """What a block of the eliminated factor adds to the normal equations of its unknowns."""
+    row, _ = pd.factorize(cells["eliminated"])
+    unknowns, column = np.unique(cells["unknown"].to_numpy(), return_inverse=True)
+    value = cells["value"].to_numpy()
+    counts = np.bincount(row)
+    present = np.zeros((len(counts), len(unknowns)))
+    present[row, column] = 1
     matrix = np.diag(present.sum(axis=0)) - (present.T / counts) @ present
-    centred = value - (np.bincount(sensor, value) / counts)[sensor]
-    return _system_row(values, hours, matrix, np.bincount(hour, centred))
+    centred = value - (np.bincount(row, value) / counts)[row]
+    return _system_row(cells, unknowns, matrix, np.bincount(column, centred))
 
 
 def _add_systems(systems: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    covered = [np.frombuffer(hours, np.int64) for hours in systems["hours"]]
-    hours = np.unique(np.concatenate(covered))
-    matrix, target = np.zeros((len(hours), len(hours))), np.zeros(len(hours))
-    for own_hours, own_matrix, own_target in zip(covered, systems["matrix"], systems["target"]):
-        at = np.searchsorted(hours, own_hours)
+    covered = [np.frombuffer(own, np.int64) for own in systems["unknowns"]]
+    unknowns = np.unique(np.concatenate(covered))
+    matrix, target = np.zeros((len(unknowns), len(unknowns))), np.zeros(len(unknowns))
+    for own, own_matrix, own_target in zip(covered, systems["matrix"], systems["target"]):
+        at = np.searchsorted(unknowns, own)
         matrix[np.ix_(at, at)] += np.frombuffer(own_matrix).reshape(len(at), len(at))
         target[at] += np.frombuffer(own_target)
-    return hours, matrix, target
+    return unknowns, matrix, target
 
 
 def _merged_system(systems: pd.DataFrame) -> pd.DataFrame:
     return _system_row(systems, *_add_systems(systems))
 
 
-def _solved_effects(systems: pd.DataFrame) -> pd.DataFrame:
-    hours, matrix, target = _add_systems(systems)
-    # Adding a group's sum of effects to each of its equations forces that sum to zero.
-    group = component_labels(len(hours), *np.nonzero(matrix))
-    effects = np.linalg.solve(matrix + (group[:, None] == group), target)
-    return pd.DataFrame({"district": systems["district"].iloc[0], "hour": hours, "effect": effects})
-
-
-def _iterated_effects(values: DataFrame) -> DataFrame:
-    """Conjugate gradients for all districts in step.
-
-    Starting from zero, they reach the solution of least norm, which is the one whose effects
-    average zero in each group.
-    """
-    keys = ["district", "hour"]
-
-    def centred_sums(rows: DataFrame, column: str, name: str) -> DataFrame:
-        centred = F.col(column) - F.avg(column).over(Window.partitionBy("sensor_id"))
-        return rows.withColumn(name, centred).groupBy(*keys).agg(F.sum(name).alias(name))
-
-    def dot(a: str, b: str) -> Column:
-        return F.sum(F.col(a) * F.col(b)).over(Window.partitionBy("district"))
-
-    unfinished = F.col("energy") > F.col("goal")
-    state = materialize(
-        centred_sums(values, "value", "residual")
-        .withColumns({"effect": F.lit(0.0), "direction": F.col("residual")})
-        .withColumn("energy", dot("residual", "residual"))
-        .withColumn("goal", (1 + F.col("energy")) * _RELATIVE_RESIDUAL**2)
-    )
-    for _ in range(_MAX_ITERATIONS):
-        if state.where(unfinished).isEmpty():
-            return state.select(*keys, "effect")
-        images = centred_sums(values.join(state, keys), "direction", "image")
-        length = F.when(unfinished, F.col("energy") / dot("direction", "image")).otherwise(0.0)
-        momentum = F.when(unfinished, F.col("new_energy") / F.col("energy")).otherwise(0.0)
-        state = materialize(
-            state.join(images, keys)
-            .withColumn("length", length)
-            .withColumn("effect", F.col("effect") + F.col("length") * F.col("direction"))
-            .withColumn("residual", F.col("residual") - F.col("length") * F.col("image"))
-            .withColumn("new_energy", dot("residual", "residual"))
-            .withColumn("direction", F.col("residual") + momentum * F.col("direction"))
-            .withColumn("energy", F.col("new_energy"))
-            .select(*state.columns)
-        )
-    raise ArithmeticError(f"sensor levels did not converge in {_MAX_ITERATIONS} iterations")
+def _solution(systems: pd.DataFrame) -> pd.DataFrame:
+    unknowns, matrix, target = _add_systems(systems)
+    # Adding a group's sum of terms to each of its equations forces that sum to zero.
+    group = component_labels(len(unknowns), *np.nonzero(matrix))
+    terms = np.linalg.solve(matrix + (group[:, None] == group), target)
+    district = systems["district"].iloc[0]
+    return pd.DataFrame({"district": district, "unknown": unknowns, "group": group, "term": terms})

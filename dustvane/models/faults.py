@@ -1,22 +1,27 @@
 """Telling device faults from real events among a network's odd readings.
 
-Two things are learnt about each sensor from its history: how its values usually spread, and how
-closely they usually follow the median of its district. A reading is odd if it breaks either habit,
-is impossible, or belongs to a stuck run. It then gets the first diagnosis that applies:
+Every reading of both tables is judged. Three things are learnt from each sensor's history, for each
+of its measures: how the values usually spread, how closely they follow the median of the district,
+and whether they move steadily away from it. A reading is odd if it fails a plain check, breaks a
+habit or has drifted. It then gets the first diagnosis that applies:
 
 =================== ===== ===========================================================
 Diagnosis           Fault Evidence
 =================== ===== ===========================================================
+``wrong_clock``     yes   It has no time, or one that is days from its arrival.
+``missing_measure`` yes   A value is null, NaN or infinite.
 ``out_of_range``    yes   No working device reports such values.
 ``stuck``           yes   The sensor kept repeating both of its values.
-``area_event``      no    The rest of the district moved with it.
+``drift``           yes   The sensor has been parting from its district for days.
+``area_event``      no    The district's own level departed the same way.
 ``local_event``     no    Another sensor at the same site moved with it.
 ``contradicted``    yes   Another sensor at the same site did not.
 ``spike``           yes   Nothing of it shows in the sensor's hours before and after.
 ``unconfirmed``     null  It lasted, but no other sensor was near enough to check.
 =================== ===== ===========================================================
 
-Weather sensors are judged by temperature, and particulate sensors by the logarithm of PM2.5.
+From ``drift`` on, each measure is judged on its own, particulates on a logarithmic scale. A fault
+in one of a reading's measures outweighs a real event in the other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,15 +30,11 @@ from pyspark.sql import functions as F
 from dustvane.analytics.devices import stuck_runs
 from dustvane.feeds import PM, WEATHER
 from dustvane.functions.environment import log_pm
-from dustvane.functions.statistics import MAD_TO_DEVIATION
+from dustvane.functions.numeric import clamp, is_finite
+from dustvane.functions.statistics import MAD_TO_DEVIATION, pearson
 from dustvane.functions.utc import HOUR, period_number
-from dustvane.operators.history import (
-    event_hour,
-    has_plausible_values,
-    has_sane_clock,
-    identified,
-    stacked,
-)
+from dustvane.operators.history import event_hour, has_plausible_values, has_sane_clock, stacked
+from dustvane.operators.joins import lookup_join
 from dustvane.operators.quantiles import GROUP_SIZE, group_medians
 from dustvane.sources.scratch import materialize
 
@@ -43,43 +44,94 @@ SUPPORT_SCORE = 2.5
 
 _MIN_PEERS = 3
 _MIN_HISTORY_HOURS = 12
-# No sensor is trusted to be steadier than this: in degrees, and as a share of PM2.5.
-_LEAST_WEATHER_SPREAD = 0.5
-_LEAST_PM_SPREAD = 0.15
+# No sensor is trusted to be steadier than this: in degrees, in points, and as a share of the value.
+_LEAST_SPREADS = {"temperature": 0.5, "humidity": 3.0, "pm2_5": 0.15, "pm10": 0.15}
+# A drift needs this many hours that correlate this well with time, and shows from this many
+# spreads.
+_MIN_DRIFT_HOURS = 48
+_MIN_DRIFT_CORRELATION = 0.8
+_DRIFT_SPREADS = 2.0
 
-_SENSOR = ["feed", "sensor_id"]
+_SERIES = ["feed", "sensor_id", "measure"]
+_READING = ["feed", "sensor_id", "event_time", "value_a", "value_b"]
 
 
 def diagnose_readings(
     weather: DataFrame, pm: DataFrame, sensors: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    """One row per distinct odd reading, with its scores, its ``diagnosis`` and ``is_fault``.
+    """One row per distinct odd reading, with its ``diagnosis``, ``is_fault`` and their grounds.
 
-    ``history_score`` and ``neighbour_score`` are null where there is too little to compare with.
+    The scores are those of the deciding ``measure``, and null where there is too little to compare
+    with. All three are null if a plain check decides, as it does for a reading without an id.
     """
-    weather, pm = (table.where(has_sane_clock()) for table in (weather, pm))
-    is_pm = F.col("feed") == PM.name
-    readings = stacked(identified(weather, WEATHER), identified(pm, PM)).withColumns(
-        {
-            "hour": event_hour(),
-            "level": F.when(is_pm, log_pm(F.col("value_a"))).otherwise(F.col("value_a")),
-            "plausible": has_plausible_values(),
-        }
+    runs = stuck_runs(weather.where(has_sane_clock()), pm.where(has_sane_clock()))
+    readings = stacked(weather, pm).withColumns({"hour": event_hour(), "defect": _defect()})
+    sound = readings.where(F.col("defect").isNull() & F.col("sensor_id").isNotNull())
+    context = _hourly_context(_by_measure(sound), sensors, sites)
+
+    history, neighbour = F.col("history_score"), F.col("neighbour_score")
+    stands_out = F.greatest(F.abs(history), F.abs(neighbour)) > ODD_SCORE
+    scored = _by_measure(_with_stuck(sound, runs)).join(context, [*_SERIES, "hour"])
+    odd = scored.withColumns(_scores()).where(F.col("stuck") | F.col("drifted") | stands_out)
+    judged = odd.withColumns({"defect": F.when(F.col("stuck"), "stuck"), "verdict": _verdict()})
+
+    suspicion = F.when(F.col("verdict.is_fault"), 2).when(
+        ~F.col("verdict.is_fault"), 0
+    ).otherwise(1)
+    strength = F.greatest(F.abs(history), F.abs(neighbour))
+    finding = F.struct("measure", history, neighbour, "verdict.diagnosis", "verdict.is_fault")
+    ranked = F.when(
+        F.col("defect").isNull(), F.struct(suspicion, strength, finding.alias("finding"))
+    )
+    return (
+        judged.select(*_READING, "defect", ranked.alias("ranked"))
+        .unionByName(readings.dropna(subset="defect"), allowMissingColumns=True)
+        .groupBy(*_READING)
+        .agg(F.min("defect").alias("defect"), F.max("ranked")["finding"].alias("finding"))
+        .select(*_READING, "defect", "finding.*")
+        .withColumn("is_fault", F.isnull("diagnosis") | F.col("is_fault"))
+        .withColumn("diagnosis", F.coalesce("diagnosis", "defect"))
+        .drop("defect")
     )
-    context = _hourly_context(readings.where("plausible"), sensors, sites)
-    scored = (
-        _with_stuck(readings, stuck_runs(weather, pm))
-        .join(context, [*_SENSOR, "hour"], "left")
-        .withColumns(_scores())
+
+
+def _defect() -> Column:
+    """The first plain check that a reading fails."""
+    complete = is_finite(F.col("value_a")) & is_finite(F.col("value_b"))
+    return (
+        F.when(~has_sane_clock().eqNullSafe(True), "wrong_clock")
+        .when(~complete.eqNullSafe(True), "missing_measure")
+        .when(~has_plausible_values(), "out_of_range")
     )
 
+
+def _by_measure(readings: DataFrame) -> DataFrame:
+    """Two rows for each reading, each with a ``measure`` and its ``level``."""
+    is_pm, cells = F.col("feed") == PM.name, []
+    for value, of_weather, of_pm in zip(("value_a", "value_b"), WEATHER.measures, PM.measures):
+        cells.append(F.when(is_pm, of_pm).otherwise(of_weather))
+        cells.append(F.when(is_pm, log_pm(F.col(value))).otherwise(F.col(value)))
+    return readings.select("*", F.stack(F.lit(2), *cells).alias("measure", "level"))
+
+
+def _scores() -> dict[str, Column]:
+    """How far a ``level`` is from the sensor's usual one, and from what its district suggests."""
+    level = F.col("level")
+    return {
+        "history_score": (level - F.col("usual_level")) / F.col("level_spread"),
+        "neighbour_score": (level - F.col("area") - F.col("usual_excess")) / F.col("excess_spread"),
+    }
+
+
+def _verdict() -> Column:
+    """The diagnosis of one odd measure."""
     history, neighbour = F.col("history_score"), F.col("neighbour_score")
+    area_moved = F.signum(history) * F.col("area_score") > SUPPORT_SCORE
     direction = F.signum(F.coalesce(neighbour, history))
     lasting = F.greatest(direction * F.col("before"), direction * F.col("after")) > SUPPORT_SCORE
     rules = [
-        (~F.col("plausible"), "out_of_range", True),
-        (F.col("stuck"), "stuck", True),
-        (F.abs(neighbour) <= ODD_SCORE, "area_event", False),
+        (F.col("drifted"), "drift", True),
+        (area_moved & (F.abs(neighbour) <= ODD_SCORE), "area_event", False),
         (direction * F.col("twins") > SUPPORT_SCORE, "local_event", False),
         (F.col("twins").isNotNull(), "contradicted", True),
         (~lasting.eqNullSafe(True), "spike", True),
@@ -89,75 +141,84 @@ def diagnose_readings(
         F.when(applies, F.struct(F.lit(name).alias("diagnosis"), F.lit(fault).alias("is_fault")))
         for applies, name, fault in rules
     ]
-    stands_out = F.greatest(F.abs(history), F.abs(neighbour)) > ODD_SCORE
-    return (
-        scored.where(~F.col("plausible") | F.col("stuck") | stands_out)
-        .withColumn("verdict", F.coalesce(*verdicts))
-        .select(*_SENSOR, "event_time", "value_a", "value_b", history, neighbour, "verdict.*")
-        .distinct()
-    )
+    return F.coalesce(*verdicts)
 
 
-def _scores() -> dict[str, Column]:
-    """How far a ``level`` is from the sensor's usual one, and from what its district suggests."""
-    level = F.col("level")
-    return {
-        "history_score": (level - F.col("usual_level")) / F.col("level_spread"),
-        "neighbour_score": (level - F.col("area") - F.col("usual_excess")) / F.col("excess_spread"),
-    }
-
-
-def _hourly_context(readings: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per sensor and hour: its habits, and the surprise in adjacent hours and at its twins."""
-    hours = materialize(
-        readings.groupBy(*_SENSOR, "hour")
-        .agg(F.avg("level").alias("level"))
-        .join(sensors.select("sensor_id", "site_id"), "sensor_id", "left")
-        .join(sites.select("site_id", "district"), "site_id", "left")
+def _hourly_context(levels: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per sensor, measure and hour: its habits, and the surprise in adjacent hours and at twins."""
+    places = lookup_join(sensors, sites, ["site_id"], "left").select(
+        "sensor_id", "site_id", "district"
     )
-    area_hour = ["feed", "district", "hour"]
+    means = levels.groupBy(*_SERIES, "hour").agg(F.avg("level").alias("level"))
+    hours = materialize(means.join(places, "sensor_id", "left"))
+    area_hour = ["measure", "district", "hour"]
     areas = group_medians(hours.dropna(subset="district"), area_hour, F.col("level"), "area")
-    areas = areas.where(F.col(GROUP_SIZE) >= _MIN_PEERS).drop(GROUP_SIZE)
+    areas = materialize(areas.where(F.col(GROUP_SIZE) >= _MIN_PEERS).drop(GROUP_SIZE))
     excess = F.col("level") - F.col("area")
-    compared = hours.join(areas, area_hour, "left").withColumn("excess", excess)
+    compared = lookup_join(hours, areas, area_hour, "left").withColumn("excess", excess)
 
-    timeline = Window.partitionBy(*_SENSOR).orderBy("hour")
+    timeline = Window.partitionBy(*_SERIES).orderBy("hour")
     scores = _scores()
+    area_departure = F.col("area") - F.median("area").over(Window.partitionBy(*_SERIES))
     judged = materialize(
         _with_habits(compared, ["level", "excess"])
+        .withColumns(
+            {"area_score": area_departure / F.col("level_spread"), "drifted": _has_drifted()}
+        )
         .withColumn("surprise", F.coalesce(scores["neighbour_score"], scores["history_score"]))
         .withColumn("before", F.max("surprise").over(timeline.rangeBetween(-1, -1)))
         .withColumn("after", F.max("surprise").over(timeline.rangeBetween(1, 1)))
         .drop("level", "excess", "district")
     )
 
-    site_hour = ["feed", "site_id", "hour"]
-    shared_sites = (
+    site_hour = ["measure", "site_id", "hour"]
+    shared_sites = materialize(
         judged.groupBy(*site_hour)
         .agg(F.sum("surprise").alias("site_surprise"), F.count("surprise").alias("site_sensors"))
         .where(F.col("site_sensors") > 1)
     )
     twins = (F.col("site_surprise") - F.col("surprise")) / (F.col("site_sensors") - 1)
-    return judged.join(shared_sites, site_hour, "left").withColumn("twins", twins)
+    return lookup_join(judged, shared_sites, site_hour, "left").withColumn("twins", twins)
+
+
+def _least_spread() -> Column:
+    return F.coalesce(
+        *[F.when(F.col("measure") == name, least) for name, least in _LEAST_SPREADS.items()]
+    )
 
 
 def _with_habits(hours: DataFrame, names: list[str]) -> DataFrame:
     """Add each column's median and robust spread over the sensor's hours, given enough of them."""
-    history = Window.partitionBy(*_SENSOR)
-    least = F.when(F.col("feed") == PM.name, _LEAST_PM_SPREAD).otherwise(_LEAST_WEATHER_SPREAD)
+    history = Window.partitionBy(*_SERIES)
     usual, spreads = {}, {}
     for name in names:
         known = F.count(name).over(history) >= _MIN_HISTORY_HOURS
         usual[f"usual_{name}"] = F.when(known, F.median(name).over(history))
         deviation = F.median(F.abs(F.col(name) - F.col(f"usual_{name}"))).over(history)
-        spreads[f"{name}_spread"] = F.greatest(MAD_TO_DEVIATION * deviation, least)
+        spreads[f"{name}_spread"] = F.greatest(MAD_TO_DEVIATION * deviation, _least_spread())
     return hours.withColumns(usual).withColumns(spreads)
 
 
+def _has_drifted() -> Column:
+    """Whether a steady trend against the district has taken the sensor far from where it began."""
+    history = Window.partitionBy(*_SERIES)
+    compared = F.col("excess").isNotNull()
+    hour = F.when(compared, F.col("hour"))
+    # A spike counts only as much as an ordinary departure, so it neither makes nor hides a trend.
+    gap = F.when(
+        compared,
+        clamp(F.col("excess") - F.col("usual_excess"), SUPPORT_SCORE * F.col("excess_spread")),
+    )
+    steady = F.abs(pearson(hour, gap, history)) >= _MIN_DRIFT_CORRELATION
+    so_far = F.regr_slope(gap, hour).over(history) * (F.col("hour") - F.min(hour).over(history))
+    long_enough = F.count(hour).over(history) >= _MIN_DRIFT_HOURS
+    return long_enough & steady & (F.abs(so_far) > _DRIFT_SPREADS * _least_spread())
+
+
 def _with_stuck(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``stuck``. Runs are listed under each hour they touch, which keeps the join narrow."""
     first, last = (period_number(F.col(name), HOUR) for name in ("run_start", "run_end"))
-    keys = [*_SENSOR, "hour", "value_a", "value_b"]
+    keys = ["feed", "sensor_id", "hour", "value_a", "value_b"]
     spans = (
         runs.withColumn("hour", F.explode(F.sequence(first, last)))
         .withColumnsRenamed({name: f"run_{name}" for name in keys})

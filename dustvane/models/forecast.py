@@ -18,8 +18,6 @@ from dustvane.operators.history import hour_start, or_unknown
 
 _PULLS = {"pull_of_last_hours": 3, "pull_of_last_day": 24}
 _CALENDAR_SLOTS = 1024
-# Larger steps are mostly glitches, and count only this much when the model is trained.
-_LARGEST_STEP = 0.5
 
 
 def forecast_examples(hourly_pm: DataFrame, sites: DataFrame) -> DataFrame:
@@ -48,12 +46,18 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return assembler.transform(hasher.transform(examples))
 
 
-def train_forecaster(examples: DataFrame, cutoff: datetime, model_path: str) -> bool:
-    """Fit to the hours before the cutoff and save at a new path; false if there are none."""
+def train_forecaster(
+    examples: DataFrame, cutoff: datetime, model_path: str, largest_step: float = 0.5
+) -> bool:
+    """Fit to the hours before the cutoff and save at a new path; false if there are none.
+
+    A change in the logarithm of more than ``largest_step`` is mostly a glitch, and counts as only
+    that much. Infinity takes every change as it is.
+    """
     training = examples.where(starts_before(cutoff))
     if training.isEmpty():
         return False
-    labelled = training.withColumn("label", clamp(F.col("step"), _LARGEST_STEP))
+    labelled = training.withColumn("label", clamp(F.col("step"), largest_step))
     # The ridge keeps unused slots solvable and pulls rarely seen ones towards no change.
     regression = LinearRegression(solver="normal", regParam=1e-5, standardization=False)
     regression.fit(_with_features(labelled)).save(model_path)

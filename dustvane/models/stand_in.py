@@ -5,6 +5,7 @@ works from that usual PM2.5, the time of day and how far the weather is from the
 """
 
 import math
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,29 +13,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustvane.feeds import WEATHER
 from dustvane.functions.environment import air_quality_level, level_name, level_number, log_pm
 from dustvane.functions.numeric import clamp, settled
 from dustvane.models.holdout import starts_before
 from dustvane.operators.history import hour_start
 
 FALLBACK_LEVEL = "moderate"
+LARGEST_DEPARTURES = {"temperature": 15.0, "humidity": 40.0}
 
-# Weather further than this from a site's usual is a glitch and counts only this much.
-_LARGEST_DEPARTURES = {"temperature": 15.0, "humidity": 40.0}
 _DAILY_HARMONICS = (1, 2, 3)
-_USUAL_SCHEMA = "site_id bigint, usual struct<pm2_5: double, temperature: double, humidity: double>"
 
 
 def _with_features(weather_hours: DataFrame, model_path: str) -> DataFrame:
     """Add ``features``. A site without history borrows the network's, stored without an id."""
-    usual = weather_hours.sparkSession.read.schema(_USUAL_SCHEMA).parquet(f"{model_path}/sites")
-    network = usual.where(F.col("site_id").isNull()).first()["usual"]
+    usual = weather_hours.sparkSession.read.parquet(f"{model_path}/sites")
+    _, network, largest = usual.where(F.col("site_id").isNull()).first()
 
     def usual_value(name: str) -> Column:
         return F.coalesce(F.col("usual")[name], F.lit(network[name]))
 
     departures = [
-        clamp(F.col(name) - usual_value(name), most) for name, most in _LARGEST_DEPARTURES.items()
+        clamp(F.col(name) - usual_value(name), largest[name]) for name in WEATHER.measures
     ]
     angle = F.pmod("hour", F.lit(24)) * (2 * math.pi / 24)
     features = F.array(
@@ -46,10 +46,17 @@ def _with_features(weather_hours: DataFrame, model_path: str) -> DataFrame:
     return known.withColumn("features", array_to_vector(features))
 
 
-def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) -> bool:
+def train_stand_in(
+    site_hours: DataFrame,
+    cutoff: datetime,
+    model_path: str,
+    largest_departures: Mapping[str, float] = LARGEST_DEPARTURES,
+) -> bool:
     """Fit to the site-hours before the cutoff and save at a new path; false if there are none.
 
     Each level gets the same total weight, so that the rare bad ones aren't simply never predicted.
+    Weather that is further from a site's usual than ``largest_departures`` is taken for a glitch
+    and counts as only that far. These limits are saved with the model; infinity turns them off.
     """
     training = site_hours.where(starts_before(cutoff)).withColumn(
         "label", level_number(settled(F.col("pm2_5")))
@@ -60,9 +67,10 @@ def train_stand_in(site_hours: DataFrame, cutoff: datetime, model_path: str) ->
 
     usual = F.struct(
         F.avg(log_pm(F.col("pm2_5"))).alias("pm2_5"),
-        *[F.avg(name).alias(name) for name in _LARGEST_DEPARTURES],
+        *[F.avg(name).alias(name) for name in WEATHER.measures],
     )
-    per_site = training.rollup("site_id").agg(usual.alias("usual"))
+    largest = F.struct(*[F.lit(largest_departures[name]).alias(name) for name in WEATHER.measures])
+    per_site = training.rollup("site_id").agg(usual.alias("usual"), largest.alias("largest"))
     per_site.write.parquet(f"{model_path}/sites")
 
     total = sum(hours_per_level.values())

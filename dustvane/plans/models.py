@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dustvane.models import (
     anomalies,
@@ -11,6 +12,7 @@ from dustvane.models import (
     forecast,
     least_squares,
     patterns,
+    pm_calibration,
     stand_in,
 )
 from dustvane.models.holdout import starts_before
@@ -51,6 +53,23 @@ def sensor_temperature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.sensor_levels(tables.weather, tables.sensors, tables.sites)
 
 
+def pm_sensor_calibration(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Learn and save a correction from reference instruments; apply it from the cutoff on."""
+    tables, model_path = Tables(spark, data_dir), new_scratch(spark, "calibration")
+    inputs = tables.pm, tables.reference, tables.sensors, tables.sites
+    pm_calibration.learn_calibration(*inputs, cutoff, model_path)
+    later = pm_calibration.clean_pm(tables.pm).where(F.col("event_time") >= cutoff)
+    corrected = pm_calibration.calibrate(
+        later.select("sensor_id", "event_time", "pm2_5"), model_path
+    )
+    compared = pm_calibration.with_reference(corrected, tables.reference)
+    return compared.select(
+        "sensor_id", "event_time", "pm2_5", "reference_pm2_5", "calibrated_pm2_5"
+    )
+
+
 def air_quality_from_weather(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:

@@ -30,6 +30,10 @@ SCHEMAS = {
     ),
     "sensors": "sensor_id string, site_id bigint, sensor_kind string, device_model string",
     "sites": "site_id bigint, district string, land_use string, latitude double, longitude double",
+    "reference_readings": (
+        "sensor_id string, event_time timestamp, temperature double, humidity double, "
+        "pm2_5 double, pm10 double"
+    ),
 }
 
 
@@ -91,3 +95,8 @@ class Tables:
     def sites(self) -> DataFrame:
         """The measuring places."""
         return self.read("sites")
+
+    @property
+    def reference(self) -> DataFrame:
+        """What calibrated instruments measured while they stood beside a sensor."""
+        return self.read("reference_readings")

@@ -101,6 +101,18 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "run_comparisons": COMPARISONS,
         "sensor_messages": messages(rng),
         "result_lines": result_lines(rng),
+        "reference_readings": [
+            (
+                sensor,
+                at(minutes=minutes),
+                None,
+                None,
+                [30.0, 0.0, math.nan, None][minutes % 4],
+                60.0,
+            )
+            for sensor in ("a", "", "stranger")
+            for minutes in range(0, 3000, 15)
+        ],
     }
     for feed in FEEDS:
         texts = [payload(feed, rng) for _ in range(150)] * 2

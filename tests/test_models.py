@@ -2,12 +2,13 @@
 
 import math
 from datetime import UTC, datetime
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dustvane.models import forecast, stand_in
+from dustvane.models import forecast, pm_calibration, stand_in
 from dustvane.models.anomalies import unusual_hours
 from dustvane.models.calibration import sensor_levels
 from dustvane.models.faults import diagnose_readings
@@ -104,11 +105,30 @@ def test_scores_are_mahalanobis_distances():
     assert result[7][3] and not result[8][3]
 
 
-@pytest.mark.parametrize("options", [{}, {"block_sensors": 1}, {"max_direct_hours": 2}])
-def test_sensor_levels_equal_the_constrained_least_squares_fit(options):
+@pytest.mark.parametrize("glitch", [1e9, 4294967295])
+def test_a_huge_glitch_leaves_the_scores_exact(glitch):
+    hours = made_up_hours(48)
+    hours[5, 2:] = glitch
+    exact = np.vectorize(Fraction)(hours)
+    centred = exact - exact.mean(axis=0)
+    system = np.hstack(
+        [centred.T @ centred / 47 + np.eye(4, dtype=int) * Fraction(1, 100), centred.T]
+    )
+    for pivot in range(4):
+        system[pivot] /= system[pivot, pivot]
+        system -= np.outer(system[:, pivot] * (np.arange(4) != pivot), system[pivot])
+    scores = [row[2] for row in sorted(rows_of(unusual_hours(site_hours(hours))))]
+    assert scores == pytest.approx((centred * system[:, 4:].T).sum(axis=1).astype(float), rel=1e-7)
+
+
+@pytest.mark.parametrize(("block_size", "relay_hours"), [(1000, 60), (1, 2)])
+def test_sensor_levels_equal_the_constrained_least_squares_fit(block_size, relay_hours):
     rng = np.random.default_rng(3)
     crowd = {f"crowd {number}": [0, 1, 2] for number in range(18)}
+    # Each of these shares a single hour with the next, over as many as 2,400 hours.
+    relay = {f"relay {at}": range(at * relay_hours, (at + 1) * relay_hours + 1) for at in range(40)}
     groups = [
+        ("south", {name: [100 + hour for hour in own] for name, own in relay.items()}),
         ("north", {"a": [0, 1], "b": [1, 2, 3], "c": [3], **crowd}),
         ("north", {"d": [10, 11], "e": [11]}),
         ("south", {"f": [0, 1], "g": [0]}),
@@ -126,7 +146,7 @@ def test_sensor_levels_equal_the_constrained_least_squares_fit(options):
     sensors = [(sensor, int(district == "north"), None, None) for sensor, district, _ in expected]
     sites = [(1, "north", None, None, None), (0, "south", None, None, None)]
     tables = frame("weather_readings", rows), frame("sensors", sensors), frame("sites", sites)
-    result = sensor_levels(*tables, **options)
+    result = sensor_levels(*tables, block_size)
     assert_rows(result.select("sensor_id", "district", "sensor_level"), expected)
 
 
@@ -212,17 +232,86 @@ def test_planted_faults_are_told_from_planted_pollution(as_if_large):
         planted = np.indices(pm2_5.shape)[:, *cells].reshape(2, -1).T.tolist()
         expected += [(str(sensor), at(hours=hour), *verdict) for sensor, hour in planted]
 
-    rows = [
-        reading(str(sensor), 60 * hour, x, 2 * x) for (sensor, hour), x in np.ndenumerate(pm2_5)
+    rows = hourly_readings(pm2_5, 2 * pm2_5)
+    diagnosed = diagnosed_town([], [*rows, *rows[:30], reading(None, 0, 90.0)])
+    assert_rows(diagnosed.select("sensor_id", "event_time", "diagnosis", "is_fault"), expected)
+
+
+def hourly_readings(first: np.ndarray, second: np.ndarray) -> list[tuple]:
+    """Readings from two tables of values by sensor and hour."""
+    return [
+        reading(str(cell[0]), 60 * cell[1], first[cell], second[cell])
+        for cell in np.ndindex(first.shape)
     ]
+
+
+def diagnosed_town(weather: list[tuple], pm: list[tuple]):
     homes = [0, 0, 1, 1, 2, 3, 4, 5, 6]
-    diagnosed = diagnose_readings(
-        frame("weather_readings", []),
-        frame("pm_readings", [*rows, *rows[:30], reading(None, 0, 900.0)]),
-        frame("sensors", [(str(sensor), site, "pm", None) for sensor, site in enumerate(homes)]),
+    return diagnose_readings(
+        frame("weather_readings", weather),
+        frame("pm_readings", pm),
+        frame("sensors", [(str(sensor), site, None, None) for sensor, site in enumerate(homes)]),
         frame("sites", [(site, "town", None, None, None) for site in set(homes)]),
     )
-    assert_rows(diagnosed.select("sensor_id", "event_time", "diagnosis", "is_fault"), expected)
+
+
+def test_every_measure_and_every_plain_fault_is_diagnosed():
+    noise = np.random.default_rng(9).normal(1, 0.005, (4, 9, 72))
+    temperature, humidity, pm2_5, pm10 = noise * np.array([20, 50, 15, 60])[:, None, None]
+    pm2_5[:, 10] *= 1.06
+    pm2_5[4, 10], pm10[5, 20], humidity[6, 30] = 34, 900, 95
+    pm2_5[7, 40], temperature[7, 41] = math.nan, math.inf
+    temperature[8] += np.arange(72) * 0.04
+    clocks = [("0", None, 15.0, 30.0, at()), reading(None, 0, 15.0, delay=2881)]
+    diagnosed = diagnosed_town(
+        hourly_readings(temperature, humidity), hourly_readings(pm2_5, pm10) + clocks
+    )
+
+    rows = rows_of(diagnosed.select("sensor_id", "event_time", "measure", "diagnosis", "is_fault"))
+    drifted = {row for row in rows if row[3] == "drift"}
+    assert set(rows) - drifted == {
+        ("4", at(hours=10), "pm2_5", "spike", True),
+        ("5", at(hours=20), "pm10", "spike", True),
+        ("6", at(hours=30), "humidity", "spike", True),
+        ("7", at(hours=40), None, "missing_measure", True),
+        ("7", at(hours=41), None, "missing_measure", True),
+        ("0", None, None, "wrong_clock", True),
+        (None, at(), None, "wrong_clock", True),
+    }
+    late, early = (
+        {("8", at(hours=hour), "temperature", "drift", True) for hour in range(first, 72)}
+        for first in (30, 20)
+    )
+    assert late <= drifted <= early
+
+
+def test_calibration_cuts_the_error_on_later_visits(spark, large_tables):
+    checked = models.pm_sensor_calibration(spark, large_tables).dropna(subset="reference_pm2_5")
+    raw, reference, calibrated = np.array([row[2:] for row in checked.collect()]).T
+    assert len(raw) > 1000
+    assert abs(calibrated - reference).mean() < 0.5 * abs(raw - reference).mean()
+
+
+def test_a_calibration_falls_back_to_the_model_and_ignores_later_visits(tmp_path):
+    gains = {"a": 2.0, "b": 0.5, "c": 0.5}
+    pm = frame(
+        "pm_readings", [reading(name, minute, 10.0) for name in gains for minute in range(9)]
+    )
+    visits = [
+        (name, at(minutes=minute), None, None, 10 * gains[name] if minute < 3 else 999.0, None)
+        for name in gains
+        for minute in range(9)
+    ]
+    register = [("a", None, None, "x"), ("unvisited", None, None, "x"), ("b", None, None, "y")]
+    tables = pm, frame("reference_readings", visits), frame("sensors", register), frame("sites", [])
+    pm_calibration.learn_calibration(
+        *tables, at(minutes=3).replace(tzinfo=UTC), f"{tmp_path}/model"
+    )
+
+    expected = {"a": 8.0, "unvisited": 8.0, "c": 2.0, "stranger": 2.0, None: 2.0}
+    later = frame("pm_readings", [reading(name, 99, 4.0) for name in expected])
+    calibrated = pm_calibration.calibrate(later, f"{tmp_path}/model")
+    assert_rows(calibrated.select("sensor_id", "calibrated_pm2_5"), expected.items())
 
 
 def test_the_fitting_plans_agree_on_the_site_hours_they_cover(spark, small_tables):

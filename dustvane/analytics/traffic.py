@@ -1,12 +1,9 @@
 """Audits of what reaches the main job, and of what it makes of it."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.feeds import FEEDS, PM, WEATHER, Feed
+from dustvane.feeds import FEEDS, PM, WEATHER
 from dustvane.functions.json_text import json_entries, json_type
 from dustvane.functions.utc import floor_time, utc_label
 from dustvane.operators.execution import evaluate_once
@@ -106,12 +103,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     return fields.join(objects, "topic").select(*fields.columns, share.alias("share"))
 
 
-def audit_source_files(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per gateway file, the lines that would be sent or skipped, and where the first bad one is."""
-    lines = reduce(
-        DataFrame.unionByName,
-        [table.withColumn("feed", F.lit(feed.name)) for feed, table in lines_by_feed.items()],
-    )
+def audit_source_files(lines: DataFrame) -> DataFrame:
+    """Per ``feed`` and file, the lines that would be sent or skipped, and the first bad one."""
     texts = (
         classify_lines(lines)
         .groupBy("feed", "file_name", "line_kind", "line_text")

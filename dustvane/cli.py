@@ -11,29 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dustvane.analytics.runs import with_speedup
 from dustvane.feeds import DISTRIBUTED, FEEDS, PM, SINGLE_NODE, WEATHER
+from dustvane.jobs.archive import quarantine
 from dustvane.jobs.backfill import backfill_days
+from dustvane.jobs.benchmark import benchmark_modes
 from dustvane.jobs.loads import CurrentPmReadings, HourlyWeather, load_of
 from dustvane.jobs.publish import correlate_files, publish_files
 from dustvane.jobs.report import report_on_runs
+from dustvane.jobs.republish import republish_repaired
 from dustvane.operators.history import sensor_districts
 from dustvane.operators.windows import WINDOW_SECONDS
 from dustvane.plans.catalog import all_plans
 from dustvane.session import build_session
 from dustvane.sources.tables import Tables
-from dustvane.sources.topics import open_channel
-from dustvane.streaming import alerts, districts, network, sensors
+from dustvane.sources.topics import EARLIEST, LATEST, open_channel
+from dustvane.streaming import alerts, districts, network, running, sensors
 from dustvane.streaming.correlation import start_window_correlation
 from dustvane.streaming.run import TRIGGER_INTERVAL, StreamRun, as_queries
 
 _BROKER = "kafka://localhost:9092"
 _CHANNEL_HELP = "kafka://host:port, or a folder of messages (default: %(default)s)"
 _TABLES_HELP = "the folder that holds the network's Parquet tables"
+_PARTITIONS_HELP = f"tasks and files per batch in cluster mode (default: {DISTRIBUTED.partitions})"
+_START_HELP = "for a fresh checkpoint (default: latest, but earliest with --available-now)"
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 _MESSAGE_JOBS = {
     "merged-windows": network.start_merged_windows,
     "windows-with-grace": network.start_windows_with_grace,
-    "running-correlation": network.start_running_correlation,
+    "running-correlation": running.start_running_correlation,
     "feed-health": network.start_feed_health,
 }
 # Each job with the feeds that it streams, and whether it needs the sensors' districts.
@@ -51,15 +56,20 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the main job: average both topics by window, correlate them and write batch folders."""
-    mode = replace(DISTRIBUTED, partitions=args.partitions) if args.distributed else SINGLE_NODE
-    messages, run = args.source.stream(spark), _stream_run(args)
+    mode = SINGLE_NODE
+    if args.partitions is not None:
+        mode = replace(DISTRIBUTED, partitions=args.partitions)
+    elif args.distributed:
+        mode = DISTRIBUTED
+    run = _stream_run(args)
+    messages = args.source.subscribe(spark, run.checkpoint_path, _start(args), mode.partitions)
     _await_all(start_window_correlation(messages, args.output_path, run, mode, args.window_seconds))
 
 
 def _watch_messages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the stream of messages."""
-    start = _MESSAGE_JOBS[args.job]
-    _await_all(start(args.source.stream(spark), args.output_path, _stream_run(args)))
+    messages = args.source.subscribe(spark, args.checkpoint_path, _start(args))
+    _await_all(_MESSAGE_JOBS[args.job](messages, args.output_path, _stream_run(args)))
 
 
 def _watch_readings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,7 +84,18 @@ def _watch_readings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a feed's JSON-lines files as messages keyed by sensor."""
-    publish_files(spark, args.input_path, _FEEDS[args.feed], args.sink, args.topic)
+    feed = _FEEDS[args.feed]
+    publish_files(spark, args.input_path, feed, args.sink, args.topic, args.skipped_path)
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the logged messages that the main job drops, with the reason for each."""
+    quarantine(Tables(spark, args.tables).payloads, args.output_path)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair quarantined messages where possible and publish them again, each only once."""
+    republish_repaired(spark, args.quarantine_path, args.sink, args.state_path)
 
 
 def _correlate_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +116,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     with_speedup(summaries).show(truncate=False, vertical=True)
 
 
+def _benchmark(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replay the message log in both execution modes, time each run and report on them."""
+    paths = args.single_path, args.distributed_path, args.output_csv
+    report = benchmark_modes(Tables(spark, args.tables).payloads, *paths, args.partitions)
+    report.show(truncate=False, vertical=True)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute aligned windows from the stored readings, replacing the given dates."""
     tables, dates = Tables(spark, args.tables), (args.first_date, args.last_date)
@@ -119,6 +147,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _start(args: argparse.Namespace) -> str:
+    """A run that stops after the backlog would have nothing to do if it skipped that."""
+    return args.start_at or (EARLIEST if args.available_now else LATEST)
+
+
 def _stream_run(args: argparse.Namespace) -> StreamRun:
     interval = None if args.available_now else args.trigger_interval
     return StreamRun(args.checkpoint_path, interval, args.end_signal_path)
@@ -151,9 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("--distributed", action="store_true", help="run in cluster mode")
-    stream.add_argument(
-        "--partitions", type=int, default=DISTRIBUTED.partitions, help="per batch, in cluster mode"
-    )
+    stream.add_argument("--partitions", type=int, help=f"{_PARTITIONS_HELP}; implies --distributed")
 
     watch_messages = command("watch-messages", _watch_messages)
     watch_messages.add_argument("job", choices=_MESSAGE_JOBS)
@@ -165,17 +196,28 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("feed", choices=_FEEDS)
     publish.add_argument("--input-path", required=True, help="a file, a folder or a glob")
     publish.add_argument("--topic", help="default: the feed's own topic")
-    publish.add_argument("--sink", type=open_channel, default=_BROKER, help=_CHANNEL_HELP)
+    publish.add_argument("--skipped-path", help="a table to which malformed lines are added")
+
+    isolate = command("quarantine", _quarantine)
+
+    repair = command("repair", _repair)
+    repair.add_argument("--quarantine-path", required=True)
+    repair.add_argument("--state-path", required=True, help="reuse it to publish nothing twice")
 
     chain = command("correlate-files", _correlate_files)
     chain.add_argument("--weather-path", required=True)
     chain.add_argument("--pm-path", required=True)
 
     report = command("report", _report)
-    report.add_argument("--output-csv", required=True)
+    benchmark = command("benchmark", _benchmark)
+    benchmark.add_argument(
+        "--partitions", type=int, default=DISTRIBUTED.partitions, help=_PARTITIONS_HELP
+    )
     for side in ("single", "distributed"):
-        report.add_argument(f"--{side}-path", required=True)
         report.add_argument(f"--{side}-elapsed-seconds", type=float)
+    for comparing in (report, benchmark):
+        for option in ("--single-path", "--distributed-path", "--output-csv"):
+            comparing.add_argument(option, required=True)
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("--first-date", type=date.fromisoformat, help="default: the earliest")
@@ -196,9 +238,12 @@ def build_parser() -> argparse.ArgumentParser:
         _add_stream_options(streaming)
     for subscriber in (stream, watch_messages):
         subscriber.add_argument("--source", type=open_channel, default=_BROKER, help=_CHANNEL_HELP)
-    for reader in (watch_readings, backfill, load, query):
+        subscriber.add_argument("--start-at", choices=(EARLIEST, LATEST), help=_START_HELP)
+    for sender in (publish, repair):
+        sender.add_argument("--sink", type=open_channel, default=_BROKER, help=_CHANNEL_HELP)
+    for reader in (watch_readings, isolate, benchmark, backfill, load, query):
         reader.add_argument("--tables", required=True, help=_TABLES_HELP)
-    for writer in (chain, backfill, load):
+    for writer in (chain, isolate, backfill, load):
         writer.add_argument("--output-path", required=True)
     for windowed in (stream, chain, backfill):
         windowed.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
@@ -212,5 +257,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("dustvane").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"dustvane: {error}\n")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from dustvane.analytics.runs import merge_partial_windows
 from dustvane.analytics.sketches import hourly_sender_sketches
+from dustvane.operators.lines import malformed_lines
 from dustvane.operators.messages import rejected_messages
 from dustvane.operators.records import parse_records
 from dustvane.sources.parquet import create_table, replace_table
@@ -14,6 +15,11 @@ def quarantine(messages: DataFrame, table_path: str) -> DataFrame:
     return create_table(rejected_messages(messages), table_path)
 
 
+def store_skipped_lines(lines: DataFrame, table_path: str) -> DataFrame:
+    """Store the archived lines that publishing skips as malformed, with the error of each."""
+    return create_table(malformed_lines(lines), table_path)
+
+
 def load_result_table(result_lines: DataFrame, table_path: str) -> DataFrame:
     """Replace a typed table, partitioned by run, with the records in past runs' small files."""
     stored = replace_table(parse_records(result_lines), table_path, "output_root")

@@ -4,7 +4,6 @@ Both tables are partitioned by the date of the reading itself, so a load rewrite
 the few earlier days that its late readings belong to.
 """
 
-import uuid
 from collections.abc import Iterator
 from datetime import date
 
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 from dustvane.feeds import PM, WEATHER
 from dustvane.functions.utc import DAY, HOUR, floor_time, period_start, utc_date
 from dustvane.operators.history import identified
+from dustvane.sources.files import FileStore
+from dustvane.sources.parquet import read_like
+from dustvane.sources.scratch import new_scratch
 from dustvane.sources.versioned import VersionedTable
 
 
@@ -25,10 +27,17 @@ def load_of(readings: DataFrame, load_date: date) -> DataFrame:
 
 
 def daily_loads(readings: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each date on which readings were received, in order, with its load."""
-    dates = readings.select(utc_date(F.col("received_at"))).distinct()
-    for (load_date,) in sorted(dates.collect()):
-        yield load_date, load_of(readings, load_date)
+    """Each date on which readings were received, in order, with its load.
+
+    The readings are read once and staged by date, so that a load costs only its own rows.
+    """
+    spark, staged = readings.sparkSession, new_scratch(readings.sparkSession, "loads")
+    dated = readings.withColumn("load", utc_date(F.col("received_at")))
+    dated.write.partitionBy("load").parquet(staged)
+    for name in FileStore(spark, staged).names_in(staged):
+        yield date.fromisoformat(name.removeprefix("load=")), read_like(
+            readings, f"{staged}/{name}"
+        )
 
 
 class CurrentPmReadings:
@@ -45,7 +54,7 @@ class CurrentPmReadings:
     def merge(self, load: DataFrame) -> None:
         """Merge readings. Neither their order nor merging them again makes any difference."""
         versions = identified(load, PM).withColumn("first_received_at", F.col("received_at"))
-        self._table.merge(uuid.uuid4().hex, versions, utc_date(F.col("event_time")), self._winners)
+        self._table.merge(None, versions, utc_date(F.col("event_time")), self._winners)
 
     def read(self) -> DataFrame:
         return self._table.read()

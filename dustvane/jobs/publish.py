@@ -3,19 +3,27 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.feeds import PM, WEATHER, Feed
-from dustvane.operators.execution import spread_if_small
-from dustvane.operators.lines import BLANK, MALFORMED, OBJECT, classify_lines, to_messages
+from dustvane.operators.execution import concurrently, spread_if_small
+from dustvane.operators.lines import (
+    BLANK,
+    MALFORMED,
+    OBJECT,
+    classify_lines,
+    malformed_lines,
+    to_messages,
+)
 from dustvane.operators.messages import accepted_readings
 from dustvane.operators.windows import WINDOW_SECONDS
-from dustvane.sources.json_lines import read_lines
+from dustvane.sources.json_lines import numbered_lines, read_lines
 from dustvane.sources.results import empty_batch_folder
 from dustvane.sources.scratch import new_scratch
 from dustvane.sources.topics import MessageChannel, MessageFolder
 from dustvane.streaming.correlation import write_batches
+from dustvane.streaming.run import claim_output
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +39,17 @@ class PublishReport:
 
 
 def publish_files(
-    spark: SparkSession, input_path: str, feed: Feed, sink: MessageChannel, topic: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    feed: Feed,
+    sink: MessageChannel,
+    topic: str | None = None,
+    skipped_path: str | None = None,
 ) -> PublishReport:
     """Send each JSON object in the files to ``topic``, by default the feed's, keyed by sensor.
 
-    Blank and malformed lines are skipped and counted in the same pass. A missing input path raises
-    ``FileNotFoundError``.
+    Blank and malformed lines are skipped and counted in the same pass. If there are malformed ones,
+    they are added to the table at ``skipped_path``. A missing input raises ``FileNotFoundError``.
     """
     kind = F.col("line_kind")
     counts = Observation()
@@ -55,9 +68,20 @@ def publish_files(
         log.warning(
             "Skipped %d malformed lines, some in %s", report.malformed, report.first_malformed_file
         )
+        if skipped_path:
+            skipped_lines(spark, input_path, feed).write.mode("append").parquet(skipped_path)
     return report
 
 
+def skipped_lines(spark: SparkSession, input_path: str, feed: Feed) -> DataFrame:
+    """The files' malformed lines and their errors. Lines count from 1, blank ones included."""
+    lines = classify_lines(
+        read_lines(spark, input_path).withColumn("untrimmed", F.col("line_text"))
+    )
+    numbered = numbered_lines(lines, F.when(F.col("line_kind") == MALFORMED, F.col("untrimmed")))
+    return malformed_lines(numbered.select(F.lit(feed.name).alias("feed"), "*"))
+
+
 def correlate_files(
     spark: SparkSession,
     weather_path: str,
@@ -68,12 +92,16 @@ def correlate_files(
     """Publish both feeds' files and consume them as batch 0; return the number of windows written.
 
     Each run has topics of its own, so a rerun replaces the output instead of adding to it.
+    The output of a stream is refused.
     """
-    topics = MessageFolder(new_scratch(spark, "topics"))
-    publish_files(spark, weather_path, WEATHER, topics)
-    publish_files(spark, pm_path, PM, topics)
+    claim_output(spark, output_path, "correlate-files")
+    topics, paths = MessageFolder(new_scratch(spark, "topics")), {
+        WEATHER: weather_path,
+        PM: pm_path,
+    }
+    concurrently(spark, lambda feed: publish_files(spark, paths[feed], feed, topics), list(paths))
     messages = spread_if_small(topics.read(spark)).withColumn("batch_id", F.lit(0))
     written = write_batches(accepted_readings(messages), output_path, window_seconds=window_seconds)
-    if not written:
+    if not written.batch_ids:
         empty_batch_folder(spark, output_path, 0)
-    return sum(written.values())
+    return written.rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustvane.feeds import Feed
-from dustvane.functions.json_text import as_text
+from dustvane.functions.json_text import as_text, json_type, sole_value
 from dustvane.operators.execution import evaluate_once
 from dustvane.operators.json_objects import with_json_object
 
@@ -49,3 +49,33 @@ def to_messages(classified: DataFrame, feed: Feed, topic: str | None = None) ->
         key.cast("binary").alias("msg_key"),
         F.col("line_text").cast("binary").alias("msg_value"),
     )
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor one object, with a ``reason`` and an ``error``."""
+    classified = classify_lines(lines.withColumn("untrimmed", F.col("line_text")))
+    text, value, bare = F.col("line_text"), F.col("value"), F.col("bare")
+    examined = evaluate_once(
+        classified.where(F.col("line_kind") == MALFORMED),
+        value=sole_value(text),
+        bare=F.regexp_replace(text, r'(?s)"(?:[^"\\]|\\.)*+"', "0"),
+    )
+    opened, closed = (F.regexp_count(bare, F.lit(marks)) for marks in (r"[{\[]", r"[}\]]"))
+    error = (
+        F.when(
+            value.isNotNull(),
+            F.concat(F.lit("expected an object, found a JSON "), json_type(value)),
+        )
+        .when(~F.is_valid_utf8(text), "the line is not UTF-8")
+        .when(~bare.rlike(r"\A[{\[]"), "the line does not start with an object")
+        .when(bare.contains('"'), "a string is not closed")
+        .when(bare.contains("'"), "strings need double quotes")
+        .when(opened > closed, "the line ends before its brackets are closed")
+        .when(bare.rlike(r"[}\]]\s*+(?:[^,}\]]|,\z)"), "text follows a closing bracket")
+        .otherwise("a name, value or separator is missing or misspelled")
+    )
+    reason = F.when(value.isNull(), "invalid_json").otherwise("not_object")
+    explained = examined.withColumns(
+        {"reason": reason, "error": error, "line_text": F.col("untrimmed")}
+    )
+    return explained.select(*lines.columns, "reason", "error")

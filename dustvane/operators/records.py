@@ -22,10 +22,10 @@ RECORD_TYPES = {
 }
 
 
-def to_json_lines(rows: DataFrame) -> DataFrame:
+def to_json_lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row as ``line_text``: one JSON object with alphabetical keys and explicit nulls."""
     record = F.struct(*sorted(rows.columns))
-    return rows.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("line_text"))
+    return rows.select(*keep, F.to_json(record, {"ignoreNullFields": "false"}).alias("line_text"))
 
 
 def in_data_file() -> Column:

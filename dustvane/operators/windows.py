@@ -16,6 +16,7 @@ from dustvane.functions.environment import temperature_humidity_index
 from dustvane.functions.numeric import EXACT_SUM_TYPE, exact_sum, mean_of, merge_sums, round_exact
 from dustvane.functions.statistics import pearson
 from dustvane.functions.utc import floor_time, utc_label
+from dustvane.operators.execution import evaluate_once
 
 WINDOW_SECONDS = 10
 MEAN_PLACES = 3
@@ -55,14 +56,27 @@ def _totals(feeds: tuple[Feed, ...]) -> tuple[Column, ...]:
 
 
 @cache
-def _means(feeds: tuple[Feed, ...]) -> tuple[dict[str, Column], dict[str, Column]]:
-    unrounded = {
-        f"avg_{name}": mean_of(F.col(f"sum_{name}"), F.col(count_column(feed)))
-        for feed in feeds
-        for name in AVERAGED[feed]
-    }
-    finished = {name: round_exact(F.col(name), MEAN_PLACES) for name in unrounded}
-    return unrounded, {"window_start": utc_label(F.col("window_start")), **finished}
+def _merged_totals() -> tuple[Column, ...]:
+    sums = [merge_sums(F.col(name)).alias(name) for name in _SUM_COLUMNS]
+    return (*sums, *[F.sum(name).alias(name) for name in COUNT_COLUMNS])
+
+
+@cache
+def _window_start(window_seconds: int) -> Column:
+    return floor_time(F.col("event_time"), window_seconds).alias("window_start")
+
+
+@cache
+def _means(feed: Feed) -> dict[str, Column]:
+    count = F.col(count_column(feed))
+    return {f"avg_{name}": mean_of(F.col(f"sum_{name}"), count) for name in AVERAGED[feed]}
+
+
+@cache
+def _finished(feeds: tuple[Feed, ...]) -> dict[str, Column]:
+    names = [name for feed in feeds for name in _means(feed)]
+    rounded = {name: round_exact(F.col(name), MEAN_PLACES) for name in names}
+    return {"window_start": utc_label(F.col("window_start")), **rounded}
 
 
 def totals_by(
@@ -78,19 +92,20 @@ def totals_by(
 
 
 def window_totals(
-    readings: DataFrame, keys: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS
+    readings: DataFrame,
+    keys: Sequence[str] = (),
+    window_seconds: int = WINDOW_SECONDS,
+    extras: Sequence[Column] = (),
 ) -> DataFrame:
     """Counts and exact sums of both feeds per ``keys`` and ``window_start``, an instant."""
-    start = floor_time(F.col("event_time"), window_seconds).alias("window_start")
-    return totals_by(readings, [*keys, start])
+    return totals_by(readings, [*keys, _window_start(window_seconds)], extras=extras)
 
 
-def merge_totals(partial: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def merge_totals(
+    partial: DataFrame, keys: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
     """Add up the :func:`window_totals` rows that share ``keys`` and window."""
-    return partial.groupBy(*keys, "window_start").agg(
-        *[merge_sums(F.col(name)).alias(name) for name in _SUM_COLUMNS],
-        *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
-    )
+    return partial.groupBy(*keys, "window_start").agg(*extras, *_merged_totals())
 
 
 def to_means(
@@ -100,9 +115,11 @@ def to_means(
     extras: Sequence[str] = (),
 ) -> DataFrame:
     """Turn totals into ``keys``, the window's label, rounded means, counts and ``extras``."""
-    unrounded, finished = _means(feeds)
-    means = summed.withColumns(unrounded).withColumns(finished)
-    return means.select(*keys, *finished, *map(count_column, feeds), *extras)
+    # One feed at a time, because both would generate a method too long for the JIT compiler.
+    for feed in feeds:
+        summed = evaluate_once(summed, **_means(feed))
+    finished = _finished(feeds)
+    return summed.withColumns(finished).select(*keys, *finished, *map(count_column, feeds), *extras)
 
 
 def has_both_feeds() -> Column:
@@ -117,8 +134,7 @@ def feed_window_means(
     window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """One feed's means and count per window, followed by any further named aggregates."""
-    start = floor_time(F.col("event_time"), window_seconds).alias("window_start")
-    summed = totals_by(readings, [start], (feed,), extras)
+    summed = totals_by(readings, [_window_start(window_seconds)], (feed,), extras)
     return to_means(summed, feeds=(feed,), extras=summed.columns[1 : len(extras) + 1])
 
 
@@ -142,38 +158,15 @@ def _rounded_correlation() -> Column:
 
 
 @cache
-def _window_statistics() -> tuple[Column, Column]:
-    r = pearson(F.col("avg_temperature"), F.col("avg_pm2_5"))
-    return F.count("avg_pm2_5").alias("windows"), r.alias(CORRELATION)
+def _correlation(within: str | None = None) -> Column:
+    frame = Window.partitionBy(within) if within else None
+    return pearson(F.col("avg_temperature"), F.col("avg_pm2_5"), frame)
 
 
-def correlate_windows(
-    aligned: DataFrame, keys: Sequence[str] = (), extras: Sequence[Column] = ()
-) -> DataFrame:
+def correlate_windows(aligned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``, the number of ``windows`` and how their temperature and PM2.5 correlate."""
-    summary = aligned.groupBy(*keys).agg(*extras, *_window_statistics())
-    return summary.withColumn(CORRELATION, _rounded_correlation())
-
-
-def running_correlation(earlier: DataFrame, batches: DataFrame) -> DataFrame:
-    """For each batch, the readings, aligned windows and correlation of everything up to it.
-
-    ``batches`` holds totals per ``batch_id`` and window for a few batches, and ``earlier`` the
-    totals of all before them.
-    """
-    ids = F.lit([batch_id for (batch_id,) in batches.select("batch_id").distinct().collect()])
-    own = F.col("batch_id")
-    counts_for = F.filter(ids.cast("array<bigint>"), lambda other: own.isNull() | (own <= other))
-    so_far = batches.unionByName(earlier, allowMissingColumns=True).withColumn(
-        "batch_id", F.explode(counts_for)
-    )
-    means = to_means(merge_totals(so_far, ["batch_id"]), ["batch_id"]).withColumns(
-        {name: F.when(has_both_feeds(), F.col(name)) for name in ("avg_temperature", "avg_pm2_5")}
-    )
-    readings = F.sum(sum(map(F.col, COUNT_COLUMNS))).alias("readings")
-    return correlate_windows(means, ["batch_id"], [readings]).withColumnsRenamed(
-        {"windows": "aligned_windows", CORRELATION: "correlation"}
-    )
+    statistics = F.count("*").alias("windows"), _correlation().alias(CORRELATION)
+    return aligned.groupBy(*keys).agg(*statistics).withColumn(CORRELATION, _rounded_correlation())
 
 
 def with_correlation(aligned: DataFrame, key: str) -> DataFrame:
@@ -182,8 +175,8 @@ def with_correlation(aligned: DataFrame, key: str) -> DataFrame:
     A group has one row per window, so its size follows from its length in time and not from the
     number of sensors or readings.
     """
-    r = pearson(F.col("avg_temperature"), F.col("avg_pm2_5"), Window.partitionBy(key))
-    return aligned.withColumn(CORRELATION, r).withColumn(CORRELATION, _rounded_correlation())
+    correlated = aligned.withColumn(CORRELATION, _correlation(key))
+    return correlated.withColumn(CORRELATION, _rounded_correlation())
 
 
 def stamp_mode(rows: DataFrame, mode: ExecutionMode) -> DataFrame:
@@ -191,7 +184,7 @@ def stamp_mode(rows: DataFrame, mode: ExecutionMode) -> DataFrame:
     stamped = rows.withColumn("execution_mode", F.lit(mode.label))
     if mode.partitions is None:
         return stamped
-    spread = stamped.repartitionByRange(mode.partitions, "batch_id", "window_start")
+    spread = stamped.repartition(mode.partitions)
     return spread.withColumn("spark_partitions", F.lit(mode.partitions))
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustvane.analytics import sketches, traffic
+from dustvane.analytics import sketches, traffic, triggers
 from dustvane.feeds import FEEDS, PM, WEATHER, Feed
 from dustvane.jobs import archive
 from dustvane.jobs.publish import publish_files
+from dustvane.jobs.republish import republish_repaired
 from dustvane.operators.execution import spread_if_small
 from dustvane.operators.messages import pm_readings, weather_readings
 from dustvane.sources.json_lines import export_lines
@@ -24,6 +25,12 @@ def _publish(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return topics.read(spark).select("topic", *as_text)
 
 
+def _lines_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    weather, pm = (tables.lines(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)
+    return spread_if_small(weather.union(pm))
+
+
 def publish_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weather gateways' files, unvalidated and keyed by sensor; return the messages."""
     return _publish(spark, data_dir, WEATHER)
@@ -36,8 +43,13 @@ def publish_pm_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check gateway files before publishing: lines to send or skip, and the first bad one."""
-    tables = Tables(spark, data_dir)
-    return traffic.audit_source_files({feed: spread_if_small(tables.lines(feed)) for feed in FEEDS})
+    return traffic.audit_source_files(_lines_of_both_feeds(spark, data_dir))
+
+
+def skipped_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every line that publishing skips as malformed, with its file, number and error."""
+    lines = _lines_of_both_feeds(spark, data_dir)
+    return archive.store_skipped_lines(lines, new_scratch(spark, "skipped"))
 
 
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +71,21 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "topic", "batch_id", "reason", size)
 
 
+def replay_repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined messages that are only misspelled or misrouted, and resend them."""
+    folder = new_scratch(spark, "repair")
+    archive.quarantine(Tables(spark, data_dir).payloads, f"{folder}/quarantine")
+    topics = MessageFolder(f"{folder}/topics")
+    tried = republish_repaired(spark, f"{folder}/quarantine", topics, f"{folder}/state")
+    recovered = F.isnotnull("repaired").alias("recovered")
+    return tried.select("message_id", "reason", recovered, "repaired.*").drop("msg_value")
+
+
+def trigger_interval_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five trigger intervals would cost in waiting, lost readings and split windows."""
+    return triggers.trigger_tradeoff(Tables(spark, data_dir).payloads)
+
+
 def batch_outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every batch: what came in, what was rejected and whether output was written."""
     return traffic.batch_outcomes(Tables(spark, data_dir).payloads)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.feeds import DISTRIBUTED, PM, SINGLE_NODE, WEATHER, ExecutionMode
+from dustvane.jobs.benchmark import benchmark_modes
 from dustvane.jobs.publish import correlate_files
 from dustvane.operators.messages import accepted_readings
 from dustvane.operators.windows import CORRELATION, correlated_batches
@@ -11,19 +12,16 @@ from dustvane.sources.json_lines import export_lines
 from dustvane.sources.results import read_results
 from dustvane.sources.scratch import new_scratch
 from dustvane.sources.tables import Tables
-from dustvane.streaming.correlation import start_window_correlation
+from dustvane.streaming.correlation import replay_log, start_window_correlation
 from dustvane.streaming.recovery import rehearse_recovery
-from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
+from dustvane.streaming.replay import Replay, in_arrival_order
 from dustvane.streaming.run import TRIGGER_INTERVAL
 
-_CONSUMED = ("topic", "msg_value", "batch_id")
-
 
 def _replay_batches(spark: SparkSession, data_dir: str, mode: ExecutionMode) -> DataFrame:
-    tables, replay = Tables(spark, data_dir), Replay(spark)
-    messages = replay.stream(tables.payloads.select(*_CONSUMED), in_batch_order(tables.messages))
-    replay.play(lambda run: start_window_correlation(messages, replay.output_path, run, mode))
-    return read_results(spark, replay.output_path, mode)
+    output_path = new_scratch(spark, "output")
+    replay_log(Tables(spark, data_dir).payloads, output_path, mode)
+    return read_results(spark, output_path, mode)
 
 
 def stream_window_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +34,18 @@ def stream_window_correlation_partitioned(spark: SparkSession, data_dir: str) ->
     return _replay_batches(spark, data_dir, DISTRIBUTED)
 
 
+def execution_mode_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and time the stream in both modes, and report each one's throughput and the speedup."""
+    folder = new_scratch(spark, "benchmark")
+    paths = [f"{folder}/{name}" for name in ("single", "distributed", "summary.csv")]
+    return benchmark_modes(Tables(spark, data_dir).payloads, *paths)
+
+
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interrupt the stream in mid-batch and restart it; describe each batch folder it leaves."""
     tables, replay = Tables(spark, data_dir), Replay(spark)
     middle = tables.messages.agg(F.percentile_approx("batch_id", 0.5, 100)).first()[0] or 0
-    # The middle batch gets a trigger to itself, so that it alone is redone.
-    delivery = in_batch_order(tables.messages) + F.signum(F.col("batch_id") - middle).cast("int")
-    messages = replay.stream(tables.payloads.select(*_CONSUMED), delivery)
-    rehearse_recovery(replay, messages, stop_at=middle)
+    rehearse_recovery(replay, replay.stream_batches(tables.payloads), stop_at=middle)
     return (
         read_results(spark, replay.output_path)
         .groupBy("batch_id")

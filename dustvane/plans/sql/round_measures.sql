@@ -1,5 +1,8 @@
 SELECT
-    sensor_id, event_time, printf('%.1f', a)::DOUBLE AS temperature,
-    printf('%.1f', b)::DOUBLE AS humidity, received_at
-FROM stored
+    hour_start,
+    sum(printf('%.3f', a + 0.05::DOUBLE * b)::DECIMAL(38, 9))::DOUBLE / count(*) AS mean_index,
+    printf('%.3f', mean_index)::DOUBLE AS to_three_places,
+    printf('%.4f', mean_index)::DOUBLE AS to_four_places
+FROM measured
 WHERE feed = 'weather'
+GROUP BY hour_start

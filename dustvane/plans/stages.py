@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from dustvane.analytics import runs
 from dustvane.feeds import FEEDS, PM, SINGLE_NODE, WEATHER, Feed
 from dustvane.functions.json_text import as_string, as_text
-from dustvane.functions.numeric import round_exact
+from dustvane.functions.numeric import mean_of, round_exact
 from dustvane.functions.utc import floor_time, parse_iso_time, utc_label
 from dustvane.jobs import report
 from dustvane.operators import lines, messages, records, windows
+from dustvane.operators.history import event_hour, hour_start, measured
 from dustvane.sources.json_lines import export_lines, read_lines
-from dustvane.sources.results import export_runs, read_result_lines, read_results
+from dustvane.sources.results import batch_folders, export_runs, read_result_lines, read_results
 from dustvane.sources.scratch import new_scratch
 from dustvane.sources.tables import Tables
 from dustvane.sources.topics import MessageFolder
@@ -56,12 +57,13 @@ def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a stream that subscribes to both topics receives when the whole log is published."""
+    """What a job that subscribes at the latest messages receives once the log is published."""
     folder = new_scratch(spark, "subscriber")
     topics = MessageFolder(f"{folder}/topics")
-    topics.publish(Tables(spark, data_dir).messages)
-    received = messages.subscribed(topics.stream(spark)).select("topic", "msg_key", "msg_value")
     run = StreamRun(f"{folder}/checkpoint", trigger_interval=None)
+    subscription = topics.subscribe(spark, run.checkpoint_path)
+    received = messages.subscribed(subscription).select("topic", "msg_key", "msg_value")
+    topics.publish(Tables(spark, data_dir).messages)
     run.append_to(received, f"{folder}/received").awaitTermination()
     return spark.read.schema(received.schema).parquet(f"{folder}/received")
 
@@ -128,9 +130,16 @@ def air_quality_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored weather to one decimal, by the rounding rule that all reported means follow."""
-    rounded = {name: round_exact(F.col(name), 1) for name in WEATHER.measures}
-    return Tables(spark, data_dir).weather.withColumns(rounded)
+    """Each hour's mean index, unrounded and to the places of reported means and correlations."""
+    weather = measured(Tables(spark, data_dir).weather, WEATHER)
+    hours = windows.totals_by(weather, [event_hour().alias("hour")], (WEATHER,))
+    mean = mean_of(F.col("sum_temperature_humidity_index"), F.col(windows.count_column(WEATHER)))
+    return hours.select(hour_start(), mean.alias("mean_index")).withColumns(
+        {
+            "to_three_places": round_exact(F.col("mean_index"), windows.MEAN_PLACES),
+            "to_four_places": round_exact(F.col("mean_index"), windows.CORRELATION_PLACES),
+        }
+    )
 
 
 def weather_window_agg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +191,16 @@ def batch_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that get a folder, with the rows written to it. All others are skipped."""
-    folders = batch_json_sink(spark, data_dir).groupBy("batch_id")
-    return folders.agg(F.count("*").alias("rows_written"))
+    """Every logged batch, whether the main job gives it a folder, and the rows in that folder."""
+    output_path = new_scratch(spark, "output")
+    write_batches(_readings(spark, data_dir), output_path)
+    folders = batch_folders(spark, output_path).withColumn("has_folder", F.lit(True))
+    rows = read_results(spark, output_path).groupBy("batch_id").agg(
+        F.count("*").alias("rows_written")
+    )
+    logged = Tables(spark, data_dir).messages.select("batch_id").distinct()
+    found = logged.join(folders, "batch_id", "left").join(rows, "batch_id", "left")
+    return found.fillna({"has_folder": False, "rows_written": 0})
 
 
 def micro_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustvane.operators.history import sensor_districts
 from dustvane.sources.tables import Tables
-from dustvane.streaming import alerts, districts, network, sensors
-from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
+from dustvane.streaming import alerts, districts, network, running, sensors
+from dustvane.streaming.replay import Replay, in_arrival_order
 
 
 def _as_received(replay: Replay, readings: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def stream_windows_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every batch, the correlation over all windows so far."""
-    tables, replay = Tables(spark, data_dir), Replay(spark)
-    messages = replay.stream(tables.payloads, in_batch_order(tables.messages))
-    replay.play(lambda run: network.start_running_correlation(messages, replay.output_path, run))
-    return network.read_running_correlation(spark, replay.output_path)
+    replay = Replay(spark)
+    messages = replay.stream_batches(Tables(spark, data_dir).payloads)
+    replay.play(lambda run: running.start_running_correlation(messages, replay.output_path, run))
+    return running.read_running_correlation(spark, replay.output_path)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Folder bookkeeping on whichever file system a path names: local, HDFS or an object store."""
 
 import re
+import uuid
+from collections.abc import Callable
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_HALF_WRITTEN = ("ChecksumException", "EOFException")
+
 
 class FileStore:
     """The file system that holds ``path``, reached with the session's Hadoop settings."""
@@ -17,9 +23,10 @@ class FileStore:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
-    def uri(self, path: str) -> str:
+    def uri(self, path: str, ascii_only: bool = True) -> str:
         """The path in full, with its scheme, so that it means the same on every machine."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.toASCIIString() if ascii_only else uri.toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -36,6 +43,10 @@ class FileStore:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -54,12 +65,24 @@ class FileStore:
             stream.close()
 
     def read_text(self, path: str) -> str:
-        """The content of one small UTF-8 file."""
-        stream = self._system.open(self._path(path))
+        """The content of one small UTF-8 file. A half-written one may raise ``EOFError``."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            with closing(self._system.open(self._path(path))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _HALF_WRITTEN:
+                raise EOFError(path) from error
+            raise
+
+    def remembered(self, path: str, first_value: Callable[[], str]) -> str:
+        """The text of a small file that is written, in one step, when it is first asked for."""
+        if not self.exists(path):
+            draft = f"{path}-{uuid.uuid4().hex}"
+            self.write_text(draft, first_value())
+            self.rename(draft, path)
+        return self.read_text(path)
 
     def discard_own(self, folder: str) -> None:
         """Remove a folder that the caller made itself during this run."""

@@ -1,21 +1,49 @@
 """JSON-lines files as sensor gateways write them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustvane.sources.files import FileStore
-from dustvane.sources.scratch import new_scratch
+from dustvane.sources.scratch import materialize, new_scratch
 
 
-def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """``file_path`` and ``line_text`` of every line in a UTF-8 file, a folder tree or a glob.
+def read_lines(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
+    """``file_path`` and ``line_text`` of every line in UTF-8 files, folder trees or globs.
 
-    Only files that match ``names`` are read. A missing path raises ``FileNotFoundError``.
+    ``split`` is the byte at which the line's task began to read its file. Only files that match
+    ``names`` are read. A missing path raises ``FileNotFoundError``.
     """
-    if not FileStore(spark, path).matches(path):
-        raise FileNotFoundError(f"no input at {path}")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
+    for path in paths:
+        if not FileStore(spark, path).matches(path):
+            raise FileNotFoundError(f"no input at {path}")
+    lines = spark.read.text(
+        list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names
+    )
+    return lines.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split", "value AS line_text"
+    )
+
+
+def numbered_lines(lines: DataFrame, wanted_text: Column) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of the lines whose ``wanted_text`` isn't null.
+
+    ``lines`` must come from :func:`read_lines` without a filter or shuffle. Each split of a file
+    counts its own lines, so a large file is numbered by many tasks and only the wanted lines move.
+    """
+    split = ["file_path", "split"]
+    counted = materialize(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*split, wanted_text.alias("text"), F.when(wanted_text.isNotNull(), F.col("place")))
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .select(*split, "text", "first_place", "lines")
+    )
+    splits = counted.groupBy(*split).agg(
+        F.min("first_place").alias("origin"), F.sum("lines").alias("size")
+    )
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
+    located = counted.dropna(subset="text").join(splits.withColumn("before", before), split)
+    line_no = "before + first_place - origin + 1 AS line_no"
+    return located.selectExpr("file_path AS file_name", line_no, "text AS line_text")
 
 
 def export_lines(lines: DataFrame, *subfolders: str) -> str:

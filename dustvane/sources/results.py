@@ -1,14 +1,15 @@
 """The main job's output: one folder of JSON lines per batch, ``<root>/batch_<id>/part-*``."""
 
 import logging
+import uuid
 from collections.abc import Mapping
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dustvane.feeds import SINGLE_NODE, ExecutionMode
-from dustvane.operators.execution import empty_frame
+from dustvane.operators.execution import empty_frame, literal_frame
 from dustvane.operators.records import (
     DATA_FILE_PREFIX,
     RECORD_TYPES,
@@ -21,37 +22,87 @@ from dustvane.sources.json_lines import export_lines, read_lines
 
 log = logging.getLogger(__name__)
 
+_FOLDER_PREFIX = "batch_"
 
-def _batch_folder(output_root: str, batch_id: int) -> str:
-    return f"{output_root}/batch_{batch_id}"
 
+class Written(NamedTuple):
+    """The batches that got a folder, in ascending order, and their rows taken together."""
 
-def write_batch_folder(rows: DataFrame, output_root: str, batch_id: int) -> None:
-    """Write a batch's rows, replacing what an earlier attempt at the same batch left."""
-    to_json_lines(rows).write.mode("overwrite").text(_batch_folder(output_root, batch_id))
+    batch_ids: list[int]
+    rows: int
 
 
-def empty_batch_folder(spark: SparkSession, output_root: str, batch_id: int) -> None:
-    """Replace an earlier run's rows of a batch by none. No folder is made if there isn't one."""
-    if FileStore(spark, output_root).exists(_batch_folder(output_root, batch_id)):
-        write_batch_folder(empty_frame(spark, "batch_id bigint"), output_root, batch_id)
+def write_batch_folders(rows: DataFrame, output_root: str) -> Written:
+    """Write each ``batch_id`` to its folder, replacing what an earlier attempt at it left.
+
+    One job writes all batches to a hidden folder, from which each is moved into place.
+    """
+    spark, counted = rows.sparkSession, Observation()
+    store, pending = FileStore(spark, output_root), f"{output_root}/_pending-{uuid.uuid4().hex}"
+    try:
+        lines = to_json_lines(rows, keep=["batch_id"]).observe(counted, F.count("*").alias("rows"))
+        lines.write.partitionBy("batch_id").text(pending)
+        batch_ids = sorted(int(name.removeprefix("batch_id=")) for name in store.names_in(pending))
+        for batch_id in batch_ids:
+            staged = f"{pending}/batch_id={batch_id}"
+            target = f"{output_root}/{_FOLDER_PREFIX}{batch_id}"
+            if empty_batch_folder(spark, output_root, batch_id):
+                for name in store.names_in(staged):
+                    store.rename(f"{staged}/{name}", f"{target}/{name}")
+            else:
+                store.rename(staged, target)
+    finally:
+        store.discard_own(pending)
+    return Written(batch_ids, counted.get["rows"] if batch_ids else 0)
+
+
+def empty_batch_folder(spark: SparkSession, output_root: str, batch_id: int) -> bool:
+    """Overwrite a batch's earlier rows with none; say whether it had a folder. None is made."""
+    folder = f"{output_root}/{_FOLDER_PREFIX}{batch_id}"
+    if not FileStore(spark, folder).exists(folder):
+        return False
+    nothing = empty_frame(spark, "batch_id bigint, line_text string").write.partitionBy("batch_id")
+    nothing.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    return True
+
+
+def batch_folders(spark: SparkSession, output_root: str) -> DataFrame:
+    """The ``batch_id`` of each folder of a run, whether or not it holds any rows."""
+    names = FileStore(spark, output_root).names_in(output_root)
+    return literal_frame(
+        spark, "batch_id bigint", [[int(name.removeprefix(_FOLDER_PREFIX))] for name in names]
+    )
 
 
 def read_result_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The lines of the data files at any depth under each run's folder.
+    """The lines of the data files at any depth under each run's folder, in one scan.
 
     ``folders`` maps the name that a run gets in ``output_root`` to its folder. A folder that
     doesn't exist is a run that wrote nothing.
     """
-    runs = [empty_frame(spark, "output_root string, file_path string, line_text string")]
+    prefixes = {}
     for name, folder in folders.items():
-        try:
-            lines = read_lines(spark, literal_path(folder), f"{DATA_FILE_PREFIX}*")
-        except FileNotFoundError:
-            log.warning("Run %s has no output folder", name)
+        store = FileStore(spark, folder)
+        if store.exists(folder):
+            prefixes[name] = store.uri(folder, ascii_only=False).replace(":///", ":/") + "/"
         else:
-            runs.append(lines.withColumn("output_root", F.lit(name)))
-    return reduce(DataFrame.unionByName, runs)
+            log.warning("Run %s has no output folder", name)
+    if not prefixes:
+        return empty_frame(spark, "output_root string, file_path string, line_text string")
+
+    outermost = {
+        prefix: literal_path(folders[name])
+        for name, prefix in prefixes.items()
+        if not prefix[:-1].startswith(tuple(prefixes.values()))
+    }
+    lines = read_lines(spark, *outermost.values(), names=f"{DATA_FILE_PREFIX}*")
+    lines = lines.withColumn("uri", F.replace("file_path", F.lit(":///"), F.lit(":/")))
+    runs = F.array(
+        *[F.when(F.col("uri").startswith(prefix), name) for name, prefix in prefixes.items()]
+    )
+    return lines.select(
+        F.explode(F.array_compact(runs)).alias("output_root"), "file_path", "line_text"
+    )
 
 
 def read_results(

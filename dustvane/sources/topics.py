@@ -1,5 +1,6 @@
 """Where messages are published and consumed: Kafka topics, or a folder that stands in for them."""
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from dustvane.feeds import FEEDS
 from dustvane.sources.files import FileStore
 
 MESSAGE_SCHEMA = "topic string, msg_key binary, msg_value binary, arrived_at timestamp"
+EARLIEST, LATEST = "earliest", "latest"
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -19,21 +21,28 @@ class KafkaTopics:
 
     bootstrap_servers: str
 
-    def read_options(self, min_partitions: int) -> dict[str, str]:
-        """A fresh checkpoint starts at the latest offsets; an existing one resumes."""
+    def read_options(self, min_partitions: int, start: str = LATEST) -> dict[str, str]:
+        """A fresh checkpoint begins at ``start``; an existing one resumes."""
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(feed.topic for feed in FEEDS),
-            "startingOffsets": "latest",
+            "startingOffsets": start,
             "minPartitions": str(min_partitions),
         }
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Both topics as one stream. A busy topic partition is divided among all cores."""
-        options = self.read_options(spark.sparkContext.defaultParallelism)
+    def subscribe(
+        self,
+        spark: SparkSession,
+        checkpoint_path: str,
+        start: str = LATEST,
+        partitions: int | None = None,
+    ) -> DataFrame:
+        """Both topics as one stream, divided among ``partitions`` tasks or else among all cores."""
+        options = self.read_options(partitions or spark.sparkContext.defaultParallelism, start)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> None:
+        """Send the messages. A broker can't tell that a delivery was made before."""
         writer = to_kafka_records(messages).write.format("kafka").mode("append")
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).save()
 
@@ -49,16 +58,49 @@ class MessageFolder:
         FileStore(spark, self.path).make_folder(self.path)
         return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def subscribe(
+        self,
+        spark: SparkSession,
+        checkpoint_path: str,
+        start: str = LATEST,
+        partitions: int | None = None,
+    ) -> DataFrame:
+        """The stream of one job, divided among ``partitions`` tasks or else by its files.
+
+        With a fresh checkpoint, ``LATEST`` leaves out all that has arrived so far. That point is
+        kept in the checkpoint, so a restart misses nothing that came while the job was stopped.
+        """
+        messages = self.stream(spark)
+
+        def backlog_end() -> str:
+            newest = self.read(spark).agg(F.unix_micros(F.max("arrived_at")))
+            return json.dumps(newest.first()[0] if start == LATEST else None)
+
+        store = FileStore(spark, checkpoint_path)
+        micros = json.loads(store.remembered(f"{checkpoint_path}/_backlog_end", backlog_end))
+        if micros is not None:
+            messages = messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(micros)))
+        return messages.repartition(partitions) if partitions else messages
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are in the folder now."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Each call writes a subfolder of its own, so publishers can run at the same time."""
+    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> None:
+        """Add the messages in one step, unless a delivery with the same id was made before.
+
+        Each delivery is a subfolder of its own, so publishers can run at the same time.
+        """
+        store, unique = FileStore(messages.sparkSession, self.path), uuid.uuid4().hex
+        pending = f"{self.path}/_pending-{unique}"
+        delivered = f"{self.path}/{delivery_id or unique}"
+        if store.exists(delivered):
+            return
         stamped = messages.select(
             "topic", "msg_key", "msg_value", F.current_timestamp().alias("arrived_at")
         )
-        stamped.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+        stamped.write.parquet(pending)
+        store.rename(pending, delivered)
 
 
 MessageChannel = KafkaTopics | MessageFolder

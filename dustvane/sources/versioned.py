@@ -1,32 +1,55 @@
-"""A Parquet table that takes upserts atomically and at most once.
+"""A Parquet table that takes upserts and appends atomically and at most once.
 
-Each change writes the partitions it touches, and only those, to a new version folder::
+Each change writes only the rows that it adds or revises, to a folder of its own::
 
-    <table>/<version number>-<change id>/part=<partition>/*.parquet
+    <table>/<version>-<random>/part=<partition>/*.parquet
 
-The folder appears by a single rename, so a change that stops halfway leaves the table as it was.
-The table's content is the newest copy of each partition, and the folder names are the record of
-which changes it holds. As with a streaming checkpoint, there is one writer at a time, on a file
-system that renames folders atomically.
+A small manifest names the folders that make up each partition and records which changes the table
+holds, so opening it lists nothing. The manifest is written last, and to two files in turn. A change
+that stops halfway thus leaves the table as it was. There is one writer at a time.
 """
 
-import re
+import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustvane.operators.execution import empty_frame
+from dustvane.operators.execution import cached, empty_frame
 from dustvane.sources.files import FileStore, literal_path
 
+# A change is the number of a micro-batch, which must rise, or a name. ``None`` is never recorded.
+Change = int | str | None
+# Reduces rows to one for each key, with the same columns. It may be applied to its own results.
+Combine = Callable[[DataFrame], DataFrame]
+
+FAN_IN = 8
+# Appended rows are gathered into larger folders until one has this size.
+_FULL_BYTES = 2**30
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """Each folder of a partition has a tier: how often its rows were compacted, or -1 if full."""
+
+    version: int = 0
+    last_batch: int = -1
+    names: list[str] = field(default_factory=list)
+    partitions: dict[str, dict[str, int]] = field(default_factory=dict)
+    summary: dict = field(default_factory=dict)
+
+    @property
+    def folders(self) -> set[str]:
+        return {folder for tiers in self.partitions.values() for folder in tiers}
+
 
 class VersionedTable:
     """The table at ``path`` as of now, plus the changes made through this object.
 
-    A replaced copy of a partition stays for ``grace_versions`` more changes, for readers that are
-    still using it.
+    A replaced folder stays for ``grace_versions`` more changes, for readers that still use it.
     """
 
     def __init__(
@@ -37,84 +60,149 @@ class VersionedTable:
         self._schema = schema
         self._grace_versions = grace_versions
         self._store = FileStore(spark, path)
-        self._changes: list[str] = []
-        self._newest: dict[str, str] = {}
+        self._manifest = max(map(self._read_manifest, (0, 1)), key=lambda found: found.version)
         self._written_here: set[str] = set()
-        self._replaced: deque[list[str]] = deque()
-        for version in self._store.names_in(path):
-            self._adopt(version)
+        self._replaced: deque[set[str]] = deque()
 
     @property
     def changes(self) -> tuple[str, ...]:
-        """The ids of the changes applied so far, oldest first."""
-        return tuple(self._changes)
+        """The named changes applied so far, oldest first."""
+        return tuple(self._manifest.names)
+
+    @property
+    def summary(self) -> dict:
+        """The few values that were last stored together with a change."""
+        return self._manifest.summary
+
+    def holds(self, change: Change) -> bool:
+        if isinstance(change, int):
+            return change <= self._manifest.last_batch
+        return change in self._manifest.names
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        wanted = self._newest if partitions is None else partitions
-        folders = [self._newest[name] for name in wanted if name in self._newest]
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+        known = self._manifest.partitions
+        wanted = known if partitions is None else partitions
+        return self._rows_in([folder for name in wanted for folder in known.get(name, ())])
 
-    def merge(
-        self,
-        change_id: str,
-        rows: DataFrame,
-        partition: Column | None,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> bool:
-        """Fold ``rows`` into the table, unless it holds this change already; say whether it did.
+    def merge(self, change: Change, rows: DataFrame, partition: Column, combine: Combine) -> bool:
+        """Fold ``rows`` into their partitions, unless the table holds this change; say if it did.
 
-        ``combine`` reduces stored and new rows, which have the same columns, to one row per key.
-        ``partition`` must follow from the key and have few values, such as dates; ``rows`` are read
-        an extra time to find them. Without it, the table is rewritten as a whole.
+        ``partition`` must follow from the key and have few values, such as dates.
         """
-        if change_id in self._changes:
+        if self.holds(change):
             return False
-        if partition is None:
-            return self.replace(change_id, combine(self.read().unionByName(rows)), F.lit("all"))
-        touched = [name for (name,) in rows.select(partition.cast("string")).distinct().collect()]
-        return self.replace(change_id, combine(self.read(touched).unionByName(rows)), partition)
-
-    def append(self, change_id: str, rows: DataFrame) -> bool:
-        """Add ``rows`` as a partition of their own, unless the table holds this change already."""
-        return self.replace(change_id, rows, F.lit(change_id))
+        with cached(combine(rows)) as news:
+            touched = [
+                name for (name,) in news.select(partition.cast("string")).distinct().collect()
+            ]
+            return self.write(
+                change, combine(self.read(touched).unionByName(news)), partition, touched
+            )
+
+    def append(self, change: Change, rows: DataFrame, combine: Combine | None = None) -> bool:
+        """Add ``rows``, unless the table holds this change; say whether it did.
+
+        If rows revise earlier ones, ``combine`` drops the outdated ones whenever folders are
+        compacted, and readers apply it to what is left.
+        """
+        return self.write(change, rows, F.lit("all"), combine=combine)
 
-    def replace(
-        self, change_id: str, rows: DataFrame, partition: Column, emptied: Collection[str] = ()
+    def write(
+        self,
+        change: Change,
+        rows: DataFrame,
+        partition: Column,
+        emptied: Collection[str] = (),
+        combine: Combine | None = None,
+        summary: dict | None = None,
     ) -> bool:
-        """Make ``rows`` the content of their partitions, unless this change was applied before.
+        """Empty some partitions and add ``rows`` to theirs, in one step and at most once.
 
-        Partitions in ``emptied`` lose their old rows even if they get no new ones. Partition names
-        and change ids consist of letters, digits and hyphens.
+        Partition names consist of letters, digits and hyphens.
         """
-        if not re.fullmatch(r"[A-Za-z0-9-]+", change_id):
-            raise ValueError(f"unusable change id: {change_id!r}")
-        if change_id in self._changes:
+        if self.holds(change):
             return False
-        pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-        rows.withColumn("part", partition.cast("string")).write.partitionBy("part").parquet(pending)
-        for name in emptied:
-            self._store.make_folder(f"{pending}/part={name}")
-        version = f"{len(self._changes):012d}-{change_id}"
-        self._store.rename(pending, f"{self._path}/{version}")
-
-        before = set(self._newest.values())
-        self._adopt(version)
-        self._retire(before, set(self._newest.values()))
+        before = self._manifest
+        partitions = {
+            name: tiers for name, tiers in before.partitions.items() if name not in emptied
+        }
+        for name, folder in self._store_rows(rows, partition).items():
+            partitions[name] = self._compacted(
+                name, partitions.get(name, {}) | {folder: 0}, combine
+            )
+        after = replace(
+            before,
+            version=before.version + 1,
+            last_batch=change if isinstance(change, int) else before.last_batch,
+            names=[*before.names, change] if isinstance(change, str) else before.names,
+            partitions=partitions,
+            summary=summary or before.summary,
+        )
+        self._store.write_text(self._manifest_path(after.version), json.dumps(asdict(after)))
+        self._manifest = after
+        self._retire()
         return True
 
-    def _adopt(self, version: str) -> None:
-        self._changes.append(version.partition("-")[2])
-        for folder in self._store.names_in(f"{self._path}/{version}"):
-            self._newest[folder.removeprefix("part=")] = f"{self._path}/{version}/{folder}"
-
-    def _retire(self, before: set[str], after: set[str]) -> None:
+    def unused_folders(self) -> list[str]:
+        """What earlier runs and failed changes left. It may be deleted while no job writes."""
+        versions = self._store.names_in(self._path)
+        found = {
+            f"{top}/{part}"
+            for top in versions
+            for part in self._store.names_in(f"{self._path}/{top}")
+        }
+        return [f"{self._path}/{folder}" for folder in sorted(found - self._manifest.folders)]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/_manifest-{version % 2}.json"
+
+    def _read_manifest(self, slot: int) -> _Manifest:
+        try:
+            return _Manifest(**json.loads(self._store.read_text(self._manifest_path(slot))))
+        except (FileNotFoundError, EOFError, json.JSONDecodeError):
+            return _Manifest()
+
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        paths = [literal_path(f"{self._path}/{folder}") for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _store_rows(self, rows: DataFrame, partition: Column) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return the folder of each partition."""
+        top = f"{self._manifest.version + 1:012d}-{uuid.uuid4().hex[:12]}"
+        labelled = rows.withColumn("part", partition.cast("string"))
+        labelled.write.partitionBy("part").parquet(f"{self._path}/{top}")
+        parts = self._store.names_in(f"{self._path}/{top}")
+        if not parts:
+            self._store.discard_own(f"{self._path}/{top}")
+        self._written_here.update(f"{top}/{part}" for part in parts)
+        return {part.removeprefix("part="): f"{top}/{part}" for part in parts}
+
+    def _compacted(
+        self, name: str, tiers: dict[str, int], combine: Combine | None
+    ) -> dict[str, int]:
+        """Gather every ``FAN_IN`` folders of one tier into one of the next.
+
+        Both the folders to read and the times that a row is copied then grow only with the
+        logarithm of the number of changes.
+        """
+        tier = 0
+        while len(due := [folder for folder in tiers if tiers[folder] == tier]) >= FAN_IN:
+            rows = combine(self._rows_in(due)) if combine else self._rows_in(due)
+            tiers, tier = {folder: tiers[folder] for folder in tiers if folder not in due}, tier + 1
+            for folder in self._store_rows(rows, F.lit(name)).values():
+                full = not combine and self._store.size_of(f"{self._path}/{folder}") >= _FULL_BYTES
+                tiers[folder] = -1 if full else tier
+        return tiers
+
+    def _retire(self) -> None:
         """Keep a long-running writer from piling up copies; it drops only those it wrote itself."""
-        self._replaced.append(sorted((before - after) & self._written_here))
-        self._written_here = (self._written_here & after) | (after - before)
+        self._replaced.append(self._written_here - self._manifest.folders)
+        self._written_here -= self._replaced[-1]
         if len(self._replaced) > self._grace_versions:
             for folder in self._replaced.popleft():
-                self._store.discard_own(folder)
+                top = f"{self._path}/{folder.partition('/')[0]}"
+                is_last = len(self._store.names_in(top)) == 1
+                self._store.discard_own(top if is_last else f"{self._path}/{folder}")

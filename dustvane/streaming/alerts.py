@@ -20,7 +20,7 @@ from dustvane.streaming.run import StreamRun
 _SCHEMA = (
     "sensor_id string, raised_at timestamp, cleared_at timestamp, points bigint, peak_pm2_5 double"
 )
-_OPEN = "open"
+_OPEN, _CLEARED = "open", "cleared"
 
 
 def find_alerts(points: DataFrame, open_alerts: DataFrame) -> DataFrame:
@@ -68,17 +68,16 @@ def start_unhealthy_alerts(pm: DataFrame, table_path: str, run: StreamRun) -> St
     table = VersionedTable(pm.sparkSession, table_path, _SCHEMA)
 
     def update(points: DataFrame, micro_batch: int) -> None:
-        change = f"batch-{micro_batch}"
         with cached(points):
             # Counting runs the whole micro-batch, which must happen for its state to be saved.
-            if points.count() == 0 or change in table.changes:
+            if points.count() == 0 or table.holds(micro_batch):
                 return
             alerts = find_alerts(points, table.read([_OPEN]))
-            partition = F.when(F.col("cleared_at").isNull(), _OPEN).otherwise(change)
-            table.replace(change, alerts, partition, emptied=[_OPEN])
+            partition = F.when(F.col("cleared_at").isNull(), _OPEN).otherwise(_CLEARED)
+            table.write(micro_batch, alerts, partition, emptied=[_OPEN])
 
     points = run.live(pm, PM).groupBy("sensor_id", "event_time").agg(F.max("pm2_5").alias("pm2_5"))
-    return run.writer(points).outputMode("append").foreachBatch(update).start()
+    return run.writer(points, table_path).outputMode("append").foreachBatch(update).start()
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,56 +1,42 @@
 """The main job: per micro-batch, average both feeds by window and correlate them."""
 
 import logging
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dustvane.feeds import MEASURES, SINGLE_NODE, ExecutionMode
-from dustvane.operators.execution import cached, concurrently
 from dustvane.operators.messages import accepted_readings
-from dustvane.operators.windows import (
-    CORRELATION,
-    WINDOW_SECONDS,
-    aligned_windows,
-    correlate_windows,
-    stamp_mode,
-)
-from dustvane.sources.results import write_batch_folder
+from dustvane.operators.windows import WINDOW_SECONDS, correlated_batches
+from dustvane.session import scoped_settings, shuffle_width
+from dustvane.sources.results import Written, write_batch_folders
+from dustvane.streaming.replay import Replay
 from dustvane.streaming.run import StreamRun, logged_batch_id
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_FILE = 500_000
-
 
 def write_batches(
     readings: DataFrame,
     output_path: str,
     mode: ExecutionMode = SINGLE_NODE,
     window_seconds: int = WINDOW_SECONDS,
-) -> dict[int, int]:
-    """Write the folder of each ``batch_id`` in one micro-batch's readings; return its row count.
+) -> Written:
+    """Write the folder of each ``batch_id`` among the readings, all in one Spark job.
 
     A batch in which no window holds both feeds gets no folder. Writing a batch again replaces its
-    folder, so a batch that is redone after a failure leaves one copy.
+    folder, so a batch that is redone after a failure leaves one copy. A mode's partitions are the
+    number of tasks that add up the windows, as well as the number of files.
     """
-    with cached(aligned_windows(readings, ["batch_id"], window_seconds)) as aligned:
-
-        def write(batch: Row) -> None:
-            rows = (
-                aligned.where(F.col("batch_id") == batch.batch_id)
-                .withColumn(CORRELATION, F.lit(batch[CORRELATION]).cast("double"))
-                .coalesce(math.ceil(batch.windows / _ROWS_PER_FILE))
-            )
-            write_batch_folder(stamp_mode(rows, mode), output_path, batch.batch_id)
-            log.info("Batch %d: %d windows written", batch.batch_id, batch.windows)
-
-        batches = sorted(correlate_windows(aligned, ["batch_id"]).collect())
-        concurrently(readings.sparkSession, write, batches)
-    return {batch.batch_id: batch.windows for batch in batches}
+    spark = readings.sparkSession
+    # The plan has no join and no skew, so adaptive execution would only cost a job per stage.
+    settings = {
+        "spark.sql.shuffle.partitions": str(mode.partitions or shuffle_width(spark)),
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with scoped_settings(spark, settings):
+        return write_batch_folders(correlated_batches(readings, mode, window_seconds), output_path)
 
 
 def start_window_correlation(
@@ -59,24 +45,34 @@ def start_window_correlation(
     run: StreamRun,
     mode: ExecutionMode = SINGLE_NODE,
     window_seconds: int = WINDOW_SECONDS,
-    after_write: Callable[[dict[int, int]], None] | None = None,
+    after_write: Callable[[list[int]], None] | None = None,
 ) -> StreamingQuery:
-    """Start the main job on a stream of messages.
+    """Start the main job on a stream of messages. It refuses the output of another run.
 
     It keeps no state: a late reading counts in the batch that brings it, so a window can recur.
     Messages of a replayed log keep their ``batch_id``; live ones take that of their micro-batch.
-    ``after_write`` gets the row counts of a micro-batch before Spark records it as done.
+    ``after_write`` gets the ids of the written batches before Spark records them as done.
     """
 
     def process(readings: DataFrame, micro_batch: int) -> None:
         numbered = readings.fillna({"batch_id": micro_batch})
         written = write_batches(numbered, output_path, mode, window_seconds)
-        if not written:
+        if written.batch_ids:
+            names = ", ".join(map(str, written.batch_ids))
+            log.info("Batch %s: %d windows written", names, written.rows)
+        else:
             log.info("Micro-batch %d: no window holds both feeds, nothing written", micro_batch)
         if after_write:
-            after_write(written)
+            after_write(written.batch_ids)
 
     readings = accepted_readings(messages).select(
         logged_batch_id(messages), "event_time", *MEASURES
     )
-    return run.writer(readings).foreachBatch(process).start()
+    return run.writer(readings, output_path).foreachBatch(process).start()
+
+
+def replay_log(message_log: DataFrame, output_path: str, mode: ExecutionMode = SINGLE_NODE) -> None:
+    """Run the main job over a stored log, with one trigger for each logged batch."""
+    replay = Replay(message_log.sparkSession)
+    messages = replay.stream_batches(message_log)
+    replay.play(lambda run: start_window_correlation(messages, output_path, run, mode))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dustvane.feeds import FEEDS, MEASURES, PM, WEATHER
 from dustvane.functions.environment import air_quality_level
 from dustvane.functions.numeric import settled
-from dustvane.operators.execution import fits_broadcast
 from dustvane.operators.history import feed_counts
 from dustvane.streaming.run import StreamRun
 
@@ -24,17 +23,18 @@ def _district_windows(
 ) -> DataFrame:
     """Named sums and maxima per district and ``window_start``.
 
-    Stateful streams run without adaptive skew handling. So if the register is too large to
-    broadcast, readings are first reduced to one row per sensor and step.
+    Stateful streams run without adaptive skew handling. So readings are first reduced to one
+    row per sensor and step, and a hot sensor weighs no more in the join than any other.
     """
     combine = [F.sum(name).alias(name) for name in sums]
     combine += [F.max(name).alias(name) for name in maxima]
     rows = readings.withColumns({**sums, **maxima})
-    if not fits_broadcast(districts):
-        steps = rows.groupBy("sensor_id", F.window("event_time", step)).agg(*combine)
-        rows = steps.withColumn("event_time", F.window_time("window")).drop("window")
     return (
-        rows.join(districts, "sensor_id")
+        rows.groupBy("sensor_id", F.window("event_time", step))
+        .agg(*combine)
+        .withColumn("event_time", F.window_time("window"))
+        .drop("window")
+        .join(districts, "sensor_id")
         .groupBy("district", F.window("event_time", length, step))
         .agg(*combine)
         .withColumn("window_start", F.col("window.start"))

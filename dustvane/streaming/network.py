@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dustvane.feeds import MEASURES
 from dustvane.functions.utc import MINUTE, floor_time, seconds_between, utc_date
 from dustvane.operators import windows
-from dustvane.operators.execution import cached
 from dustvane.operators.messages import accepted_readings, inspect_messages, is_accepted
 from dustvane.sources.versioned import VersionedTable
-from dustvane.streaming.run import StreamRun, logged_batch_id
+from dustvane.streaming.run import StreamRun
 
 GRACE_SECONDS = 60
 
@@ -20,7 +19,6 @@ _HEALTH_SCHEMA = (
     "topic string, minute_start timestamp, messages bigint, payload_bytes bigint, "
     "keyless bigint, accepted bigint"
 )
-_RUNNING_SCHEMA = "batch_id bigint, readings bigint, aligned_windows bigint, correlation double"
 
 
 def start_merged_windows(messages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -33,11 +31,10 @@ def start_merged_windows(messages: DataFrame, table_path: str, run: StreamRun) -
     day = utc_date(F.col("window_start"))
 
     def upsert(readings: DataFrame, micro_batch: int) -> None:
-        with cached(windows.window_totals(readings)) as changes:
-            table.merge(f"batch-{micro_batch}", changes, day, windows.merge_totals)
+        table.merge(micro_batch, windows.window_totals(readings), day, windows.merge_totals)
 
     readings = accepted_readings(messages).select(*_READING)
-    return run.writer(readings).foreachBatch(upsert).start()
+    return run.writer(readings, table_path).foreachBatch(upsert).start()
 
 
 def read_merged_windows(spark: SparkSession, table_path: str) -> DataFrame:
@@ -70,37 +67,6 @@ def start_windows_with_grace(
     return [run.part(name).append_to(tables[name], f"{output_path}/{name}") for name in tables]
 
 
-def start_running_correlation(
-    messages: DataFrame, output_path: str, run: StreamRun
-) -> StreamingQuery:
-    """After every batch, append the correlation over all windows so far.
-
-    Under ``output_path``, ``correlations`` has one row per batch and ``totals`` one per window.
-    Rejected messages share a row without a window, so that even a batch without readings is
-    reported.
-    """
-    spark = messages.sparkSession
-    totals = VersionedTable(spark, f"{output_path}/totals", windows.TOTALS_SCHEMA)
-    correlations = VersionedTable(spark, f"{output_path}/correlations", _RUNNING_SCHEMA)
-
-    def update(readings: DataFrame, micro_batch: int) -> None:
-        change = f"batch-{micro_batch}"
-        numbered = readings.fillna({"batch_id": micro_batch})
-        with cached(windows.window_totals(numbered, ["batch_id"])) as batches:
-            # The totals are updated last, so a redone batch never finds itself already in them.
-            correlations.append(change, windows.running_correlation(totals.read(), batches))
-            totals.merge(change, batches.drop("batch_id"), None, windows.merge_totals)
-
-    accepted = [F.when(is_accepted(), F.col(name)).alias(name) for name in _READING]
-    readings = inspect_messages(messages).select(logged_batch_id(messages), *accepted)
-    return run.writer(readings).foreachBatch(update).start()
-
-
-def read_running_correlation(spark: SparkSession, output_path: str) -> DataFrame:
-    """One row for each batch so far."""
-    return VersionedTable(spark, f"{output_path}/correlations", _RUNNING_SCHEMA).read()
-
-
 def start_feed_health(messages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep volume and acceptance counts per topic and minute of arrival current."""
     table = VersionedTable(messages.sparkSession, table_path, _HEALTH_SCHEMA)
@@ -119,10 +85,9 @@ def start_feed_health(messages: DataFrame, table_path: str, run: StreamRun) -> S
         return counts.groupBy("topic", "minute_start").agg(*sums)
 
     def upsert(counts: DataFrame, micro_batch: int) -> None:
-        with cached(add_up(counts)) as changes:
-            table.merge(f"batch-{micro_batch}", changes, day, add_up)
+        table.merge(micro_batch, counts, day, add_up)
 
-    return run.writer(single_counts).foreachBatch(upsert).start()
+    return run.writer(single_counts, table_path).foreachBatch(upsert).start()
 
 
 def read_feed_health(spark: SparkSession, table_path: str) -> DataFrame:

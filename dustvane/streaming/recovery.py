@@ -23,7 +23,7 @@ def rehearse_recovery(replay: Replay, messages: DataFrame, stop_at: int) -> list
     writes: list[int] = []
     interrupted: list[int] = []
 
-    def record_or_interrupt(written: dict[int, int]) -> None:
+    def record_or_interrupt(written: list[int]) -> None:
         writes.extend(written)
         if not interrupted and any(batch_id >= stop_at for batch_id in written):
             interrupted.extend(written)

@@ -17,10 +17,7 @@ from dustvane.sources.scratch import new_scratch
 from dustvane.streaming.run import StreamRun, as_queries
 
 DELIVERIES = 3
-DELIVERY_ROWS = 1_000_000
 
-# A log that fills more deliveries than this is simply delivered batch by batch.
-_MAX_CUTS = 100
 # Small row groups let several tasks share one staged file.
 _ROW_GROUP_BYTES = 2 * 2**20
 # Hadoop's default way of renaming local files starts a process for each; this one doesn't.
@@ -38,36 +35,7 @@ def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
     if not shares:
         return F.lit(0)
     cuts = rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
-    return _cuts_passed(instant, cuts)
-
-
-def in_batch_order(rows: DataFrame, delivery_rows: int = DELIVERY_ROWS) -> Column:
-    """A delivery number that rises with ``batch_id`` and never divides a batch.
-
-    A large batch is delivered alone. Small ones travel together, up to about ``delivery_rows`` and
-    a third of the log, so that a log of many short batches doesn't cost a trigger for each.
-    """
-    sizes = sorted(rows.groupBy("batch_id").count().collect())
-    enough = min(delivery_rows, sum(size for _, size in sizes) / DELIVERIES)
-    cuts, waiting = [], 0
-    for batch_id, size in sizes:
-        if waiting >= enough or size >= delivery_rows:
-            cuts.append(batch_id)
-            waiting = 0
-        waiting += size
-    return _cuts_passed(F.col("batch_id"), cuts) if len(cuts) <= _MAX_CUTS else F.col("batch_id")
-
-
-def _cuts_passed(value: Column, cuts: Sequence[int]) -> Column:
-    """How many of the ascending cuts are at most ``value``, as a tree of comparisons."""
-
-    def among(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(value < cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
-
-    return among(0, len(cuts))
+    return sum(((instant >= cut).cast("int") for cut in cuts), F.lit(0))
 
 
 class Replay:
@@ -103,6 +71,10 @@ class Replay:
             self._moves.setdefault(number, []).append((f"{staged}/{name}", f"{inbox}/{number}"))
         return self._spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
 
+    def stream_batches(self, message_log: DataFrame) -> DataFrame:
+        """A stream of a log's topics and values in which each logged batch is one micro-batch."""
+        return self.stream(message_log.select("topic", "msg_value", "batch_id"), F.col("batch_id"))
+
     def play(self, start: StartJob, deliveries: int | None = None) -> None:
         """Start the job, make that many deliveries or all that are left, and stop it.
 

@@ -1,21 +1,24 @@
 """What all streaming jobs share: checkpoint, trigger, watermark and the end of input."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dustvane.feeds import Feed
 from dustvane.functions.utc import HOUR
 from dustvane.operators.history import arrival_delay, identified
+from dustvane.sources.files import FileStore
 
 TRIGGER_INTERVAL = "5 seconds"
 
 # A reading counts as live if it is stored within this many seconds of its own time.
 LIVE_SECONDS = HOUR
 
+_JOB_FILE = "_job_id"
 _END_OF_TIME = "TIMESTAMP '9999-12-30 00:00:00Z'"
 
 
@@ -36,8 +39,18 @@ class StreamRun:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint_path=f"{self.checkpoint_path}/{name}")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer with this run's checkpoint and trigger."""
+    def job_id(self, spark: SparkSession) -> str:
+        """A name that stays the same for as long as the checkpoint exists."""
+        store = FileStore(spark, self.checkpoint_path)
+        return store.remembered(f"{self.checkpoint_path}/{_JOB_FILE}", lambda: uuid.uuid4().hex)
+
+    def writer(self, stream: DataFrame, output_path: str) -> DataStreamWriter:
+        """A writer with this run's checkpoint and trigger, for output that is new or its own.
+
+        Batches are numbered anew under a new checkpoint. In another run's output they would replace
+        that run's batches or be skipped as done, so ``FileExistsError`` is raised instead.
+        """
+        claim_output(stream.sparkSession, output_path, self.job_id(stream.sparkSession))
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint_path)
         if self.trigger_interval is None:
             return writer.trigger(availableNow=True)
@@ -45,7 +58,8 @@ class StreamRun:
 
     def append_to(self, stream: DataFrame, table_path: str) -> StreamingQuery:
         """Start appending each row exactly once to a Parquet table."""
-        return self.writer(stream).outputMode("append").format("parquet").start(table_path)
+        writer = self.writer(stream, table_path).outputMode("append")
+        return writer.format("parquet").start(table_path)
 
     def with_watermark(self, stream: DataFrame, name: str, spread_seconds: int) -> DataFrame:
         """Watermark ``event_time`` so that no row is ever dropped as late.
@@ -71,6 +85,17 @@ class StreamRun:
         return self.with_watermark(live_readings(readings, feed), feed.name, LIVE_SECONDS)
 
 
+def claim_output(spark: SparkSession, output_path: str, job_id: str) -> None:
+    """Mark a new or empty folder as a job's own, and refuse any that is neither that nor marked."""
+    store, mark = FileStore(spark, output_path), f"{output_path}/{_JOB_FILE}"
+    unmarked_content = not store.exists(mark) and store.names_in(output_path)
+    if unmarked_content or store.remembered(mark, lambda: job_id) != job_id:
+        raise FileExistsError(
+            f"{output_path} holds the output of another run; "
+            "resume that run with its own checkpoint, or choose a new output path"
+        )
+
+
 def live_readings(readings: DataFrame, feed: Feed) -> DataFrame:
     """Identified readings that were stored within an hour of their own time."""
     return identified(readings, feed).where(F.abs(arrival_delay()) <= LIVE_SECONDS)

@@ -30,7 +30,7 @@ def start_drop_resends(weather: DataFrame, table_path: str, run: StreamRun) -> S
     table = VersionedTable(weather.sparkSession, table_path, _UNIQUE_SCHEMA)
 
     def append(readings: DataFrame, micro_batch: int) -> None:
-        if not table.append(f"batch-{micro_batch}", readings):
+        if not table.append(micro_batch, readings):
             drain(readings)
 
     new_readings = (
@@ -41,7 +41,7 @@ def start_drop_resends(weather: DataFrame, table_path: str, run: StreamRun) -> S
         .where(F.col("first_batch") == F.col("last_batch"))
         .drop("first_batch", "last_batch")
     )
-    return run.writer(new_readings).outputMode("update").foreachBatch(append).start()
+    return run.writer(new_readings, table_path).outputMode("update").foreachBatch(append).start()
 
 
 def read_unique_readings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -70,26 +70,31 @@ def start_sensor_sessions(
         return run.append_to(sessions, table_path)
 
 
+def _newest(readings: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("event_time", "received_at", *PM.measures)).alias("winner")
+    return readings.groupBy("sensor_id").agg(winner).select("sensor_id", "winner.*")
+
+
 def start_latest_status(pm: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep each particulate sensor's newest live reading, by its own time, in a table."""
-    table = VersionedTable(pm.sparkSession, table_path, _STATUS_SCHEMA)
+    """Keep each particulate sensor's newest live reading, by its own time, in a table.
 
-    def newest(readings: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("event_time", "received_at", *PM.measures)).alias("winner")
-        return readings.groupBy("sensor_id").agg(winner).select("sensor_id", "winner.*")
+    A batch writes one row for each sensor that it heard from. Outdated rows are hidden from readers
+    at once, and dropped when the table is compacted.
+    """
+    table = VersionedTable(pm.sparkSession, table_path, _STATUS_SCHEMA)
 
     def upsert(readings: DataFrame, micro_batch: int) -> None:
-        table.merge(f"batch-{micro_batch}", readings, None, newest)
+        table.append(micro_batch, _newest(readings), _newest)
 
     live = live_readings(pm, PM).select("sensor_id", "event_time", "received_at", *PM.measures)
-    return run.writer(live).foreachBatch(upsert).start()
+    return run.writer(live, table_path).foreachBatch(upsert).start()
 
 
 def read_latest_status(
     spark: SparkSession, table_path: str, stale_seconds: int = STALE_SECONDS
 ) -> DataFrame:
     """Each sensor's newest reading and level, and whether it lags the network's newest reading."""
-    status = VersionedTable(spark, table_path, _STATUS_SCHEMA).read()
+    status = _newest(VersionedTable(spark, table_path, _STATUS_SCHEMA).read())
     network_time = status.select(F.max("event_time")).scalar()
     return status.select(
         "sensor_id",

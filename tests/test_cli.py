@@ -8,7 +8,7 @@ from dustvane.feeds import FEEDS, PM, WEATHER
 from dustvane.jobs.loads import HourlyWeather
 from dustvane.streaming.network import read_feed_health
 from dustvane.streaming.sensors import read_latest_status
-from tests.building import frame, label, payload, reading
+from tests.building import frame, label, message, message_log, payload, reading
 from tests.comparing import assert_rows
 
 
@@ -33,7 +33,8 @@ def test_from_files_to_a_report(tmp_path, capsys):
     stream(tmp_path, "solo", "stream")
     publish(tmp_path, [30, 40])
     stream(tmp_path, "solo", "stream")
-    stream(tmp_path, "cluster", "stream", "--distributed")
+    stream(tmp_path, "cluster", "stream", "--partitions=3")
+    assert len(list(tmp_path.glob("cluster/batch_0/part-*"))) == 3
     report = tmp_path / "reports" / "summary.csv"
     dustvane(
         "report",
@@ -88,7 +89,7 @@ def test_watching_messages(spark, tmp_path):
 def test_a_trigger_without_messages_is_recorded_and_adds_no_rows(tmp_path, job):
     publish(tmp_path, [])
     stream(tmp_path, "table", "watch-messages", job)
-    assert list(tmp_path.glob("table/**/*-batch-0"))
+    assert list(tmp_path.glob("table/**/_manifest-1.json"))
     assert not list(tmp_path.glob("table/**/*.parquet"))
 
 
@@ -114,3 +115,25 @@ def test_a_missing_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         dustvane("publish", "pm", input_path=tmp_path / "absent", sink=tmp_path)
     assert "no input at" in capsys.readouterr().err
+
+
+def test_a_stream_refuses_a_folder_with_other_content(tmp_path, capsys):
+    (tmp_path / "taken" / "batch_0").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="1"):
+        stream(tmp_path, "taken", "stream", "--distributed")
+    assert "output of another run" in capsys.readouterr().err
+
+
+def test_repaired_messages_reach_the_main_job(tmp_path):
+    shouted = [(feed.topic.upper(), *message(feed, 0)[1:]) for feed in FEEDS]
+    message_log(shouted).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    dustvane("quarantine", tables=tmp_path, output_path=tmp_path / "held")
+    dustvane(
+        "repair",
+        quarantine_path=tmp_path / "held",
+        state_path=tmp_path / "state",
+        sink=tmp_path / "topics",
+    )
+    stream(tmp_path, "output", "stream", "--distributed")
+    (part,) = tmp_path.glob("output/batch_0/part-*")
+    assert json.loads(part.read_text())["spark_partitions"] == 4

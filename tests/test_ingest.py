@@ -6,6 +6,7 @@ from dustvane.feeds import PM, WEATHER
 from dustvane.jobs.archive import quarantine
 from dustvane.jobs.publish import publish_files
 from dustvane.operators.messages import inspect_messages, weather_readings
+from dustvane.session import scoped_settings
 from dustvane.sources import topics
 from tests.building import START, at, frame, message_log
 from tests.comparing import assert_rows
@@ -99,6 +100,33 @@ def test_publishing_keys_objects_and_reports_skipped_lines(spark, tmp_path):
     assert_rows(sink.read(spark).select("topic", "msg_key", "msg_value"), expected)
 
 
+def test_skipped_lines_are_stored_with_their_numbers_in_the_whole_file(spark, tmp_path):
+    faults = {
+        2: (" [1] ", "not_object", "expected an object, found a JSON array"),
+        3: ("-Infinity", "not_object", "expected an object, found a JSON number"),
+        150: ('{"a": "cut', "invalid_json", "a string is not closed"),
+        151: ('{"a": "cut', "invalid_json", "a string is not closed"),
+        152: ('{"a": [1', "invalid_json", "the line ends before its brackets are closed"),
+        300: ("{'a': 1}", "invalid_json", "strings need double quotes"),
+        301: ("{}{}", "invalid_json", "text follows a closing bracket"),
+        302: ('1, "value": 2', "invalid_json", "the line does not start with an object"),
+        400: ('{"a": +INF}', "invalid_json", "a name, value or separator is missing or misspelled"),
+    }
+    lines = [
+        faults[number][0] if number in faults else "{}" * (number % 2) for number in range(1, 401)
+    ]
+    files = [tmp_path / f"{name}.json" for name in "ab"]
+    for file in files:
+        file.write_text("\n".join(lines))
+    sink, skipped = topics.MessageFolder(str(tmp_path / "topics")), str(tmp_path / "skipped")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        publish_files(spark, f"{tmp_path}/*.json", PM, sink, skipped_path=skipped)
+    expected = [
+        ("pm", f"file:{file}", number, *fault) for file in files for number, fault in faults.items()
+    ]
+    assert_rows(spark.read.parquet(skipped), expected)
+
+
 def test_publishing_a_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         publish_files(spark, str(tmp_path / "absent"), PM, topics.MessageFolder(str(tmp_path)))

@@ -1,22 +1,23 @@
 import json
 import logging
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from dustvane.feeds import PM, SINGLE_NODE, WEATHER, ExecutionMode
+from dustvane.jobs.benchmark import benchmark_modes
 from dustvane.jobs.publish import correlate_files
 from dustvane.operators.messages import accepted_readings
 from dustvane.operators.windows import correlated_batches
 from dustvane.plans import main_job, stages
 from dustvane.plans.catalog import plan_sql
 from dustvane.sources.results import read_results
-from dustvane.sources.tables import Tables
-from dustvane.sources.topics import MessageFolder
+from dustvane.sources.topics import EARLIEST, LATEST, MessageFolder
+from dustvane.streaming import correlation
 from dustvane.streaming.correlation import start_window_correlation, write_batches
 from dustvane.streaming.recovery import rehearse_recovery
-from dustvane.streaming.replay import Replay, in_arrival_order, in_batch_order
+from dustvane.streaming.replay import Replay
 from dustvane.streaming.run import StreamRun
 from tests.building import label, message, message_log, payload
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -72,7 +73,7 @@ def assert_split_output(spark, output_path: str) -> None:
     columns = ["weather_record_count", "pm_record_count", "temperature_pm25_correlation"]
     written = read_results(spark, output_path).select("batch_id", "window_start", *columns)
     assert_rows(written, SPLIT_OUTPUT)
-    folders = {folder.name for folder in Path(output_path.removeprefix("file:")).iterdir()}
+    folders = {folder.name for folder in Path(output_path.removeprefix("file:")).glob("[!._]*")}
     assert folders == {"batch_0", "batch_1", "batch_7", "batch_10"}
 
 
@@ -88,19 +89,22 @@ def test_sample_readings_give_the_known_windows():
     assert_rows(correlated_batches(sample_readings(), SINGLE_NODE), expected, tolerance=0)
 
 
-@pytest.mark.parametrize("share_triggers", [False, True])
-def test_late_readings_count_only_in_their_own_batch(spark, caplog, share_triggers):
-    log, replay = split_log(), Replay(spark)
-    messages = replay.stream(log, in_batch_order(log) if share_triggers else F.col("batch_id"))
+def test_each_logged_batch_is_one_commit_and_keeps_its_late_readings(spark, caplog):
+    replay = Replay(spark)
+    messages = replay.stream_batches(split_log())
     with caplog.at_level(logging.INFO, logger="dustvane"):
         replay.play(lambda run: start_window_correlation(messages, replay.output_path, run))
     assert_split_output(spark, replay.output_path)
     assert "Batch 10: 2 windows written" in caplog.messages
+    commits = Path(replay.output_path.removeprefix("file:")).parent.glob(
+        "checkpoint/commits/[0-9]*"
+    )
+    assert len(list(commits)) == len(SPLIT_BATCHES)
 
 
 def test_a_restart_redoes_only_the_interrupted_batch(spark):
     replay = Replay(spark)
-    messages = replay.stream(split_log(), F.col("batch_id"))
+    messages = replay.stream_batches(split_log())
     assert rehearse_recovery(replay, messages, stop_at=2) == [0, 1, 7, 7, 10]
     assert_split_output(spark, replay.output_path)
 
@@ -116,12 +120,37 @@ def test_lines_have_alphabetical_keys_and_explicit_nulls(tmp_path):
 
 
 def test_cluster_mode_spreads_a_batch_over_its_partitions(tmp_path):
-    assert write_batches(sample_readings(), str(tmp_path), ExecutionMode("trio", 3)) == {0: 5}
+    assert write_batches(sample_readings(), str(tmp_path), ExecutionMode("trio", 3)) == ([0], 5)
     parts = [part.read_text().splitlines() for part in tmp_path.glob("batch_0/part-*")]
     assert sorted(map(len, parts)) == [1, 2, 2]
     assert {json.loads(line)["spark_partitions"] for part in parts for line in part} == {3}
 
 
+def test_the_partitions_of_cluster_mode_are_the_width_of_every_shuffle(monkeypatch):
+    def planned(rows, _):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(correlation, "write_batch_folders", planned)
+    plan = write_batches(sample_readings(), "unused", ExecutionMode("trio", 3))
+    assert re.findall(r"Exchange \w+\(.*?(\d+)\),", plan) == ["3"] * 3
+
+
+def test_both_modes_are_timed_on_output_of_their_own(tmp_path):
+    paths = [str(tmp_path / name) for name in ("single", "distributed", "summary.csv")]
+    distributed, single = sorted(benchmark_modes(split_log(), *paths, partitions=2).collect())
+    for row, name in ((single, "single_node"), (distributed, "distributed_4_workers")):
+        assert row[:8] == (name, name, 6, 4, 4, label(0), label(200), 1.0)
+        assert row.throughput_records_per_second == round(6 / row.elapsed_seconds, 3)
+        assert row.speedup == round(distributed[-2] / single[-2], 3)
+    lines = [line.split(",") for line in Path(paths[2]).read_text().splitlines()]
+    assert lines == [
+        list(single.asDict())[:10],
+        *[[*map(str, row[:10])] for row in (single, distributed)],
+    ]
+    with pytest.raises(FileExistsError, match="another run"):
+        benchmark_modes(split_log(), *paths)
+
+
 def test_rerunning_the_whole_chain_replaces_its_output(spark, tmp_path):
     weather, pm, output = (tmp_path / name for name in ("weather.json", "pm.json", "output"))
     weather.write_text("\n".join(payload(WEATHER, second) for second in (0, 10)))
@@ -131,11 +160,26 @@ def test_rerunning_the_whole_chain_replaces_its_output(spark, tmp_path):
         assert read_results(spark, str(output)).count() == windows
 
 
-def test_a_live_run_numbers_its_batches_as_they_come(spark, small_tables):
-    log = Tables(spark, small_tables).messages
-    bursts = log.withColumn("batch_id", in_arrival_order(log, "arrived_at", deliveries=2))
-    expected = correlated_batches(accepted_readings(bursts), SINGLE_NODE)
-    assert_rows(main_job.live_topic_run(spark, small_tables), rows_of(expected))
+def test_a_live_run_numbers_its_batches_as_they_come(spark, tmp_path):
+    early = [message(WEATHER, 0, batch=7), message(PM, 1, batch=8)]
+    late = [message(feed, 2, batch=7, delay=60) for feed in (WEATHER, PM, PM)]
+    message_log(early + late).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    written = main_job.live_topic_run(spark, str(tmp_path))
+    assert_rows(
+        written.select("batch_id", "window_start", "pm_record_count"),
+        [(0, label(0), 1), (1, label(0), 2)],
+    )
+
+
+@pytest.mark.parametrize(("start", "seconds"), [(LATEST, [10, 20]), (EARLIEST, [0, 10, 20])])
+def test_only_a_fresh_checkpoint_can_skip_the_backlog(spark, tmp_path, start, seconds):
+    topics, output = MessageFolder(str(tmp_path / "topics")), str(tmp_path / "output")
+    run = StreamRun(str(tmp_path / "state"), trigger_interval=None)
+    for second, asked in ((0, start), (10, LATEST), (20, EARLIEST)):
+        topics.publish(message_log([message(WEATHER, second), message(PM, second)]))
+        messages = topics.subscribe(spark, run.checkpoint_path, asked)
+        start_window_correlation(messages, output, run).awaitTermination()
+    assert_rows(read_results(spark, output).select("window_start"), zip(map(label, seconds)))
 
 
 def test_a_job_that_starts_before_any_publisher_picks_up_what_comes(spark, tmp_path):

@@ -1,20 +1,20 @@
 """Every plan that has a SQL counterpart against it, and the shape of the central plans."""
 
 import re
+from datetime import UTC
 
 import pytest
 
 from dustvane.analytics.correlation import pm_by_weather_band
 from dustvane.models.robust_fit import robust_fit
-from dustvane.plans import air_quality, correlation, history, main_job, stages
+from dustvane.plans import air_quality, correlation, history, main_job, models, stages
 from dustvane.plans.catalog import all_plans, has_sql
 from dustvane.session import scoped_settings
 from tests import odd_network
-from tests.building import SITE_HOURS, frame
+from tests.building import SITE_HOURS, at, frame
 from tests.comparing import assert_matches_sql, assert_rows
 
 PLANS = {name: plan for name, plan in all_plans().items() if has_sql(name)}
-WHOLE_JOBS = [name for name, plan in PLANS.items() if plan.__module__ != stages.__name__]
 
 # The JVM interprets any method with more bytecode than this, several times slower.
 JIT_METHOD_LIMIT = 8000
@@ -39,14 +39,30 @@ def test_plan_matches_its_sql(spark, small_tables, name):
     assert_matches_sql(result, name, small_tables)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
+@pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_its_sql_on_odd_rows(spark, odd_tables, as_if_large, far_from_utc, name):
     assert_matches_sql(PLANS[name](spark, odd_tables), name, odd_tables)
 
 
+def test_rounding_changes_most_of_the_sample_means(spark, small_tables):
+    rows = stages.round_measures(spark, small_tables).drop("hour_start").collect()
+    assert all((three, four) == (round(mean, 3), round(mean, 4)) for mean, three, four in rows)
+    assert sum(len(set(row)) == 3 for row in rows) > len(rows) / 2
+
+
+def test_calibration_gives_every_odd_reading_an_estimate(
+    spark, odd_tables, as_if_large, far_from_utc
+):
+    rows = models.pm_sensor_calibration(spark, odd_tables, at(days=1).replace(tzinfo=UTC)).collect()
+    assert {None, "", "stranger", "hub"} <= {row.sensor_id for row in rows}
+    assert {row.reference_pm2_5 for row in rows} == {None, 0.0, 30.0}
+    assert all(0 <= row.calibrated_pm2_5 < 1e6 for row in rows)
+
+
 def test_the_main_job_scans_and_parses_once_and_needs_no_join(spark, small_tables):
     plan = physical_plan(main_job.batch_window_correlation(spark, small_tables))
-    assert [plan.count(step) for step in ("FileScan", "regexp_replace", "from_json")] == [1, 1, 1]
+    steps = "FileScan", "split(regexp_replace", "from_json"
+    assert [plan.count(step) for step in steps] == [1, 1, 1]
     assert "Join" not in plan
     assert "PushedFilters: [In(topic" in plan
 
@@ -78,7 +94,10 @@ def test_the_main_jobs_generated_code_is_short_enough_to_be_compiled(spark, smal
 
 def test_absurd_but_finite_weather_stops_no_report():
     absurd = [(1, 0, 1e300, -1e300, 5.0, 9.0), (1, 1, -0.1, 50.0, 7.0, 9.0)]
+    large = (1, 2, 9.1e18, -9.1e18, 5.0, 9.0)
     hours = frame(SITE_HOURS, absurd)
-    bands = pm_by_weather_band(hours).select("temperature_from", "humidity_from")
-    assert_rows(bands, [(9 * 10**18, -9 * 10**18), (-5, 50)])
+    bands = pm_by_weather_band(frame(SITE_HOURS, [*absurd, large])).select(
+        "temperature_from", "humidity_from"
+    )
+    assert_rows(bands, [(2**63 - 3, 8 - 2**63), (-5, 50), (91 * 10**17, -91 * 10**17)])
     assert_rows(robust_fit(hours), [(2, None, None, None, None)])

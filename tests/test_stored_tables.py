@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from dustvane.jobs.archive import load_result_table
 from dustvane.jobs.backfill import backfill_days
 from dustvane.jobs.loads import CurrentPmReadings, HourlyWeather, daily_loads
+from dustvane.sources import versioned
+from dustvane.sources.files import FileStore
+from dustvane.sources.results import read_result_lines
 from dustvane.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from dustvane.sources.versioned import VersionedTable
 from tests.building import at, frame, label, reading
@@ -16,16 +19,17 @@ COUNTS = "key int, amount bigint"
 DAY = 24 * 60
 
 
-def add(table: VersionedTable, change_id: str, rows, amount=F.sum) -> bool:
+def add(table: VersionedTable, change_id: int | str, rows, amount=F.sum) -> bool:
     def combine(both):
         return both.groupBy("key").agg(amount("amount").alias("amount"))
 
     return table.merge(change_id, frame(COUNTS, rows), F.col("key") % 2, combine)
 
 
-def copies_in(folder) -> list[tuple[str, str]]:
+def copies_in(folder) -> list[tuple[int, str]]:
+    """The version and the partition of each stored folder."""
     copies = folder.glob("0*/part=*")
-    return sorted((path.parent.name.partition("-")[2], path.name) for path in copies)
+    return sorted((int(path.parent.name.partition("-")[0]), path.name) for path in copies)
 
 
 def test_a_change_counts_once_and_rewrites_only_its_partitions(spark, tmp_path):
@@ -36,7 +40,7 @@ def test_a_change_counts_once_and_rewrites_only_its_partitions(spark, tmp_path):
     reopened = VersionedTable(spark, str(tmp_path), COUNTS)
     assert not add(reopened, "b", [(1, 5), (3, 2)])
     assert_rows(reopened.read(), [(0, 1), (1, 6), (3, 2)])
-    assert copies_in(tmp_path) == [("a", "part=0"), ("a", "part=1"), ("b", "part=1")]
+    assert copies_in(tmp_path) == [(1, "part=0"), (1, "part=1"), (2, "part=1")]
 
 
 def test_a_failed_change_leaves_the_earlier_table_and_can_be_retried(spark, tmp_path):
@@ -58,10 +62,40 @@ def test_a_writer_retires_only_old_copies_of_its_own(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COUNTS, grace_versions=1)
     for change_id in "abc":
         add(table, change_id, [(0, 1)])
-    assert copies_in(tmp_path) == [("b", "part=0"), ("c", "part=0"), ("theirs", "part=0")]
+    assert copies_in(tmp_path) == [(1, "part=0"), (3, "part=0"), (4, "part=0")]
     reopened = VersionedTable(spark, str(tmp_path), COUNTS)
     assert reopened.changes == ("theirs", "a", "b", "c")
     assert_rows(reopened.read(), [(0, 4)])
+    assert reopened.unused_folders() == sorted(map(str, tmp_path.glob("0*/part=0")))[:2]
+
+
+def test_a_half_written_manifest_leaves_the_version_before_it(spark, tmp_path):
+    for change in (0, 1, 2):
+        add(VersionedTable(spark, str(tmp_path), COUNTS), change, [(0, 1)])
+    newest = tmp_path / "_manifest-1.json"
+    newest.write_text(newest.read_text()[:30])
+
+    table = VersionedTable(spark, str(tmp_path), COUNTS)
+    assert [add(table, change, [(0, 1)]) for change in (1, 2)] == [False, True]
+    assert_rows(VersionedTable(spark, str(tmp_path), COUNTS).read(), [(0, 3)])
+
+
+@pytest.mark.parametrize(
+    ("combine", "stored_rows"), [(None, 26), (lambda rows: rows.distinct(), 10)]
+)
+def test_appends_are_compacted_and_opening_lists_nothing(
+    spark, tmp_path, monkeypatch, combine, stored_rows
+):
+    monkeypatch.setattr(versioned, "FAN_IN", 3)
+    table = VersionedTable(spark, str(tmp_path), COUNTS, grace_versions=0)
+    for change in range(26):
+        table.append(change, frame(COUNTS, [(change % 2, 1)]), combine)
+    assert len(list(tmp_path.glob("0*"))) == 6
+
+    monkeypatch.delattr(FileStore, "names_in")
+    reopened = VersionedTable(spark, str(tmp_path), COUNTS)
+    assert reopened.read().count() == stored_rows
+    assert reopened.holds(25) and not reopened.holds(26)
 
 
 def test_corrections_win_whatever_the_order_of_loads(spark, tmp_path):
@@ -115,6 +149,24 @@ def test_reloading_results_replaces_the_table(tmp_path):
         load("newer")
 
 
+def test_nested_and_oddly_named_runs_are_read_in_one_scan(spark, tmp_path):
+    folders = {
+        "outer": "é %20[1]",
+        "same": "é %20[1]/",
+        "inner": "é %20[1]/in",
+        "longer": "é %20[1]2",
+    }
+    for name in ("outer", "inner", "longer"):
+        (tmp_path / folders[name]).mkdir()
+        (tmp_path / folders[name] / "part-0").write_text(name)
+    lines = read_result_lines(
+        spark, {name: f"{tmp_path}/{folder}" for name, folder in folders.items()}
+    )
+    nested = [(run, text) for run in ("outer", "same") for text in ("outer", "inner")]
+    assert_rows(lines.drop("file_path"), [*nested, ("inner", "inner"), ("longer", "longer")])
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})

@@ -1,14 +1,17 @@
 """Stateful streams at their boundaries, across restarts and with a batch replayed."""
 
+import statistics
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dustvane.feeds import PM, WEATHER
-from dustvane.streaming import alerts, districts, network, sensors
+from dustvane.session import scoped_settings
+from dustvane.streaming import alerts, correlation, districts, network, running, sensors
 from dustvane.streaming.replay import Replay
-from dustvane.streaming.run import as_queries
+from dustvane.streaming.run import StreamRun, as_queries
 from tests.building import START, at, frame, label, message, message_log, reading
 from tests.comparing import assert_rows
 
@@ -19,7 +22,10 @@ def before_and_after(minutes: float):
 
 
 def play_with_crash(replay: Replay, start, *inputs) -> list:
-    """Play one delivery, lose the record that it was done, and restart to play the rest."""
+    """Play one delivery, lose the record that it was done, and restart to play the rest.
+
+    Before the crash, small tables are broadcast, whatever the session says for the time after it.
+    """
     started, checkpoints = [], []
 
     def start_job(run):
@@ -27,7 +33,8 @@ def play_with_crash(replay: Replay, start, *inputs) -> list:
         started[:] = as_queries(start(*inputs, replay.output_path, run))
         return started
 
-    replay.play(start_job, deliveries=1)
+    with scoped_settings(inputs[0].sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        replay.play(start_job, deliveries=1)
     logs = list(checkpoints[0].glob("**/commits"))
     assert len(logs) == len(started)
     for log in logs:
@@ -42,6 +49,11 @@ def state_rows(query) -> int:
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
 
+def rows_per_version(table_path: str) -> list[int]:
+    versions = sorted(Path(table_path.removeprefix("file:")).glob("0*"))
+    return [pq.read_table(version).num_rows for version in versions]
+
+
 @pytest.fixture
 def late_messages():
     return message_log(
@@ -70,13 +82,60 @@ def test_a_late_reading_revises_its_merged_window(spark, late_messages):
 def test_running_correlation_reports_every_batch_once(spark, late_messages, delivery):
     replay = Replay(spark)
     messages = replay.stream(late_messages, F.expr(delivery))
-    play_with_crash(replay, network.start_running_correlation, messages)
+    play_with_crash(replay, running.start_running_correlation, messages)
     assert_rows(
-        network.read_running_correlation(spark, replay.output_path),
+        running.read_running_correlation(spark, replay.output_path),
         [(0, 3, 1, None), (4, 5, 2, -1.0), (5, 5, 2, -1.0)],
     )
 
 
+def test_running_correlation_is_exact_and_rewrites_only_the_touched_days(spark):
+    pairs = [(9e18, 3.0), (-9.5e18, 1.0), (0.001, 2.5), (1e17, 7.0)]
+    log = message_log(
+        message(feed, day * 86_400, value, batch=day)
+        for day, pair in enumerate(pairs)
+        for feed, value in zip((WEATHER, PM), pair)
+    )
+    replay = Replay(spark)
+    messages = replay.stream_batches(log)
+    replay.play(lambda run: running.start_running_correlation(messages, replay.output_path, run))
+    expected = [round(statistics.correlation(*zip(*pairs[:days])), 4) for days in (2, 3, 4)]
+    reported = running.read_running_correlation(spark, replay.output_path)
+    assert_rows(reported.select("batch_id", "correlation"), enumerate([None, *expected]))
+    assert rows_per_version(f"{replay.output_path}/totals") == [1, 1, 1, 1]
+
+
+def test_a_status_update_writes_only_the_sensors_that_it_heard_from(spark):
+    replay = Replay(spark)
+    readings = frame("pm_readings", [reading(str(sensor), sensor, 5.0) for sensor in range(6)])
+    pm = replay.stream(readings, F.expr("int(sensor_id) div 2"))
+    replay.play(lambda run: sensors.start_latest_status(pm, replay.output_path, run))
+    assert rows_per_version(replay.output_path) == [2, 2, 2]
+    assert sensors.read_latest_status(spark, replay.output_path).count() == 6
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (correlation.start_window_correlation, "sensor_messages"),
+        (network.start_merged_windows, "sensor_messages"),
+        (network.start_feed_health, "sensor_messages"),
+        (network.start_windows_with_grace, "sensor_messages"),
+        (running.start_running_correlation, "sensor_messages"),
+        (sensors.start_drop_resends, "weather_readings"),
+        (sensors.start_sensor_sessions, "weather_readings"),
+        (sensors.start_latest_status, "pm_readings"),
+        (alerts.start_unhealthy_alerts, "pm_readings"),
+    ],
+)
+def test_a_new_checkpoint_is_refused_on_another_runs_output(spark, tmp_path, start, table):
+    replay = Replay(spark)
+    source = replay.stream(frame(table, []), F.lit(0))
+    replay.play(lambda run: start(source, replay.output_path, run))
+    with pytest.raises(FileExistsError, match="output of another run"):
+        start(source, replay.output_path, StreamRun(str(tmp_path)))
+
+
 def test_feed_health_counts_a_replayed_batch_once(spark, late_messages):
     replay = Replay(spark)
     messages = replay.stream(late_messages, F.col("batch_id"))

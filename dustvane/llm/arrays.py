@@ -81,7 +81,7 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in a window of ``length`` that begins at one of ``starts``."""
+    """Which of ``size`` positions lie in a window of ``length`` from one of ``starts``."""
     marked = np.zeros(size, bool)
     for step in range(length):
         marked[starts + step] = True

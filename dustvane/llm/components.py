@@ -11,12 +11,14 @@ from dustvane.llm.frames import pieces, salted_join, stored
 TASK_LINKS = 2**20
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS, level: int = 0) -> DataFrame:
+def connected_components(
+    links: DataFrame, task_links: int = TASK_LINKS, level: int = 0
+) -> DataFrame:
     """Each linked ``node`` with a ``label``, which is one and the same node of its component.
 
-    ``links`` is a stored frame with the integer columns ``node`` and ``other``. They are hashed into parts of about
-    ``task_links``, and each part is contracted to its own components. A node that is in several
-    parts links their labels, which gives a smaller graph to go on with.
+    ``links`` is a stored frame with the integer columns ``node`` and ``other``. They are hashed
+    into parts of about ``task_links``, and each part is contracted to its own components. A node
+    that is in several parts links their labels, which gives a smaller graph to go on with.
     """
     parts = pieces(links.count(), task_links)
 
@@ -24,7 +26,9 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS, level:
         nodes, labels = label_nodes(part["node"].to_numpy(), part["other"].to_numpy(), level)
         return pa.table({"node": nodes, "label": labels})
 
-    dealt = links.withColumn("part", F.pmod(F.xxhash64("node", "other", F.lit(level)), F.lit(parts)))
+    dealt = links.withColumn(
+        "part", F.pmod(F.xxhash64("node", "other", F.lit(level)), F.lit(parts))
+    )
     forest = stored(dealt.groupBy("part").applyInArrow(contract, "node long, label long"))
     if parts == 1:
         return forest

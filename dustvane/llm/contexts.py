@@ -61,7 +61,7 @@ class Contexts:
 
 @dataclass(frozen=True)
 class Counts:
-    """How often symbols followed contexts. A key is a place in ``symbols`` above 32 bits of state."""
+    """How often symbols followed contexts. A key joins a place in ``symbols`` and a state."""
 
     symbols: np.ndarray
     keys: np.ndarray
@@ -106,7 +106,9 @@ class Counts:
             deep = contexts.depths[counts.states] == depth
             lifted = counts.codes[deep] << 32 | contexts.parents[counts.states[deep]]
             values = np.concatenate([counts.values, counts.values[deep]])
-            counts = Counts(self.symbols, *sum_by_key(np.concatenate([counts.keys, lifted]), values))
+            counts = Counts(
+                self.symbols, *sum_by_key(np.concatenate([counts.keys, lifted]), values)
+            )
         return counts
 
     def where(self, chosen: np.ndarray) -> "Counts":
@@ -156,14 +158,16 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Counts:
 def _merged(parts: list[Counts]) -> Counts:
     symbols = np.sort(np.concatenate([part.symbols for part in parts]))
     symbols = symbols[starts_run(symbols)]
-    keys = [np.searchsorted(symbols, part.symbols)[part.codes] << 32 | part.states for part in parts]
+    keys = [
+        np.searchsorted(symbols, part.symbols)[part.codes] << 32 | part.states for part in parts
+    ]
     values = np.concatenate([part.values for part in parts])
     return Counts(symbols, *sum_by_key(np.concatenate(keys), values))
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Contexts with how often each was seen, its number of distinct followers, and if it is kept."""
+    """Contexts, each with its count, its number of distinct followers, and whether it is kept."""
 
     contexts: Contexts
     totals: np.ndarray

@@ -5,9 +5,9 @@ rising suffix after a falling one is a *valley*. Given the valleys in order, one
 priority queue induces the order of all falling suffixes, and a sweep back that of the rising ones.
 The valleys' own order comes from the same procedure on a text of at most half the length.
 
-An entry of a queue is a suffix's position together with the length of the prefix that it shares with
-the entry before it. An induced suffix shares one symbol more with its neighbour than the least such
-length between the two entries that induced them.
+An entry of a queue is a suffix's position together with the length of the prefix that it shares
+with the entry before it. An induced suffix shares one symbol more with its neighbour than the least
+such length between the two entries that induced them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,7 +55,9 @@ class _Level:
             borders = run_offsets(symbols)
             heads, lengths = symbols[borders[:-1]], np.diff(borders)
             continued = heads[-1] == later_symbol
-            rises = np.append(heads[:-1] < heads[1:], later_rises if continued else heads[-1] < later_symbol)
+            rises = np.append(
+                heads[:-1] < heads[1:], later_rises if continued else heads[-1] < later_symbol
+            )
             after_fall = np.append(self.text[chunk.start - 1] > heads[0], ~rises[:-1])
 
             kinds = np.repeat(rises.view(np.int8), lengths)
@@ -98,11 +100,15 @@ class _Level:
         names, order = space.zeros(total, index_type), space.zeros(total, index_type)
         done, name, previous = 0, -1, total - 1
         for positions, _ in self.induce(((valleys[chunk], 0) for chunk in space.chunks(total)), 0):
-            indexes = np.append(previous, index_of[positions[self.kinds[positions] == _VALLEY] >> 1])
+            indexes = np.append(
+                previous, index_of[positions[self.kinds[positions] == _VALLEY] >> 1]
+            )
             starts = valleys[indexes]
             spans = valleys.take(indexes + 1, mode="clip") - starts
             comparable = (spans[1:] == spans[:-1]) & (spans[1:] > 0)
-            shared = _common_prefix(self.text, starts[1:], starts[:-1], (spans[1:] + 1) * comparable)
+            shared = _common_prefix(
+                self.text, starts[1:], starts[:-1], (spans[1:] + 1) * comparable
+            )
             differs = shared <= spans[1:]
             names[indexes[1:]] = name + np.cumsum(differs)
             order[done : done + len(differs)] = indexes[1:]
@@ -112,12 +118,16 @@ class _Level:
     def induce(self, valleys: Suffixes, limit: int) -> Suffixes:
         """All suffixes in the order that these valleys induce. A limit of 0 skips the prefixes."""
         falling = self._sweep(valleys, _VALLEY, _FALLING, limit)
-        only_falling = (entries[self.kinds[entries >> _PREFIX_BITS] == _FALLING] for entries in falling)
+        only_falling = (
+            entries[self.kinds[entries >> _PREFIX_BITS] == _FALLING] for entries in falling
+        )
         seeds = self._reversed(only_falling, int(self.counts[_FALLING].sum()))
         yield np.array([len(self.text) - 1]), np.array([0])
         yield from self._reversed(self._sweep(seeds, _FALLING, _RISING, limit), len(self.text) - 1)
 
-    def _sweep(self, seeds: Suffixes, seeded: int, induced: int, limit: int) -> Iterator[np.ndarray]:
+    def _sweep(
+        self, seeds: Suffixes, seeded: int, induced: int, limit: int
+    ) -> Iterator[np.ndarray]:
         """Pop entries in order, and push the suffix before each one if it is of the induced kind.
 
         A symbol's bucket serves its induced suffixes as they came, and then its seeds. Rising
@@ -136,7 +146,8 @@ class _Level:
             queue = queue or SpillingQueue(size, space)
             symbols = self.text[positions]
             if limit:
-                # Where the two kinds meet in a bucket, they share only the shorter run of its symbol.
+                # Where the two kinds meet in a bucket, they share only the shorter run of its
+                # symbol.
                 firsts = np.flatnonzero(shared == 0)
                 runs = self.longest_runs[[[seeded], [induced]], symbols[firsts]]
                 shared[firsts] = np.minimum(runs.min(axis=0), limit)

@@ -49,9 +49,13 @@ def near_duplicate_groups(
     spokes = stored(spokes.where("node != other").distinct())
     first_links = stored(_verified(spokes, sets, similarity))
     unsettled = stored(_unsettled(circles, connected_components(first_links)))
-    pairs = _pairs(unsettled.where("NOT crowded"), similarity).join(spokes, spokes.columns, "left_anti")
+    pairs = _pairs(unsettled.where("NOT crowded"), similarity).join(
+        spokes, spokes.columns, "left_anti"
+    )
     links = first_links.union(_verified(stored(pairs), sets, similarity))
-    links = links.union(_links_in_blocks(unsettled.where("crowded"), sets, similarity, block_shingles))
+    links = links.union(
+        _links_in_blocks(unsettled.where("crowded"), sets, similarity, block_shingles)
+    )
     texts = _labelled(index.select("node", "digest", "size"), connected_components(stored(links)))
     return _with_leaders(rows.drop("bytes"), texts)
 
@@ -86,9 +90,12 @@ def _circles(index: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sets are similar. ``node`` may be the pivot of any number of pairs."""
     others = sets.toDF("other", "other_size", "other_shared")
-    both = salted_join(pairs.join(others, "other"), sets, ["node"], sizes=pairs.groupBy("node").count())
+    both = salted_join(
+        pairs.join(others, "other"), sets, ["node"], sizes=pairs.groupBy("node").count()
+    )
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    return both.where(similarity.reached(overlap, F.col("size"), F.col("other_size"))).select("node", "other")
+    similar = both.where(similarity.reached(overlap, F.col("size"), F.col("other_size")))
+    return similar.select("node", "other")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -98,7 +105,9 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _unsettled(circles: DataFrame, components: DataFrame) -> DataFrame:
     """The members of circles that span several components, with the circle's ``main`` one."""
     members, circle = _labelled(circles.drop("pivot"), components), ["crowded", "circle"]
-    parts = members.groupBy(*circle, "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    parts = members.groupBy(*circle, "label").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")
+    )
     summaries = parts.groupBy(*circle).agg(
         F.count("*").alias("parts"),
         F.sum("n").alias("count"),
@@ -127,7 +136,9 @@ def _links_in_blocks(
     pair of blocks is one unit of work.
     """
     blocks = F.ceil(F.col("shingles") / block_shingles)
-    members = members.join(sets.drop("size"), "node").withColumn("home", F.pmod(F.xxhash64("node"), blocks))
+    members = members.join(sets.drop("size"), "node").withColumn(
+        "home", F.pmod(F.xxhash64("node"), blocks)
+    )
     outsiders = members.where("label != main")
     carried = ["circle", "label", "size", "room", "shared"]
     visitors = outsiders.select(
@@ -145,8 +156,8 @@ def _links_in_blocks(
         return pa.table(dict(zip(["node", "other"], _merging_links(cell, similarity).T)))
 
     cell = ["circle", "origin", "block"]
-    cells = visitors.union(hosts).repartition(shuffle_width(sets.sparkSession), *cell).groupBy(*cell)
-    return cells.applyInArrow(link_block, "node long, other long")
+    cells = visitors.union(hosts).repartition(shuffle_width(sets.sparkSession), *cell)
+    return cells.groupBy(*cell).applyInArrow(link_block, "node long, other long")
 
 
 def _merging_links(cell: pa.Table, similarity: Similarity) -> np.ndarray:
@@ -167,7 +178,9 @@ def _merging_links(cell: pa.Table, similarity: Similarity) -> np.ndarray:
         common = offsets_of(held[shingles[ranges(offsets[hosts], counts[hosts])]])
         held[own] = False
         overlaps = np.diff(common[offsets_of(counts[hosts])])
-        joined = np.unique(labels[hosts[similarity.reached(overlaps, sizes[hosts], sizes[visitor])]])
+        joined = np.unique(
+            labels[hosts[similarity.reached(overlaps, sizes[hosts], sizes[visitor])]]
+        )
         links += [(labels[visitor], label) for label in joined]
         labels[np.isin(labels, joined)] = labels[visitor]
     return np.array(links, np.int64).reshape(-1, 2)
@@ -178,7 +191,9 @@ def _with_leaders(rows: DataFrame, texts: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("doc.doc_id"), "doc")
     copies = rows.groupBy("digest").agg(F.count("*").alias("count"), F.min(rank).alias("first"))
     texts = stored(texts.join(copies, "digest").drop("node"))
-    groups = texts.groupBy("label").agg(F.min("first").doc.alias("leader"), F.sum("count").alias("rows"))
+    groups = texts.groupBy("label").agg(
+        F.min("first").doc.alias("leader"), F.sum("count").alias("rows")
+    )
     led = salted_join(texts.select("digest", "size", "label"), groups, ["label"])
     linkable = F.col("size") > 0
     return salted_join(rows, led, ["digest"], sizes=texts).select(

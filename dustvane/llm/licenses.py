@@ -70,7 +70,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     lines = F.col("lines")
     paragraphs = F.transform(F.split(lines, "\n\n"), lambda part: _respelled(_unbroken(part)))
     several = F.when(lines.contains("\n\n"), paragraphs).otherwise(F.array())
-    forms = F.concat(F.array(_respelled(_unbroken(lines))), several, F.split(_respelled(lines), "\n"))
+    forms = F.concat(
+        F.array(_respelled(_unbroken(lines))), several, F.split(_respelled(lines), "\n")
+    )
     bare = docs.select(document_key(), _bare_lines("text").alias("lines"))
     units = bare.select("doc", F.posexplode_outer(forms).alias("unit", "form"))
 

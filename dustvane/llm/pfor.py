@@ -22,7 +22,9 @@ _HEADER = np.dtype([("base", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("pa
 _PLANE_BYTES = BLOCK // 8
 
 
-def encode_blocks(values: np.ndarray, percentile: int = PERCENTILE) -> tuple[np.ndarray, np.ndarray]:
+def encode_blocks(
+    values: np.ndarray, percentile: int = PERCENTILE
+) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the blocks and each block's size. The last value fills up the last block."""
     filling = np.repeat(values[-1:], -len(values) % BLOCK)
     blocks = np.concatenate([values, filling]).astype(np.uint32).reshape(-1, BLOCK)

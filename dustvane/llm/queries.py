@@ -45,7 +45,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start
+    )
     return remove_repeated_substrings(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -61,7 +63,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(docs, benchmark_overlaps(docs, benchmark))
 
 
-def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_contents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and report what the files hold for each."""
     folder = new_scratch(spark, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -100,9 +104,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability, by a model that sees nothing of the held-out seventh."""
     docs, held_out = read_table(spark, data_dir), _in_fold(2, of=7)
     model = fit_suffix_tree(docs.where(~held_out))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out.alias("held_out"), *counts, "base_score", "score"
     )
 
 

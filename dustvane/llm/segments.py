@@ -17,7 +17,7 @@ _BLOCK_WINDOWS = 2**15
 
 
 class Segments(NamedTuple):
-    """A segment is ``periodic`` if its anchor recurs in it, so that it may repeat its own windows."""
+    """A segment is ``periodic`` if its anchor recurs in it, so it may repeat its own windows."""
 
     owner: np.ndarray
     start: np.ndarray

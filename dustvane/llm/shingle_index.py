@@ -36,7 +36,7 @@ def text_digest() -> Column:
 def index_texts(
     docs: DataFrame, text_bytes: int, similarity: Similarity, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """One row for each distinct text, with a ``node`` number, its ``digest`` and its set's ``size``.
+    """Each distinct text with a ``node`` number, its ``digest`` and its set's ``size``.
 
     A text that may have a similar one also has its ``shared`` shingles, and its ``signatures`` with
     their ``rooms``. Texts with the least of their own get the lowest numbers, so the lowest number
@@ -67,7 +67,9 @@ def index_texts(
     chunk = F.pmod(F.xxhash64("text"), F.lit(chunks)).alias("chunk")
     chunked = texts.select(chunk, text_digest(), "text").groupBy("chunk")
     questions = chunked.applyInArrow(ask, "chunk long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, totals binary")
+    answers = questions.groupBy("bucket").applyInArrow(
+        _answer, "chunk long, bucket long, totals binary"
+    )
     return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(sign, _INDEX_COLUMNS)
 
 
@@ -104,9 +106,9 @@ def _signed(texts: pa.Table, totals: np.ndarray, similarity: Similarity) -> pa.T
     signatures, rooms = prefix_signatures(shared, frequencies[kept], sizes, similarity)
 
     own_share = (sizes - n_shared) * _SHARE_STEPS // np.maximum(sizes, 1)
-    nodes = (own_share << _CHUNK_BITS | texts["chunk"].to_numpy()) << _ROW_BITS | np.arange(len(texts))
+    places = texts["chunk"].to_numpy() << _ROW_BITS | np.arange(len(texts))
     columns = {
-        "node": nodes,
+        "node": own_share << (_CHUNK_BITS + _ROW_BITS) | places,
         "digest": texts["digest"],
         "size": sizes,
         "shared": as_lists(shared.hashes.view(np.int64), shared.offsets),

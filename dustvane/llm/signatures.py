@@ -1,4 +1,4 @@
-"""Prefix signatures from single rare shingles and combinations of frequent ones (Wang et al., 2016).
+"""Prefix signatures: single rare shingles, and combinations of frequent ones (Wang et al., 2016).
 
 All sets are sorted by how many texts hold each shingle, rarest first. Shingles fall into groups,
 each with an arity k, and any k shingles of one group within a set's prefix form a signature. A set
@@ -85,7 +85,9 @@ def prefix_signatures(
         tier = np.maximum(own_tier - descent, 0)
         # With this many groups, at most half of the least overlap is spent on filling them.
         groups = (similarity.percent << tier) // (100 * max(top_arity * (top_arity - 1), 1))
-        wanted = (own_tier - descent >= lowest_tier)[shared.owners] & ((arities > 1) | (descent == 0))
+        wanted = (own_tier - descent >= lowest_tier)[shared.owners] & (
+            (arities > 1) | (descent == 0)
+        )
         found += _tier_signatures(shared, arities, groups[shared.owners], wanted, sizes, similarity)
 
     owners, hashes, rooms = map(np.concatenate, zip(*found))
@@ -127,5 +129,6 @@ def _tier_signatures(
         choices = np.where(complete, 0, rank[earliest])
         earliest = by_group[ranges(group_start[earliest], choices)]
         last, combined = np.repeat(last, choices), np.repeat(combined, choices)
-        combined = scramble(combined * ODD_MULTIPLIER + hashes[earliest]) + groups[last].view(np.uint64)
+        combined = scramble(combined * ODD_MULTIPLIER + hashes[earliest])
+        combined += groups[last].view(np.uint64)
     return signatures

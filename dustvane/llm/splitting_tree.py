@@ -36,7 +36,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         nodes = _halves(nodes, shards, seed)
     shares = F.posexplode(F.arrays_zip("firsts", "counts")).alias("source_no", "share")
     leaves = nodes.select(F.col("low").alias("shard"), shares).where("share.counts > 0")
-    return leaves.selectExpr("shard", "source_no", "share.firsts AS first", "share.counts AS blocks")
+    return leaves.selectExpr(
+        "shard", "source_no", "share.firsts AS first", "share.counts AS blocks"
+    )
 
 
 def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -67,10 +67,12 @@ def remove_repeated_substrings(
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_lengths: list[int], sharding: Sharding
 ) -> DataFrame:
-    """``key``, ``start`` and ``end`` of spans, which may overlap, that cover all repeated windows."""
+    """``key``, ``start`` and ``end`` of spans that cover all repeated windows and may overlap."""
     anchor_bytes, *longer = anchor_lengths
     segments = stored(_segments(texts, window, anchor_bytes))
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("any"))
+    anchors = segments.groupBy("anchor").agg(
+        F.count("*").alias("count"), F.max("periodic").alias("any")
+    )
     recurring = stored(anchors.where("count > 1 OR any").drop("any"))
     segments = stored(salted_join(segments, recurring.drop("count"), ["anchor"], sizes=recurring))
 
@@ -78,20 +80,32 @@ def _repeated_spans(
     variants = segments.groupBy("anchor", "digest").agg(F.count("*").alias("count"), first)
     variants = stored(variants.select("anchor", "digest", "count", "first.*"))
     copied = variants.where("count > 1").select("anchor", "digest")
-    spans = salted_join(segments, copied, copied.columns, sizes=variants).select("key", "start", "end")
+    spans = salted_join(segments, copied, copied.columns, sizes=variants)
+    spans = spans.select("key", "start", "end")
 
     open_anchors = stored(_open_anchors(variants))
     crowded = (F.col("bytes") > sharding.crowded_bytes) & F.lit(bool(longer))
-    to_sort, n_crowded = open_anchors.agg(F.sum(F.when(~crowded, F.col("bytes"))), F.count_if(crowded)).first()
+    to_sort, n_crowded = open_anchors.agg(
+        F.sum(F.when(~crowded, F.col("bytes"))), F.count_if(crowded)
+    ).first()
 
     def contents(chosen: DataFrame) -> DataFrame:
-        return _fetched(texts, salted_join(variants, chosen.select("anchor"), ["anchor"], sizes=chosen))
+        return _fetched(
+            texts, salted_join(variants, chosen.select("anchor"), ["anchor"], sizes=chosen)
+        )
 
     if to_sort:
-        shards = max(pieces(to_sort, sharding.shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        spans = spans.union(_sorted_spans(contents(open_anchors.where(~crowded)), window, shards, sharding))
+        shards = max(
+            pieces(to_sort, sharding.shard_bytes),
+            texts.sparkSession.sparkContext.defaultParallelism,
+        )
+        spans = spans.union(
+            _sorted_spans(contents(open_anchors.where(~crowded)), window, shards, sharding)
+        )
     if n_crowded:
-        parts = contents(open_anchors.where(crowded)).select(F.struct("key", "start").alias("key"), "content")
+        parts = contents(open_anchors.where(crowded)).select(
+            F.struct("key", "start").alias("key"), "content"
+        )
         inner = _repeated_spans(stored(parts), window, longer, sharding)
         spans = spans.union(inner.selectExpr("key.key", "key.start + start", "key.start + end"))
     return spans
@@ -107,7 +121,9 @@ def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
         for batch in batches:
             for rows, contents in slices(batch["content"]):
                 columns = cut_segments(contents, window, anchor_bytes)._asdict()
-                yield pa.record_batch({"key": batch["key"][rows].take(columns.pop("owner")), **columns})
+                yield pa.record_batch(
+                    {"key": batch["key"][rows].take(columns.pop("owner")), **columns}
+                )
 
     return texts.mapInArrow(cut, _span_columns(texts, "anchor long, digest long, periodic boolean"))
 
@@ -116,7 +132,9 @@ def _open_anchors(variants: DataFrame) -> DataFrame:
     """The anchors with a segment that has no copy, but may share windows with another or itself."""
     undecided = (F.min("count") == 1) & ((F.count("*") > 1) | F.max("periodic"))
     size = F.sum(F.col("end") - F.col("start")).alias("bytes")
-    anchors = variants.groupBy("anchor").agg(undecided.alias("open"), F.count("*").alias("count"), size)
+    anchors = variants.groupBy("anchor").agg(
+        undecided.alias("open"), F.count("*").alias("count"), size
+    )
     return anchors.where("open").drop("open")
 
 
@@ -162,7 +180,9 @@ def _sorted_spans(segments: DataFrame, window: int, shards: int, sharding: Shard
 
             text = space.zeros(length, np.uint16)
             for _, contents, place in spooled():
-                text[place] = np.insert(contents.data + np.uint16(2), contents.offsets[1:], _SEPARATOR)
+                text[place] = np.insert(
+                    contents.data + np.uint16(2), contents.offsets[1:], _SEPARATOR
+                )
             repeated = _repeated_windows(text, window, space)
             for batch, contents, place in spooled():
                 yield _spans_in(batch, contents, repeated[place], window)
@@ -182,8 +202,10 @@ def _repeated_windows(text: np.ndarray, window: int, space: Workspace) -> np.nda
     return repeated
 
 
-def _spans_in(batch: pa.RecordBatch, contents: Texts, repeated: np.ndarray, window: int) -> pa.RecordBatch:
-    """Turn runs of repeated windows into spans of the texts, leaving out any that hold a separator."""
+def _spans_in(
+    batch: pa.RecordBatch, contents: Texts, repeated: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """The spans of the texts that repeated windows without a separator cover."""
     separators = contents.offsets[1:] + np.arange(len(contents))
     firsts, stops = contents.runs(np.delete(repeated, separators))
     owners = np.searchsorted(contents.offsets, firsts, "right") - 1
@@ -198,13 +220,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, contents in slices(batch["content"]):
             owners, spans = _flattened(batch["spans"][rows])
             removed = np.zeros(len(contents.data), bool)
-            for start, end in zip(*[contents.offsets[owners] + side.to_numpy() for side in spans.flatten()]):
+            for start, end in zip(
+                *[contents.offsets[owners] + side.to_numpy() for side in spans.flatten()]
+            ):
                 removed[start:end] = True
 
             starts, ends = contents.runs(removed)
             offsets = np.searchsorted(starts, contents.offsets)
             origins = contents.offsets[owners_of(offsets)]
-            merged = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+            merged = pa.StructArray.from_arrays(
+                [starts - origins, ends - origins], ["start", "end"]
+            )
             kept_offsets = contents.offsets - offsets_of(ends - starts)[offsets]
             columns = {
                 "doc_id": batch["key"].field("doc_id")[rows],

@@ -4,9 +4,9 @@ The tree keeps a context only if it is frequent and its next-word distribution d
 its suffix. A word is scored in the longest kept context that precedes it.
 
 The contexts are few, since each has a least share of all tokens, and every task holds them. The
-vocabulary and the next-word counts grow with the corpus. They are a table that is split into buckets
-by the predicted word, so that one bucket has all that is needed to smooth that word's probability.
-A bucket that gets much traffic is served by several lanes.
+vocabulary and the next-word counts grow with the corpus. They are a table that is split into
+buckets by the predicted word, so that one bucket has all that is needed to smooth that word's
+probability. A bucket that gets much traffic is served by several lanes.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,8 +55,8 @@ class Growth:
     """Which contexts of up to ``max_depth`` words are kept.
 
     A context must precede at least ``min_share`` of the tokens and ``min_count`` of them, which
-    bounds the contexts of each depth by ``1 / min_share``. It must also gain ``min_divergence`` nats
-    per token over its suffix. A bucket holds the counts of about ``bucket_tokens`` tokens.
+    bounds the contexts of each depth by ``1 / min_share``. It must also gain ``min_divergence``
+    nats per token over its suffix. A bucket holds the counts of about ``bucket_tokens`` tokens.
     """
 
     max_depth: int = 3
@@ -103,7 +103,9 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
         return SuffixTreeModel(tree, stored(counts.mapInArrow(prune, COUNT_COLUMNS)), len(loads))
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, how many the model knows, and two log10 probabilities.
 
     ``score`` is the tree's, and ``base_score`` that of its root alone, an add-one unigram model.
@@ -121,30 +123,39 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = CHUN
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         needed, chunk = _needs(Texts(rows["text"]), tree.value)[0], key[0].as_py()
         questions = needed.packed(bucket_of(needed.symbols, buckets) * lanes + chunk % lanes)
-        return pa.table(questions).drop_columns("counts").append_column("chunk", [[chunk] * len(questions)])
+        return pa.table(questions).drop_columns("counts").append_column(
+            "chunk", [[chunk] * len(questions)]
+        )
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         needed, owners, keys = _needs(Texts(rows["text"]), tree.value)
-        counts = replace(needed, values=from_blobs(answers.sort_by("address")["counts"], np.int64)[0])
+        counts = replace(
+            needed, values=from_blobs(answers.sort_by("address")["counts"], np.int64)[0]
+        )
         return pa.table({"doc_id": rows["doc_id"], **_scores(tree.value, counts, owners, keys)})
 
-    chunk = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks)).alias("chunk")
-    chunked = docs.select(chunk, F.col("doc_id").cast("long"), "text").groupBy("chunk")
+    chunk = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chunked = texts.withColumn("chunk", chunk).groupBy("chunk")
     questions = chunked.applyInArrow(ask, f"{KEY_COLUMNS}, chunk long")
     each_lane = F.explode(F.expr(f"sequence(address * {lanes}, (address + 1) * {lanes} - 1)"))
-    both = model.counts.withColumn("address", each_lane).unionByName(questions, allowMissingColumns=True)
-    ordered = both.repartition("address").sortWithinPartitions("address", F.asc_nulls_first("chunk"))
-    answers = ordered.mapInArrow(_answer, "chunk long, address long, counts binary").groupBy("chunk")
+    both = model.counts.withColumn("address", each_lane).unionByName(
+        questions, allowMissingColumns=True
+    )
+    ordered = both.repartition("address").sortWithinPartitions(
+        "address", F.asc_nulls_first("chunk")
+    )
+    answers = ordered.mapInArrow(_answer, "chunk long, address long, counts binary")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return stored(chunked.cogroup(answers).applyInArrow(score, schema))
+    return stored(chunked.cogroup(answers.groupBy("chunk")).applyInArrow(score, schema))
 
 
 def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
     """A bounded superset of the frequent contexts, and the share of tokens in each bucket.
 
     A slice reports only what has half the least share there, so it withholds less than half of that
-    share. Whatever is frequent is thus reported with the other half, which at most ``2 / min_share``
-    contexts of each depth can reach. Their exact counts are taken afterwards.
+    share. Whatever is frequent is thus reported with the other half, which at most ``2 /
+    min_share`` contexts of each depth can reach. Their exact counts are taken afterwards.
     """
     half_share = growth.min_share / 2
 
@@ -162,13 +173,20 @@ def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
                     counts, lasts = np.bincount(codes), np.empty(len(distinct), np.int64)
                     lasts[codes] = starts + depth - 1
                     words = tokens.hashes[lasts].view(np.int64)
-                    columns = [np.full(len(counts), depth), distinct, ending_at[lasts], words, counts]
+                    columns = [
+                        np.full(len(counts), depth),
+                        distinct,
+                        ending_at[lasts],
+                        words,
+                        counts,
+                    ]
                     yield pa.record_batch(columns, names).filter(counts >= half_share * predicted)
                     ending_at[starts + depth - 1] = hashes.view(np.int64)
 
     schema = "depth long, context long, parent long, word long, count long"
     proposals = docs.select("text").mapInArrow(propose, schema)
-    with stored_for_now(proposals.groupBy(*proposals.columns[:-1]).agg(F.sum("count").alias("count"))) as sums:
+    summed = proposals.groupBy(*proposals.columns[:-1]).agg(F.sum("count").alias("count"))
+    with stored_for_now(summed) as sums:
         n_tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
         found = sums.where("depth > 0").where(F.col("count") >= half_share * n_tokens).toArrow()
     depths, hashes, parents, words, counts = (
@@ -197,10 +215,14 @@ def _count_events(docs: DataFrame, contexts: Contexts, loads: np.ndarray) -> Dat
                 counts, _ = Counts.of_events(*shared.value.events(texts)[1:])
                 yield counts.packed(addresses[bucket_of(counts.symbols, len(lanes))])
 
-    def add_lane(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_lane(
+        key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         yield Counts.summed(parcels).pages(bucket_at[key[0].as_py()])
 
-    def add_bucket(key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_bucket(
+        key: tuple[pa.Scalar, ...], pages: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         yield Counts.summed(pages).with_suffixes(shared.value).pages(key[0].as_py())
 
     parcels = docs.select("text").mapInArrow(count, COUNT_COLUMNS)
@@ -218,7 +240,9 @@ def _by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Rec
             yield addresses[start], batch[start:end]
 
 
-def _sum_by_context(counts: DataFrame, contexts: Contexts, measure: Callable[[Counts], list]) -> np.ndarray:
+def _sum_by_context(
+    counts: DataFrame, contexts: Contexts, measure: Callable[[Counts], list]
+) -> np.ndarray:
     """For each context, the sums of the two values that ``measure`` gives for each count."""
     size = len(contexts.hashes)
 
@@ -228,7 +252,8 @@ def _sum_by_context(counts: DataFrame, contexts: Contexts, measure: Callable[[Co
             page = Counts.from_pages([rows], rows.schema)
             for total, value in zip(sums, measure(page)):
                 total += np.bincount(page.states, np.broadcast_to(value, page.keys.shape), size)
-        yield pa.record_batch([np.arange(size), *sums], ["state", "first", "second"]).filter(sums.any(axis=0))
+        states = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([states, *sums[:, states]], ["state", "first", "second"])
 
     partial = counts.mapInArrow(add_up, "state long, first double, second double")
     states, *found = partial.groupBy("state").sum("first", "second").toArrow().columns
@@ -250,7 +275,9 @@ def _gains(counts: DataFrame, tree: Tree, tested: np.ndarray) -> np.ndarray:
         chosen = tested[table.states]
         codes, states = table.codes[chosen], table.states[chosen]
         suffixes = tree.kept_suffix[tree.contexts.parents[states]]
-        own, inherited = (tree.probability(table, codes, at, left_out=1) for at in (states, suffixes))
+        own, inherited = (
+            tree.probability(table, codes, at, left_out=1) for at in (states, suffixes)
+        )
         gains = np.zeros(len(chosen))
         gains[chosen] = table.values[chosen] * np.log(own / inherited)
         return [gains, chosen]
@@ -277,10 +304,14 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, pages = counts or Counts.from_pages(pages, rows.schema), []
             symbols, repeats, states, offsets = unpack_keys(rows)
             found = counts.lookup(np.repeat(find(counts.symbols, symbols), repeats), states)
-            yield rows.select(["chunk", "address"]).append_column("counts", as_blobs(found, offsets))
+            yield rows.select(["chunk", "address"]).append_column(
+                "counts", as_blobs(found, offsets)
+            )
 
 
-def _scores(tree: Tree, counts: Counts, owners: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
+def _scores(
+    tree: Tree, counts: Counts, owners: np.ndarray, keys: np.ndarray
+) -> dict[str, np.ndarray]:
     """The sums over each text's tokens. Every symbol has a count at the root, if only of 0."""
     log_chances = np.log10(tree.probability(counts, counts.codes, counts.states))
     at_root = np.flatnonzero(counts.states == ROOT)[keys >> 32]

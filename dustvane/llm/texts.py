@@ -9,7 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dustvane.llm.arrays import ODD_MULTIPLIER, from_blobs, offsets_of, owners_of, run_offsets, scramble
+from dustvane.llm.arrays import (
+    ODD_MULTIPLIER,
+    from_blobs,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    scramble,
+)
 
 # Work arrays are tens of times as large as the text they describe.
 SLICE_BYTES = 2**20

@@ -1,9 +1,9 @@
-"""Greedy string tiling of one pair of token sequences, by running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling of two token sequences, by running Karp-Rabin matching (Wise, 1993)."""
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 _MODULUS = 2**61 - 1
@@ -24,8 +24,9 @@ class _Side:
         self.tokens = tokens
         # The extra entry ends every match, at either end of the sequence.
         self.free = [token is not None for token in tokens] + [False]
-        rolled = accumulate(tokens, lambda sum_, token: (sum_ * _BASE + (token or 0)) % _MODULUS, initial=0)
-        self._prefixes = list(rolled)
+        self._prefixes = [0]
+        for token in tokens:
+            self._prefixes.append((self._prefixes[-1] * _BASE + (token or 0)) % _MODULUS)
 
     def windows(self, length: int) -> Iterator[tuple[int, int]]:
         """Start and hash of every window of free tokens."""
@@ -57,7 +58,9 @@ def _maximal_matches(pattern: _Side, text: _Side, search_length: int) -> list[Ti
         starts[digest].append(start)
 
     def agree(here: int, there: int) -> bool:
-        return pattern.free[here] and text.free[there] and pattern.tokens[here] == text.tokens[there]
+        return pattern.free[here] and text.free[there] and pattern.tokens[here] == text.tokens[
+            there
+        ]
 
     matches = []
     for there, digest in text.windows(search_length):
@@ -80,7 +83,8 @@ def _mark(pattern: _Side, text: _Side, matches: list[Tile], search_length: int)
         length = -priority
         free = [pattern.free[here + step] and text.free[there + step] for step in range(length)]
         if all(free):
-            pattern.free[here : here + length] = text.free[there : there + length] = [False] * length
+            pattern.free[here : here + length] = [False] * length
+            text.free[there : there + length] = [False] * length
             yield Tile(here, there, length)
             continue
         for is_free, run in groupby(range(length), free.__getitem__):

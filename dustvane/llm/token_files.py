@@ -154,8 +154,12 @@ class TokenFile:
         index_bytes = 8 * (n_blocks + n_docs + n_doc_ids + 2)
         index = np.frombuffer(source.read_at(index_bytes, footer_start - index_bytes), "<i8")
         self._source = source
-        self._block_starts, self.doc_starts, doc_ids = np.split(index, [n_blocks + 1, n_blocks + n_docs + 2])
-        self.doc_ids = pa.concat_arrays([pa.nulls(n_docs - n_doc_ids, pa.int64()), pa.array(doc_ids)])
+        self._block_starts, self.doc_starts, doc_ids = np.split(
+            index, [n_blocks + 1, n_blocks + n_docs + 2]
+        )
+        self.doc_ids = pa.concat_arrays(
+            [pa.nulls(n_docs - n_doc_ids, pa.int64()), pa.array(doc_ids)]
+        )
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` of the file up to ``stop``."""

@@ -23,8 +23,9 @@ class Encoder:
     """Gives exactly the ids of the library's ``encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never joins a word with the white space, full stop or comma after it.
-    Texts are therefore cut there, and the ids of the pieces are remembered. Any other tokenizer gets
-    whole texts. With ``plain_specials``, a special token that a text spells out is ordinary text.
+    Texts are therefore cut there, and the ids of the pieces are remembered. Any other tokenizer
+    gets whole texts. With ``plain_specials``, a special token that a text spells out is ordinary
+    text.
     """
 
     def __init__(self, definition: str, plain_specials: bool = False) -> None:

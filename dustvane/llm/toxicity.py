@@ -1,7 +1,7 @@
 """Toxicity scores learned from confirmed toxic examples and unlabelled text, with no negatives.
 
-Unlabelled text is a mixture that holds toxic documents at a known rate, the class prior. Its risk as
-a negative class, less the part that those documents cause, estimates the risk on harmless text.
+Unlabelled text is a mixture that holds toxic documents at a known rate, the class prior. Its risk
+as a negative class, less the part that those documents cause, estimates the risk on harmless text.
 Keeping that estimate from going below zero stops the model from overfitting (Kiryo et al., 2017).
 
 A text's features are its terms and their stems, which cover inflected forms that were never seen.
@@ -154,12 +154,16 @@ def _telling_features(examples: DataFrame, n_rows: int, n_positives: int, limit:
                     codes, features = pd.factorize(hashes)
                     owners, codes = distinct_pairs(owners, codes)
                     toxic = np.bincount(codes[positive[rows][owners]], minlength=len(features))
-                    yield pa.record_batch({"feature": features, "rows": np.bincount(codes), "toxic": toxic})
+                    yield pa.record_batch(
+                        {"feature": features, "rows": np.bincount(codes), "toxic": toxic}
+                    )
 
     if not n_positives:
         return np.zeros(0, np.int64)
     partial = examples.mapInArrow(count, "feature long, rows long, toxic long")
-    counts = partial.groupBy("feature").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
+    counts = partial.groupBy("feature").agg(
+        F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic")
+    )
     expected = F.col("rows") * (n_positives / n_rows)
     # Square roots give counts of any size the same spread, so rare ones don't stand out by chance.
     z_score = 2 * (F.sqrt("toxic") - F.sqrt(expected))

@@ -57,7 +57,9 @@ def test_reordered_and_restyled_passages_are_caught():
     ]
     docs = documents(numbered(texts))
     flags = flag_contamination(docs, benchmark_overlaps(docs, benchmark([(7, " ".join(parts))])))
-    leaked = [(doc_id, True, 1, coverage, 7) for doc_id, coverage in enumerate([1.0, 1.0, 1.0, 0.5])]
+    leaked = [
+        (doc_id, True, 1, coverage, 7) for doc_id, coverage in enumerate([1.0, 1.0, 1.0, 0.5])
+    ]
     assert_rows(flags, [*leaked, (4, False, 0, 0.0, None), (5, False, 0, 0.0, None)])
 
 
@@ -79,7 +81,14 @@ def test_overlaps_match_tiling_every_pair(as_if_large):
 
 def test_odd_rows_on_both_sides():
     last_words = " ".join(prose(1006, 60_000, 10**6).split()[-10:])
-    items = [(1, None), (2, ""), (3, "One"), (None, last_words), (5, prose(1009, 30)), (5, prose(1009, 30))]
+    items = [
+        (1, None),
+        (2, ""),
+        (3, "One"),
+        (None, last_words),
+        (5, prose(1009, 30)),
+        (5, prose(1009, 30)),
+    ]
     docs = corpus.with_clashing_columns(documents(ODD_ROWS))
     overlaps = benchmark_overlaps(docs, benchmark(items))
     assert_rows(overlaps.select("doc.doc_id", "item_id"), [(1006, None), (1008, 5)])

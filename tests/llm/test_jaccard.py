@@ -41,12 +41,15 @@ def test_sets_at_the_threshold_share_a_signature_with_room(overlap, percent, see
     slack = overlap * 100 // percent - overlap
     hashes = scramble(np.arange(seed, seed + slack + overlap, dtype=np.uint64))
     # The worst case: all that the sets don't share comes first in the order.
-    frequencies, cut = np.sort(rng.integers(rng.integers(2, 9), 10, len(hashes))), rng.integers(slack + 1)
+    frequencies = np.sort(rng.integers(rng.integers(2, 9), 10, len(hashes)))
+    cut = rng.integers(slack + 1)
     members = np.r_[0:cut, slack : len(hashes), cut : len(hashes)]
     sizes = np.array([cut + overlap, len(hashes) - cut])
     shared = Tokens(hashes[members], offsets_of(sizes))
     signatures, rooms = prefix_signatures(shared, frequencies[members], sizes, similarity)
-    one, other = (set(signatures.hashes[(signatures.owners == at) & (rooms >= overlap)]) for at in (0, 1))
+    one, other = (
+        set(signatures.hashes[(signatures.owners == at) & (rooms >= overlap)]) for at in (0, 1)
+    )
     assert one & other
 
 
@@ -55,7 +58,9 @@ def test_frequent_shingles_are_indexed_only_in_combination():
 
     def signatures(frequency: int) -> set:
         shared, sizes = Tokens(hashes, np.array([0, 1000])), np.array([1000])
-        return set(prefix_signatures(shared, np.full(1000, frequency), sizes, Similarity())[0].hashes)
+        return set(
+            prefix_signatures(shared, np.full(1000, frequency), sizes, Similarity())[0].hashes
+        )
 
     assert signatures(2) == set(hashes[:201])
     for frequency in (100, 10_000):
@@ -68,12 +73,16 @@ def test_the_threshold_is_exact_and_links_chain():
     texts = [" ".join(words[: shingles + 4]) for shingles in (50, 64, 80, 100, 126)]
     texts += ["Two words", "two\n WORDS", "words two", "É", "é"]
     groups = near_duplicate_groups(documents(numbered(texts))).selectExpr(*REPORT)
-    assert [row.leader for row in groups.orderBy("doc_id").collect()] == [0, 1, 1, 1, 4, 5, 5, 7, 8, 9]
+    assert_rows(groups.select("doc_id", "leader"), enumerate([0, 1, 1, 1, 4, 5, 5, 7, 8, 9]))
 
 
 @pytest.mark.parametrize(
     ("similarity", "crowd"),
-    [(Similarity(), 32), (Similarity(2, 70, class_limits=(3, 20)), 4), (Similarity(2, 70, ()), 1000)],
+    [
+        (Similarity(), 32),
+        (Similarity(2, 70, class_limits=(3, 20)), 4),
+        (Similarity(2, 70, ()), 1000),
+    ],
 )
 def test_tangled_near_copies_match_brute_force(similarity, crowd, as_if_large):
     rng, passages = random.Random(0), [prose(seed, 14) for seed in range(9)]
@@ -89,13 +98,17 @@ def test_tangled_near_copies_match_brute_force(similarity, crowd, as_if_large):
 def test_large_groups_of_copies_become_one_component_each(as_if_large):
     texts = [prose(1, 150), prose(2, 150)] + [prose(1, 150)] * 2000
     texts += [edited(prose(2, 150), seed, 2) for seed in range(2000)]
-    groups = near_duplicate_groups(documents(numbered(texts))).groupBy("leader.doc_id", "group_rows")
+    groups = near_duplicate_groups(documents(numbered(texts))).groupBy(
+        "leader.doc_id", "group_rows"
+    )
     assert_rows(groups.count(), [(0, 2001, 2001), (1, 2001, 2001)])
 
 
 def test_components_of_a_graph_larger_than_a_task(spark):
     path, star = [(at, at + 1) for at in range(300)], [(1000, at) for at in range(1001, 1300)]
-    links = spark.createDataFrame([*path, *star, (-5, -6), (-6, -5), (-7, -7)], "node long, other long")
+    links = spark.createDataFrame(
+        [*path, *star, (-5, -6), (-6, -5), (-7, -7)], "node long, other long"
+    )
     sizes = connected_components(links, task_links=150).groupBy("label").count()
     assert sorted(size for _, size in sizes.collect()) == [1, 2, 300, 301]
 

@@ -18,7 +18,7 @@ def test_no_two_licences_share_a_digest(spark):
 
 def test_the_canonical_form():
     # The holder is made up.
-    text = "// Copyright (c) 2031 Jo Example\r\n 1. This Sub-Licence, v2.0,\n© Jo\nis FREE & “gratis”!"
+    text = "// Copyright (c) 2031 Jo\r\n 1. This Sub-Licence, v2.0,\n© Jo\nis FREE & “gratis”!"
     expected = hashlib.sha256(b"thissublicensev20isfreeandgratis").hexdigest()
     docs = documents([(1, text)])
     assert_rows(docs.select(canonical_digest("text")), [(expected,)])
@@ -45,7 +45,11 @@ def test_notices_are_found_as_whole_lines_and_paragraphs():
         f"{prose(3, 30)}\n\n{TEXTS['MPL-2.0']}\n\n# SPDX-License-Identifier: CC-BY-4.0",
         "This was never released under the MIT License.",
     ]
-    expected = [(0, None, [ALL_RIGHTS_RESERVED, "MIT"]), (1, None, ["CC-BY-4.0", "MPL-2.0"]), (2, None, [])]
+    expected = [
+        (0, None, [ALL_RIGHTS_RESERVED, "MIT"]),
+        (1, None, ["CC-BY-4.0", "MPL-2.0"]),
+        (2, None, []),
+    ]
     assert_rows(scan_licenses(documents(numbered(texts))).select(*FOUND), expected)
 
 
@@ -64,7 +68,9 @@ def test_the_notices_of_the_sample_table_are_found(spark, medium_tables):
         "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
         "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     }
-    texts, rows = corpus.stored_texts(medium_tables), queries.license_scan(spark, medium_tables).collect()
+    texts, rows = corpus.stored_texts(medium_tables), queries.license_scan(
+        spark, medium_tables
+    ).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for name, notice in notices.items():
         holders = {doc_id for doc_id, text in texts.items() if notice in text.split("\n")}

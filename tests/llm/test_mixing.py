@@ -40,7 +40,10 @@ def assert_near_targets(report) -> None:
         taken[row.source] += row.taken
     targets = targets_by_hand(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source],
+            pytest.approx(targets[row.source]),
+        )
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
     for source, target in targets.items():
         largest = max(row.size for row in rows if row.source == source)

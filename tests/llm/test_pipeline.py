@@ -33,7 +33,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert ids["decontamination"] == wanted
     assert {ids["mixing"][at] for at in range(60)} == {3}
     assert ids["sharding"] == ids["mixing"]
-    assert [rows.columns for rows in outputs.values()] == [docs.columns] * 4 + [[*docs.columns, "shard", "slot"]]
+    assert [rows.columns for rows in outputs.values()] == [docs.columns] * 4 + [
+        [*docs.columns, "shard", "slot"]
+    ]
 
 
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
@@ -41,7 +43,9 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
 
 
 def test_the_sample_table_ends_in_even_shards_of_unchanged_texts(spark, small_tables):
-    rows, texts = corpus_pipeline.run(spark, small_tables).collect(), corpus.stored_texts(small_tables)
+    rows, texts = corpus_pipeline.run(spark, small_tables).collect(), corpus.stored_texts(
+        small_tables
+    )
     sizes, copies = Counter(row.shard for row in rows), Counter(row.text for row in rows)
     assert len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(row.text == texts[row.doc_id] for row in rows)

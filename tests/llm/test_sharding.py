@@ -20,8 +20,12 @@ def assert_even_and_gapless(sharded, shards: int) -> None:
 def test_tables_keep_their_margins_and_follow_a_uniform_permutation():
     rng, sent, received = np.random.default_rng(0), np.array([2, 0, 3]), np.array([2, 2, 1])
     tables = [draw_table(rng, sent, received) for _ in range(5000)]
-    assert all((table.sum(1) == sent).all() and (table.sum(0) == received).all() for table in tables)
-    shares = {row: count / 5000 for row, count in Counter(tuple(table[0]) for table in tables).items()}
+    assert all(
+        (table.sum(1) == sent).all() and (table.sum(0) == received).all() for table in tables
+    )
+    shares = {
+        row: count / 5000 for row, count in Counter(tuple(table[0]) for table in tables).items()
+    }
     exact = {(2, 0, 0): 0.1, (0, 2, 0): 0.1, (1, 1, 0): 0.4, (1, 0, 1): 0.2, (0, 1, 1): 0.2}
     assert shares == pytest.approx(exact, abs=0.025)
 
@@ -63,7 +67,8 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(90), 3), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))
 
 
 def test_the_report_describes_each_text(spark, tmp_path):

@@ -43,7 +43,11 @@ def removal_by_hand(rows: list[tuple], window: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(RUNS, min_size=1, max_size=6), st.sampled_from([1, 5, 400]), st.sampled_from([2, 7, 999]))
+@given(
+    st.lists(RUNS, min_size=1, max_size=6),
+    st.sampled_from([1, 5, 400]),
+    st.sampled_from([2, 7, 999]),
+)
 def test_induced_sorting_matches_plain_sorting(runs, limit, memory_rows):
     text = [symbol for unit, times in runs for symbol in unit * times] + [0]
     chunks = sorted_suffixes(np.array(text, np.uint16), 5, limit, Workspace(memory_rows))
@@ -92,20 +96,32 @@ def test_equal_windows_fall_into_segments_of_one_anchor(texts, anchor_bytes):
 
 def test_the_length_is_exact_and_matches_stay_within_texts():
     long, short, halved = (prose(seed, 200)[:size] for seed, size in enumerate([400, 399, 400]))
-    texts = [f"A{long}B", f"C{long}D", f"E{short}F", f"G{short}H", halved[:200], halved[200:], halved]
+    texts = [
+        f"A{long}B",
+        f"C{long}D",
+        f"E{short}F",
+        f"G{short}H",
+        halved[:200],
+        halved[200:],
+        halved,
+    ]
     rows = numbered([*texts, "y" * 400, "w" * 401, "é" * 199 + "è", "é" * 199 + "ê"])
     result = remove_repeated_substrings(documents(rows, 1))
     assert_rows(result, removal_by_hand(rows, 400))
     assert_rows(result.where("size(spans) > 0").select("kept"), [(b"AB",), (b"CD",), (b"",)])
 
 
-@pytest.mark.parametrize("sharding", [Sharding(), Sharding(4000, crowded_bytes=500, memory_rows=512)])
+@pytest.mark.parametrize(
+    "sharding", [Sharding(), Sharding(4000, crowded_bytes=500, memory_rows=512)]
+)
 def test_copies_and_shared_passages_match_brute_force(sharding, as_if_large):
     original, passage = prose(1, 300), prose(2, 12)
     texts = [edited(original, seed, 25) for seed in range(6)] + [original] * 300
     texts += [f"{prose(seed, 20, 3)} {passage} {prose(-seed, 20, 3)}" for seed in range(3, 60)]
     rows = numbered([*texts, "abc" * 30, f"{prose(70, 30)} and again {prose(70, 30)}"])
-    assert_rows(remove_repeated_substrings(documents(rows), 64, sharding), removal_by_hand(rows, 64))
+    assert_rows(
+        remove_repeated_substrings(documents(rows), 64, sharding), removal_by_hand(rows, 64)
+    )
 
 
 def test_odd_rows_and_empty_tables():

@@ -69,7 +69,10 @@ def test_scores_match_a_plain_tree(growth, as_if_large):
     by_hand = TreeByHand([text for _, text, _ in rows[:250]], growth)
     model = fit_suffix_tree(documents(rows[:250], 5), growth)
     assert model.tree.kept.sum() == len(by_hand.kept)
-    assert_rows(score_texts(documents(rows), model, chunk_bytes=2000), [(at, *by_hand.scores(text)) for at, text, _ in rows])
+    assert_rows(
+        score_texts(documents(rows), model, chunk_bytes=2000),
+        [(at, *by_hand.scores(text)) for at, text, _ in rows],
+    )
 
 
 def test_only_contexts_that_predict_something_are_kept():
@@ -79,7 +82,9 @@ def test_only_contexts_that_predict_something_are_kept():
     assert right.score > wrong.score + 2
     assert right.base_score == pytest.approx(wrong.base_score, abs=0.1)
 
-    noise = fit_suffix_tree(documents(numbered([prose(seed, 2000, 30) for seed in range(4)])), Growth(1))
+    noise = fit_suffix_tree(
+        documents(numbered([prose(seed, 2000, 30) for seed in range(4)])), Growth(1)
+    )
     assert noise.tree.kept.sum() == 1
 
 
@@ -99,6 +104,8 @@ def test_the_report_on_the_sample_table(spark, small_tables):
     expected = []
     for doc_id, text in texts.items():
         n_tokens, n_known, base, score = by_hand.scores(text)
-        expected.append((doc_id, doc_id in held_out, n_tokens, n_known, by_hand.totals[()], base, score))
+        expected.append(
+            (doc_id, doc_id in held_out, n_tokens, n_known, by_hand.totals[()], base, score)
+        )
     assert_rows(queries.language_model_scores(spark, small_tables), expected)
     assert sum(row[-1] - row[-2] for row in expected if row[1]) > 0

@@ -54,7 +54,10 @@ def test_outliers_become_exceptions_instead_of_widening_the_block():
 
 def test_any_range_of_a_file_can_be_read_alone():
     ids = np.random.default_rng(0).zipf(1.3, 1000).astype(np.uint32)
-    batches = [(pa.array([None, 4]), np.array([1, 299]), ids[:300]), (pa.array([9]), np.array([700]), ids[300:])]
+    batches = [
+        (pa.array([None, 4]), np.array([1, 299]), ids[:300]),
+        (pa.array([9]), np.array([700]), ids[300:]),
+    ]
     sink = pa.BufferOutputStream()
     assert write_file(sink, batches) == (3, 1000)
     content = sink.getvalue()

@@ -33,11 +33,15 @@ def test_toxic_documents_are_found_among_the_unlabelled(model):
 
 def test_unseen_forms_and_the_end_of_a_long_text_count(model):
     texts = ["you grumpiest zogwort", f"{prose(1, 20_000)} {'zogwit grumpel ' * 30}"]
-    assert all(row[0] > 0.7 for row in documents(numbered(texts)).select(model.score("text")).collect())
+    assert all(
+        row[0] > 0.7 for row in documents(numbered(texts)).select(model.score("text")).collect()
+    )
 
 
 def test_odd_rows_score_low(model):
-    assert all(0 < row[0] < 0.3 for row in documents(ODD_ROWS).select(model.score("text")).collect())
+    assert all(
+        0 < row[0] < 0.3 for row in documents(ODD_ROWS).select(model.score("text")).collect()
+    )
 
 
 @pytest.mark.parametrize("rows", [[], ROWS[:5]])
@@ -51,7 +55,8 @@ def test_a_flexible_model_cannot_push_the_risk_on_harmless_text_below_zero():
     toxic, unlabelled = (rng.random((rows, 400)) < 0.02 for rows in (20, 200))
     weights = minimize_risk(toxic.astype("f"), unlabelled.astype("f"), prior=0.3)
     toxic_score, mixed_score = (
-        np.mean(1 / (1 + np.exp(rows @ -weights[:-1] - weights[-1]))) for rows in (toxic, unlabelled)
+        np.mean(1 / (1 + np.exp(rows @ -weights[:-1] - weights[-1])))
+        for rows in (toxic, unlabelled)
     )
     assert mixed_score - 0.3 * toxic_score > -0.05
 

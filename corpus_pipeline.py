@@ -1,8 +1,9 @@
 """From raw documents to shuffled training shards, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept and the folder of the tables.
-All but the last return the columns that they were given. What the operators define for null, empty
-and repeated rows holds here too: rows without words go in the first stage, and repeats in the second.
+Each stage takes a session, the documents that the stage before it kept and the folder of the
+tables. All but the last return the columns that they were given. What the operators define for
+null, empty and repeated rows holds here too: rows without words go in the first stage, and repeats
+in the second.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few numpy helpers that run inside tasks travel with the task, so executors don't need this
-# package installed.
+# The numpy helpers that run inside tasks travel with the task, so executors don't need this package
+# installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

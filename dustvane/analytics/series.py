@@ -117,9 +117,8 @@ class _Lines:
         least, slope, greatest = self._slopes(starts, ahead)
         least, greatest = np.maximum.accumulate(least), np.minimum.accumulate(greatest)
         passes = exists & (self._series[ahead] == self._series[starts]) & (least <= greatest)
-        furthest = np.maximum.accumulate(
-            np.where(passes & (least <= slope) & (slope <= greatest), steps, 1)
-        )
+        can_end = passes & (least <= slope) & (slope <= greatest)
+        furthest = np.maximum.accumulate(np.where(can_end, steps, 1))
         stops = ~passes | (steps - furthest > self._patience)
         last = np.where(stops.any(axis=0), stops.argmax(axis=0), look - 1), np.arange(len(starts))
         return starts + furthest[last], stops[last] & (exists[last] | (not self._more_follow))

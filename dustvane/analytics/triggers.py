@@ -31,9 +31,8 @@ def trigger_tradeoff(messages: DataFrame, intervals: Sequence[int] = TRIGGER_SEC
     count = sum(map(F.col, windows.COUNT_COLUMNS))
     end = (F.floor(F.col("slot") / interval) + 1) * interval
     waited = F.sum(count * (end - F.col("slot")) - F.col("into_slot")).alias("waited")
-    cut = slots.withColumn("trigger_seconds", each_interval).withColumn(
-        "batch", F.struct(interval, end)
-    )
+    repeated = slots.withColumn("trigger_seconds", each_interval)
+    cut = repeated.withColumn("batch", F.struct(interval, end))
     means = windows.to_means(windows.merge_totals(cut, ["batch"], [waited]), ["batch", "waited"])
 
     written, batch = windows.has_both_feeds(), F.col("batch")

@@ -62,7 +62,7 @@ def diagnose_readings(
     """One row per distinct odd reading, with its ``diagnosis``, ``is_fault`` and their grounds.
 
     The scores are those of the deciding ``measure``, and null where there is too little to compare
-    with. All three are null if a plain check decides, as it does for a reading without an id.
+    with. All three are null if a plain check decides. A reading without an id gets only those.
     """
     runs = stuck_runs(weather.where(has_sane_clock()), pm.where(has_sane_clock()))
     readings = stacked(weather, pm).withColumns({"hour": event_hour(), "defect": _defect()})
@@ -70,19 +70,17 @@ def diagnose_readings(
     context = _hourly_context(_by_measure(sound), sensors, sites)
 
     history, neighbour = F.col("history_score"), F.col("neighbour_score")
-    stands_out = F.greatest(F.abs(history), F.abs(neighbour)) > ODD_SCORE
+    strength = F.greatest(F.abs(history), F.abs(neighbour))
+    stands_out = strength > ODD_SCORE
     scored = _by_measure(_with_stuck(sound, runs)).join(context, [*_SERIES, "hour"])
     odd = scored.withColumns(_scores()).where(F.col("stuck") | F.col("drifted") | stands_out)
     judged = odd.withColumns({"defect": F.when(F.col("stuck"), "stuck"), "verdict": _verdict()})
 
-    suspicion = F.when(F.col("verdict.is_fault"), 2).when(
-        ~F.col("verdict.is_fault"), 0
-    ).otherwise(1)
-    strength = F.greatest(F.abs(history), F.abs(neighbour))
-    finding = F.struct("measure", history, neighbour, "verdict.diagnosis", "verdict.is_fault")
-    ranked = F.when(
-        F.col("defect").isNull(), F.struct(suspicion, strength, finding.alias("finding"))
-    )
+    is_fault = F.col("verdict.is_fault")
+    suspicion = F.when(is_fault, 2).when(~is_fault, 0).otherwise(1)
+    finding = F.struct("measure", history, neighbour, "verdict.diagnosis", is_fault)
+    ranking = F.struct(suspicion, strength, finding.alias("finding"))
+    ranked = F.when(F.col("defect").isNull(), ranking)
     return (
         judged.select(*_READING, "defect", ranked.alias("ranked"))
         .unionByName(readings.dropna(subset="defect"), allowMissingColumns=True)
@@ -146,9 +144,8 @@ def _verdict() -> Column:
 
 def _hourly_context(levels: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
     """Per sensor, measure and hour: its habits, and the surprise in adjacent hours and at twins."""
-    places = lookup_join(sensors, sites, ["site_id"], "left").select(
-        "sensor_id", "site_id", "district"
-    )
+    placed = lookup_join(sensors, sites, ["site_id"], "left")
+    places = placed.select("sensor_id", "site_id", "district")
     means = levels.groupBy(*_SERIES, "hour").agg(F.avg("level").alias("level"))
     hours = materialize(means.join(places, "sensor_id", "left"))
     area_hour = ["measure", "district", "hour"]
@@ -205,10 +202,8 @@ def _has_drifted() -> Column:
     compared = F.col("excess").isNotNull()
     hour = F.when(compared, F.col("hour"))
     # A spike counts only as much as an ordinary departure, so it neither makes nor hides a trend.
-    gap = F.when(
-        compared,
-        clamp(F.col("excess") - F.col("usual_excess"), SUPPORT_SCORE * F.col("excess_spread")),
-    )
+    ordinary = SUPPORT_SCORE * F.col("excess_spread")
+    gap = F.when(compared, clamp(F.col("excess") - F.col("usual_excess"), ordinary))
     steady = F.abs(pearson(hour, gap, history)) >= _MIN_DRIFT_CORRELATION
     so_far = F.regr_slope(gap, hour).over(history) * (F.col("hour") - F.min(hour).over(history))
     long_enough = F.count(hour).over(history) >= _MIN_DRIFT_HOURS

@@ -16,7 +16,7 @@ from dustvane.feeds import PM
 from dustvane.functions.environment import is_plausible
 from dustvane.functions.numeric import is_finite
 from dustvane.functions.utc import DAY
-from dustvane.operators.history import has_sane_clock, measured, or_unknown
+from dustvane.operators.history import UNKNOWN, has_sane_clock, measured
 from dustvane.operators.joins import lookup_join
 from dustvane.operators.quantiles import GROUP_SIZE, group_medians
 from dustvane.sources.scratch import materialize
@@ -68,16 +68,10 @@ def learn_calibration(
     )
     steady = lookup_join(gaps, drifts, ["sensor_id"], "left")
     own = group_medians(steady, ["sensor_id"], F.col("gap") + _drifted(), "own")
-    devices = materialize(
-        own.join(sensors, "sensor_id", "full").withColumn(
-            "device_model", or_unknown("device_model")
-        )
-    )
+    devices = materialize(own.join(sensors, "sensor_id", "full").fillna(UNKNOWN, "device_model"))
 
-    visited = devices.dropna(subset="own")
-    network = group_medians(
-        visited.withColumn("all", F.lit(0)), ["all"], F.col("own"), "gain"
-    ).first()
+    visited = devices.dropna(subset="own").withColumn("network", F.lit(0))
+    network = group_medians(visited, ["network"], F.col("own"), "gain").first()
     network_gain = F.lit(network["gain"] if network else 0.0)
     by_model = group_medians(visited, ["device_model"], F.col("own"), "usual").drop(GROUP_SIZE)
     usual, size = F.coalesce("usual", network_gain), F.col(GROUP_SIZE)

@@ -61,11 +61,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         bare=F.regexp_replace(text, r'(?s)"(?:[^"\\]|\\.)*+"', "0"),
     )
     opened, closed = (F.regexp_count(bare, F.lit(marks)) for marks in (r"[{\[]", r"[}\]]"))
+    other_value = F.concat(F.lit("expected an object, found a JSON "), json_type(value))
     error = (
-        F.when(
-            value.isNotNull(),
-            F.concat(F.lit("expected an object, found a JSON "), json_type(value)),
-        )
+        F.when(value.isNotNull(), other_value)
         .when(~F.is_valid_utf8(text), "the line is not UTF-8")
         .when(~bare.rlike(r"\A[{\[]"), "the line does not start with an object")
         .when(bare.contains('"'), "a string is not closed")

@@ -3,14 +3,15 @@
 Space is cut into tiles, and crowded tiles into smaller blocks. A task gets the points within reach
 of one block and halves that block again and again. A point that is within reach of a whole half
 needs no more distance tests, and of such points only those near the middle value can still be a
-median. What is left shrinks with the half's border, so n points that are all near each other cost
-about n ** 1.5.
+median. What is left shrinks with the half's border, so a block of n points that are all near each
+other costs about n ** 1.5.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dustvane.functions.geo import bounding_box, chord_of, chord_to_box, cube_of
 from dustvane.operators.joins import blocked_join, with_cubes_in_reach
@@ -51,17 +52,14 @@ def with_neighbour_medians(
         homes = np.flatnonzero(rows["at_home"].to_numpy())
         places = np.stack([axis.to_numpy() for axis in rows["point"].flatten()])
         counts, medians = neighbour_medians(places, rows[value].to_numpy(), homes, reach)
-        own = rows.take(homes).drop_columns(["target", "at_home"]).append_column(
-            "neighbours", [counts]
-        )
+        own = rows.drop_columns(["target", "at_home"]).take(homes)
+        own = own.append_column("neighbours", [counts])
         return own.append_column("neighbour_median", pa.array(medians, mask=counts == 0))
 
-    schema = points.withColumns(
-        {"neighbours": F.lit(0).cast("long"), "neighbour_median": F.lit(None).cast("double")}
-    ).schema
+    added = StructType.fromDDL("neighbours bigint, neighbour_median double")
     marked = visitors.select(*points.columns, "target", F.expr("home = target AS at_home"))
     spread = marked.repartition(shuffle_width(points.sparkSession), key, "target")
-    return spread.groupBy(key, "target").applyInArrow(solve, schema)
+    return spread.groupBy(key, "target").applyInArrow(solve, StructType([*points.schema, *added]))
 
 
 def neighbour_medians(
@@ -86,10 +84,8 @@ def neighbour_medians(
         certain, set_aside = certain[spare : len(certain) - spare], set_aside + 2 * spare
 
         if len(group) > _LEAF_POINTS and len(undecided):
-            in_line = group[np.argsort(own[np.argmax(high - low)])]
-            waiting += [
-                (half, undecided, certain, set_aside) for half in np.array_split(in_line, 2)
-            ]
+            halves = np.array_split(group[np.argsort(own[np.argmax(high - low)])], 2)
+            waiting += [(half, undecided, certain, set_aside) for half in halves]
             continue
         members = np.sort(np.concatenate([certain, undecided]))
         ranks = np.cumsum(_length(own[:, :, None] - places[:, None, members]) <= reach, axis=1)

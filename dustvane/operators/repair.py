@@ -38,9 +38,8 @@ def with_repairs(rejected: DataFrame) -> DataFrame:
 
     values = [F.coalesce(*pair) for pair in zip(WEATHER.measures, PM.measures)]
     reading = F.struct("topic", "msg_value", "sensor_id", "event_time", *values).cast(REPAIRED_TYPE)
-    return inspect_messages(mended).select(
-        "original.*", F.when(is_accepted(), reading).alias("repaired")
-    )
+    repaired = F.when(is_accepted(), reading).alias("repaired")
+    return inspect_messages(mended).select("original.*", repaired)
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -46,9 +46,9 @@ def write_batch_folders(rows: DataFrame, output_root: str) -> Written:
         for batch_id in batch_ids:
             staged = f"{pending}/batch_id={batch_id}"
             target = f"{output_root}/{_FOLDER_PREFIX}{batch_id}"
-            if empty_batch_folder(spark, output_root, batch_id):
-                for name in store.names_in(staged):
-                    store.rename(f"{staged}/{name}", f"{target}/{name}")
+            if store.exists(target):
+                again = spark.read.text(literal_path(staged))
+                again.repartition(len(store.names_in(staged))).write.mode("overwrite").text(target)
             else:
                 store.rename(staged, target)
     finally:
@@ -56,22 +56,18 @@ def write_batch_folders(rows: DataFrame, output_root: str) -> Written:
     return Written(batch_ids, counted.get["rows"] if batch_ids else 0)
 
 
-def empty_batch_folder(spark: SparkSession, output_root: str, batch_id: int) -> bool:
-    """Overwrite a batch's earlier rows with none; say whether it had a folder. None is made."""
+def empty_batch_folder(spark: SparkSession, output_root: str, batch_id: int) -> None:
+    """Replace an earlier run's rows of a batch by none. No folder is made if there isn't one."""
     folder = f"{output_root}/{_FOLDER_PREFIX}{batch_id}"
-    if not FileStore(spark, folder).exists(folder):
-        return False
-    nothing = empty_frame(spark, "batch_id bigint, line_text string").write.partitionBy("batch_id")
-    nothing.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-    return True
+    if FileStore(spark, folder).exists(folder):
+        empty_frame(spark, "line_text string").write.mode("overwrite").text(folder)
 
 
 def batch_folders(spark: SparkSession, output_root: str) -> DataFrame:
     """The ``batch_id`` of each folder of a run, whether or not it holds any rows."""
     names = FileStore(spark, output_root).names_in(output_root)
-    return literal_frame(
-        spark, "batch_id bigint", [[int(name.removeprefix(_FOLDER_PREFIX))] for name in names]
-    )
+    batch_ids = [[int(name.removeprefix(_FOLDER_PREFIX))] for name in names]
+    return literal_frame(spark, "batch_id bigint", batch_ids)
 
 
 def read_result_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -97,12 +93,9 @@ def read_result_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     }
     lines = read_lines(spark, *outermost.values(), names=f"{DATA_FILE_PREFIX}*")
     lines = lines.withColumn("uri", F.replace("file_path", F.lit(":///"), F.lit(":/")))
-    runs = F.array(
-        *[F.when(F.col("uri").startswith(prefix), name) for name, prefix in prefixes.items()]
-    )
-    return lines.select(
-        F.explode(F.array_compact(runs)).alias("output_root"), "file_path", "line_text"
-    )
+    runs = [F.when(F.col("uri").startswith(prefix), name) for name, prefix in prefixes.items()]
+    each_run = F.explode(F.array_compact(F.array(*runs)))
+    return lines.select(each_run.alias("output_root"), "file_path", "line_text")
 
 
 def read_results(

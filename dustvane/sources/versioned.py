@@ -93,12 +93,10 @@ class VersionedTable:
         if self.holds(change):
             return False
         with cached(combine(rows)) as news:
-            touched = [
-                name for (name,) in news.select(partition.cast("string")).distinct().collect()
-            ]
-            return self.write(
-                change, combine(self.read(touched).unionByName(news)), partition, touched
-            )
+            names = news.select(partition.cast("string")).distinct()
+            touched = [name for (name,) in names.collect()]
+            merged = combine(self.read(touched).unionByName(news))
+            return self.write(change, merged, partition, emptied=touched)
 
     def append(self, change: Change, rows: DataFrame, combine: Combine | None = None) -> bool:
         """Add ``rows``, unless the table holds this change; say whether it did.

@@ -5,6 +5,7 @@ They take frames with an integer ``doc_id`` and a string ``text``, and share the
 * A word is a run of characters other than space and U+0009 to U+000D. A null text has none.
 * A document is identified by its id together with its text, so a null or reused id is no error.
 * Texts are processed whole, whatever their length, and an empty frame gives an empty result.
+* Words, shingles and segments are compared by 64-bit hashes, and whole texts by 128-bit ones.
 * Other columns never take part, whatever they are called. An operator that returns its input's
   columns replaces any that has the name of a column it adds.
 """

@@ -26,9 +26,8 @@ def connected_components(
         nodes, labels = label_nodes(part["node"].to_numpy(), part["other"].to_numpy(), level)
         return pa.table({"node": nodes, "label": labels})
 
-    dealt = links.withColumn(
-        "part", F.pmod(F.xxhash64("node", "other", F.lit(level)), F.lit(parts))
-    )
+    chance = F.xxhash64("node", "other", F.lit(level))
+    dealt = links.withColumn("part", F.pmod(chance, F.lit(parts)))
     forest = stored(dealt.groupBy("part").applyInArrow(contract, "node long, label long"))
     if parts == 1:
         return forest

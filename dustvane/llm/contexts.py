@@ -1,6 +1,6 @@
 """The contexts of a probabilistic suffix tree, and the next-symbol counts that one task holds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +17,7 @@ KEY_COLUMNS = "address long, symbols binary, repeats binary, states binary"
 COUNT_COLUMNS = f"{KEY_COLUMNS}, counts binary"
 
 _STATE_MASK = 2**32 - 1
+_KEYS_AT_ONCE = 2**16
 _MERGE_ROWS = 2**19
 # Parquet buffers a hundred rows at a time, outside the heap, so a page must be small.
 _PAGE_ROWS = 2**12
@@ -106,9 +107,8 @@ class Counts:
             deep = contexts.depths[counts.states] == depth
             lifted = counts.codes[deep] << 32 | contexts.parents[counts.states[deep]]
             values = np.concatenate([counts.values, counts.values[deep]])
-            counts = Counts(
-                self.symbols, *sum_by_key(np.concatenate([counts.keys, lifted]), values)
-            )
+            keys = np.concatenate([counts.keys, lifted])
+            counts = Counts(self.symbols, *sum_by_key(keys, values))
         return counts
 
     def where(self, chosen: np.ndarray) -> "Counts":
@@ -141,6 +141,16 @@ class Counts:
         return rows.set_column(0, "address", pa.array(np.full(len(rows), address)))
 
 
+def runs_by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Short runs of rows with one address, which are either all counts or all questions."""
+    for batch in batches:
+        addresses, has_counts = batch["address"].to_numpy(), np.asarray(batch["counts"].is_valid())
+        keys_before = from_blobs(batch["states"], np.int32)[1][:-1]
+        borders = run_offsets(addresses, has_counts, keys_before // _KEYS_AT_ONCE)
+        for start, end in zip(borders, borders[1:]):
+            yield addresses[start], batch[start:end]
+
+
 def unpack_keys(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     """The symbols of packed rows, how many states each has, the states and the rows' offsets."""
     symbols, repeats = from_blobs(rows["symbols"], np.uint64), from_blobs(rows["repeats"], np.int32)

@@ -59,14 +59,11 @@ def benchmark_overlaps(
         return pa.array([_tile_excerpt(*row, min_match) for row in rows], pa.list_(_TILE))
 
     # The optimizer would otherwise copy the function into the filter and tile every pair twice.
-    tiled = candidates.withColumn(
-        "tiles", tiles.asNondeterministic()("pattern", "terms", "positions")
-    )
+    tiling = tiles.asNondeterministic()("pattern", "terms", "positions")
     tiled_terms = F.aggregate("tiles", F.lit(0).cast("long"), lambda sum_, tile: sum_ + tile.length)
     coverage = (tiled_terms / F.size("pattern")).alias("coverage")
-    return tiled.select("doc", "item.item_id", coverage, "tiles").where(
-        F.col("coverage") >= min_coverage
-    )
+    tiled = candidates.withColumn("tiles", tiling).select("doc", "item.item_id", coverage, "tiles")
+    return tiled.where(F.col("coverage") >= min_coverage)
 
 
 def flag_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -141,13 +138,12 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataF
                 positions = np.flatnonzero(covered(starts[passing], min_match, len(terms.hashes)))
                 offsets = np.searchsorted(positions, terms.offsets)
                 seed_offsets = np.searchsorted(starts[passing], terms.offsets)
+                within_text = positions - terms.offsets[terms.owners[positions]]
                 columns = {
                     "doc": batch["doc"][rows],
                     "seeds": as_lists(seeds[passing].view(np.int64), seed_offsets),
                     "terms": as_lists(terms.hashes[positions].view(np.int64), offsets),
-                    "positions": as_lists(
-                        positions - terms.offsets[terms.owners[positions]], offsets
-                    ),
+                    "positions": as_lists(within_text, offsets),
                 }
                 yield pa.record_batch(columns).filter(np.diff(offsets) > 0)
 
@@ -164,14 +160,11 @@ def _decisive_seeds(
     An item's commonest seeds are left out for as long as they can't reach the coverage between
     them. A stock phrase thus pairs no document with all the items that use it.
     """
-    seeds = items.select(
-        "item", F.size("terms").alias("size"), F.posexplode("seeds").alias("at", "seed")
-    )
+    seeds = items.selectExpr("item", "size(terms) AS size", "posexplode(seeds) AS (at, seed)")
     found = seeds.join(hit_counts, "seed")
     term = F.explode(F.sequence("at", F.col("at") + min_match - 1)).alias("term")
-    terms = found.select("*", term).groupBy("item", "size", "term").agg(
-        F.max("count").alias("count")
-    )
+    commonest = F.max("count").alias("count")
+    terms = found.select("*", term).groupBy("item", "size", "term").agg(commonest)
     needed = F.greatest(F.floor(F.col("size") * min_coverage), F.lit(1)).cast("int")
     limit = F.get(F.sort_array(F.collect_list("count"), asc=False), needed - 1).alias("limit")
     limits = terms.groupBy("item", "size").agg(limit)

@@ -55,9 +55,8 @@ class _Level:
             borders = run_offsets(symbols)
             heads, lengths = symbols[borders[:-1]], np.diff(borders)
             continued = heads[-1] == later_symbol
-            rises = np.append(
-                heads[:-1] < heads[1:], later_rises if continued else heads[-1] < later_symbol
-            )
+            last_rises = later_rises if continued else heads[-1] < later_symbol
+            rises = np.append(heads[:-1] < heads[1:], last_rises)
             after_fall = np.append(self.text[chunk.start - 1] > heads[0], ~rises[:-1])
 
             kinds = np.repeat(rises.view(np.int8), lengths)
@@ -100,15 +99,13 @@ class _Level:
         names, order = space.zeros(total, index_type), space.zeros(total, index_type)
         done, name, previous = 0, -1, total - 1
         for positions, _ in self.induce(((valleys[chunk], 0) for chunk in space.chunks(total)), 0):
-            indexes = np.append(
-                previous, index_of[positions[self.kinds[positions] == _VALLEY] >> 1]
-            )
+            found = positions[self.kinds[positions] == _VALLEY]
+            indexes = np.append(previous, index_of[found >> 1])
             starts = valleys[indexes]
             spans = valleys.take(indexes + 1, mode="clip") - starts
             comparable = (spans[1:] == spans[:-1]) & (spans[1:] > 0)
-            shared = _common_prefix(
-                self.text, starts[1:], starts[:-1], (spans[1:] + 1) * comparable
-            )
+            allowed = (spans[1:] + 1) * comparable
+            shared = _common_prefix(self.text, starts[1:], starts[:-1], allowed)
             differs = shared <= spans[1:]
             names[indexes[1:]] = name + np.cumsum(differs)
             order[done : done + len(differs)] = indexes[1:]
@@ -146,8 +143,7 @@ class _Level:
             queue = queue or SpillingQueue(size, space)
             symbols = self.text[positions]
             if limit:
-                # Where the two kinds meet in a bucket, they share only the shorter run of its
-                # symbol.
+                # Where two kinds meet in a bucket, they share just the shorter run of its symbol.
                 firsts = np.flatnonzero(shared == 0)
                 runs = self.longest_runs[[[seeded], [induced]], symbols[firsts]]
                 shared[firsts] = np.minimum(runs.min(axis=0), limit)

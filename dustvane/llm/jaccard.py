@@ -18,6 +18,8 @@ from dustvane.llm.components import connected_components
 from dustvane.llm.frames import document_key, salted_join, stored, unpack_row, whole_row
 from dustvane.llm.shingle_index import index_texts, text_digest
 from dustvane.llm.signatures import Similarity
+from dustvane.operators.execution import evaluate_once
+from dustvane.operators.joins import blocked_join
 from dustvane.session import shuffle_width
 
 CROWD = 32
@@ -42,21 +44,19 @@ def near_duplicate_groups(
     """
     rows = stored(docs.select(document_key(), text_digest(), F.octet_length("text").alias("bytes")))
     index = stored(index_texts(docs, rows.agg(F.sum("bytes")).first()[0], similarity))
-    sets = index.select("node", "size", "shared").where(F.size("shared") > 0)
-    circles = stored(_circles(index, similarity, crowd))
+    sets, circles = _shared_sets(index), stored(_circles(index, similarity, crowd))
 
     spokes = circles.select(F.col("pivot").alias("node"), F.col("node").alias("other"))
     spokes = stored(spokes.where("node != other").distinct())
-    first_links = stored(_verified(spokes, sets, similarity))
+    first_links = stored(_verified(spokes, sets, similarity).drop("jaccard"))
     unsettled = stored(_unsettled(circles, connected_components(first_links)))
-    pairs = _pairs(unsettled.where("NOT crowded"), similarity).join(
-        spokes, spokes.columns, "left_anti"
-    )
-    links = first_links.union(_verified(stored(pairs), sets, similarity))
-    links = links.union(
-        _links_in_blocks(unsettled.where("crowded"), sets, similarity, block_shingles)
-    )
-    texts = _labelled(index.select("node", "digest", "size"), connected_components(stored(links)))
+
+    pairs = _pairs(unsettled.where("NOT crowded"), similarity)
+    untried = stored(pairs.join(spokes, spokes.columns, "left_anti"))
+    in_small = _verified(untried, sets, similarity).drop("jaccard")
+    in_crowded = _links_in_blocks(unsettled.where("crowded"), sets, similarity, block_shingles)
+    components = connected_components(stored(first_links.union(in_small).union(in_crowded)))
+    texts = _labelled(index.select("node", "digest", "size"), components)
     return _with_leaders(rows.drop("bytes"), texts)
 
 
@@ -67,6 +67,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack_row(rows.join(stored(leaders.distinct()), "doc"))
 
 
+def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every pair of different, similar texts, as ``digest`` and ``other_digest``, with ``jaccard``.
+
+    ``text_digest`` tells which rows have a text, so exact copies add no pairs. Near copies do, with
+    the square of their number. That work is shared among tasks, but groups are found far faster.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    index = stored(index_texts(docs, text_bytes, similarity))
+    members = stored(_circles(index, similarity, CROWD)).withColumn("label", F.col("node"))
+    links = _verified(stored(_pairs(members, similarity)), _shared_sets(index), similarity)
+    digests = index.select("node", "digest")
+    named = links.join(digests, "node").join(digests.toDF("other", "other_digest"), "other")
+    return named.select("digest", "other_digest", "jaccard")
+
+
+def _shared_sets(index: DataFrame) -> DataFrame:
+    return index.select("node", "size", "shared").where(F.size("shared") > 0)
+
+
 def _circles(index: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
     """The texts that may link within each ``circle``, with the circle's ``pivot``.
 
@@ -90,12 +109,12 @@ def _circles(index: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sets are similar. ``node`` may be the pivot of any number of pairs."""
     others = sets.toDF("other", "other_size", "other_shared")
-    both = salted_join(
-        pairs.join(others, "other"), sets, ["node"], sizes=pairs.groupBy("node").count()
-    )
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    similar = both.where(similarity.reached(overlap, F.col("size"), F.col("other_size")))
-    return similar.select("node", "other")
+    sizes = pairs.groupBy("node").count()
+    both = salted_join(pairs.join(others, "other"), sets, ["node"], sizes=sizes)
+    common = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+    is_similar = similarity.reached(F.col("overlap"), F.col("size"), F.col("other_size"))
+    similar = evaluate_once(both, overlap=common).where(is_similar)
+    return similar.selectExpr("node", "other", "overlap / (size + other_size - overlap) AS jaccard")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -119,12 +138,12 @@ def _unsettled(circles: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Texts of different components in one small circle that have the room to be similar."""
+    """Texts of different components in one circle that have the room to be similar."""
     one = members.select("circle", "node", "label", "size", "room")
     other = one.toDF("circle", "other", "other_label", "other_size", "other_room")
     possible = similarity.reached(F.least("room", "other_room"), F.col("size"), F.col("other_size"))
-    pairs = one.join(other, "circle").where("node < other AND label != other_label").where(possible)
-    return pairs.select("node", "other").distinct()
+    pairs = blocked_join(one, other, ["circle"]).where("node < other AND label != other_label")
+    return pairs.where(possible).select("node", "other").distinct()
 
 
 def _links_in_blocks(
@@ -136,9 +155,8 @@ def _links_in_blocks(
     pair of blocks is one unit of work.
     """
     blocks = F.ceil(F.col("shingles") / block_shingles)
-    members = members.join(sets.drop("size"), "node").withColumn(
-        "home", F.pmod(F.xxhash64("node"), blocks)
-    )
+    home = F.pmod(F.xxhash64("node"), blocks)
+    members = members.join(sets.drop("size"), "node").withColumn("home", home)
     outsiders = members.where("label != main")
     carried = ["circle", "label", "size", "room", "shared"]
     visitors = outsiders.select(
@@ -178,9 +196,8 @@ def _merging_links(cell: pa.Table, similarity: Similarity) -> np.ndarray:
         common = offsets_of(held[shingles[ranges(offsets[hosts], counts[hosts])]])
         held[own] = False
         overlaps = np.diff(common[offsets_of(counts[hosts])])
-        joined = np.unique(
-            labels[hosts[similarity.reached(overlaps, sizes[hosts], sizes[visitor])]]
-        )
+        similar = similarity.reached(overlaps, sizes[hosts], sizes[visitor])
+        joined = np.unique(labels[hosts[similar]])
         links += [(labels[visitor], label) for label in joined]
         labels[np.isin(labels, joined)] = labels[visitor]
     return np.array(links, np.int64).reshape(-1, 2)

@@ -11,9 +11,10 @@ from dustvane.llm.jaccard import near_duplicate_groups
 from dustvane.llm.licenses import scan_licenses
 from dustvane.llm.mixing import Recipe, cycling, plan_mix
 from dustvane.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
+from dustvane.llm.scoring import score_texts
 from dustvane.llm.sharding import shuffle_into_shards
 from dustvane.llm.substrings import remove_repeated_substrings
-from dustvane.llm.suffix_tree import fit_suffix_tree, score_texts
+from dustvane.llm.suffix_tree import fit_suffix_tree
 from dustvane.llm.token_files import read_token_files, write_token_files
 from dustvane.llm.toxicity import fit_toxicity
 from dustvane.sources.scratch import new_scratch
@@ -45,9 +46,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start
-    )
+    removed = F.col("n_bytes") - F.length("kept")
     return remove_repeated_substrings(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -85,9 +85,8 @@ def prefix_signatures(
         tier = np.maximum(own_tier - descent, 0)
         # With this many groups, at most half of the least overlap is spent on filling them.
         groups = (similarity.percent << tier) // (100 * max(top_arity * (top_arity - 1), 1))
-        wanted = (own_tier - descent >= lowest_tier)[shared.owners] & (
-            (arities > 1) | (descent == 0)
-        )
+        in_tier = (own_tier - descent >= lowest_tier)[shared.owners]
+        wanted = in_tier & ((arities > 1) | (descent == 0))
         found += _tier_signatures(shared, arities, groups[shared.owners], wanted, sizes, similarity)
 
     owners, hashes, rooms = map(np.concatenate, zip(*found))

@@ -28,9 +28,8 @@ class Workspace:
     memory_rows: int = MEMORY_ROWS
 
     def spill_file(self) -> BinaryIO:
-        return tempfile.TemporaryFile(
-            dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
-        )
+        spill_folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+        return tempfile.TemporaryFile(dir=spill_folder or None)
 
     def zeros(self, size: int, dtype: type = np.int64) -> np.ndarray:
         if size <= self.memory_rows:

@@ -1,4 +1,4 @@
-"""Language-model scores from a probabilistic suffix tree over words (Ron et al., 1996).
+"""A language model in the form of a probabilistic suffix tree over words (Ron et al., 1996).
 
 The tree keeps a context only if it is frequent and its next-word distribution diverges from that of
 its suffix. A word is scored in the longest kept context that precedes it.
@@ -11,8 +11,6 @@ probability. A bucket that gets much traffic is served by several lanes.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,34 +19,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustvane.llm.arrays import (
-    as_blobs,
-    bucket_of,
-    find,
-    from_blobs,
-    offsets_of,
-    owners_of,
-    run_offsets,
-)
+from dustvane.llm.arrays import bucket_of, offsets_of, owners_of
 from dustvane.llm.contexts import (
     COUNT_COLUMNS,
-    KEY_COLUMNS,
     ROOT,
     Contexts,
     Counts,
     Tree,
     framed_words,
-    unpack_keys,
+    runs_by_address,
 )
 from dustvane.llm.frames import broadcast_object, pieces, stored, stored_for_now
-from dustvane.llm.texts import Texts, slices
-from dustvane.session import shuffle_width
+from dustvane.llm.texts import slices
 
 CHUNK_BYTES = 3 * 2**20
 
-_CHUNKS_PER_LANE = 8
-_KEYS_AT_ONCE = 2**16
-
 
 @dataclass(frozen=True)
 class Growth:
@@ -96,66 +81,19 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeMod
             tree = replace(tree, kept=tree.kept | passed)
 
         def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for address, rows in _by_address(batches):
+            for address, rows in runs_by_address(batches):
                 page = Counts.from_pages([rows], rows.schema)
                 yield page.where(tree.kept[page.states]).pages(address)
 
         return SuffixTreeModel(tree, stored(counts.mapInArrow(prune, COUNT_COLUMNS)), len(loads))
 
 
-def score_texts(
-    docs: DataFrame, model: SuffixTreeModel, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, how many the model knows, and two log10 probabilities.
-
-    ``score`` is the tree's, and ``base_score`` that of its root alone, an add-one unigram model.
-    Repeated rows are each scored. A model that saw no text scores everything 0.
-
-    Texts are hashed into chunks. A chunk asks each bucket once for the counts that it needs, so no
-    word or document, however frequent, weighs on one task.
-    """
-    spark, buckets = docs.sparkSession, model.buckets
-    tree = broadcast_object(spark, model.tree)
-    text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
-    chunks = max(pieces(text_bytes, chunk_bytes), shuffle_width(spark))
-    lanes = pieces(chunks, buckets * _CHUNKS_PER_LANE)
-
-    def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        needed, chunk = _needs(Texts(rows["text"]), tree.value)[0], key[0].as_py()
-        questions = needed.packed(bucket_of(needed.symbols, buckets) * lanes + chunk % lanes)
-        return pa.table(questions).drop_columns("counts").append_column(
-            "chunk", [[chunk] * len(questions)]
-        )
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        needed, owners, keys = _needs(Texts(rows["text"]), tree.value)
-        counts = replace(
-            needed, values=from_blobs(answers.sort_by("address")["counts"], np.int64)[0]
-        )
-        return pa.table({"doc_id": rows["doc_id"], **_scores(tree.value, counts, owners, keys)})
-
-    chunk = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    chunked = texts.withColumn("chunk", chunk).groupBy("chunk")
-    questions = chunked.applyInArrow(ask, f"{KEY_COLUMNS}, chunk long")
-    each_lane = F.explode(F.expr(f"sequence(address * {lanes}, (address + 1) * {lanes} - 1)"))
-    both = model.counts.withColumn("address", each_lane).unionByName(
-        questions, allowMissingColumns=True
-    )
-    ordered = both.repartition("address").sortWithinPartitions(
-        "address", F.asc_nulls_first("chunk")
-    )
-    answers = ordered.mapInArrow(_answer, "chunk long, address long, counts binary")
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return stored(chunked.cogroup(answers.groupBy("chunk")).applyInArrow(score, schema))
-
-
 def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
     """A bounded superset of the frequent contexts, and the share of tokens in each bucket.
 
     A slice reports only what has half the least share there, so it withholds less than half of that
-    share. Whatever is frequent is thus reported with the other half, which at most ``2 /
-    min_share`` contexts of each depth can reach. Their exact counts are taken afterwards.
+    share. Whatever is frequent is thus reported with the other half, which at most
+    ``2 / min_share`` contexts of each depth can reach. Their exact counts are taken afterwards.
     """
     half_share = growth.min_share / 2
 
@@ -173,13 +111,8 @@ def _candidates(docs: DataFrame, growth: Growth) -> tuple[Contexts, np.ndarray]:
                     counts, lasts = np.bincount(codes), np.empty(len(distinct), np.int64)
                     lasts[codes] = starts + depth - 1
                     words = tokens.hashes[lasts].view(np.int64)
-                    columns = [
-                        np.full(len(counts), depth),
-                        distinct,
-                        ending_at[lasts],
-                        words,
-                        counts,
-                    ]
+                    depths = np.full(len(counts), depth)
+                    columns = [depths, distinct, ending_at[lasts], words, counts]
                     yield pa.record_batch(columns, names).filter(counts >= half_share * predicted)
                     ending_at[starts + depth - 1] = hashes.view(np.int64)
 
@@ -230,16 +163,6 @@ def _count_events(docs: DataFrame, contexts: Contexts, loads: np.ndarray) -> Dat
     return by_lane.groupBy("address").applyInArrow(add_bucket, COUNT_COLUMNS)
 
 
-def _by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Short runs of rows with one address, which are either all counts or all questions."""
-    for batch in batches:
-        addresses, has_counts = batch["address"].to_numpy(), np.asarray(batch["counts"].is_valid())
-        keys_before = from_blobs(batch["states"], np.int32)[1][:-1]
-        borders = run_offsets(addresses, has_counts, keys_before // _KEYS_AT_ONCE)
-        for start, end in zip(borders, borders[1:]):
-            yield addresses[start], batch[start:end]
-
-
 def _sum_by_context(
     counts: DataFrame, contexts: Contexts, measure: Callable[[Counts], list]
 ) -> np.ndarray:
@@ -248,7 +171,7 @@ def _sum_by_context(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size))
-        for _, rows in _by_address(batches):
+        for _, rows in runs_by_address(batches):
             page = Counts.from_pages([rows], rows.schema)
             for total, value in zip(sums, measure(page)):
                 total += np.bincount(page.states, np.broadcast_to(value, page.keys.shape), size)
@@ -275,49 +198,10 @@ def _gains(counts: DataFrame, tree: Tree, tested: np.ndarray) -> np.ndarray:
         chosen = tested[table.states]
         codes, states = table.codes[chosen], table.states[chosen]
         suffixes = tree.kept_suffix[tree.contexts.parents[states]]
-        own, inherited = (
-            tree.probability(table, codes, at, left_out=1) for at in (states, suffixes)
-        )
+        own = tree.probability(table, codes, states, left_out=1)
+        inherited = tree.probability(table, codes, suffixes, left_out=1)
         gains = np.zeros(len(chosen))
         gains[chosen] = table.values[chosen] * np.log(own / inherited)
         return [gains, chosen]
 
     return _sum_by_context(counts, tree.contexts, gain)[0]
-
-
-def _needs(texts: Texts, tree: Tree) -> tuple[Counts, np.ndarray, np.ndarray]:
-    """The keys whose counts it takes to score these texts, and each token's text and key."""
-    owners, states, symbols = tree.contexts.events(texts)
-    events, keys = Counts.of_events(tree.kept_suffix[states], symbols)
-    needed = events.with_suffixes(tree.contexts)
-    return needed.where(tree.kept[needed.states]), owners, keys
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Load the counts of each address, which come first, and look up the questions that follow."""
-    for _, runs in groupby(_by_address(batches), itemgetter(0)):
-        pages, counts = [], None
-        for _, rows in runs:
-            if rows["counts"][0].is_valid:
-                pages.append(rows)
-                continue
-            counts, pages = counts or Counts.from_pages(pages, rows.schema), []
-            symbols, repeats, states, offsets = unpack_keys(rows)
-            found = counts.lookup(np.repeat(find(counts.symbols, symbols), repeats), states)
-            yield rows.select(["chunk", "address"]).append_column(
-                "counts", as_blobs(found, offsets)
-            )
-
-
-def _scores(
-    tree: Tree, counts: Counts, owners: np.ndarray, keys: np.ndarray
-) -> dict[str, np.ndarray]:
-    """The sums over each text's tokens. Every symbol has a count at the root, if only of 0."""
-    log_chances = np.log10(tree.probability(counts, counts.codes, counts.states))
-    at_root = np.flatnonzero(counts.states == ROOT)[keys >> 32]
-    return {
-        "n_tokens": np.bincount(owners),
-        "n_known": np.bincount(owners, counts.values[at_root] > 0).astype(np.int64),
-        "base_score": np.bincount(owners, log_chances[at_root]),
-        "score": np.bincount(owners, log_chances[pd.Index(counts.keys).get_indexer(keys)]),
-    }

@@ -58,9 +58,8 @@ def _maximal_matches(pattern: _Side, text: _Side, search_length: int) -> list[Ti
         starts[digest].append(start)
 
     def agree(here: int, there: int) -> bool:
-        return pattern.free[here] and text.free[there] and pattern.tokens[here] == text.tokens[
-            there
-        ]
+        both_free = pattern.free[here] and text.free[there]
+        return both_free and pattern.tokens[here] == text.tokens[there]
 
     matches = []
     for there, digest in text.windows(search_length):

@@ -10,30 +10,48 @@ from hypothesis import strategies as st
 from dustvane.llm import queries, statements
 from dustvane.llm.arrays import offsets_of, scramble
 from dustvane.llm.components import connected_components
-from dustvane.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from dustvane.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_texts
+from dustvane.llm.shingle_index import text_digest
 from dustvane.llm.signatures import Similarity, prefix_signatures
 from dustvane.llm.texts import Tokens
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose
 
 REPORT = ["doc.doc_id", "n_shingles", "leader.doc_id AS leader", "group_rows"]
 
 
-def groups_by_hand(texts: list[str], similarity: Similarity) -> list[tuple]:
-    sets, length = [], similarity.shingle_words
+def links_by_hand(texts: list[str], similarity: Similarity) -> tuple[list[set], dict]:
+    """Each text's shingles, and the Jaccard index of each similar pair."""
+    sets, length, links = [], similarity.shingle_words, {}
     for words in map(corpus.lowered_words, texts):
         starts = range(max(len(words) - length + 1, bool(words)))
         sets.append({tuple(words[at : at + length]) for at in starts})
-    labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
-            joined = labels[a], labels[b]
-            labels = [min(joined) if label in joined else label for label in labels]
+        common, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if common and 100 * common >= similarity.percent * either:
+            links[a, b] = common / either
+    return sets, links
+
+
+def groups_by_hand(texts: list[str], similarity: Similarity) -> list[tuple]:
+    (sets, links), labels = links_by_hand(texts, similarity), list(range(len(texts)))
+    for a, b in links:
+        joined = labels[a], labels[b]
+        labels = [min(joined) if label in joined else label for label in labels]
     sizes = Counter(labels)
     return [(at, len(sets[at]), label, sizes[label]) for at, label in enumerate(labels)]
 
 
+def tangled_texts() -> list[str]:
+    """Shared passages, near copies on both sides of the threshold, and a tiny vocabulary."""
+    rng, passages = random.Random(0), [prose(seed, 14) for seed in range(9)]
+    texts = [" ".join(sorted(rng.sample(passages, rng.randrange(2, 7)))) for _ in range(70)]
+    texts = [edited(text, seed, seed % 3) for seed, text in enumerate(texts)]
+    texts += [edited(prose(50, 90), seed, 1 + seed % 9) for seed in range(90)]
+    return texts + [prose(seed, 9, 3) for seed in range(100)]
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.integers(1, 150), st.sampled_from([30, 80, 100]), st.integers(0, 2**32))
 def test_sets_at_the_threshold_share_a_signature_with_room(overlap, percent, seed):
@@ -85,16 +103,21 @@ def test_the_threshold_is_exact_and_links_chain():
     ],
 )
 def test_tangled_near_copies_match_brute_force(similarity, crowd, as_if_large):
-    rng, passages = random.Random(0), [prose(seed, 14) for seed in range(9)]
-    texts = [" ".join(sorted(rng.sample(passages, rng.randrange(2, 7)))) for _ in range(70)]
-    texts = [edited(text, seed, seed % 3) for seed, text in enumerate(texts)]
-    texts += [edited(prose(50, 90), seed, 1 + seed % 9) for seed in range(90)]
-    texts += [prose(seed, 9, 3) for seed in range(100)]
+    texts = tangled_texts()
     docs = documents(numbered(texts))
     groups = near_duplicate_groups(docs, similarity, crowd, block_shingles=1500)
     assert_rows(groups.selectExpr(*REPORT), groups_by_hand(texts, similarity))
 
 
+def test_the_join_lists_every_link_between_different_texts_once():
+    texts, similarity = sorted(set(tangled_texts())), Similarity(2, 70, class_limits=(3, 20))
+    docs = documents(numbered(texts * 2 + [None, ""]))
+    numbers = {bytes(row[0]): row[1] for row in docs.groupBy(text_digest()).min("doc_id").collect()}
+    found = rows_of(similar_texts(docs, similarity))
+    links = [(tuple(sorted([numbers[one], numbers[other]])), index) for one, other, index in found]
+    assert sorted(links) == list(links_by_hand(texts, similarity)[1].items())
+
+
 def test_large_groups_of_copies_become_one_component_each(as_if_large):
     texts = [prose(1, 150), prose(2, 150)] + [prose(1, 150)] * 2000
     texts += [edited(prose(2, 150), seed, 2) for seed in range(2000)]

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from dustvane.llm import queries
-from dustvane.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from dustvane.llm.scoring import score_texts
+from dustvane.llm.suffix_tree import Growth, fit_suffix_tree
 from tests.comparing import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose

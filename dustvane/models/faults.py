@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from dustvane.analytics.devices import stuck_runs
 from dustvane.feeds import PM, WEATHER
 from dustvane.functions.environment import log_pm
-from dustvane.functions.numeric import clamp, is_finite
+from dustvane.functions.numeric import is_finite
 from dustvane.functions.statistics import MAD_TO_DEVIATION, pearson
 from dustvane.functions.utc import HOUR, period_number
 from dustvane.operators.history import event_hour, has_plausible_values, has_sane_clock, stacked
@@ -46,10 +46,9 @@ _MIN_PEERS = 3
 _MIN_HISTORY_HOURS = 12
 # No sensor is trusted to be steadier than this: in degrees, in points, and as a share of the value.
 _LEAST_SPREADS = {"temperature": 0.5, "humidity": 3.0, "pm2_5": 0.15, "pm10": 0.15}
-# A drift needs this many hours that correlate this well with time, and shows from this many
-# spreads.
-_MIN_DRIFT_HOURS = 48
-_MIN_DRIFT_CORRELATION = 0.8
+# How long and how steady a trend must be, and after how many least spreads it counts as drift.
+_MIN_DRIFT_HOURS = 60
+_MIN_DRIFT_CORRELATION = 0.9
 _DRIFT_SPREADS = 2.0
 
 _SERIES = ["feed", "sensor_id", "measure"]
@@ -158,10 +157,8 @@ def _hourly_context(levels: DataFrame, sensors: DataFrame, sites: DataFrame) ->
     scores = _scores()
     area_departure = F.col("area") - F.median("area").over(Window.partitionBy(*_SERIES))
     judged = materialize(
-        _with_habits(compared, ["level", "excess"])
-        .withColumns(
-            {"area_score": area_departure / F.col("level_spread"), "drifted": _has_drifted()}
-        )
+        _with_drift(_with_habits(compared, ["level", "excess"]))
+        .withColumn("area_score", area_departure / F.col("level_spread"))
         .withColumn("surprise", F.coalesce(scores["neighbour_score"], scores["history_score"]))
         .withColumn("before", F.max("surprise").over(timeline.rangeBetween(-1, -1)))
         .withColumn("after", F.max("surprise").over(timeline.rangeBetween(1, 1)))
@@ -196,18 +193,24 @@ def _with_habits(hours: DataFrame, names: list[str]) -> DataFrame:
     return hours.withColumns(usual).withColumns(spreads)
 
 
-def _has_drifted() -> Column:
-    """Whether a steady trend against the district has taken the sensor far from where it began."""
+def _with_drift(hours: DataFrame) -> DataFrame:
+    """Add ``drifted``: whether a steady trend has taken the sensor far from its district.
+
+    The trend is that of daily medians, so neither spikes nor the site's own daily cycle hide it.
+    """
     history = Window.partitionBy(*_SERIES)
-    compared = F.col("excess").isNotNull()
-    hour = F.when(compared, F.col("hour"))
-    # A spike counts only as much as an ordinary departure, so it neither makes nor hides a trend.
-    ordinary = SUPPORT_SCORE * F.col("excess_spread")
-    gap = F.when(compared, clamp(F.col("excess") - F.col("usual_excess"), ordinary))
-    steady = F.abs(pearson(hour, gap, history)) >= _MIN_DRIFT_CORRELATION
-    so_far = F.regr_slope(gap, hour).over(history) * (F.col("hour") - F.min(hour).over(history))
-    long_enough = F.count(hour).over(history) >= _MIN_DRIFT_HOURS
-    return long_enough & steady & (F.abs(so_far) > _DRIFT_SPREADS * _least_spread())
+    same_day = Window.partitionBy(*_SERIES, F.floor(F.col("hour") / 24))
+    compared_hour = F.when(F.isnotnull("excess"), F.col("hour"))
+    daily = {"day_excess": F.median("excess"), "midday": F.avg(compared_hour)}
+    smoothed = hours.withColumns({name: value.over(same_day) for name, value in daily.items()})
+
+    excess, time = map(F.col, daily)
+    steady = F.abs(pearson(time, excess, history)) >= _MIN_DRIFT_CORRELATION
+    long_enough = F.count(compared_hour).over(history) >= _MIN_DRIFT_HOURS
+    elapsed = F.col("hour") - F.min(compared_hour).over(history)
+    so_far = F.abs(F.regr_slope(excess, time).over(history) * elapsed)
+    drifted = long_enough & steady & (so_far > _DRIFT_SPREADS * _least_spread())
+    return smoothed.withColumn("drifted", drifted).drop(*daily)
 
 
 def _with_stuck(readings: DataFrame, runs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from dustvane.operators.quantiles import GROUP_SIZE, group_medians
 from dustvane.sources.scratch import materialize
 
 # Slower trends against the district are mostly changes in the surroundings and not in the device.
-LEAST_DRIFT_PER_DAY = 0.03
+LEAST_DRIFT_PER_DAY = 0.04
 # The device model counts as much as this many of a sensor's own comparisons.
 MODEL_WEIGHT = 1.0
 

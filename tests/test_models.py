@@ -292,6 +292,16 @@ def test_calibration_cuts_the_error_on_later_visits(spark, large_tables):
     assert abs(calibrated - reference).mean() < 0.5 * abs(raw - reference).mean()
 
 
+def test_reference_instruments_bear_out_the_diagnosed_drift(spark, large_tables):
+    diagnosed = models.sensor_fault_diagnosis(spark, large_tables).where("diagnosis = 'drift'")
+    visited = diagnosed.join(Tables(spark, large_tables).reference, ["sensor_id", "event_time"])
+    ratios = [
+        row.value_a / row.pm2_5 for row in visited.where("feed = 'pm' AND pm2_5 > 0").collect()
+    ]
+    assert len(ratios) > 100
+    assert np.mean(np.abs(np.array(ratios) - 1) > 0.2) > 0.9
+
+
 def test_a_calibration_falls_back_to_the_model_and_ignores_later_visits(tmp_path):
     gains = {"a": 2.0, "b": 0.5, "c": 0.5}
     pm = frame(

@@ -8,6 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dustvane.operators.execution import fits_broadcast
 from dustvane.session import scoped_settings, shuffle_width
 from dustvane.sources.files import FileStore
 from dustvane.sources.parquet import create_table
@@ -28,8 +29,7 @@ def document_key(*also: str) -> Column:
 
     It tells apart documents that share an id, and is equal to itself even if the id is null.
     """
-    content = F.xxhash64("text", *also).alias("content")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content).alias("doc")
+    return F.struct("doc_id", F.xxhash64("text", *also)).cast(DOC_TYPE).alias("doc")
 
 
 def whole_row(frame: DataFrame) -> Column:
@@ -88,11 +88,14 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, sharing each hot key among tasks.
 
-    The rows of a hot key are hashed into lanes, and its lookup rows are repeated for each lane.
-    Only the largest keys are salted, four per shuffle partition, so no other key can hold more
-    than a quarter of a task's share. ``sizes`` gives each key's ``count`` of rows, if known.
+    A lookup within the broadcast threshold is broadcast. Otherwise the rows of a hot key are hashed
+    into lanes, and its lookup rows are repeated for each lane. Only the largest keys are salted,
+    four per shuffle partition, so no other key can hold more than a quarter of a task's share.
+    ``sizes`` gives each key's ``count`` of rows, if known.
     """
     spark, keys = rows.sparkSession, list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     width = shuffle_width(spark)
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     largest = sizes.where(F.col("count") > _LANE_ROWS).orderBy(F.desc("count")).limit(4 * width)

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustvane.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of
-from dustvane.llm.frames import document_key, pieces, salted_join, stored
+from dustvane.llm.frames import document_key, pieces, salted_join, stored, stored_for_now
 from dustvane.llm.induced_sort import MAX_PREFIX, sorted_suffixes
 from dustvane.llm.segments import cut_segments
 from dustvane.llm.spilling import MEMORY_ROWS, Workspace
 from dustvane.llm.texts import Texts, slices
+from dustvane.session import shuffle_width
 
 MIN_BYTES = 400
 
@@ -69,44 +70,25 @@ def _repeated_spans(
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of spans that cover all repeated windows and may overlap."""
     anchor_bytes, *longer = anchor_lengths
-    segments = stored(_segments(texts, window, anchor_bytes))
-    anchors = segments.groupBy("anchor").agg(
-        F.count("*").alias("count"), F.max("periodic").alias("any")
-    )
-    recurring = stored(anchors.where("count > 1 OR any").drop("any"))
-    segments = stored(salted_join(segments, recurring.drop("count"), ["anchor"], sizes=recurring))
-
+    segments = _recurring_segments(texts, window, anchor_bytes)
     first = F.min(F.struct("key", "start", "end", "periodic")).alias("first")
     variants = segments.groupBy("anchor", "digest").agg(F.count("*").alias("count"), first)
     variants = stored(variants.select("anchor", "digest", "count", "first.*"))
     copied = variants.where("count > 1").select("anchor", "digest")
-    spans = salted_join(segments, copied, copied.columns, sizes=variants)
-    spans = spans.select("key", "start", "end")
+    copies = salted_join(segments, copied, copied.columns, sizes=variants)
+    spans = copies.select("key", "start", "end")
 
     open_anchors = stored(_open_anchors(variants))
-    crowded = (F.col("bytes") > sharding.crowded_bytes) & F.lit(bool(longer))
-    to_sort, n_crowded = open_anchors.agg(
-        F.sum(F.when(~crowded, F.col("bytes"))), F.count_if(crowded)
-    ).first()
-
-    def contents(chosen: DataFrame) -> DataFrame:
-        return _fetched(
-            texts, salted_join(variants, chosen.select("anchor"), ["anchor"], sizes=chosen)
-        )
-
-    if to_sort:
-        shards = max(
-            pieces(to_sort, sharding.shard_bytes),
-            texts.sparkSession.sparkContext.defaultParallelism,
-        )
-        spans = spans.union(
-            _sorted_spans(contents(open_anchors.where(~crowded)), window, shards, sharding)
-        )
-    if n_crowded:
-        parts = contents(open_anchors.where(crowded)).select(
-            F.struct("key", "start").alias("key"), "content"
-        )
-        inner = _repeated_spans(stored(parts), window, longer, sharding)
+    is_crowded = (F.col("bytes") > sharding.crowded_bytes) & F.lit(bool(longer))
+    ordinary, crowded = open_anchors.where(~is_crowded), open_anchors.where(is_crowded)
+    if to_sort := ordinary.agg(F.sum("bytes")).first()[0]:
+        shards = max(pieces(to_sort, sharding.shard_bytes), shuffle_width(texts.sparkSession))
+        contents = _fetched(texts, variants, ordinary)
+        spans = spans.union(_sorted_spans(contents, window, shards, sharding))
+    if not crowded.isEmpty():
+        part = F.struct("key", "start").alias("key")
+        parts = stored(_fetched(texts, variants, crowded).select(part, "content"))
+        inner = _repeated_spans(parts, window, longer, sharding)
         spans = spans.union(inner.selectExpr("key.key", "key.start + start", "key.start + end"))
     return spans
 
@@ -116,16 +98,21 @@ def _span_columns(keyed: DataFrame, *further: str) -> StructType:
     return StructType([keyed.schema["key"], *others])
 
 
-def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _recurring_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The place, ``anchor`` and ``digest`` of each segment whose anchor occurs twice or more."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, contents in slices(batch["content"]):
                 columns = cut_segments(contents, window, anchor_bytes)._asdict()
-                yield pa.record_batch(
-                    {"key": batch["key"][rows].take(columns.pop("owner")), **columns}
-                )
+                keys = batch["key"][rows].take(columns.pop("owner"))
+                yield pa.record_batch({"key": keys, **columns})
 
-    return texts.mapInArrow(cut, _span_columns(texts, "anchor long, digest long, periodic boolean"))
+    schema = _span_columns(texts, "anchor long, digest long, periodic boolean")
+    with stored_for_now(texts.mapInArrow(cut, schema)) as segments:
+        occurrences = F.sum(1 + F.col("periodic").cast("int")).alias("count")
+        recurring = stored(segments.groupBy("anchor").agg(occurrences).where("count > 1"))
+        return stored(salted_join(segments, recurring.drop("count"), ["anchor"], sizes=recurring))
 
 
 def _open_anchors(variants: DataFrame) -> DataFrame:
@@ -138,8 +125,8 @@ def _open_anchors(variants: DataFrame) -> DataFrame:
     return anchors.where("open").drop("open")
 
 
-def _fetched(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments with their ``content``. A text is sent once, with a list of what is wanted."""
+def _fetched(texts: DataFrame, variants: DataFrame, anchors: DataFrame) -> DataFrame:
+    """These anchors' segments with their ``content``. A text is sent once, however many it has."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,6 +139,7 @@ def _fetched(texts: DataFrame, segments: DataFrame) -> DataFrame:
                 columns = [batch["key"][rows].take(owners), start, end, anchor, content]
                 yield pa.record_batch(columns, ["key", "start", "end", "anchor", "content"])
 
+    segments = salted_join(variants, anchors.select("anchor"), ["anchor"], sizes=anchors)
     wanted = F.collect_list(F.struct("start", "end", "anchor")).alias("wanted")
     listed = texts.join(segments.groupBy("key").agg(wanted), "key")
     return listed.mapInArrow(fetch, _span_columns(texts, "anchor long, content binary"))
@@ -180,9 +168,8 @@ def _sorted_spans(segments: DataFrame, window: int, shards: int, sharding: Shard
 
             text = space.zeros(length, np.uint16)
             for _, contents, place in spooled():
-                text[place] = np.insert(
-                    contents.data + np.uint16(2), contents.offsets[1:], _SEPARATOR
-                )
+                symbols = contents.data + np.uint16(2)
+                text[place] = np.insert(symbols, contents.offsets[1:], _SEPARATOR)
             repeated = _repeated_windows(text, window, space)
             for batch, contents, place in spooled():
                 yield _spans_in(batch, contents, repeated[place], window)
@@ -220,9 +207,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, contents in slices(batch["content"]):
             owners, spans = _flattened(batch["spans"][rows])
             removed = np.zeros(len(contents.data), bool)
-            for start, end in zip(
-                *[contents.offsets[owners] + side.to_numpy() for side in spans.flatten()]
-            ):
+            starts, ends = (contents.offsets[owners] + side.to_numpy() for side in spans.flatten())
+            for start, end in zip(starts, ends):
                 removed[start:end] = True
 
             starts, ends = contents.runs(removed)

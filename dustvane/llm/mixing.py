@@ -80,7 +80,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     A source gets its target to within half a document. What it can't supply within ``max_epochs``
     is shared among the others by weight. Null is a source of its own. A document without words is
     never taken, and rows that agree in id, text and source are one document. A source may be of any
-    size, but the list of sources should be a curated one, of up to some thousands.
+    size, but each node of the tree holds a count for every source, so they shouldn't be millions.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sizes = stored(docs.select(document_key("source"), "source", size.alias("size")).distinct())
@@ -117,11 +117,11 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     weight = recipe.weights(F.col("source"), F.col("source_no")).cast("double")
     supply = F.col("source_size") * recipe.max_epochs
 
-    everything = Window.partitionBy()
-    drying = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source_no")
+    everything, so_far = Window.partitionBy(), (Window.unboundedPreceding, Window.currentRow)
+    drying = F.struct(weight == 0, F.try_divide(supply, weight), "source_no")
     budget = F.sum("source_size").over(everything) * recipe.share
-    supplied = F.sum(supply).over(drying.rowsBetween(Window.unboundedPreceding, 0)) - supply
-    weight_left = F.sum(weight).over(drying.rowsBetween(0, Window.unboundedFollowing))
+    supplied = F.sum(supply).over(Window.orderBy(drying).rowsBetween(*so_far)) - supply
+    weight_left = F.sum(weight).over(Window.orderBy(drying.desc()).rowsBetween(*so_far))
     rated = sources.withColumn("rate", F.try_divide(budget - supplied, weight_left))
     target = F.least(supply, weight * F.coalesce(F.max("rate").over(everything), F.lit(0.0)))
     return rated.select("source", "source_no", "source_size", target.alias("target"))

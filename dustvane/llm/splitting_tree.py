@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dustvane.session import shuffle_width
 
 _LEVELS_PER_STAGE = 6
+_GROUP_KINDS = 128
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -49,8 +50,8 @@ def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     def room_before(shard: Column) -> Column:
         return F.expr(f"total div {shards}") * shard + F.least(F.col("total") % shards, shard)
 
-    held, wanted = room_before(high) - room_before(low), room_before(middle) - room_before(low)
-    drawn = _multivariate(F.col("counts"), held, wanted, F.xxhash64(F.lit(seed), low, high))
+    wanted = room_before(middle) - room_before(low)
+    drawn = _multivariate(F.col("counts"), wanted, F.xxhash64(F.lit(seed), low, high))
     first_half = F.struct(low, middle.alias("high"), F.col("drawn").alias("counts"), "firsts")
     second_half = F.struct(
         middle.alias("low"),
@@ -62,8 +63,26 @@ def _halves(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.withColumn("drawn", drawn).select("total", both).where(low < high)
 
 
-def _multivariate(counts: Column, total: Column, draws: Column, salt: Column) -> Column:
-    """How many of each kind are drawn: one kind after another, each against all later ones."""
+def _multivariate(counts: Column, draws: Column, salt: Column) -> Column:
+    """How many of each kind are drawn: first of groups of kinds, which keeps all arrays short."""
+    starts = F.sequence(F.lit(1), F.size(counts) + 1, F.lit(_GROUP_KINDS))
+
+    def group(start: Column) -> Column:
+        return F.slice(counts, start, _GROUP_KINDS)
+
+    def within(start: Column, share: Column) -> Column:
+        return _in_turn(group(start), share, F.xxhash64(salt, -start))
+
+    shares = _in_turn(F.transform(starts, lambda start: _total(group(start))), draws, salt)
+    return F.flatten(F.zip_with(starts, shares, within))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
+def _in_turn(counts: Column, draws: Column, salt: Column) -> Column:
+    """Draw one kind after another, each against all later ones."""
 
     def state(total: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
@@ -77,7 +96,8 @@ def _multivariate(counts: Column, total: Column, draws: Column, salt: Column) ->
         taken = F.array(hypergeometric(count, left.total - count, left.draws, own_salt))
         return F.transform(taken, after)[0]
 
-    return F.aggregate(counts, state(total, draws, F.array().cast("array<long>")), next_kind).drawn
+    start = state(_total(counts), draws, F.array().cast("array<long>"))
+    return F.aggregate(counts, start, next_kind).drawn
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, salt: Column) -> Column:

@@ -61,7 +61,7 @@ def test_draws_follow_the_hypergeometric_law(spark):
 
 @pytest.mark.parametrize("shards", [1, 5, 100])
 def test_the_tree_keeps_both_margins_and_deals_disjoint_ranges(spark, shards):
-    quotas = [3_000_000, 0, 1, 40_000, 17]
+    quotas = [3_000_000, 0, 1, 40_000, *[17] * 252]
     frame = spark.createDataFrame(enumerate(quotas), "source_no int, blocks long")
     totals, dealt = Counter(), [0] * len(quotas)
     for share in split_quotas(frame, shards).orderBy("shard").collect():

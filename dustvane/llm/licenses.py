@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustvane.llm.frames import document_key, stored
+from dustvane.llm.frames import document_key, salted_join, stored
 from dustvane.llm.license_texts import known_wordings
 
 # Equivalent spellings, each with the form that replaces it once spaces and hyphens are gone.
@@ -58,7 +58,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ``text_license`` names the licence that the entire text is a wording of. ``licenses`` is the
     sorted list of that one and of those that make up an entire paragraph or line, which is how a
     notice stands in a longer work. ``catalogue`` has ``license`` and ``text`` and may be of any
-    size: the planner broadcasts its digests only if they are few.
+    size: its digests are broadcast only if they are few.
 
     A null text has the digest of the empty one and no licence. Rows that agree in id and text are
     one document.
@@ -78,7 +78,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     entire = F.col("unit") == 0
     hashed = units.select("doc", "unit", F.sha2("form", 256).alias("digest"))
-    matches = hashed.join(digests, "digest", "left").where(entire | F.isnotnull("license"))
+    looked_up = salted_join(hashed, digests, ["digest"], "left")
+    matches = looked_up.where(entire | F.isnotnull("license"))
     scanned = matches.groupBy("doc").agg(
         F.min(F.when(entire, F.col("digest"))).alias("digest"),
         F.min(F.when(entire, F.col("license"))).alias("text_license"),

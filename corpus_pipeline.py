@@ -6,6 +6,9 @@ null, empty and repeated rows holds here too: rows without words go in the first
 in the second.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dustvane.llm.decontamination import benchmark_overlaps, drop_contaminated
@@ -14,7 +17,8 @@ from dustvane.llm.jaccard import drop_near_duplicates
 from dustvane.llm.mixing import mix_sources
 from dustvane.llm.quality import drop_low_quality
 from dustvane.llm.queries import RECIPE, SHARDS, read_table
-from dustvane.llm.sharding import shuffle_into_shards
+from dustvane.llm.sharding import shuffle_into_shards, write_shards
+from dustvane.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(arguments)
+    write_shards(run(SparkSession.getActiveSession() or build_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()

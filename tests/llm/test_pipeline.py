@@ -42,10 +42,10 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert all(rows.isEmpty() for rows in stage_outputs(spark, documents([]), tmp_path).values())
 
 
-def test_the_sample_table_ends_in_even_shards_of_unchanged_texts(spark, small_tables):
-    rows, texts = corpus_pipeline.run(spark, small_tables).collect(), corpus.stored_texts(
-        small_tables
-    )
+def test_the_sample_table_ends_in_even_shards_of_unchanged_texts(spark, small_tables, tmp_path):
+    corpus_pipeline.main([small_tables, f"{tmp_path}/shards"])
+    rows = spark.read.parquet(f"{tmp_path}/shards").collect()
+    texts = corpus.stored_texts(small_tables)
     sizes, copies = Counter(row.shard for row in rows), Counter(row.text for row in rows)
     assert len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(row.text == texts[row.doc_id] for row in rows)

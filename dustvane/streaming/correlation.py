@@ -22,12 +22,14 @@ def write_batches(
     output_path: str,
     mode: ExecutionMode = SINGLE_NODE,
     window_seconds: int = WINDOW_SECONDS,
+    unnumbered_as: int = 0,
 ) -> Written:
     """Write the folder of each ``batch_id`` among the readings, all in one Spark job.
 
     A batch in which no window holds both feeds gets no folder. Writing a batch again replaces its
     folder, so a batch that is redone after a failure leaves one copy. A mode's partitions are the
-    number of tasks that add up the windows, as well as the number of files.
+    number of tasks that add up the windows, as well as the number of files. Readings with a null
+    ``batch_id`` make up the batch ``unnumbered_as``.
     """
     spark = readings.sparkSession
     # The plan has no join and no skew, so adaptive execution would only cost a job per stage.
@@ -35,8 +37,10 @@ def write_batches(
         "spark.sql.shuffle.partitions": str(mode.partitions or shuffle_width(spark)),
         "spark.sql.adaptive.enabled": "false",
     }
+    # Numbering them last lets every micro-batch reuse the compiled code of the aggregation.
+    rows = correlated_batches(readings, mode, window_seconds).fillna({"batch_id": unnumbered_as})
     with scoped_settings(spark, settings):
-        return write_batch_folders(correlated_batches(readings, mode, window_seconds), output_path)
+        return write_batch_folders(rows, output_path)
 
 
 def start_window_correlation(
@@ -55,8 +59,7 @@ def start_window_correlation(
     """
 
     def process(readings: DataFrame, micro_batch: int) -> None:
-        numbered = readings.fillna({"batch_id": micro_batch})
-        written = write_batches(numbered, output_path, mode, window_seconds)
+        written = write_batches(readings, output_path, mode, window_seconds, micro_batch)
         if written.batch_ids:
             names = ", ".join(map(str, written.batch_ids))
             log.info("Batch %s: %d windows written", names, written.rows)

@@ -44,21 +44,22 @@ def start_running_correlation(
     def update(readings: DataFrame, micro_batch: int) -> None:
         if totals.holds(micro_batch):
             return
-        numbered = readings.fillna({"batch_id": micro_batch})
-        with cached(windows.window_totals(numbered, ["batch_id"])) as batches:
+        with cached(windows.window_totals(readings, ["batch_id"])) as batches:
             touched = batches.select("batch_id", day).distinct().collect()
             days = {name for _, name in touched if name}
-            stored = revised = totals.read(days)
+            batch_ids, stored = sorted({batch_id for batch_id, _ in touched}), totals.read(days)
             sums, rows = Counter(totals.summary), []
-            for batch_id in sorted({batch_id for batch_id, _ in touched}):
-                so_far = batches.where((F.col("batch_id") <= batch_id) & day.isNotNull())
-                revised = windows.merge_totals(stored.unionByName(so_far.drop("batch_id")))
-                sums = _difference(revised, stored)
+            for position, batch_id in enumerate(batch_ids, 1):
+                so_far = batches.where(
+                    ~F.col("batch_id").isin(batch_ids[position:]).eqNullSafe(True)
+                )
+                sums = _difference(_revised(stored, so_far), stored)
                 sums.update(totals.summary)
-                rows.append((batch_id, sums["readings"], sums["windows"], _correlation(sums)))
+                number = micro_batch if batch_id is None else batch_id
+                rows.append((number, sums["readings"], sums["windows"], _correlation(sums)))
             # The totals are updated last, so a redone batch never finds itself already in them.
             correlations.append(micro_batch, literal_frame(spark, _SCHEMA, rows))
-            totals.write(micro_batch, revised, day, emptied=days, summary=dict(sums))
+            totals.write(micro_batch, _revised(stored, batches), day, days, summary=dict(sums))
 
     accepted = [
         F.when(is_accepted(), F.col(name)).alias(name) for name in ("event_time", *MEASURES)
@@ -72,6 +73,11 @@ def read_running_correlation(spark: SparkSession, output_path: str) -> DataFrame
     return VersionedTable(spark, f"{output_path}/correlations", _SCHEMA).read()
 
 
+def _revised(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    news = batches.dropna(subset="window_start").drop("batch_id")
+    return windows.merge_totals(stored.unionByName(news))
+
+
 def _difference(revised: DataFrame, stored: DataFrame) -> Counter:
     """How much each running sum changes if these stored totals give way to the revised ones."""
     signed = revised.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))

@@ -19,7 +19,7 @@ from dustvane.llm.frames import DOC_TYPE, document_key, salted_join, stored, unp
 from dustvane.llm.texts import slices
 from dustvane.llm.tiling import greedy_tiles
 
-MIN_MATCH = 4
+MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 
 _ITEM_TYPE = "struct<item_id: bigint, content: bigint>"

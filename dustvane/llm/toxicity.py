@@ -25,6 +25,8 @@ _SHORT_TEXT_TERMS = 50
 _COUNTING_BYTES = 4 * 2**20
 _MIN_EXAMPLES = 2
 _MIN_Z_SCORE = 2.5
+_MAX_CANDIDATES = 2**16
+_VOTES_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,10 @@ def fit_toxicity(
     examples = examples.join(F.broadcast(positives), "doc_id", "left").fillna(False, "positive")
     n_rows, n_positives = examples.agg(F.count("*"), F.count_if("positive")).first()
 
-    features = _telling_features(examples, n_rows, n_positives, training.max_features)
-    if not len(features):
-        return ToxicityModel(features, np.zeros(0), _log_odds(prior))
+    candidates = _telling_features(examples, n_rows, n_positives)
+    if not len(candidates):
+        return ToxicityModel(candidates, np.zeros(0), _log_odds(prior))
+    features = _elected(examples.where("positive"), candidates, training.max_features)
     toxic = _sample(examples.where("positive"), n_positives, training.max_positives, features)
     unlabelled = _sample(examples, n_rows, training.max_unlabelled, features)
     coefficients = minimize_risk(toxic, unlabelled, prior, training)
@@ -143,8 +146,8 @@ def _strengths(column: pa.Array, features: np.ndarray) -> np.ndarray:
     return np.log2(1 + counts)
 
 
-def _telling_features(examples: DataFrame, n_rows: int, n_positives: int, limit: int) -> np.ndarray:
-    """The features whose share of the toxic examples most clearly exceeds that of all rows."""
+def _telling_features(examples: DataFrame, n_rows: int, n_positives: int) -> np.ndarray:
+    """The features whose share of the toxic examples exceeds that of all rows, clearest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +171,28 @@ def _telling_features(examples: DataFrame, n_rows: int, n_positives: int, limit:
     # Square roots give counts of any size the same spread, so rare ones don't stand out by chance.
     z_score = 2 * (F.sqrt("toxic") - F.sqrt(expected))
     telling = counts.where((F.col("toxic") >= _MIN_EXAMPLES) & (z_score >= _MIN_Z_SCORE))
-    return telling.orderBy(z_score.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
+    ranked = telling.orderBy(z_score.desc(), "feature").limit(_MAX_CANDIDATES)
+    return ranked.toArrow()["feature"].to_numpy()
+
+
+def _elected(toxic: DataFrame, candidates: np.ndarray, limit: int) -> np.ndarray:
+    """The candidates that are among the few clearest of the most toxic examples.
+
+    Every word of a much copied text looks telling. With few votes it can't crowd out the others.
+    """
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(candidates)
+        for batch in batches:
+            for _, texts in slices(batch["text"]):
+                owners, hashes = map(np.concatenate, zip(*_feature_kinds(texts)))
+                ranks = index.get_indexer(hashes)
+                owners, ranks = distinct_pairs(owners[ranks >= 0], ranks[ranks >= 0])
+                choice = np.arange(len(owners)) - np.searchsorted(owners, owners)
+                yield pa.record_batch({"rank": ranks[choice < _VOTES_PER_TEXT]})
+
+    votes = toxic.mapInArrow(vote, "rank long").groupBy("rank").count()
+    return candidates[votes.orderBy(F.desc("count"), "rank").limit(limit).toArrow()["rank"]]
 
 
 def _sample(rows: DataFrame, n_rows: int, limit: int, features: np.ndarray) -> np.ndarray:

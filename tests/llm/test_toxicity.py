@@ -6,7 +6,7 @@ from dustvane.llm import queries
 from dustvane.llm.toxicity import Training, fit_toxicity, minimize_risk
 from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose
 
 # Made-up words that stand in for insults.
 INSULTS = ["grumpix", "grumpel", "zogwit", "zogwat"]
@@ -38,6 +38,15 @@ def test_unseen_forms_and_the_end_of_a_long_text_count(model):
     )
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_others():
+    rant = f"{prose(7, 400, 10**9)} blorfing blorfer"
+    rows = ROWS + [(1000 + 5 * at, edited(rant, at, at % 3)) for at in range(500)]
+    confirmed = documents(rows).where("doc_id % 35 IN (0, 5, 10)")
+    learned = fit_toxicity(documents(rows), confirmed, 700 / 1500)
+    scored = documents(rows).select("doc_id", learned.score("text") >= queries.TOXIC_SCORE)
+    assert_rows(scored, [(row[0], row[0] % 5 == 0) for row in rows])
+
+
 def test_odd_rows_score_low(model):
     assert all(
         0 < row[0] < 0.3 for row in documents(ODD_ROWS).select(model.score("text")).collect()

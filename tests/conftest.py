@@ -6,10 +6,19 @@ import pytest
 from dustvane.operators.slicing import MIN_ROWS_SETTING
 from dustvane.session import build_session, scoped_settings
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -65,8 +65,8 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, and the sum of each one's values."""
-    order = np.argsort(keys)
+    """The distinct keys, sorted, and the sum of each one's values. Fast if mostly sorted."""
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
     firsts = np.flatnonzero(starts_run(keys))
     return keys[firsts], np.add.reduceat(values[order], firsts)

@@ -8,7 +8,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from dustvane.llm.arrays import as_blobs, find, from_blobs, run_offsets, starts_run, sum_by_key
+from dustvane.llm.arrays import (
+    as_blobs,
+    find,
+    from_blobs,
+    offsets_of,
+    run_offsets,
+    starts_run,
+    sum_by_key,
+)
 from dustvane.llm.texts import Texts, Tokens
 
 ROOT = 0
@@ -68,11 +76,11 @@ class Counts:
     keys: np.ndarray
     values: np.ndarray
 
-    @property
+    @cached_property
     def codes(self) -> np.ndarray:
         return self.keys >> 32
 
-    @property
+    @cached_property
     def states(self) -> np.ndarray:
         return self.keys & _STATE_MASK
 
@@ -102,14 +110,13 @@ class Counts:
 
     def with_suffixes(self, contexts: Contexts) -> "Counts":
         """Count every event for all suffixes of its context too."""
-        counts = self
-        for depth in range(contexts.depths.max(), 0, -1):
-            deep = contexts.depths[counts.states] == depth
-            lifted = counts.codes[deep] << 32 | contexts.parents[counts.states[deep]]
-            values = np.concatenate([counts.values, counts.values[deep]])
-            keys = np.concatenate([counts.keys, lifted])
-            counts = Counts(self.symbols, *sum_by_key(keys, values))
-        return counts
+        keys, values = [self.keys], [self.values]
+        for _ in range(contexts.depths.max()):
+            deep = np.flatnonzero(keys[-1] & _STATE_MASK != ROOT)
+            longer = keys[-1][deep]
+            keys.append(longer & ~_STATE_MASK | contexts.parents[longer & _STATE_MASK])
+            values.append(values[-1][deep])
+        return Counts(self.symbols, *sum_by_key(np.concatenate(keys), np.concatenate(values)))
 
     def where(self, chosen: np.ndarray) -> "Counts":
         return Counts(self.symbols, self.keys[chosen], self.values[chosen])
@@ -166,11 +173,10 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Counts:
 
 
 def _merged(parts: list[Counts]) -> Counts:
-    symbols = np.sort(np.concatenate([part.symbols for part in parts]))
-    symbols = symbols[starts_run(symbols)]
-    keys = [
-        np.searchsorted(symbols, part.symbols)[part.codes] << 32 | part.states for part in parts
-    ]
+    all_symbols = np.concatenate([part.symbols for part in parts])
+    symbols, codes = np.unique(all_symbols, return_inverse=True)
+    firsts = offsets_of([len(part.symbols) for part in parts])
+    keys = [codes[first + part.codes] << 32 | part.states for first, part in zip(firsts, parts)]
     values = np.concatenate([part.values for part in parts])
     return Counts(symbols, *sum_by_key(np.concatenate(keys), values))
 

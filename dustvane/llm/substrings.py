@@ -40,7 +40,7 @@ class Sharding:
     An anchor with more than ``crowded_bytes`` of distinct segments is cut again by longer anchors.
     """
 
-    shard_bytes: int = 3 * 2**20
+    shard_bytes: int = 2 * 2**20
     crowded_bytes: int = 2**22
     memory_rows: int = MEMORY_ROWS
 

@@ -9,9 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from dustvane.feeds import FEEDS, MEASURES, PM, WEATHER
 from dustvane.functions.environment import air_quality_level
 from dustvane.functions.numeric import settled
+from dustvane.operators.execution import fits_broadcast
 from dustvane.operators.history import feed_counts
 from dustvane.streaming.run import StreamRun
 
+_LANES = 16
+
+
+def _with_district(readings: DataFrame, districts: DataFrame) -> DataFrame:
+    """The readings of the listed sensors, each with its ``district``.
+
+    Stateful streams run without adaptive skew handling. So if the register is too large to
+    broadcast, each sensor's readings are dealt into lanes, and a hot one is shared among tasks.
+    """
+    if fits_broadcast(districts):
+        return readings.join(F.broadcast(districts), "sensor_id")
+    dealt = readings.withColumn("lane", F.pmod(F.hash(*readings.columns), F.lit(_LANES)))
+    repeated = districts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    return dealt.join(repeated.hint("merge"), ["sensor_id", "lane"]).drop("lane")
+
 
 def _district_windows(
     readings: DataFrame,
@@ -23,18 +39,14 @@ def _district_windows(
 ) -> DataFrame:
     """Named sums and maxima per district and ``window_start``.
 
-    Stateful streams run without adaptive skew handling. So readings are first reduced to one
-    row per sensor and step, and a hot sensor weighs no more in the join than any other.
+    Readings get their district before they are summed. The state is then one row per district and
+    open window, however many sensors report, and has the same layout for a register of any size.
     """
     combine = [F.sum(name).alias(name) for name in sums]
     combine += [F.max(name).alias(name) for name in maxima]
-    rows = readings.withColumns({**sums, **maxima})
     return (
-        rows.groupBy("sensor_id", F.window("event_time", step))
-        .agg(*combine)
-        .withColumn("event_time", F.window_time("window"))
-        .drop("window")
-        .join(districts, "sensor_id")
+        _with_district(readings, districts)
+        .withColumns({**sums, **maxima})
         .groupBy("district", F.window("event_time", length, step))
         .agg(*combine)
         .withColumn("window_start", F.col("window.start"))

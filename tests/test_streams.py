@@ -258,3 +258,30 @@ def test_each_reading_is_in_four_sliding_windows(spark, as_if_large):
     stored = spark.read.parquet(replay.output_path).select("window_start", "avg_pm2_5")
     assert_rows(stored, [(at(minutes=start), mean) for start, mean in means.items()])
     assert state_rows(query) == 0
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize(
+    ("start", "feeds", "windows"),
+    [
+        (districts.start_district_alignment, [WEATHER, PM], 1),
+        (districts.start_sliding_air_quality, [PM], 4),
+    ],
+)
+def test_a_districts_state_does_not_grow_with_its_sensors(spark, start, feeds, windows, threshold):
+    names = [str(sensor) for sensor in range(50)]
+    places = frame("sensor_id string, district string", [(name, "Süd") for name in names])
+    rows = [reading(name, 1, 10.0) for name in names]
+    replay = Replay(spark, signal_end=True)
+    streams = [replay.stream(frame(f"{feed.name}_readings", rows), F.lit(0)) for feed in feeds]
+    started = []
+
+    def start_job(run):
+        started.append(start(*streams, places, replay.output_path, run))
+        return started
+
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        replay.play(start_job)
+    states = [progress.stateOperators for progress in started[0].recentProgress]
+    assert max(sum(operator.numRowsTotal for operator in state) for state in states) == windows
+    assert [row[2] for row in spark.read.parquet(replay.output_path).collect()] == [50] * windows

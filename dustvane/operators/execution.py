@@ -1,5 +1,6 @@
 """Small helpers that shape how a plan runs without changing its rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dustvane.session import shuffle_width
+
+# Session setting: a shuffle by key gets a partition for every so many bytes of the files it reads.
+TASK_BYTES_SETTING = "spark.dustvane.shuffle.fileBytes"
+_DEFAULT_TASK_BYTES = 4 * 2**20
+
 # By default Spark doesn't cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _CONCURRENT_JOBS = 8
@@ -39,6 +46,34 @@ def source_bytes(frame: DataFrame) -> int | None:
     return total if total < settings.defaultSizeInBytes() else None
 
 
+def _tasks_for_files(frame: DataFrame) -> int:
+    """How many tasks the files that a frame reads call for. Other sources' sizes are guesses."""
+    spark = frame.sparkSession
+    found = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [found.apply(at) for at in range(found.size())]
+    tables = [leaf for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(table.stats().sizeInBytes()) for table in tables]
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    return math.ceil(sum(size for size in sizes if size < unknown) / task_bytes)
+
+
+def sized_width(frame: DataFrame) -> int:
+    """The session's shuffle width, or more if the frame's files are too large for it."""
+    return max(shuffle_width(frame.sparkSession), _tasks_for_files(frame))
+
+
+def spread_by_key(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys, so that a larger input brings more tasks and not larger ones.
+
+    Adaptive execution only merges partitions, and by their compressed size, which is a small part
+    of what the rows take in a sort or a hash table. So only a small input is left to it.
+    """
+    if _tasks_for_files(frame) <= 1:
+        return frame.repartition(*keys)
+    return frame.repartition(sized_width(frame), *keys)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a static frame is within the session's broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

@@ -13,8 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dustvane.operators.execution import evaluate_once, source_bytes
-from dustvane.session import shuffle_width
+from dustvane.operators.execution import evaluate_once, sized_width, source_bytes, spread_by_key
 
 SLICE = "slice"
 
@@ -61,6 +60,13 @@ class Slices:
         """Whether a row has one of the hot keys, of which there is a bounded number."""
         return self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
 
+    def may_flood(self) -> Column:
+        """Whether a row may tie with more rows than a slice holds. Such rows lie on a cut."""
+        at_cut = self.has_hot_key()
+        for at in range(1, len(self._cuts[0]) if self._cuts else 0):
+            at_cut &= self._position[f"by{at}"].isin(sorted({cut[at] for cut in self._cuts}))
+        return at_cut.eqNullSafe(True)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``: null for ordinary keys, and rising with the order within a hot key."""
         if not self._cuts:
@@ -87,7 +93,7 @@ def _find_cuts(positions: DataFrame) -> list[Row]:
     of all rows it is. Draws that are too high to count in a table of this size never leave a task.
     """
     spark = positions.sparkSession
-    wanted = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark))
+    wanted = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_TASK * sized_width(positions))
     rate = min(1.0, wanted * _WIDE_ROW_BYTES / (source_bytes(positions) or 1))
     drawn = positions.select(F.rand(0).alias("draw"), F.struct("*")).where(F.col("draw") < rate)
     lowest = drawn.orderBy("draw").limit(wanted).collect()
@@ -129,8 +135,10 @@ def sliced_points(
         groups = sliced.groupBy(*[name for name in sliced.columns if name not in greatest])
         return groups.agg(*[F.max(name).alias(name) for name in greatest])
 
-    sliced = with_slices(rows, keys, [F.unix_micros(time)])
-    return collapse(collapse_hot(sliced, collapse).repartition(*keys, SLICE))
+    slices = Slices(rows, keys, [F.unix_micros(time)])
+    sliced, flood = slices.label(rows), slices.may_flood()
+    reduced = sliced.where(~flood).unionByName(collapse(sliced.where(flood)))
+    return collapse(spread_by_key(reduced, *keys, SLICE))
 
 
 def is_hot() -> Column:
@@ -154,7 +162,7 @@ def _from_other_slices(
     Each entry gives an aggregate that can be applied to its own results, its input and the slices
     to cover. There is one summary row per slice of a hot key, so the broadcast is bounded.
     """
-    shuffled = sliced.repartition(*keys, SLICE)
+    shuffled = spread_by_key(sliced, *keys, SLICE)
     # No filter or pruning passes the generator, so the summaries read the same shuffle as the rows.
     summaries = (
         shuffled.select(F.inline(F.array(F.struct("*"))))

@@ -121,6 +121,21 @@ def collapse_hot(sliced: DataFrame, collapse: Callable[[DataFrame], DataFrame])
     return sliced.where(~is_hot()).unionByName(collapse(sliced.where(is_hot())))
 
 
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply aggregations or joins that treat each key on its own, in tasks of bounded size.
+
+    Ordinary keys are shuffled once, beforehand, so no task builds a hash table of a whole file
+    split. The rows of hot keys stay in place, where they combine within their tasks.
+    """
+    slices = Slices(rows, keys)
+    if not slices.any_hot:
+        return work(spread_by_key(rows, *keys))
+    hot = slices.has_hot_key()
+    return work(spread_by_key(rows.where(~hot), *keys)).unionByName(work(rows.where(hot)))
+
+
 def sliced_points(
     rows: DataFrame, keys: Sequence[str], time: str, greatest: Sequence[str] = ()
 ) -> DataFrame:

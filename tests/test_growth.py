@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.devices import stuck_runs
+from dustvane.plans.models import sensor_fault_diagnosis
 from dustvane.session import scoped_settings
 from dustvane.sources.tables import Tables
 
@@ -61,3 +62,11 @@ def growth_of_largest_task(sizes: list[Tables], job: Callable[[Tables], DataFram
 def test_ordered_work_on_more_readings_takes_more_tasks_and_not_larger_ones(two_sizes):
     assert growth_of_largest_task(two_sizes, lambda t: stuck_runs(t.weather, t.pm)) < 2
     assert growth_of_largest_task(two_sizes, lambda t: time_in_level(t.pm)) < 2
+
+
+def test_a_diagnosis_moves_few_bytes_for_each_reading(spark, medium_tables):
+    tables = Tables(spark, medium_tables)
+    tasks = task_metrics(spark, lambda: sensor_fault_diagnosis(spark, medium_tables))
+    shuffled = sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
+    stored = sum(task.outputMetrics().bytesWritten() for task in tasks)
+    assert 0 < (shuffled + stored) / (tables.weather.count() + tables.pm.count()) < 200

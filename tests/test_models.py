@@ -285,6 +285,33 @@ def test_every_measure_and_every_plain_fault_is_diagnosed():
     assert late <= drifted <= early
 
 
+def test_odd_readings_are_found_in_an_hour_whose_mean_is_ordinary(as_if_large):
+    noise = np.random.default_rng(10).normal(1, 0.005, (2, 9, 72))
+    # Made-up spikes that cancel each other within their hour.
+    spikes = [reading("4", 610, 30.0, 50.0), reading("4", 620, 10.0, 50.0)]
+    diagnosed = diagnosed_town(hourly_readings(20 * noise[0], 50 * noise[1]) + spikes, [])
+    assert_rows(
+        diagnosed.select("sensor_id", "event_time", "diagnosis"),
+        [(*spike[:2], "spike") for spike in spikes],
+    )
+
+
+def test_every_sensor_of_a_large_district_is_compared_with_all_of_it(as_if_large):
+    pm2_5 = 15 * np.exp(np.random.default_rng(11).normal(0, 0.05, (400, 24)))
+    # A made-up hour of smog over the whole district.
+    pm2_5[:, 10] *= 6
+    diagnosed = diagnose_readings(
+        frame("weather_readings", []),
+        frame("pm_readings", hourly_readings(pm2_5, 2 * pm2_5)),
+        frame("sensors", [(str(site), site, None, None) for site in range(400)]),
+        frame("sites", [(site, "town", None, None, None) for site in range(400)]),
+    )
+    assert_rows(
+        diagnosed.select("sensor_id", "event_time", "diagnosis"),
+        [(str(site), at(hours=10), "area_event") for site in range(400)],
+    )
+
+
 def test_calibration_cuts_the_error_on_later_visits(spark, large_tables):
     checked = models.pm_sensor_calibration(spark, large_tables).dropna(subset="reference_pm2_5")
     raw, reference, calibrated = np.array([row[2:] for row in checked.collect()]).T

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dustvane.feeds import FEEDS, PM, WEATHER
 from dustvane.functions.numeric import is_finite
 from dustvane.functions.utc import HOUR, period_number, seconds_between, utc_date
+from dustvane.operators.execution import spread_by_key
 from dustvane.operators.history import (
     arrival_delay,
     has_plausible_values,
@@ -16,6 +17,7 @@ from dustvane.operators.history import (
 )
 from dustvane.operators.joins import lookup_join
 from dustvane.operators.quantiles import GROUP_SIZE, order_statistics
+from dustvane.operators.slicing import SLICE, Slices
 from dustvane.operators.windows import WINDOW_SECONDS
 from dustvane.sources.scratch import materialize
 
@@ -51,18 +53,27 @@ def delay_profile(weather: DataFrame, pm: DataFrame, sensors: DataFrame) -> Data
 
 
 def resend_audit(weather: DataFrame, pm: DataFrame) -> DataFrame:
-    """The sensors that sent some time more than once, as resends or with conflicting values."""
+    """The sensors that sent some time more than once, as resends or with conflicting values.
+
+    Nearly all times are distinct, so counting them before the shuffle would only fill memory. That
+    is done just for the times at which a hot sensor may have sent a flood.
+    """
     sensor = ["feed", "sensor_id"]
-    versions = (
-        stacked(identified(weather, WEATHER), identified(pm, PM))
-        .groupBy(*sensor, "event_time", "value_a", "value_b")
-        .agg(F.count("*").alias("copies"))
-    )
-    times = versions.groupBy(*sensor, "event_time").agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("versions")
-    )
+    instant = [*sensor, SLICE, "event_time"]
+
+    def count_times(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*instant, "value_a", "value_b").agg(F.count("*").alias("copies"))
+        return versions.groupBy(*instant).agg(
+            F.sum("copies").alias("copies"), F.count("*").alias("versions")
+        )
+
+    readings = stacked(identified(weather, WEATHER), identified(pm, PM))
+    slices = Slices(readings, sensor, [F.unix_micros("event_time")])
+    sliced, flood = slices.label(readings), slices.may_flood()
     return (
-        times.groupBy(*sensor)
+        count_times(spread_by_key(sliced.where(~flood), *sensor, SLICE))
+        .unionByName(count_times(sliced.where(flood)))
+        .groupBy(*sensor)
         .agg(
             F.sum("copies").alias("readings"),
             F.count("*").alias("distinct_times"),

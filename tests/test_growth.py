@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dustvane.analytics.air_quality import time_in_level
+from dustvane.analytics.deliveries import resend_audit
 from dustvane.analytics.devices import stuck_runs
 from dustvane.plans.models import sensor_fault_diagnosis
 from dustvane.session import scoped_settings
 from dustvane.sources.tables import Tables
+from tests.building import frame, reading
+from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -64,6 +67,20 @@ def test_ordered_work_on_more_readings_takes_more_tasks_and_not_larger_ones(two_
     assert growth_of_largest_task(two_sizes, lambda t: time_in_level(t.pm)) < 2
 
 
+def test_a_resend_audit_of_more_readings_takes_more_tasks_and_not_larger_ones(two_sizes):
+    assert growth_of_largest_task(two_sizes, lambda t: resend_audit(t.weather, t.pm)) < 2
+
+
+def test_a_flood_of_resends_is_counted_before_it_is_shuffled(spark):
+    rows = [reading("a", 0, float(copy % 2)) for copy in range(3000)]
+    rows += [reading("a", 1, 0.0), reading("b", 0, 0.0), reading("b", 0, -0.0)]
+    feeds = frame("weather_readings", []), frame("pm_readings", rows)
+    expected = [("pm", "a", 3001, 2, 2998, 1, 3000), ("pm", "b", 2, 1, 1, 0, 2)]
+    assert_rows(resend_audit(*feeds), expected)
+    tasks = task_metrics(spark, lambda: resend_audit(*feeds))
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 1000
+
+
 def test_a_diagnosis_moves_few_bytes_for_each_reading(spark, medium_tables):
     tables = Tables(spark, medium_tables)
     tasks = task_metrics(spark, lambda: sensor_fault_diagnosis(spark, medium_tables))

@@ -69,7 +69,8 @@ class _Level:
             later_symbol, later_rises, later_run = heads[0], rises[0], lengths[0]
 
     def sorted_valleys(self, limit: int) -> Suffixes:
-        valleys, names, order = self._named_valleys()
+        fits = len(self.text) <= self.space.memory_rows
+        valleys, names, order = self._named_in_memory() if fits else self._named_valleys()
         alphabet = int(names[order[-1]]) + 1
         if alphabet == len(names):
             ordered = ((order[chunk], 0) for chunk in self.space.chunks(len(order)))
@@ -112,6 +113,33 @@ class _Level:
             done, name, previous = done + len(differs), name + differs.sum(), indexes[-1]
         return valleys, names, order
 
+    def _named_in_memory(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same without two sweeps, by sorting the stretches a few packed symbols at a time.
+
+        A stretch is padded with the largest symbol, since it rises where a longer one still falls.
+        """
+        valleys = np.flatnonzero(self.kinds == _VALLEY)
+        lasts, padding = np.append(valleys[1:], valleys[-1]), np.int64(self.alphabet)
+        bits = self.alphabet.bit_length()
+        width = (63 - len(valleys).bit_length()) // bits
+        order, differs = np.arange(len(valleys)), np.zeros(len(valleys), bool)
+        tied, depth = order.copy(), 0
+        while len(tied):
+            indexes, keys = order[tied], np.cumsum(differs[tied])
+            starts = valleys[indexes] + depth
+            left = lasts[indexes] - starts + 1
+            for step in range(width):
+                keys <<= bits
+                keys |= np.where(step < left, self.text.take(starts + step, mode="clip"), padding)
+            by_key = np.argsort(keys)
+            borders = run_offsets(keys[by_key])
+            order[tied], differs[tied[borders[:-1]]] = indexes[by_key], True
+            sizes = np.diff(borders)
+            tied, depth = tied[np.repeat(sizes > 1, sizes) & (left[by_key] >= width)], depth + width
+        names = np.empty(len(valleys), np.int32)
+        names[order] = np.cumsum(differs) - 1
+        return valleys, names, order
+
     def induce(self, valleys: Suffixes, limit: int) -> Suffixes:
         """All suffixes in the order that these valleys induce. A limit of 0 skips the prefixes."""
         falling = self._sweep(valleys, _VALLEY, _FALLING, limit)

@@ -10,6 +10,7 @@ from dustvane.llm.decontamination import benchmark_overlaps, flag_contamination
 from dustvane.llm.jaccard import near_duplicate_groups
 from dustvane.llm.licenses import scan_licenses
 from dustvane.llm.mixing import Recipe, cycling, plan_mix
+from dustvane.llm.passages import PASSAGE_WORDS
 from dustvane.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from dustvane.llm.scoring import score_texts
 from dustvane.llm.sharding import shuffle_into_shards
@@ -45,14 +46,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 that another document has too, even
+    those that are too short in bytes to be removed.
+    """
+    docs = read_table(spark, data_dir)
     removed = F.col("n_bytes") - F.length("kept")
-    return remove_repeated_substrings(read_table(spark, data_dir)).select(
+    shared = F.expr("aggregate(passages, 0L, (words, span) -> words + span.end - span.start)")
+    return remove_repeated_substrings(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        shared.alias("n_shared_words"),
+        (F.size("passages") > 0).alias("shares_passage"),
     )
 
 

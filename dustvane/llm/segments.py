@@ -60,9 +60,9 @@ def _minimizers(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.nd
     changes, chosen = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
         block = _BYTE_HASHES.take(data[first : first + _BLOCK_WINDOWS + window - 1])
-        hashes = _fold_windows(block, anchor_bytes, _hash_pair)
+        hashes = fold_windows(block, anchor_bytes, _hash_pair)
         keys = hashes.astype(np.int64) << 31 | np.arange(len(hashes))
-        least = _fold_windows(keys, window - anchor_bytes + 1, np.minimum)
+        least = fold_windows(keys, window - anchor_bytes + 1, np.minimum)
         fresh = np.flatnonzero(starts_run(least))
         changes.append(first + fresh)
         chosen.append(first + (least[fresh] & (2**31 - 1)))
@@ -70,7 +70,7 @@ def _minimizers(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.nd
     return changes[starts_run(chosen)], chosen[starts_run(chosen)]
 
 
-def _fold_windows(values: np.ndarray, length: int, combine) -> np.ndarray:
+def fold_windows(values: np.ndarray, length: int, combine) -> np.ndarray:
     """Combine each window of ``length`` values, by pairing up windows of doubling length."""
     reach = 1
     while reach < length:

@@ -7,6 +7,7 @@ then suffix-sorted on its own, on disk if it is larger than memory.
 
 Two exact reductions keep the shards small. A segment whose anchor occurs nowhere else can't hold a
 repeat, and identical segments are sorted as one, since each window in them is known to repeat.
+The first is made once more within each shard, by longer anchors.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustvane.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of
+from dustvane.llm.arrays import as_blobs, as_lists, find, offsets_of, owners_of, ranges, run_offsets
 from dustvane.llm.frames import document_key, pieces, salted_join, stored, stored_for_now
 from dustvane.llm.induced_sort import MAX_PREFIX, sorted_suffixes
-from dustvane.llm.segments import cut_segments
+from dustvane.llm.passages import shared_passages
+from dustvane.llm.segments import Segments, cut_segments
 from dustvane.llm.spilling import MEMORY_ROWS, Workspace
 from dustvane.llm.texts import Texts, slices
 from dustvane.session import shuffle_width
@@ -30,6 +32,7 @@ MIN_BYTES = 400
 
 # A shard's text holds each byte plus 2, which leaves 0 for its end and 1 for those of its segments.
 _SEPARATOR, _ALPHABET = 1, 258
+_SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,10 @@ class Sharding:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, sharding: Sharding = Sharding()
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    sharding: Sharding = Sharding(),
+    passage_words: int | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
 
@@ -54,15 +60,27 @@ def remove_repeated_substrings(
     else, in any text. All occurrences go, overlapping ones too, and no match crosses from one text
     into another. Spans are maximal runs of bytes, with exclusive ends, and may cut a character.
     A null text is empty. Repeated rows are occurrences of each other.
+
+    Many short words can make a passage of less than ``min_bytes``. With ``passage_words``, a
+    further column ``passages`` has the spans, in words, where that many in a row also occur in
+    another row. They are judged on the input and don't change what is removed.
     """
     if not 1 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be between 1 and {MAX_PREFIX}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("content"))
     anchor_lengths = sorted({max(min_bytes * eighths // 8, 1) for eighths in (2, 5, 8)})
     spans = _repeated_spans(texts, min_bytes, anchor_lengths, sharding)
     listed = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(listed, "key", "left").mapInArrow(_cut_out, schema)
+    marked = texts.join(listed, "key", "left")
+    schema = f"doc_id long, n_bytes long, spans {_SPANS_TYPE}, kept binary"
+    if passage_words is not None:
+        shared = shared_passages(texts, passage_words, sharding.shard_bytes)
+        passages = F.coalesce("passages", F.array().cast(_SPANS_TYPE))
+        marked = marked.join(shared, "key", "left").withColumn("passages", passages)
+        schema += f", passages {_SPANS_TYPE}"
+    return marked.mapInArrow(_cut_out, schema)
 
 
 def _repeated_spans(
@@ -147,26 +165,31 @@ def _fetched(texts: DataFrame, variants: DataFrame, anchors: DataFrame) -> DataF
 
 def _sorted_spans(segments: DataFrame, window: int, shards: int, sharding: Sharding) -> DataFrame:
     """The repeated spans that the suffix array of each shard shows."""
-    space = Workspace(sharding.memory_rows)
+    space, anchor_bytes = Workspace(sharding.memory_rows), max(window * 7 // 8, 1)
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with space.spill_file() as spool:
-            sizes, length = [], 1
+            sizes, cuts = [], []
             for batch in batches:
                 sizes.append(spool.write(batch.serialize()))
-                length += len(from_blobs(batch["content"], np.uint8)[0]) + len(batch)
+                cuts.append(cut_segments(Texts(batch["content"]), window, anchor_bytes))
                 schema = batch.schema
+            anchors = np.sort(np.concatenate([cut.anchor for cut in cuts]))
+            recurring = anchors[1:][anchors[1:] == anchors[:-1]]
 
             def spooled() -> Iterator[tuple[pa.RecordBatch, Texts, slice]]:
                 start = spool.seek(0)
-                for size in sizes:
+                for size, cut in zip(sizes, cuts):
                     batch = pa.ipc.read_record_batch(pa.py_buffer(spool.read(size)), schema)
+                    batch = _trimmed(batch, cut, recurring)
                     contents = Texts(batch["content"])
                     end = start + len(contents.data) + len(contents)
                     yield batch, contents, slice(start, end)
                     start = end
 
-            text = space.zeros(length, np.uint16)
+            if not (length := max(place.stop for _, _, place in spooled())):
+                return
+            text = space.zeros(length + 1, np.uint16)
             for _, contents, place in spooled():
                 symbols = contents.data + np.uint16(2)
                 text[place] = np.insert(symbols, contents.offsets[1:], _SEPARATOR)
@@ -178,6 +201,22 @@ def _sorted_spans(segments: DataFrame, window: int, shards: int, sharding: Shard
     return sharded.groupBy("shard").applyInArrow(sort_shard, _span_columns(segments))
 
 
+def _trimmed(batch: pa.RecordBatch, cut: Segments, recurring: np.ndarray) -> pa.RecordBatch:
+    """Each row from the first to the last of its segments that may hold a repeat, if it has one."""
+    chosen = np.flatnonzero(cut.periodic | (find(recurring, cut.anchor) >= 0))
+    borders = run_offsets(cut.owner[chosen])
+    firsts, lasts = chosen[borders[:-1]], chosen[borders[1:] - 1]
+    owners, starts, sizes = cut.owner[firsts], cut.start[firsts], cut.end[lasts] - cut.start[firsts]
+    contents = Texts(batch["content"])
+    data = contents.data[ranges(contents.offsets[owners] + starts, sizes)]
+    columns = {
+        "key": batch["key"].take(owners),
+        "start": batch["start"].to_numpy()[owners] + starts,
+        "content": as_blobs(data, offsets_of(sizes)),
+    }
+    return pa.record_batch(columns)
+
+
 def _repeated_windows(text: np.ndarray, window: int, space: Workspace) -> np.ndarray:
     """Which suffixes share ``window`` symbols with a neighbour in the suffix array."""
     repeated, previous = space.zeros(len(text), bool), 0
@@ -224,6 +263,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "spans": as_lists(merged, offsets),
                 "kept": as_blobs(contents.data[~removed], kept_offsets),
             }
+            if "passages" in batch.schema.names:
+                columns["passages"] = batch["passages"][rows]
             yield pa.record_batch(columns)
 
 

@@ -42,6 +42,24 @@ def removal_by_hand(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
+def passages_by_hand(rows: list[tuple], window: int) -> list[list[dict]]:
+    texts = [tuple(corpus.words_of(row[1])) for row in rows]
+
+    def windows(words: tuple) -> list[tuple]:
+        return [words[at : at + window] for at in range(len(words) - window + 1)]
+
+    holders = Counter(key for words in texts for key in set(windows(words)))
+    results = []
+    for words in texts:
+        shared = np.zeros(len(words), bool)
+        for at, key in enumerate(windows(words)):
+            if holders[key] > 1:
+                shared[at : at + window] = True
+        runs = [list(run) for inside, run in groupby(range(len(words)), shared.item) if inside]
+        results.append([{"start": run[0], "end": run[-1] + 1} for run in runs])
+    return results
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     st.lists(RUNS, min_size=1, max_size=6),
@@ -130,10 +148,38 @@ def test_odd_rows_and_empty_tables():
     assert remove_repeated_substrings(documents([])).isEmpty()
 
 
+def test_a_shared_passage_of_short_words_is_reported_and_kept(spark, tmp_path):
+    long, short, own = prose(1, 51), prose(2, 50), prose(3, 51)
+    texts = [f"A {long} B", "C " + long.replace(" ", "\n\t"), f"E {short} F", f"G {short} H"]
+    folder = corpus.write_table(tmp_path, numbered([*texts, f"{own} and {own}", None]))
+    result = queries.repeated_substring_removal(spark, folder)
+    assert_rows(
+        result.select("doc_id", "n_removed", "n_shared_words", "shares_passage"),
+        [(0, 0, 51, True), (1, 0, 51, True), *[(doc_id, 0, 0, False) for doc_id in range(2, 6)]],
+    )
+
+
+@pytest.mark.parametrize("words, sharding", [(51, Sharding()), (12, Sharding(2000))])
+def test_shared_passages_match_brute_force(words, sharding, as_if_large):
+    original, line = prose(1, 150), prose(2, words - 2)
+    texts = [edited(original, seed, 3) for seed in range(6)] + [original] * 300
+    texts += [f"{prose(seed, 20, 9)} {line} {prose(seed + 99, 20, 9)}" for seed in range(3, 60)]
+    rows = numbered([*texts, "ha " * 500, "ho " * 500, "ho " * words]) + ODD_ROWS
+    expected = zip(removal_by_hand(rows, 400), passages_by_hand(rows, words))
+    assert_rows(
+        remove_repeated_substrings(documents(rows), 400, sharding, words),
+        [(*removal, passages) for removal, passages in expected],
+    )
+
+
 def test_the_report_on_the_sample_table(spark, small_tables):
-    removal = removal_by_hand(list(corpus.stored_texts(small_tables).items()), 400)
+    rows = list(corpus.stored_texts(small_tables).items())
+    shared = [
+        sum(span["end"] - span["start"] for span in passages)
+        for passages in passages_by_hand(rows, 51)
+    ]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in removal
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n, n > 0)
+        for (doc_id, size, spans, kept), n in zip(removal_by_hand(rows, 400), shared)
     ]
     assert_rows(queries.repeated_substring_removal(spark, small_tables), expected)

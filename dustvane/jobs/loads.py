pm_readings_upsert: merge a backlog of loads newest first

Symptom: Merging eight daily loads read 9,479,236 rows for 2,000,000 readings.
Evidence: A few late readings made each load read and rewrite whole earlier days; the largest merges shuffled about 821,000 rows, three days' worth.
Fix: The order of loads doesn't affect the table, so CurrentPmReadings.merge_backlog merges them one by one from the newest. Late readings are then stored before their day's bulk, which is written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 562 s, shuffle 2.65 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.64 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 4148 -> 2248 s, shuffle 18.21 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 17.61 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 965 -> 535 s, shuffle 2.44 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.56 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -4,7 +4,7 @@ Both tables are partitioned by the date of the reading itself, so a load rewrite
 the few earlier days that its late readings belong to.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,15 @@ class CurrentPmReadings:
         versions = identified(load, PM).withColumn("first_received_at", F.col("received_at"))
         self._table.merge(None, versions, utc_date(F.col("event_time")), self._winners)
 
+    def merge_backlog(self, loads: Iterable[tuple[date, DataFrame]]) -> None:
+        """Merge the loads of several dates one by one, the newest first.
+
+        A day's few late readings are then stored before its bulk, which is written once. Oldest
+        first, every load that holds one of them would read and rewrite that whole day.
+        """
+        for _, load in sorted(loads, key=lambda dated: dated[0], reverse=True):
+            self.merge(load)
+
     def read(self) -> DataFrame:
         return self._table.read()
 

@@ -34,8 +34,7 @@ def archive_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge daily particulate loads into a table in which resends collapse and corrections win."""
     table = CurrentPmReadings(spark, new_scratch(spark, "current-pm"))
-    for _, load in daily_loads(Tables(spark, data_dir).pm):
-        table.merge(load)
+    table.merge_backlog(daily_loads(Tables(spark, data_dir).pm))
     return table.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.deliveries import resend_audit
 from dustvane.analytics.devices import stuck_runs
+from dustvane.plans.history import pm_readings_upsert
 from dustvane.plans.models import sensor_fault_diagnosis
 from dustvane.session import scoped_settings
 from dustvane.sources.tables import Tables
@@ -87,3 +88,13 @@ def test_a_diagnosis_moves_few_bytes_for_each_reading(spark, medium_tables):
     shuffled = sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
     stored = sum(task.outputMetrics().bytesWritten() for task in tasks)
     assert 0 < (shuffled + stored) / (tables.weather.count() + tables.pm.count()) < 200
+
+
+def test_late_readings_in_a_backlog_do_not_have_whole_days_read_again(spark, tmp_path):
+    day = 24 * 60
+    rows = [reading("a", minute, 1.0) for minute in range(0, 3 * day, 5)]
+    rows += [reading("a", at * day, 2.0, delay=late * day) for at in range(3) for late in (1, 2)]
+    frame("pm_readings", rows).write.parquet(f"{tmp_path}/pm_readings.parquet")
+    tasks = task_metrics(spark, lambda: pm_readings_upsert(spark, str(tmp_path)))
+    # A reading is read from its source, from its load and from the finished table.
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) < 3.2 * len(rows)

@@ -114,6 +114,26 @@ def test_corrections_win_whatever_the_order_of_loads(spark, tmp_path):
     assert_rows(table.read(), [(*rows[2], at(days=0)), (*rows[4], at(days=1))])
 
 
+def test_a_backlog_of_odd_loads_gives_the_same_table_as_merging_day_by_day(spark, tmp_path):
+    corrected, early = reading("a", 0, 4.0, delay=2 * DAY), reading("", DAY, 1.0, delay=-1)
+    rows = [reading("a", 0, 9.0), reading("a", 0, 3.0, delay=2 * DAY), corrected, early] * 2
+    rows += [reading(None, 0, 1.0), ("a", None, 1.0, 1.0, at(days=1))]
+    rows += [reading("a", 0, value, delay=3 * DAY) for value in (None, float("inf"))]
+    loads = list(daily_loads(frame("pm_readings", rows)))
+    expected = [(*corrected, at()), (*early, at(minutes=DAY - 1))]
+
+    daily, backlog = (CurrentPmReadings(spark, f"{tmp_path}/{name}") for name in "ab")
+    for _, load in loads:
+        daily.merge(load)
+    assert_rows(daily.read(), expected)
+
+    backlog.merge_backlog([])
+    assert_rows(backlog.read(), [])
+    for _ in range(2):
+        backlog.merge_backlog(loads)
+        assert_rows(backlog.read(), expected)
+
+
 def test_late_readings_revise_their_hour_once(spark, tmp_path):
     rows = [reading("a", 5, 10.0, 50.0), reading("a", 50, 20.0, 70.0, delay=DAY)]
     loads = list(daily_loads(frame("weather_readings", rows)))

pm_readings_upsert: pick each load's winners once

Symptom: Every load was sorted, shuffled and aggregated twice.
Evidence: VersionedTable.merge combined a load on its own and again with the stored rows. Nearly all readings have their own key, so the first pass removed almost nothing; the plans held 31 exchanges and 55 sorts.
Fix: merge takes combine_first=False for particulate loads, which are now combined only together with the stored rows. Resends still collapse within their tasks before the shuffle. Other tables keep the first pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 562 s, shuffle 2.65 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.64 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 4148 -> 2248 s, shuffle 18.21 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 17.61 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 965 -> 535 s, shuffle 2.44 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.56 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -54,7 +54,8 @@ class CurrentPmReadings:
     def merge(self, load: DataFrame) -> None:
         """Merge readings. Neither their order nor merging them again makes any difference."""
         versions = identified(load, PM).withColumn("first_received_at", F.col("received_at"))
-        self._table.merge(None, versions, utc_date(F.col("event_time")), self._winners)
+        day = utc_date(F.col("event_time"))
+        self._table.merge(None, versions, day, self._winners, combine_first=False)
 
     def merge_backlog(self, loads: Iterable[tuple[date, DataFrame]]) -> None:
         """Merge the loads of several dates one by one, the newest first.

@@ -85,14 +85,23 @@ class VersionedTable:
         wanted = known if partitions is None else partitions
         return self._rows_in([folder for name in wanted for folder in known.get(name, ())])
 
-    def merge(self, change: Change, rows: DataFrame, partition: Column, combine: Combine) -> bool:
+    def merge(
+        self,
+        change: Change,
+        rows: DataFrame,
+        partition: Column,
+        combine: Combine,
+        combine_first: bool = True,
+    ) -> bool:
         """Fold ``rows`` into their partitions, unless the table holds this change; say if it did.
 
-        ``partition`` must follow from the key and have few values, such as dates.
+        ``partition`` must follow from the key and have few values, such as dates. With
+        ``combine_first``, the rows are reduced before they are cached and meet the stored ones.
+        That takes a shuffle of its own, which pays only if many rows share a key.
         """
         if self.holds(change):
             return False
-        with cached(combine(rows)) as news:
+        with cached(combine(rows) if combine_first else rows) as news:
             names = news.select(partition.cast("string")).distinct()
             touched = [name for (name,) in names.collect()]
             merged = combine(self.read(touched).unionByName(news))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.deliveries import resend_audit
 from dustvane.analytics.devices import stuck_runs
+from dustvane.jobs.loads import CurrentPmReadings
 from dustvane.plans.history import pm_readings_upsert
 from dustvane.plans.models import sensor_fault_diagnosis
 from dustvane.session import scoped_settings
@@ -98,3 +99,17 @@ def test_late_readings_in_a_backlog_do_not_have_whole_days_read_again(spark, tmp
     tasks = task_metrics(spark, lambda: pm_readings_upsert(spark, str(tmp_path)))
     # A reading is read from its source, from its load and from the finished table.
     assert sum(task.inputMetrics().recordsRead() for task in tasks) < 3.2 * len(rows)
+
+
+def test_a_load_is_shuffled_once_and_a_flood_of_resends_collapses_before_that(spark, tmp_path):
+    rows = [reading("a", minute, 1.0) for minute in range(1000)]
+    table = CurrentPmReadings(spark, str(tmp_path))
+    table.merge(frame("pm_readings", rows[:1]))
+
+    def merge() -> DataFrame:
+        table.merge(frame("pm_readings", rows + rows[:1] * 3000))
+        return table.read()
+
+    tasks = task_metrics(spark, merge)
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.5 * len(rows)
+    assert_rows(table.read().drop("first_received_at"), rows)

pm_spikes: size the shuffle for daily medians by the input

Symptom: The tasks that sort readings for their medians grew with the table.
Evidence: Their peak memory rose from 38 MB at 200,000 readings to 84 MB at 2,000,000. The window had at most the session's number of partitions, and its shuffle carried a second copy of each value as the sort column.
Fix: with_group_medians spreads ordinary groups by key first, over as many partitions as their files call for, and adds the sort column afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 401 -> 257 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.79 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1096 -> 676 s, shuffle 2.38 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 4.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 397 -> 264 s, shuffle 0.34 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.79 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dustvane.operators.execution import spread_by_key
 from dustvane.operators.slicing import SLICE, Slices, collapse_hot, with_running_sums, with_slices
 from dustvane.sources.scratch import materialize
 
@@ -92,6 +93,7 @@ def _with_window_medians(
     places = {GROUP_SIZE: F.count("*").over(whole), "place": F.row_number().over(ascending)}
     is_middle = F.col("place").between(*middle_positions(F.col(GROUP_SIZE)))
     median = F.avg(F.when(is_middle, F.col("sorted_by"))).over(whole)
+    rows = spread_by_key(rows, *keys)
     for name, value in medians.items():
         placed = rows.withColumn("sorted_by", value).withColumns(places)
         rows = placed.withColumn(name, median).drop("sorted_by", "place")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.deliveries import resend_audit
-from dustvane.analytics.devices import stuck_runs
+from dustvane.analytics.devices import pm_spikes, stuck_runs
 from dustvane.jobs.loads import CurrentPmReadings
 from dustvane.plans.history import pm_readings_upsert
 from dustvane.plans.models import sensor_fault_diagnosis
@@ -73,6 +73,11 @@ def test_a_resend_audit_of_more_readings_takes_more_tasks_and_not_larger_ones(tw
     assert growth_of_largest_task(two_sizes, lambda t: resend_audit(t.weather, t.pm)) < 2
 
 
+def test_spikes_of_more_sensors_take_more_tasks_and_not_larger_ones(two_sizes):
+    ordinary = "sensor_id != 'hub'"
+    assert growth_of_largest_task(two_sizes, lambda t: pm_spikes(t.pm.where(ordinary))) < 2
+
+
 def test_a_flood_of_resends_is_counted_before_it_is_shuffled(spark):
     rows = [reading("a", 0, float(copy % 2)) for copy in range(3000)]
     rows += [reading("a", 1, 0.0), reading("b", 0, 0.0), reading("b", 0, -0.0)]

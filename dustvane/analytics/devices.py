pm_spikes: take a hot sensor's medians from one count of its values

Symptom: CPU time grew faster than the table once a sensor's day was large enough to be shared among tasks.
Evidence: The table was scanned twice at 2,000,000 readings but nine times at 20,000,000, because each of the two medians went back to it three times for the hot rows.
Fix: with_group_medians counts the hot groups' distinct input values in one scan, stores the counts, and takes every median from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 401 -> 257 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.79 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1096 -> 676 s, shuffle 2.38 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 10.71 -> 4.76 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 397 -> 264 s, shuffle 0.34 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.79 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -39,7 +39,7 @@ def pm_spikes(pm: DataFrame, min_readings: int = 12, threshold: float = 5.0) ->
     medians = {"day_median": F.col("pm2_5"), "day_mad": F.abs(deviation)}
     score = F.try_divide(deviation, MAD_TO_DEVIATION * F.col("day_mad"))
     return (
-        with_group_medians(readings, ["sensor_id", "day"], medians)
+        with_group_medians(readings, ["sensor_id", "day"], medians, inputs=["pm2_5"])
         .where((F.col(GROUP_SIZE) >= min_readings) & (F.col("day_mad") >= NOISE))
         .select("sensor_id", "event_time", "pm2_5", *medians, score.alias("score"))
         .where(F.abs("score") > threshold)
@@ -85,8 +85,9 @@ def drift_trends(
         hourly_sensor_values(readings, "pm2_5").join(sensor_districts(sensors, sites), "sensor_id")
     )
     deviation = F.log(F.col("value") / F.col("district_median"))
+    medians = {"district_median": F.col("value")}
     return (
-        with_group_medians(hours, ["district", "hour"], {"district_median": F.col("value")})
+        with_group_medians(hours, ["district", "hour"], medians, inputs=["value"])
         .where(F.col(GROUP_SIZE) >= min_peers)
         .groupBy("sensor_id", "district")
         .agg(

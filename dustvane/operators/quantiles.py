@@ -27,14 +27,19 @@ def order_statistics(
     value: Column,
     positions: Mapping[str, Column],
     copies: Column | int = 1,
+    few_ties: bool = False,
 ) -> DataFrame:
     """Per group, its ``group_size`` and the values at the named positions in ascending order.
 
     Positions count from 1 and may be expressions of ``group_size``. Keys and values aren't null.
-    ``copies`` says how many times a row counts.
+    ``copies`` says how many times a row counts. With ``few_ties``, a hot group's rows are counted
+    in their slices, since a task would gain nothing from hashing its whole file split.
     """
-    sliced = _slice_by_value(rows, keys, value, copies)
-    counted = collapse_hot(sliced, lambda hot: _histogram(hot, keys))
+
+    def count(hot: DataFrame) -> DataFrame:
+        return _histogram(spread_by_key(hot, *keys, SLICE) if few_ties else hot, keys)
+
+    counted = collapse_hot(_slice_by_value(rows, keys, value, copies), count)
     ranked = with_running_sums(counted, keys, ["value"], ["copies"])
 
     last = F.col("running_copies")
@@ -59,29 +64,44 @@ def _histogram(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.groupBy(*keys, SLICE, "value").agg(F.sum("copies").alias("copies"))
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """One row per group with its ``group_size`` and its exact median as ``name``."""
+def group_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    name: str,
+    copies: Column | int = 1,
+    few_ties: bool = False,
+) -> DataFrame:
+    """One row per group with its ``group_size`` and its exact median as ``name``.
+
+    For ``copies`` and ``few_ties``, see :func:`order_statistics`.
+    """
     lower, upper = middle_positions(F.col(GROUP_SIZE))
-    middle = order_statistics(rows, keys, value, {"lower": lower, "upper": upper})
+    middle = order_statistics(rows, keys, value, {"lower": lower, "upper": upper}, copies, few_ties)
     return middle.select(*keys, GROUP_SIZE, ((F.col("lower") + F.col("upper")) / 2).alias(name))
 
 
 def with_group_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], inputs: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``group_size`` and the named medians of its group to every row.
 
     A later median may use an earlier one, as the median absolute deviation does. Ordinary groups
     get all of them after a single shuffle. The rows of hot groups stay where they are, and the
-    medians of these few groups are broadcast to them.
+    medians of these few groups are broadcast to them. They all come from one count of the distinct
+    ``inputs``: the columns of ``rows`` that the medians use, or by default all but the keys.
     """
     slices = Slices(rows, keys)
     if not slices.any_hot:
         return _with_window_medians(rows, keys, medians)
     ordinary, hot = rows.where(~slices.has_hot_key()), rows.where(slices.has_hot_key())
+    inputs = inputs or [name for name in rows.columns if name not in keys]
+    counts = materialize(hot.groupBy(*keys, *inputs).agg(F.count("*").alias("copies")))
     for name, value in medians.items():
-        of_hot_groups = materialize(group_medians(hot, keys, value, name))
-        hot = hot.drop(GROUP_SIZE).join(F.broadcast(of_hot_groups), list(keys))
+        found = group_medians(counts, keys, value, name, F.col("copies"), few_ties=True)
+        of_hot_groups = F.broadcast(materialize(found))
+        counts = counts.drop(GROUP_SIZE).join(of_hot_groups, list(keys))
+        hot = hot.drop(GROUP_SIZE).join(of_hot_groups, list(keys))
     return _with_window_medians(ordinary, keys, medians).unionByName(hot)
 
 

@@ -8,11 +8,12 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from dustvane.analytics.devices import pm_spikes
 from dustvane.operators.joins import blocked_join, lookup_join
 from dustvane.operators.quantiles import group_medians, mean_ranks, with_group_medians
 from dustvane.operators.sequences import as_of_join, equal_value_runs
 from dustvane.operators.slicing import SLICE, with_next, with_running_sums, with_slices
-from tests.building import at, frame
+from tests.building import at, frame, reading
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -72,6 +73,24 @@ def test_a_median_can_build_on_another(values):
     assert_rows(result.select("key", "x", "group_size", *medians), expected)
 
 
+def test_spikes_count_every_repeat_and_no_unusable_reading(values):
+    values += [("hot", 4.0)] * 200 + [("hot", 900.0)] * 2
+    values += [("stuck", 3.0)] * 200 + [("stuck", 900.0)]
+    rows = [reading(key, 0, x) for key, x in values]
+    rows += [reading(None, 0, x) for _, x in values] + [("hot", None, 900.0, 1.0, at())]
+    rows += [reading("hot", 0, x) for x in (None, float("nan"), float("inf"))]
+    expected = []
+    for key, xs in by_key(values).items():
+        median = statistics.median(xs)
+        mad = statistics.median(abs(x - median) for x in xs)
+        if len(xs) >= 12 and mad >= 1e-9:
+            scored = [(key, at(), x, median, mad, (x - median) / (1.4826 * mad)) for x in xs]
+            expected += [row for row in scored if abs(row[-1]) > 5]
+    assert [row[:3] for row in expected].count(("hot", at(), 900.0)) == 2
+    assert_rows(pm_spikes(frame("pm_readings", rows)), expected)
+    assert_rows(pm_spikes(frame("pm_readings", [])), [])
+
+
 def test_tied_values_share_their_mean_rank(values):
     expected = [
         (key, x, xs.index(x) + (xs.count(x) + 1) / 2)

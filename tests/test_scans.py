@@ -1,10 +1,11 @@
 """How often jobs read their input when keys are hot and nothing can be broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.correlation import pm_with_latest_weather
-from dustvane.analytics.devices import stuck_runs
+from dustvane.analytics.devices import pm_spikes, stuck_runs
 from dustvane.jobs.loads import CurrentPmReadings, daily_loads
 from dustvane.operators.messages import accepted_readings
 from dustvane.session import scoped_settings
@@ -54,6 +55,13 @@ def test_sliced_reports_sample_once_and_summarise_from_their_shuffle(tables):
     assert [table.scans for table in (timed, weather, pm)] == [3, 3, 3]
 
 
+def test_both_medians_of_a_hot_sensor_come_from_one_scan(tables):
+    pm = Metered(tables.pm.withColumn("sensor_id", F.lit("hub")))
+    pm_spikes(pm.rows).collect()
+    # The others find the hot groups, and read the ordinary and the hot rows for the result.
+    assert pm.scans == 4
+
+
 def test_all_daily_loads_together_read_their_source_once(spark, tables, tmp_path):
     pm, current = Metered(tables.pm), CurrentPmReadings(spark, str(tmp_path))
     for _, load in daily_loads(pm.rows):

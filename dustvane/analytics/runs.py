@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from dustvane.feeds import DISTRIBUTED, FEEDS, SINGLE_NODE
 from dustvane.functions.numeric import exact_sum, is_finite, mean_of, round_exact
+from dustvane.operators.execution import sized_width
 from dustvane.operators.records import parse_records
+from dustvane.operators.slicing import Slices
 from dustvane.operators.windows import (
     AVERAGED,
     CORRELATION,
@@ -14,6 +16,7 @@ from dustvane.operators.windows import (
     MEAN_COLUMNS,
     count_column,
 )
+from dustvane.sources.scratch import materialize
 
 # Means that were rounded to three places in different batches can be this far apart.
 MEAN_TOLERANCE = 0.0015
@@ -21,6 +24,7 @@ MEAN_TOLERANCE = 0.0015
 _RATE_PLACES = 3
 _THROUGHPUT = "throughput_records_per_second"
 _SIDES = {"single": SINGLE_NODE.label, "distributed": DISTRIBUTED.label}
+_WEIGHTS = {f"avg_{name}": count_column(feed) for feed in FEEDS for name in AVERAGED[feed]}
 
 
 def compared_runs(comparisons: DataFrame) -> DataFrame:
@@ -109,24 +113,66 @@ def merge_partial_windows(result_lines: DataFrame) -> DataFrame:
 
     Incomplete records are left out and copies count once. Each mean is weighted by its own feed's
     count, and a window with a single record keeps its values to the last digit.
+
+    Records are shuffled by window alone, so that runs can then be compared where they are. A window
+    with a flood of records, as stuck clocks leave, is merged beforehand by many tasks.
     """
     values = ["window_start", *MEAN_COLUMNS, *COUNT_COLUMNS]
-    records = (
+    records = materialize(
         parse_records(result_lines, ["batch_id", *values])
         .dropna(subset=values)
         .where(F.least(*COUNT_COLUMNS) > 0)
-        .distinct()
+        .withColumn("partial_rows", F.lit(1))
+    )
+    width = max(sized_width(result_lines), sized_width(records))
+    slices = Slices(records, ["window_start"])
+    if slices.any_hot:
+        hot = slices.has_hot_key()
+        merged = _merge_in_place(records.where(hot))
+        records = records.where(~hot).unionByName(merged, allowMissingColumns=True)
+    return _merge_by_sorting(records.repartition(width, "window_start"))
+
+
+def _merge_in_place(records: DataFrame) -> DataFrame:
+    """Drop copies and merge the rest by aggregations, which combine rows within their tasks."""
+    totals = [total.alias(name) for name, total in _totals().items()]
+    return _weighted_means(records.distinct().groupBy("output_root", "window_start").agg(*totals))
+
+
+def _merge_by_sorting(records: DataFrame) -> DataFrame:
+    """Drop copies and merge the rest in one sort, which takes less memory than two aggregations."""
+    run_window = Window.partitionBy("window_start", "output_root")
+    in_order = run_window.orderBy("batch_id", *MEAN_COLUMNS, *COUNT_COLUMNS)
+    places = {"place": F.row_number().over(in_order), "first_copy": F.rank().over(in_order)}
+    totals = [total.over(run_window).alias(name) for name, total in _totals().items()]
+    return _weighted_means(
+        records.withColumns(places)
+        .where(F.col("place") == F.col("first_copy"))
+        .select("output_root", "window_start", "place", *totals)
+        .where(F.col("place") == 1)
     )
 
-    def weighted(mean: str, weight: str) -> Column:
-        pooled = F.sum(F.col(mean) * F.col(weight)) / F.sum(weight)
-        return F.when(F.count("*") == 1, F.max(mean)).otherwise(pooled).alias(mean)
 
-    return records.groupBy("output_root", "window_start").agg(
-        *[weighted(f"avg_{name}", count_column(feed)) for feed in FEEDS for name in AVERAGED[feed]],
-        *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
-        F.count("*").alias("partial_rows"),
-    )
+def _totals() -> dict[str, Column]:
+    """Aggregates over the distinct records of one run and window."""
+    return {
+        "records": F.count("*"),
+        **{f"max_{mean}": F.max(mean) for mean in _WEIGHTS},
+        **{f"sum_{mean}": F.sum(F.col(mean) * F.col(weight)) for mean, weight in _WEIGHTS.items()},
+        **{name: F.sum(name) for name in (*COUNT_COLUMNS, "partial_rows")},
+    }
+
+
+def _weighted_means(totals: DataFrame) -> DataFrame:
+    """Turn rows of :func:`_totals` into merged records."""
+
+    def weighted(mean: str) -> Column:
+        # Copies may differ in the sign of a zero, which adding zero removes.
+        single, pooled = F.col(f"max_{mean}") + 0.0, F.col(f"sum_{mean}") / F.col(_WEIGHTS[mean])
+        return F.when(F.col("records") == 1, single).otherwise(pooled).alias(mean)
+
+    means = map(weighted, _WEIGHTS)
+    return totals.select("output_root", "window_start", *means, *COUNT_COLUMNS, "partial_rows")
 
 
 def diff_runs(comparisons: DataFrame, result_lines: DataFrame) -> DataFrame:
@@ -134,11 +180,23 @@ def diff_runs(comparisons: DataFrame, result_lines: DataFrame) -> DataFrame:
     merged = merge_partial_windows(result_lines).join(compared_runs(comparisons), "output_root")
     windows = merged.withColumn("readings", sum(map(F.col, COUNT_COLUMNS)))
 
+    # This shares its tasks with the merge, so it too sorts instead of adding hash tables to them.
+    # The rows are sorted while they are narrow, before each value gets a column for either side.
+    windows = windows.sortWithinPartitions("window_start", "comparison_id", "execution_name")
+    pair = Window.partitionBy("window_start", "comparison_id").orderBy("execution_name")
+    both = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = {
+        f"{side}_{name}": _of_side(side, name).over(both)
+        for side in _SIDES
+        for name in ("readings", *COUNT_COLUMNS, *MEAN_COLUMNS)
+    }
+    placed = windows.withColumns({**sides, "place": F.row_number().over(pair)})
+
     def largest_gap(names: tuple[str, ...]) -> Column:
-        gaps = [F.abs(_of_side("single", name) - _of_side("distributed", name)) for name in names]
+        gaps = [F.abs(F.col(f"single_{name}") - F.col(f"distributed_{name}")) for name in names]
         return F.greatest(*gaps)
 
-    readings = {side: _of_side(side, "readings") for side in _SIDES}
+    readings = {side: F.col(f"{side}_readings") for side in _SIDES}
     status = (
         F.when(readings["distributed"].isNull(), "only_single")
         .when(readings["single"].isNull(), "only_distributed")
@@ -146,7 +204,9 @@ def diff_runs(comparisons: DataFrame, result_lines: DataFrame) -> DataFrame:
         .when(largest_gap(MEAN_COLUMNS) > MEAN_TOLERANCE, "means_differ")
         .otherwise("equal")
     )
-    return windows.groupBy("comparison_id", "window_start").agg(
+    return placed.where(F.col("place") == 1).select(
+        "comparison_id",
+        "window_start",
         *[F.coalesce(readings[side], F.lit(0)).alias(f"{side}_readings") for side in _SIDES],
         status.alias("status"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dustvane.feeds import Feed
+from dustvane.operators.windows import COUNT_COLUMNS, MEAN_COLUMNS
 from dustvane.sources.tables import SCHEMAS
 
 START = datetime(2026, 1, 1)
@@ -51,3 +52,8 @@ def message_log(messages) -> DataFrame:
 
 def reading(sensor_id, minutes: float, first: float, second=99.0, delay=0.0) -> tuple:
     return sensor_id, at(minutes=minutes), first, second, at(minutes=minutes + delay)
+
+
+def result_line(root, window, batch_id=0, mean=1.0, count=1) -> tuple:
+    values = dict.fromkeys(MEAN_COLUMNS, mean) | dict.fromkeys(COUNT_COLUMNS, count)
+    return root, "part-0", 1, json.dumps({"window_start": window, "batch_id": batch_id, **values})

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from dustvane.analytics.air_quality import time_in_level
 from dustvane.analytics.deliveries import resend_audit
 from dustvane.analytics.devices import pm_spikes, stuck_runs
+from dustvane.analytics.runs import diff_runs
 from dustvane.jobs.loads import CurrentPmReadings
+from dustvane.operators.slicing import MIN_ROWS_SETTING
 from dustvane.plans.history import pm_readings_upsert
 from dustvane.plans.models import sensor_fault_diagnosis
 from dustvane.session import scoped_settings
 from dustvane.sources.tables import Tables
-from tests.building import frame, reading
+from tests.building import frame, reading, result_line
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -118,3 +120,23 @@ def test_a_load_is_shuffled_once_and_a_flood_of_resends_collapses_before_that(sp
     tasks = task_metrics(spark, merge)
     assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.5 * len(rows)
     assert_rows(table.read().drop("first_received_at"), rows)
+
+
+def test_comparing_runs_shuffles_each_record_once(spark):
+    rows = [result_line(root, str(window)) for root in ("one", "two") for window in range(500)]
+    inputs = frame("run_comparisons", [(1, "one", "two", None, None)]), frame("result_lines", rows)
+    usual = {MIN_ROWS_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with scoped_settings(spark, usual):
+        tasks = task_metrics(spark, lambda: diff_runs(*inputs))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) == len(rows)
+
+
+def test_a_window_that_recurs_in_every_batch_is_merged_by_many_tasks(spark):
+    rows = [result_line("one", "stuck", batch_id) for batch_id in range(2000)]
+    rows += [result_line("two", "stuck", count=2000)] * 2000 + [result_line("two", "other")]
+    inputs = frame("run_comparisons", [(1, "one", "two", None, None)]), frame("result_lines", rows)
+    expected = [(1, "stuck", 4000, 4000, "equal"), (1, "other", 0, 2, "only_distributed")]
+    assert_rows(diff_runs(*inputs), expected)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = task_metrics(spark, lambda: diff_runs(*inputs))
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 1000

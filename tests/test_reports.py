@@ -11,8 +11,10 @@ from dustvane.analytics.traffic import field_census
 from dustvane.analytics.triggers import trigger_tradeoff
 from dustvane.feeds import PM, WEATHER
 from dustvane.operators.history import hourly_site_means
+from dustvane.operators.slicing import MIN_ROWS_SETTING
 from dustvane.operators.windows import COUNT_COLUMNS, MEAN_COLUMNS
-from tests.building import at, frame, message, message_log, reading
+from dustvane.session import scoped_settings
+from tests.building import at, frame, message, message_log, reading, result_line
 from tests.comparing import assert_rows
 
 DAY, NEXT_DAY = date(2026, 1, 1), date(2026, 1, 2)
@@ -138,6 +140,42 @@ def test_runs_are_compared_after_their_partial_windows_are_merged():
     )
 
 
+@pytest.mark.parametrize("slice_rows", ["1", "20000"])
+def test_odd_records_and_comparisons_count_the_same_in_hot_and_ordinary_windows(spark, slice_rows):
+    rows = [result_line("one", "", None, 10.0)] * 9 + [result_line("one", "", 0, 14.0, 3)]
+    rows += [result_line("two", "", 0, 13.0, 4), result_line("three", "", 0, 20.0, 1)]
+    rows += [result_line("one", "zero", mean=zero) for zero in (-0.0, 0.0)]
+    rows += [result_line("two", "zero", mean=mean) for mean in (-0.0, None, math.nan)]
+    rows += [result_line(root, "endless", mean=math.inf) for root in ("one", "two")]
+    rows += [result_line(None, ""), result_line("one", None), ("one", "part-0", 2, None)]
+    pairs = [(1, "one", "two"), (1, "one", "two"), (None, "three", "three"), (3, None, "three")]
+    pairs += [(4, "one", "two"), (4, "one", "three")]
+    comparisons = frame("run_comparisons", [(*pair, None, None) for pair in pairs])
+
+    with scoped_settings(spark, {MIN_ROWS_SETTING: slice_rows}):
+        merged = runs.merge_partial_windows(frame("result_lines", rows))
+        found = runs.diff_runs(comparisons, frame("result_lines", rows))
+        assert_rows(runs.diff_runs(comparisons, frame("result_lines", [])), [])
+    assert_rows(
+        merged.selectExpr("output_root", "window_start", "string(avg_pm10)", "partial_rows"),
+        [
+            *[("one", "", "13.0", 2), ("two", "", "13.0", 1)],
+            *[("three", "", "20.0", 1), (None, "", "1.0", 1)],
+            *[(root, "zero", "0.0", 1) for root in ("one", "two")],
+            *[(root, "endless", "Infinity", 1) for root in ("one", "two")],
+        ],
+    )
+    assert_rows(
+        found,
+        [
+            *[(1, "", 8, 8, "equal"), (4, "", 8, 8, "means_differ")],
+            *[(None, "", 2, 2, "equal"), (3, "", 0, 2, "only_distributed")],
+            *[(number, "zero", 2, 2, "equal") for number in (1, 4)],
+            *[(number, "endless", 2, 2, "means_differ") for number in (1, 4)],
+        ],
+    )
+
+
 def test_the_census_counts_a_repeated_name_once_by_its_last_value():
     # The last payload is cut off on purpose.
     values = [
